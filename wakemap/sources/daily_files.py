@@ -8,7 +8,7 @@ All files go through one scan, however many different headers they have.
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from wakemap.execution import local_rows, sql
 from wakemap.functions import planar
 from wakemap.functions.literals import any_of, text, texts
 from wakemap.sources import zstd_files
-from wakemap.sources.folders import Folder, listed_paths
+from wakemap.sources.folders import Folder, count_listed
 from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS
 
 ACCEPTED = "kind IN ('canonical', 'legacy')"
@@ -53,9 +53,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = scan.selectExpr(relative, f"{file_day('_metadata.file_name')} AS date", "length", "content")
 
     # Spark lists empty files but does not scan them, and a failed download often leaves one.
-    listed = listed_paths(scan)
-    if files.count() == len(listed):
+    if files.count() == count_listed(scan):
         return files
+    listed = (unquote(urlsplit(uri).path) for uri in scan.inputFiles())
     names = local_rows(spark, [(path[len(root.path) + 1 :],) for path in listed], "path string")
     empty = names.join(files.select("path"), "path", "left_anti")
     return files.unionByName(empty.selectExpr("path", f"{file_day('path')} AS date", "0L AS length", "X'' AS content"))

@@ -1,7 +1,5 @@
 """Listings and small records on whatever file system the session's Hadoop settings reach."""
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,8 +59,6 @@ class Folder:
             raise OSError(f"could not create {self.uri}/{name}")
 
 
-def listed_paths(scan: DataFrame) -> list[str]:
-    """The files that Spark has listed for a scan, as paths without scheme, fetched in one call."""
-    java = scan.sparkSession.sparkContext._jvm.java
-    joined = java.lang.String.join("\n", java.util.Arrays.asList(scan._jdf.inputFiles()))
-    return [unquote(urlsplit(uri).path) for uri in joined.splitlines()]
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, without fetching their names one by one."""
+    return len(scan._jdf.inputFiles())
