@@ -1,6 +1,6 @@
 """All stages in order, and the refresh that follows late data."""
 
-import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +13,7 @@ from wakemap.plans.verify import verify_files
 from wakemap.plans.warehouse import Warehouse
 from wakemap.settings import Study
 from wakemap.sources import daily_files
-
-log = logging.getLogger(__name__)
+from wakemap.sources.store import Unit
 
 
 def run_all(
@@ -39,30 +38,39 @@ def run_all(
     build_difference(warehouse, study, force=force)
 
 
-def outdated_windows(warehouse: Warehouse, study: Study) -> list[str]:
-    """The windows with a day that was ingested after they were last classified, in any region.
+def _behind(warehouse: Warehouse, study: Study, built: Mapping[Unit, str]) -> Study:
+    """The study narrowed to the windows with a day ingested after the run that ``built`` them, in any region.
 
     This is read from the stored state alone, so a refresh that stops is taken up by the next.
     """
-    ingested, classified = warehouse.pings.finished(), warehouse.classified.finished()
-    return [
+    ingested = warehouse.pings.finished()
+    return study.for_windows(
         window.name
         for window in study.windows
         if any(
-            ingested.get((region.name, day.isoformat()), "") > classified.get((region.name, window.name), "")
+            ingested.get((region.name, day.isoformat()), "") > built.get((region.name, window.name), "")
             for day in window.days
             for region in study.regions
         )
-    ]
+    )
 
 
 def refresh_classes(warehouse: Warehouse, study: Study, vessel_types: DataFrame) -> list[str]:
-    """Grid and classify anew just the outdated windows, and return their names.
+    """Grid and classify anew just the windows that late days have outdated, and return their names.
 
     Distinct counts, medians and gates cannot be patched with one more day, so such a window is
     redone whole.
     """
-    outdated = study.for_windows(outdated_windows(warehouse, study))
+    outdated = _behind(warehouse, study, warehouse.classified.finished())
     build_grids(warehouse, outdated, vessel_types, force=True)
     classify_grids(warehouse, outdated, force=True)
     return [window.name for window in outdated.windows]
+
+
+def refresh(warehouse: Warehouse, study: Study, vessel_types: DataFrame) -> None:
+    """Refresh the classes, and then the difference and the map layers of the same windows."""
+    refresh_classes(warehouse, study, vessel_types)
+    outdated = _behind(warehouse, study, {unit[:2]: run for unit, run in warehouse.layers.finished().items()})
+    if set(outdated.windows) & set(study.windows[:2]):
+        build_difference(warehouse, study, force=True)
+    build_layers(warehouse, outdated, force=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wakemap.operators import cleaning, grid, sketches
 from wakemap.operators.fleet import with_category
 from wakemap.operators.scope import REGION_WINDOW
+from wakemap.plans.progress import pass_over
 from wakemap.plans.warehouse import Warehouse, region_days, region_windows
 from wakemap.settings import Study
 from wakemap.sources.store import Unit, unit_filter
@@ -65,8 +66,7 @@ def build_grids(
         if held := [(region_name, day) for day in days_of[window_name] if (region_name, day) in ingested]:
             units.append((region_name, window_name))
             days.update(held)
-        else:
-            log.warning("%s/%s is passed over: none of its days is ingested", region_name, window_name)
+    pass_over(pending.difference(units), "none of their days is ingested")
     if not units:
         return []
 

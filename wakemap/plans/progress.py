@@ -1,7 +1,7 @@
 """What the stages say about input that they have to go without."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,19 +12,26 @@ from wakemap.sources.store import PartitionedTable, Unit, new_run
 log = logging.getLogger(__name__)
 
 
+def pass_over(units: Collection[Unit], reason: str) -> None:
+    """Warn once of all the units that a stage cannot do yet."""
+    if units:
+        log.warning("passing over %s: %s", ", ".join("/".join(unit) for unit in sorted(units)), reason)
+
+
 def with_inputs(units: Sequence[Unit], *tables: PartitionedTable) -> list[Unit]:
     """The units that are finished in all the tables; the others are warned of and left for a later run."""
-    lacking = {unit: table for table in reversed(tables) for unit in table.pending(units)}
-    for unit, table in sorted(lacking.items()):
-        log.warning("%s is passed over: it is not in %s", "/".join(unit), table.root)
-    return [unit for unit in units if unit not in lacking]
+    ready = list(units)
+    for table in tables:
+        lacking = set(table.pending(ready))
+        pass_over(lacking, f"they are not in {table.root}")
+        ready = [unit for unit in ready if unit not in lacking]
+    return ready
 
 
 def report_files(warehouse: Warehouse, problems: DataFrame) -> None:
     """Warn of each kind of ``problem`` once, and list every ``path`` that has one in the file ledger."""
     kinds = problems.groupBy("problem").agg(*sql("count(*) AS files", "min(path) AS example")).collect()
-    for kind in sorted(kinds):
-        log.warning("%d daily files are %s, such as %s", kind.files, kind.problem, kind.example)
     if kinds:
         warehouse.file_ledger.append(new_run(), problems.hint("rebalance"))
-        log.warning("all such files are listed in %s", warehouse.file_ledger.root)
+        summary = ", ".join(f"{kind.files} {kind.problem} (such as {kind.example})" for kind in sorted(kinds))
+        log.warning("daily files that cannot be used: %s; all are listed in %s", summary, warehouse.file_ledger.root)
