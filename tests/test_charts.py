@@ -180,7 +180,7 @@ def test_large_regions_are_written_as_several_whole_collections(spark, tmp_path)
 
 
 def test_the_sample_charts(spark, sample_folder):
-    files, regions = read_table(sample_folder, "chart_files"), Dataset(spark, sample_folder).regions
+    files, regions = read_table(sample_folder, "chart_files"), Dataset(spark, sample_folder).study.regions
     assert_same(chart_queries.geojson_scan(spark, sample_folder), summaries(files), tolerance=0)
 
     vertices = [

@@ -1,21 +1,22 @@
 """The cleaning, gridding, labelling and colouring rules on cases worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import STUDY, frame, records, report, reports, tuples
-from wakemap import Thresholds
-from wakemap.functions import colors
+from wakemap import Thresholds, VesselType
+from wakemap.functions import colors, ship_types
 from wakemap.functions.numeric import half_up
-from wakemap.operators import behaviour, classify, cleaning, compare, fleet, grid, raster
+from wakemap.operators import behaviour, classify, cleaning, compare, grid, raster
 from wakemap.operators.classify import ANCHORED, HARBOR, LANE, UNCLASSIFIED
 from wakemap.sources import schemas
 
 CELLS = "region string, window_name string, stratum string, cell bigint, vessels bigint, pings bigint"
 
 
-def cell_pings(spark, rows, types=()):
-    pings = cleaning.clean_pings(reports(spark, rows), STUDY)
-    return grid.cell_pings(fleet.with_category(pings, frame(spark, types, schemas.VESSEL_TYPES)), STUDY)
+def cell_pings(spark, rows, study=STUDY):
+    return grid.cell_pings(cleaning.clean_pings(reports(spark, rows), study), study)
 
 
 def test_limits_are_inclusive_and_only_four_columns_are_checked(spark):
@@ -46,15 +47,21 @@ def test_the_lookup_outranks_the_code_blocks(spark):
     expected = [(None, "Not available"), (0, "Unknown"), (8, "Reserved"), (39, "Special craft"), (70, "Barge")]
     expected += [(77, "Cargo"), (89, "Tanker"), (255, "Unknown")]
     codes = frame(spark, [(code,) for code, _ in expected], "vessel_type bigint")
-    typed = fleet.with_category(codes, frame(spark, [(70, "Lighter", "Barge")], schemas.VESSEL_TYPES))
-    assert tuples(typed, "vessel_type", "category") == expected
+    assert tuples(codes, "vessel_type", ship_types.category([VesselType(70, "Lighter", "Barge")])) == expected
+
+
+def test_any_code_can_be_listed_under_any_label(spark):
+    listed = [VesselType(code, f'"{code}" isn\'t ${{x}} \\ å', "Other") for code in (-1, 0, 255, 256, 10**12)]
+    codes = frame(spark, [(None,), (7,), *((entry.code,) for entry in listed)], "vessel_type bigint")
+    found = dict(tuples(codes, "vessel_type", ship_types.label(listed)))
+    assert found == {None: None, 7: None} | {entry.code: entry.label for entry in listed}
 
 
 @pytest.mark.parametrize(("speeds", "median"), [([0, 1, 2, 9], 1.5), ([3], 3), ([0, 0, 0, 7, 7], 0), ([1, 1, 4, 4], 2.5)])
 def test_the_median_is_exact(spark, speeds, median):
     rows = [report(sog=float(sog), mmsi=200000001 + place % 2) for place, sog in enumerate(speeds)]
     expected = (min(len(speeds), 2), len(speeds), median, sum(speeds) / len(speeds))
-    assert tuples(grid.grid(cell_pings(spark, rows)), *grid.METRICS) == [expected]
+    assert tuples(grid.grid(cell_pings(spark, rows), STUDY), *grid.METRICS) == [expected]
 
 
 def test_the_commercial_stratum_sums_counts_and_weighs_speeds_by_pings(spark):
@@ -98,8 +105,9 @@ def test_classes_of_five_to_five_hundred_cells_are_healthy(spark):
 def test_a_null_status_counts_against_the_anchor_share_which_goes_by_code(spark):
     rows = [report(status=status, vessel_type=code) for status, code in ((1, 70), (5, 75), (0, 70), (None, 70))]
     rows.append(report(longitude=10.9, vessel_type=140, status=1))
-    pings = cell_pings(spark, rows, [(75, "Barge", "Other"), (140, "Coaster", "Cargo")])
-    assert tuples(behaviour.with_anchor_share(pings, Thresholds()), "pings", "anchor_share") == [(1, None), (3, 0.5)]
+    study = replace(STUDY, vessel_types=(VesselType(75, "Barge", "Other"), VesselType(140, "Coaster", "Cargo")))
+    shares = behaviour.with_anchor_share(cell_pings(spark, rows, study), study)
+    assert tuples(shares, "pings", "anchor_share") == [(1, None), (3, 0.5)]
 
 
 def test_differences_are_scaled_symmetrically(spark):

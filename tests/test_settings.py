@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import BAY, MONDAY, STUDY, WEEK, frame, tuples
-from wakemap import Region, Study, StudyWindow, Thresholds
+from wakemap import Region, Study, StudyWindow, Thresholds, VesselType
 from wakemap.operators import scope
 from wakemap.sources import dataset
 
@@ -41,6 +41,7 @@ channel = { bbox = [-5.5, 29.2, -4.4, 29.9], h3 = { resolution = 0 } }
         lambda: Thresholds(activity_quantile=1),
         lambda: Thresholds(anchor_ping_quantile=0),
         lambda: Study((BAY, BAY), (WEEK,)),
+        lambda: Study((BAY,), (WEEK,), (VesselType(70, "a", "Cargo"), VesselType(70, "b", "Other"))),
         lambda: STUDY.for_region("elsewhere"),
     ],
 )
@@ -64,12 +65,9 @@ def test_yaml_settings_have_the_same_layout(tmp_path):
     assert dataset.read_study(str(tmp_path / "study.yaml")) == Study((BAY,), (WEEK,))
 
 
-def test_the_type_lookup_is_read_from_csv_and_refuses_swapped_columns(spark, tmp_path):
-    (tmp_path / "types.csv").write_text('code,label,category\n70,"Cargo, general",Cargo\n')
-    assert tuples(dataset.read_vessel_types(spark, str(tmp_path / "types.csv"))) == [(70, "Cargo, general", "Cargo")]
-    (tmp_path / "swapped.csv").write_text("code,category,label\n70,Cargo,Freighter\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        dataset.read_vessel_types(spark, str(tmp_path / "swapped.csv")).collect()
+def test_the_type_lookup_is_read_from_csv_by_column_name(tmp_path):
+    (tmp_path / "types.csv").write_text('category,code,label\nCargo,70,"Cargo, general"\n')
+    assert dataset.read_vessel_types(str(tmp_path / "types.csv")) == (VesselType(70, "Cargo, general", "Cargo"),)
 
 
 @pytest.mark.parametrize("count", [0, 1, scope.INLINE_LIMIT, 200])

@@ -23,7 +23,6 @@ from tests.support import (
 )
 from wakemap import Thresholds
 from wakemap.operators import classify, cleaning, grid
-from wakemap.operators.fleet import with_category
 from wakemap.plans import end_to_end, gridding, ingest, labelling, maps, verify
 from wakemap.plans.warehouse import Warehouse
 from wakemap.queries import files, sql
@@ -55,11 +54,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house")
 
 
-@pytest.fixture
-def no_types(spark):
-    return frame(spark, [], schemas.VESSEL_TYPES)
-
-
 def files_in(folder) -> dict:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -119,8 +113,8 @@ def test_only_runs_that_were_wholly_redone_are_superseded(spark, tmp_path):
     assert tuples(table.read([("a=b%",)])) == []
 
 
-def test_later_stages_warn_and_go_on_without_their_input(warehouse, no_types, caplog):
-    assert gridding.build_grids(warehouse, STUDY, no_types) == []
+def test_later_stages_warn_and_go_on_without_their_input(warehouse, caplog):
+    assert gridding.build_grids(warehouse, STUDY) == []
     assert labelling.classify_grids(warehouse, STUDY) == []
     assert maps.build_layers(warehouse, STUDY) == []
     assert maps.build_difference(warehouse, STUDY) == []
@@ -128,21 +122,21 @@ def test_later_stages_warn_and_go_on_without_their_input(warehouse, no_types, ca
     assert caplog.text.count("passing over bay/0310, bay/week, docks/0310, docks/week") == 4
 
 
-def test_a_grid_is_finished_only_with_all_three_tables(spark, warehouse, no_types):
+def test_a_grid_is_finished_only_with_all_three_tables(spark, warehouse):
     ingest.ingest_reports(warehouse, reports(spark, ROWS), STUDY)
     bay = [("bay", "0310"), ("bay", "week")]
-    assert gridding.build_grids(warehouse, STUDY, None, region="bay", tables=["cells"]) == bay
-    assert gridding.build_grids(warehouse, STUDY, no_types, region="bay") == bay
-    assert gridding.build_grids(warehouse, STUDY, no_types) == [("docks", "0310"), ("docks", "week")]
-    assert gridding.build_grids(warehouse, STUDY, no_types) == []
+    assert gridding.build_grids(warehouse, STUDY, region="bay", tables=["cells"]) == bay
+    assert gridding.build_grids(warehouse, STUDY, region="bay") == bay
+    assert gridding.build_grids(warehouse, STUDY) == [("docks", "0310"), ("docks", "week")]
+    assert gridding.build_grids(warehouse, STUDY) == []
 
-    pings = with_category(grid.cell_pings(warehouse.pings.read(), STUDY), no_types)
+    pings = grid.cell_pings(warehouse.pings.read(), STUDY)
     for name, split in gridding.GRID_TABLES.items():
-        assert_same(getattr(warehouse, name).read(), grid.grid(pings, *split))
+        assert_same(getattr(warehouse, name).read(), grid.grid(pings, STUDY, *split))
 
 
-def test_new_thresholds_take_effect_when_forced(spark, warehouse, no_types, caplog):
-    gridding.build_grids(warehouse, STUDY, no_types, source=gridding.UnstoredPings(reports(spark, [report()]), STUDY))
+def test_new_thresholds_take_effect_when_forced(spark, warehouse, caplog):
+    gridding.build_grids(warehouse, STUDY, source=gridding.UnstoredPings(reports(spark, [report()]), STUDY))
     labelling.classify_grids(warehouse, STUDY)
     assert "has 1 cells of shipping lane" in caplog.text
 
@@ -154,22 +148,22 @@ def test_new_thresholds_take_effect_when_forced(spark, warehouse, no_types, capl
     assert tuples(ledger, "label", "cells", "vessels_gate") == [(classify.HARBOR, 1, 1.0), (classify.LANE, 1, 1.0)]
 
 
-def test_a_late_day_rebuilds_only_its_windows_even_across_a_stop(spark, warehouse, no_types, monkeypatch):
+def test_a_late_day_rebuilds_only_its_windows_even_across_a_stop(spark, warehouse, monkeypatch):
     ingest.ingest_reports(warehouse, reports(spark, ROWS), STUDY)
-    assert end_to_end.refresh_classes(warehouse, STUDY, no_types) == ["week", "0310"]
+    assert end_to_end.refresh_classes(warehouse, STUDY) == ["week", "0310"]
     untouched = warehouse.classified.finished()[("bay", "0310")]
 
     everything = reports(spark, [*ROWS, *[report(file_date=TUESDAY, sog=0.0)] * 3])
     assert ingest.ingest_reports(warehouse, everything, STUDY) == [("bay", "2025-03-04"), ("docks", "2025-03-04")]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(end_to_end, "classify_grids", stop)
-        end_to_end.refresh_classes(warehouse, STUDY, no_types)
-    assert end_to_end.refresh_classes(warehouse, STUDY, no_types) == ["week"]
-    assert end_to_end.refresh_classes(warehouse, STUDY, no_types) == []
+        end_to_end.refresh_classes(warehouse, STUDY)
+    assert end_to_end.refresh_classes(warehouse, STUDY) == ["week"]
+    assert end_to_end.refresh_classes(warehouse, STUDY) == []
 
     assert warehouse.classified.finished()[("bay", "0310")] == untouched
-    pings = with_category(grid.cell_pings(cleaning.clean_pings(everything, STUDY), STUDY), no_types)
-    at_once = classify.classify(classify.strata_of_pings(pings), STUDY.thresholds)
+    pings = grid.cell_pings(cleaning.clean_pings(everything, STUDY), STUDY)
+    at_once = classify.classify(classify.strata_of_pings(pings, STUDY), STUDY.thresholds)
     assert_same(warehouse.classified.read(), at_once.select(warehouse.classified.columns))
 
 
@@ -231,7 +225,7 @@ def test_a_run_that_stops_at_every_stage_ends_like_an_unbroken_one(spark, tiny_f
 
     def run():
         delivered = registry.entries(data.registry_lines)
-        end_to_end.run_all(Warehouse(spark, warehouse.root), landing, data.study, data.vessel_types, delivered=delivered)
+        end_to_end.run_all(Warehouse(spark, warehouse.root), landing, data.study, delivered=delivered)
 
     for stage in ("ingest_files", "build_grids", "classify_grids", "build_layers", "build_difference"):
         with monkeypatch.context() as patch, pytest.raises(Stop):

@@ -28,7 +28,7 @@ def job(spark, folder: str, root: Path, statement: str) -> jobs.StreamingJob:
     data, stream = Traffic(spark, folder), read_report_stream(spark, str(root / "inbox"), maxFilesPerTrigger=1)
     if statement == "label_traffic":
         class_map = Traffic(spark, folder, windows=1).commercial
-        return jobs.label_traffic(stream, data.study, data.vessel_types, class_map, str(root / "job"))
+        return jobs.label_traffic(stream, data.study, class_map, str(root / "job"))
     make = {
         "clean_pings": jobs.ingest,
         "ingest_funnel": jobs.funnel,

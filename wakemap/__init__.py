@@ -1,5 +1,5 @@
 """Vessel-traffic analytics on Spark: from ship position reports to labelled hexagon maps."""
 
-from wakemap.settings import Region, Study, StudyWindow, Thresholds
+from wakemap.settings import Region, Study, StudyWindow, Thresholds, VesselType
 
-__all__ = ["Region", "Study", "StudyWindow", "Thresholds"]
+__all__ = ["Region", "Study", "StudyWindow", "Thresholds", "VesselType"]

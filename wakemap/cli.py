@@ -4,15 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import local_rows
 from wakemap.plans import end_to_end, gridding, ingest, labelling, maps, verify
 from wakemap.plans.warehouse import Warehouse
 from wakemap.queries import charts, classes, density, estimates, evidence, files, intake, live, transits, vessels
 from wakemap.settings import Study
-from wakemap.sources import daily_files, dataset, registry, schemas
+from wakemap.sources import daily_files, dataset, registry
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder with the daily files ais-YYYY-MM-DD.csv.zst, at any depth"},
@@ -64,17 +64,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _study(args: argparse.Namespace) -> Study:
+    study = dataset.read_study(args.settings).for_region(args.region)
+    study.for_windows(args.compare or ())
+    return replace(study, vessel_types=dataset.read_vessel_types(args.vessel_types)) if args.vessel_types else study
+
+
 def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     delivered = registry.read_entries(spark, args.registry) if args.registry else None
-    if args.vessel_types:
-        vessel_types = dataset.read_vessel_types(spark, args.vessel_types)
-    else:
-        vessel_types = local_rows(spark, [], schemas.VESSEL_TYPES)
 
     match args.command:
         case "all":
-            end_to_end.run_all(warehouse, args.landing, study, vessel_types, delivered=delivered, force=args.force)
+            end_to_end.run_all(warehouse, args.landing, study, delivered=delivered, force=args.force)
         case "verify":
             verify.verify_files(warehouse, daily_files.read_folder(spark, args.landing), study, delivered)
         case "ingest":
@@ -82,7 +84,7 @@ def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> N
         case "ingest-reports":
             ingest.ingest_reports(warehouse, dataset.read_reports(spark, args.reports), study, force=args.force)
         case "grid":
-            gridding.build_grids(warehouse, study, vessel_types, force=args.force)
+            gridding.build_grids(warehouse, study, force=args.force)
         case "summarise":
             gridding.build_summaries(warehouse, study, force=args.force)
         case "classify":
@@ -91,7 +93,7 @@ def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> N
             maps.build_layers(warehouse, study, force=args.force)
             maps.build_difference(warehouse, study, windows=args.compare, force=args.force)
         case "refresh":
-            end_to_end.refresh(warehouse, study, vessel_types)
+            end_to_end.refresh(warehouse, study)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -106,8 +108,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     study = None
     if args.command in _STAGES:
         try:
-            study = dataset.read_study(args.settings).for_region(args.region)
-            study.for_windows(args.compare or ())
+            study = _study(args)
         except KeyError as error:
             parser.error(f"{args.settings} lacks {error}")
         except (OSError, TypeError, ValueError) as error:

@@ -33,6 +33,11 @@ def resolution(cell: str) -> str:
     return f"int(shiftright({cell}, {RESOLUTION_SHIFT}) & 15)"
 
 
+def digits(cell: str) -> str:
+    """The digits in use, as one number; it tells a cell from the others of its base cell and level."""
+    return f"shiftright({cell} & {(1 << BASE_SHIFT) - 1}L, {BASE_SHIFT} - 3 * {resolution(cell)})"
+
+
 def unused_digits(level: str) -> str:
     """The bits of the digits finer than ``level``, which an id has all set."""
     return f"shiftright({(1 << BASE_SHIFT) - 1}L, 3 * {level})"
@@ -77,10 +82,6 @@ def _base(cell: str) -> str:
     return f"int(shiftright({cell}, {BASE_SHIFT}) & 127)"
 
 
-def _digits(cell: str) -> str:
-    return f"shiftright({cell} & {(1 << BASE_SHIFT) - 1}L, {BASE_SHIFT} - 3 * {resolution(cell)})"
-
-
 def _spacing(cell: str) -> str:
     return f"pow(7D, -0.5D * {resolution(cell)})"
 
@@ -102,7 +103,7 @@ def _places() -> str:
 def _located(cell: str) -> str:
     """The centre as a one-element ``array<struct<face, x, y>>``: the base cell plus a step per digit."""
     sectors = table([icosahedron.PENTAGON_DIGITS.index(d) if d > 1 else 0 for d in range(7)], "int")
-    sector = f"if(size(p) = 1, 0, {sectors}[int(left(conv({_digits(cell)}, 10, 8), 1))])"
+    sector = f"if(size(p) = 1, 0, {sectors}[int(left(conv({digits(cell)}, 10, 8), 1))])"
     place = f"transform(array({_places()}[{_base(cell)}]), p -> p[{sector}])"
 
     headings = table([icosahedron.DIGITS.index(d) if d else None for d in range(7)], "int")
@@ -120,7 +121,7 @@ def _sides(cell: str) -> str:
     """Per side, counter-clockwise: the centre on some face, and the angle to the side's middle there."""
     twist = f"{resolution(cell)} % 2 * {double(icosahedron.TWIST)}"
     places = f"{_places()}[{_base(cell)}]"
-    return f"""if({_digits(cell)} = 0 AND size({places}) = 5,
+    return f"""if({digits(cell)} = 0 AND size({places}) = 5,
         transform({places}, p -> struct(p.face AS face, p.i - 0.5D * p.j AS x,
             {double(math.sqrt(3) / 2)} * p.j AS y, p.heading * {_SIXTH} + {twist} AS angle)),
         transform(array_repeat({_located(cell)}[0], 6),

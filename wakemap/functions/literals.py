@@ -46,8 +46,8 @@ def on_days(column: str, days: Iterable[date]) -> str:
 
 
 def table(rows: Sequence, element_type: str) -> str:
-    """An array literal of numbers, lists or dicts, which the optimizer folds into one constant."""
-    return f"from_json('{json.dumps(rows, separators=(',', ':'))}', 'array<{element_type}>')"
+    """An array of anything that JSON can hold, which the optimizer folds into one constant."""
+    return f"from_json({text(json.dumps(rows, separators=(',', ':')))}, 'array<{element_type}>')"
 
 
 def weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:

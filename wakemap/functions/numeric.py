@@ -17,15 +17,6 @@ def whole_mean(value: str) -> str:
     return f"(2 * sum({value}) + count({value})) DIV (2 * count({value}))"
 
 
-def histogram_median(histogram: str, total: str) -> str:
-    """The exact median of an ``array<struct<value, n>>`` whose counts add up to ``total``."""
-    return f"""aggregate(sort_array({histogram}), struct(0L AS below, 0D AS low, 0D AS high),
-        (seen, bar) -> struct(seen.below + bar.n AS below,
-            if(2 * seen.below < {total}, bar.value, seen.low) AS low,
-            if(2 * seen.below <= {total}, bar.value, seen.high) AS high),
-        seen -> (seen.low + seen.high) / 2)"""
-
-
 def sorted_median(values: str) -> str:
     """The exact median of a sorted array, null if it is empty."""
     return f"(get({values}, int((size({values}) - 1) DIV 2)) + get({values}, int(size({values}) DIV 2))) / 2"

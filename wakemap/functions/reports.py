@@ -1,6 +1,4 @@
-"""What the fields of a position report mean: validity, ship categories and declared status."""
-
-from wakemap.functions.literals import text
+"""What the fields of a position report mean: validity, kinds of work and declared status."""
 
 MAX_SOG = 40
 # Below this speed, in knots, a single report counts as lying still.
@@ -13,21 +11,6 @@ VALID = (
 )
 DECLARED_AT_REST = f"status IN ({STATUS_AT_ANCHOR}, {STATUS_MOORED})"
 COMMERCIAL_CODE = "vessel_type BETWEEN 70 AND 89"
-COMMERCIAL_CATEGORY = "lower(category) IN ('cargo', 'tanker')"
-
-NOT_AVAILABLE = "Not available"
-# The broad category of each block of AIS ship-type codes: first code, last code, name.
-CATEGORY_BLOCKS = (
-    (1, 19, "Reserved"),
-    (20, 29, "WIG"),
-    (30, 39, "Special craft"),
-    (40, 49, "High-speed craft"),
-    (50, 59, "Special craft"),
-    (60, 69, "Passenger"),
-    (70, 79, "Cargo"),
-    (80, 89, "Tanker"),
-    (90, 99, "Other"),
-)
 
 # Ship-type codes by the kind of work done, which tells fishing boats and tugs from other special craft.
 WORKING_BUCKET = """CASE
@@ -37,9 +20,3 @@ WORKING_BUCKET = """CASE
     WHEN vessel_type BETWEEN 60 AND 69 THEN 'passenger'
     WHEN vessel_type IN (31, 32, 52) THEN 'tug/tow'
     ELSE 'other/unknown' END"""
-
-
-def block_category(code: str, unknown: str) -> str:
-    """The category that a code's block suggests, or the expression ``unknown`` outside every block."""
-    blocks = " ".join(f"WHEN {code} >= {low} AND {code} <= {high} THEN {text(n)}" for low, high, n in CATEGORY_BLOCKS)
-    return f"CASE WHEN {code} IS NULL THEN {text(NOT_AVAILABLE)} {blocks} ELSE {unknown} END"

@@ -1,46 +1,34 @@
 """What commercial ships do and declare in the cells of each class.
 
-These take cell pings that have a ``category``. Where it can be, what they count rides along in the
-aggregation that classifies the cells, so the pings are read and shuffled once.
+These take cell pings. Where it can, what they count rides along in the aggregation that classifies
+the cells, so the pings are read and shuffled once.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from wakemap.execution import broadcast_if_small, sql
 from wakemap.functions.literals import double
 from wakemap.functions.numeric import half_up
-from wakemap.functions.reports import (
-    COMMERCIAL_CATEGORY,
-    COMMERCIAL_CODE,
-    DECLARED_AT_REST,
-    STATUS_AT_ANCHOR,
-    STATUS_MOORED,
-)
-from wakemap.operators.classify import ANCHORED, IS_COMMERCIAL, LANE, classify, commercial_stratum_of_pings, labelled
+from wakemap.functions.reports import COMMERCIAL_CODE, DECLARED_AT_REST, STATUS_AT_ANCHOR, STATUS_MOORED
+from wakemap.functions.ship_types import is_commercial
+from wakemap.operators.classify import ANCHORED, IS_COMMERCIAL, LANE, classify_commercial, labelled
 from wakemap.operators.grid import CELL_KEY
 from wakemap.operators.scope import REGION_WINDOW
-from wakemap.settings import Thresholds
+from wakemap.settings import Study
 
 MEAN_ANCHOR_SHARE = f"{half_up('avg(anchor_share)', 3)} AS mean_anchor_share"
 SECTORS = 8
 
 
-def classify_commercial(pings: DataFrame, thresholds: Thresholds, counts: Mapping[str, str] | None = None) -> DataFrame:
-    """The classified commercial cells, with the commercial pings that meet each condition in ``counts``."""
-    return classify(commercial_stratum_of_pings(pings.where(COMMERCIAL_CATEGORY), counts), thresholds)
-
-
-def with_anchor_share(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
+def with_anchor_share(pings: DataFrame, study: Study) -> DataFrame:
     """The classified commercial cells, with the share of pings that declare anchored or moored.
 
     The share goes by type code, so that it does not lean on the lookup which the labels used. A
     ping without a status counts as not at rest.
     """
     counts = {"coded_pings": COMMERCIAL_CODE, "resting_pings": f"{COMMERCIAL_CODE} AND {DECLARED_AT_REST}"}
-    cells = commercial_stratum_of_pings(pings.where(f"{COMMERCIAL_CATEGORY} OR {COMMERCIAL_CODE}"), counts)
-    return classify(cells, thresholds).selectExpr("*", "try_divide(resting_pings, coded_pings) AS anchor_share")
+    cells = classify_commercial(pings, study, counts, also_counted=COMMERCIAL_CODE)
+    return cells.selectExpr("*", "try_divide(resting_pings, coded_pings) AS anchor_share")
 
 
 def status_agreement(shares: DataFrame) -> DataFrame:
@@ -50,29 +38,29 @@ def status_agreement(shares: DataFrame) -> DataFrame:
     )
 
 
-def with_declarations(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
+def with_declarations(pings: DataFrame, study: Study) -> DataFrame:
     """The classified commercial cells, with their ``anchor_pings`` and ``moored_pings``."""
     counts = {"anchor_pings": f"status = {STATUS_AT_ANCHOR}", "moored_pings": f"status = {STATUS_MOORED}"}
-    return classify_commercial(pings, thresholds, counts)
+    return classify_commercial(pings, study, counts)
 
 
-def berth_anchorage_split(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
+def berth_anchorage_split(pings: DataFrame, study: Study) -> DataFrame:
     """Anchored cells as berths or anchorages, by which of the two their ships declare more often."""
     kind = """CASE WHEN moored_pings > anchor_pings THEN 'berth'
         WHEN anchor_pings > moored_pings THEN 'anchorage' ELSE 'undecided' END"""
-    anchored = labelled(with_declarations(pings, thresholds), ANCHORED)
+    anchored = labelled(with_declarations(pings, study), ANCHORED)
     return anchored.selectExpr(*CELL_KEY, "anchor_pings", "moored_pings", f"{kind} AS kind")
 
 
-def lane_direction(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
+def lane_direction(pings: DataFrame, study: Study) -> DataFrame:
     """The compass sector that most moving ships steer in each lane cell, and the share going the other way."""
     width = 360 // SECTORS
-    moving = f"sog >= {double(thresholds.lane_sog_min)} AND cog >= 0 AND cog < 360"
+    moving = f"sog >= {double(study.thresholds.lane_sog_min)} AND cog >= 0 AND cog < 360"
     below = " ".join(f"WHEN cog < {double(width * (k + 0.5))} THEN {k}" for k in range(SECTORS))
     steered = pings.selectExpr("*", f"if({moving}, CASE {below} ELSE 0 END, NULL) AS sector")
     counts = {f"sector_{k}": f"sector = {k}" for k in range(SECTORS)}
     return (
-        labelled(classify_commercial(steered, thresholds, counts), LANE)
+        labelled(classify_commercial(steered, study, counts), LANE)
         .selectExpr(*CELL_KEY, f"array({', '.join(counts)}) AS sectors", f"{' + '.join(counts)} AS moving_pings")
         .selectExpr("*", "if(moving_pings > 0, int(array_position(sectors, array_max(sectors))) - 1, NULL) AS main")
         .selectExpr(
@@ -83,11 +71,11 @@ def lane_direction(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
-def label_hour_profile(pings: DataFrame, classified: DataFrame) -> DataFrame:
+def label_hour_profile(pings: DataFrame, classified: DataFrame, study: Study) -> DataFrame:
     """Commercial pings and vessels per class and hour of the day, with each hour's share of the class."""
     labels = broadcast_if_small(classified.where(IS_COMMERCIAL).select(*CELL_KEY, "label"))
     return (
-        pings.where(f"{COMMERCIAL_CATEGORY} AND hour IS NOT NULL")
+        pings.where(f"{is_commercial(study.vessel_types)} AND hour IS NOT NULL")
         .join(labels, list(CELL_KEY))
         .groupBy(*REGION_WINDOW, "label", "hour")
         .agg(*sql("count(*) AS pings", "count(DISTINCT mmsi) AS vessels"))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.execution import materialize, sql
-from wakemap.functions.literals import double, text, texts
+from wakemap.functions.literals import double, text
 from wakemap.functions.numeric import TOLERANCE, whole_mean
-from wakemap.functions.reports import COMMERCIAL_CATEGORY
+from wakemap.functions.ship_types import COMMERCIAL_CATEGORY, is_commercial
 from wakemap.operators.grid import CELL_HEX, CELL_KEY, METRICS, metrics
 from wakemap.operators.scope import REGION_WINDOW
-from wakemap.settings import Thresholds
+from wakemap.settings import Study, Thresholds
 
 ANCHORED = "anchored/moored"
 LANE = "shipping lane"
@@ -80,20 +80,15 @@ def strata(cells: DataFrame, cells_by_type: DataFrame) -> DataFrame:
     return everything.unionByName(commercial_stratum(cells_by_type))
 
 
-def strata_of_pings(pings: DataFrame) -> DataFrame:
-    """Both strata in one pass over cell pings that have a ``category``."""
+def strata_of_pings(pings: DataFrame, study: Study) -> DataFrame:
+    """Both strata in one pass over cell pings."""
     groups = f"explode(if({COMMERCIAL_CATEGORY}, array(NULL, category), array(NULL))) AS category"
-    by_group = metrics(pings.selectExpr(*CELL_KEY, "mmsi", "sog", groups), [*CELL_KEY, "category"])
+    by_group = metrics(pings.selectExpr(*CELL_KEY, "mmsi", "sog", groups), study, ["category"])
     stratum = f"if(category IS NULL, {text(ALL_TRAFFIC)}, {text(COMMERCIAL)}) AS stratum"
     blended = by_group.groupBy(*sql(*CELL_KEY, stratum)).agg(*sql(*_blend()))
     return blended.selectExpr(*STRATUM_KEY, "cell", CELL_HEX, *METRICS)
 
 
-def commercial_stratum_of_pings(pings: DataFrame, counts: Mapping[str, str] | None = None) -> DataFrame:
-    """The commercial stratum of cell pings, counting in the same pass those that meet each of ``counts``."""
-    return commercial_stratum(metrics(pings, [*CELL_KEY, "category"], counts), list(counts or ()))
-
-
 def activity_gates(cells: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The exact, interpolated vessel and ping gates of every stratum.
 
@@ -118,6 +113,19 @@ def classify(cells: DataFrame, thresholds: Thresholds) -> DataFrame:
     return stored.join(gates, list(STRATUM_KEY)).selectExpr("*", f"{rule} AS label")
 
 
+def classify_commercial(
+    pings: DataFrame, study: Study, counts: Mapping[str, str] | None = None, also_counted: str = "false"
+) -> DataFrame:
+    """The classified commercial stratum of cell pings.
+
+    Each condition in ``counts`` becomes a column with the number of the cell's commercial pings that
+    meet it. Pings that meet ``also_counted`` enter those numbers too, but not the metrics.
+    """
+    wanted = pings.where(f"{is_commercial(study.vessel_types)} OR {also_counted}")
+    by_type = metrics(wanted, study, ["category"], counts=counts)
+    return classify(commercial_stratum(by_type, list(counts or ())), study.thresholds)
+
+
 def class_counts(classified: DataFrame) -> DataFrame:
     """Cells per class with the gates behind them, flagged where the size looks mistuned."""
     gates = ("vessels_gate", "pings_gate", "n_cells")
@@ -213,12 +221,12 @@ def stratum_contrast(classified: DataFrame) -> DataFrame:
     )
 
 
-def commercial_blend_error(pings: DataFrame, thresholds: Thresholds) -> DataFrame:
+def commercial_blend_error(pings: DataFrame, study: Study) -> DataFrame:
     """Each commercial cell's blended values and label, beside the true ones from its pings.
 
     Of commercial pings alone, the all-traffic stratum is the true commercial one.
     """
-    classified = classify(strata_of_pings(pings.where(COMMERCIAL_CATEGORY)), thresholds)
+    classified = classify(strata_of_pings(pings.where(is_commercial(study.vessel_types)), study), study.thresholds)
     columns = ("vessels", "median_sog", "label")
     return _side_by_side(classified, *columns).selectExpr(
         *CELL_KEY, *(f"commercial_{c} AS {c}" for c in columns), *(f"all_{c} AS true_{c}" for c in columns)

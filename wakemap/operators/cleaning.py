@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import local_rows, sql
+from wakemap.execution import local_rows, sql, union
 from wakemap.functions.literals import on_days, texts
 from wakemap.functions.reports import MAX_SOG, VALID, VALID_MMSI
 from wakemap.operators.scope import in_regions
@@ -46,7 +46,7 @@ def funnel(arrivals: DataFrame, reports: DataFrame, regions: Sequence[Region]) -
     offered = arrivals.selectExpr(f"explode({texts(r.name for r in regions)}) AS region", "date", "rows_raw")
     located = in_regions(reports, regions).selectExpr("region", "date", "longitude", "latitude", f"{VALID} AS valid")
     return (
-        offered.unionByName(located, allowMissingColumns=True)
+        union(offered, located)
         .groupBy("region", "date")
         .agg(
             *sql("sum(rows_raw) AS rows_raw", "count(longitude) AS rows_bbox", "count_if(valid) AS rows_clean"),

@@ -1,12 +1,11 @@
 """One period against another: density cell by cell, totals, and how stable the classes are."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import local_rows, sql
+from wakemap.execution import local_rows, sql, union
 from wakemap.functions.literals import among, double, text, texts
 from wakemap.operators.classify import ALL_TRAFFIC, ANCHORED, HARBOR, IS_ACTIVE, IS_COMMERCIAL, LANE
 from wakemap.operators.grid import CELL_HEX
@@ -56,7 +55,7 @@ def seasonal_summary(
         "region string, window_name string, measure string, value bigint",
     )
     return (
-        reduce(DataFrame.unionByName, (fleets, cells, zeros))
+        union(fleets, cells, zeros)
         .groupBy("region", "measure")
         .agg(*sql(f"{_in_window(window_a, 'value')} AS value_a", f"{_in_window(window_b, 'value')} AS value_b"))
         .selectExpr("*", "try_divide(value_a, value_b) AS ratio")

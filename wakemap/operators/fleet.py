@@ -3,24 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakemap.execution import sql
+from wakemap.functions import ship_types
 from wakemap.functions.literals import text
-from wakemap.functions.reports import NOT_AVAILABLE, block_category
 from wakemap.operators.scope import REGION_WINDOW, in_windows
-from wakemap.settings import StudyWindow
-
-
-def with_category(rows: DataFrame, vessel_types: DataFrame, unknown: str = "'Unknown'") -> DataFrame:
-    """Add the ``type_label`` and ``category`` of each row's ``vessel_type``.
-
-    A code that the lookup lacks has no label and takes its block's category, or else the expression
-    ``unknown``. Spark broadcasts the lookup after checking its size on disk.
-    """
-    lookup = vessel_types.selectExpr("code AS _code", "label AS type_label", "category AS _listed")
-    category = f"coalesce(_listed, {block_category('vessel_type', unknown)}) AS category"
-    return rows.join(lookup, F.expr("vessel_type = _code"), "left").selectExpr("* EXCEPT (_code, _listed)", category)
+from wakemap.settings import Study, StudyWindow, VesselType
 
 
 def _vessel_days(pings: DataFrame) -> DataFrame:
@@ -54,20 +42,26 @@ def daily_type_composition(pings: DataFrame) -> DataFrame:
     )
 
 
-def _composition(typed: DataFrame, windows: Sequence[StudyWindow], by: str) -> DataFrame:
-    totals = sql("count(DISTINCT mmsi) AS vessels", "count(*) AS pings")
-    return in_windows(typed, windows).groupBy(*REGION_WINDOW, by).agg(*totals)
+def _composition(pings: DataFrame, study: Study, name: str, kind: str) -> DataFrame:
+    """Pings are counted per vessel and code first, so that a code is looked up once for each vessel."""
+    return (
+        in_windows(pings, study.windows)
+        .groupBy(*REGION_WINDOW, "vessel_type", "mmsi")
+        .agg(*sql("count(*) AS n", f"{kind} AS {name}"))
+        .groupBy(*REGION_WINDOW, name)
+        .agg(*sql("count(DISTINCT mmsi) AS vessels", "sum(n) AS pings"))
+    )
 
 
-def label_composition(pings: DataFrame, vessel_types: DataFrame, windows: Sequence[StudyWindow]) -> DataFrame:
+def label_composition(pings: DataFrame, study: Study) -> DataFrame:
     """Vessels and pings per ship-type label; missing and unlisted codes share the null label."""
-    return _composition(with_category(pings, vessel_types), windows, "type_label")
+    return _composition(pings, study, "type_label", ship_types.label(study.vessel_types))
 
 
-def category_composition(pings: DataFrame, vessel_types: DataFrame, windows: Sequence[StudyWindow]) -> DataFrame:
+def category_composition(pings: DataFrame, study: Study) -> DataFrame:
     """Vessels and pings per category, with every code outside the known blocks kept apart."""
-    typed = with_category(pings, vessel_types, unknown="concat('Unknown (code ', vessel_type, ')')")
-    return _composition(typed, windows, "category")
+    category = ship_types.category(study.vessel_types, unknown="concat('Unknown (code ', vessel_type, ')')")
+    return _composition(pings, study, "category", category)
 
 
 def daily_fleet_size(pings: DataFrame, windows: Sequence[StudyWindow]) -> DataFrame:
@@ -87,14 +81,13 @@ def daily_fleet_size(pings: DataFrame, windows: Sequence[StudyWindow]) -> DataFr
     )
 
 
-def vessel_type_conflicts(reports: DataFrame, vessel_types: DataFrame) -> DataFrame:
+def vessel_type_conflicts(reports: DataFrame, vessel_types: Sequence[VesselType]) -> DataFrame:
     """The vessels that report two or more categories, with the one that they report most."""
-    per_code = reports.groupBy("mmsi", "vessel_type").agg(*sql("count(*) AS n"))
     return (
-        with_category(per_code, vessel_types)
-        .where(f"category != {text(NOT_AVAILABLE)}")
+        reports.selectExpr("mmsi", f"{ship_types.category(vessel_types)} AS category")
+        .where(f"category != {text(ship_types.NOT_AVAILABLE)}")
         .groupBy("mmsi", "category")
-        .agg(*sql("sum(n) AS n"))
+        .agg(*sql("count(*) AS n"))
         .groupBy("mmsi")
         .agg(
             *sql(

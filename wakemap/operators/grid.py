@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from wakemap.execution import materialize, sql
 from wakemap.functions import cells as cell_ids
+from wakemap.functions import ship_types
+from wakemap.functions.codebook import Codebook
 from wakemap.functions.literals import among
-from wakemap.functions.numeric import half_up, histogram_median
+from wakemap.functions.numeric import half_up
 from wakemap.functions.reports import WORKING_BUCKET
 from wakemap.operators.hexindex import with_cell
 from wakemap.operators.scope import REGION_WINDOW, in_windows
-from wakemap.settings import Region, Study
+from wakemap.settings import Study
 
 CELL_KEY = (*REGION_WINDOW, "cell")
 METRICS = ("vessels", "pings", "median_sog", "avg_sog")
@@ -28,89 +30,133 @@ HOUR = "bigint(hour(base_date_time)) AS hour"
 OVERVIEW_RESOLUTION = 6
 
 
-def index_pings(pings: DataFrame, regions: Sequence[Region]) -> DataFrame:
-    """Add each ping's ``hour``, its region's ``resolution`` and its ``cell`` at that resolution."""
+def index_pings(pings: DataFrame, study: Study) -> DataFrame:
+    """Add each ping's ``hour`` and ``category``, its region's ``resolution`` and its ``cell`` there."""
     named = defaultdict(list)
-    for region in regions:
+    for region in study.regions:
         named[region.resolution].append(region.name)
     choices = " ".join(f"WHEN {among('region', names)} THEN {level}" for level, names in named.items())
-    levelled = pings.selectExpr("*", HOUR, f"CASE {choices or 'WHEN false THEN 0'} END AS resolution")
-    return with_cell(levelled, "resolution", finest=max(named, default=0))
+    described = pings.selectExpr(
+        "*",
+        HOUR,
+        f"{ship_types.category(study.vessel_types)} AS category",
+        f"CASE {choices or 'WHEN false THEN 0'} END AS resolution",
+    )
+    return with_cell(described, "resolution", finest=max(named, default=0))
 
 
 def cell_pings(pings: DataFrame, study: Study) -> DataFrame:
     """Indexed pings, once for every window that holds their day."""
-    return in_windows(index_pings(pings, study.regions), study.windows)
-
-
-def tally(
-    pings: DataFrame, keys: Sequence[str], by: Sequence[str] = ("mmsi", "sog"), counts: Mapping[str, str] | None = None
+    return in_windows(index_pings(pings, study), study.windows)
+
+
+def _codebook(keys: Sequence[str], study: Study) -> Codebook:
+    known = {
+        "region": [region.name for region in study.regions],
+        "window_name": [window.name for window in study.windows],
+        "category": ship_types.category_names(study.vessel_types),
+        "hour": range(24),
+        "_split": range(8),
+    }
+    return Codebook(keys, known)
+
+
+def metrics(
+    pings: DataFrame,
+    study: Study,
+    by: Sequence[str] = (),
+    *,
+    counts: Mapping[str, str] | None = None,
+    distinct: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Pings ``n`` per key and value of each ``by`` column in turn; the other ``by`` columns are null.
-
-    ``counts`` names further conditions whose pings are counted along.
-    """
-    extra = (f"count_if({condition}) AS {name}" for name, condition in (counts or {}).items())
-    return pings.groupingSets([[*keys, column] for column in by], *keys, *by).agg(*sql("count(*) AS n", *extra))
-
-
-def tally_metrics(tallies: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
-    """The four metrics, and any ``extra`` aggregates, from a tally by vessel and by speed.
+    """The four metrics of :func:`cell_pings` per region, window and cell, split ``by`` further columns.
 
-    AIS sends speeds in tenths of a knot, so a key's histogram has at most 401 bars.
+    In the same pass, ``counts`` names conditions whose pings are counted, and ``distinct`` names
+    whole numbers of up to 53 bits whose different values are counted like the vessels.
     """
-    summed = tallies.groupBy(*keys).agg(
-        *sql(
-            "count(mmsi) AS vessels",
-            "sum(if(sog IS NULL, 0, n)) AS pings",
-            "collect_list(if(sog IS NULL, NULL, struct(sog AS value, n))) AS _speeds",
-            "sum(sog * n) AS _knots",
-            *extra,
+    counts, distinct = counts or {}, {"vessels": "mmsi", **(distinct or {})}
+    codebook = _codebook([*CELL_KEY, *by], study)
+    keys = [*codebook.others, "_code"]
+    tallied = ", ".join(f"struct({kind}, double({value}))" for kind, value in enumerate(["sog", *distinct.values()]))
+
+    # What is left of a key is one row per speed, 401 at most in tenths of a knot, and one for the rest.
+    histograms = (
+        pings.selectExpr("*", f"{codebook.pack()} AS _code")
+        .selectExpr("*", f"inline(array({tallied})) AS (_kind, _value)")
+        .groupBy(*keys, "_kind", "_value")
+        .agg(*sql("count(*) AS pings", *(f"count_if({condition}) AS {name}" for name, condition in counts.items())))
+        .groupBy(*sql(*keys, "if(_kind = 0, _value, NULL) AS sog"))
+        .agg(
+            *sql(*(f"sum(if(_kind = 0, {name}, 0)) AS {name}" for name in ("pings", *counts))),
+            *sql(*(f"count_if(_kind = {kind}) AS {name}" for kind, name in enumerate(distinct, 1))),
         )
     )
-    median = histogram_median("_speeds", "pings")
-    return summed.selectExpr("* EXCEPT (_speeds, _knots)", f"{median} AS median_sog", "_knots / pings AS avg_sog")
-
-
-def metrics(pings: DataFrame, keys: Sequence[str], counts: Mapping[str, str] | None = None) -> DataFrame:
-    """Distinct vessels, pings, median and mean speed of clean pings per key, with further ``counts``."""
-    extra = (f"sum(if(sog IS NULL, 0, {name})) AS {name}" for name in counts or ())
-    return tally_metrics(tally(pings, keys, counts=counts), keys, *extra)
+    slowest_first = f"PARTITION BY {', '.join(keys)} ORDER BY sog ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    # Partitioned by cell alone, the result can be regrouped within each cell without another shuffle.
+    return (
+        histograms.repartition("cell")
+        .selectExpr(
+            "*",
+            f"2 * sum(pings) OVER ({slowest_first} CURRENT ROW)"
+            f" - sum(pings) OVER ({slowest_first} UNBOUNDED FOLLOWING) AS _past_middle",
+        )
+        .groupBy(*keys)
+        .agg(
+            *sql(
+                *(f"sum({name}) AS {name}" for name in ("pings", *distinct, *counts)),
+                "(min(if(_past_middle >= 0, sog, NULL)) + min(if(_past_middle > 0, sog, NULL))) / 2 AS median_sog",
+                "sum(sog * pings) / sum(pings) AS avg_sog",
+            )
+        )
+        .selectExpr(*codebook.unpack("_code"), "* EXCEPT (_code)")
+    )
 
 
-def grid(pings: DataFrame, *by: str) -> DataFrame:
-    """The metrics of :func:`cell_pings` per region, window and cell, split ``by`` further columns."""
-    return metrics(pings, [*CELL_KEY, *by]).selectExpr(*CELL_KEY, CELL_HEX, *by, *METRICS)
+def grid(pings: DataFrame, study: Study, *by: str) -> DataFrame:
+    """The grid table of :func:`cell_pings`, split ``by`` further columns."""
+    return metrics(pings, study, by).selectExpr(*CELL_KEY, CELL_HEX, *by, *METRICS)
 
 
-def grids(pings: DataFrame, splits: Sequence[Sequence[str]]) -> list[DataFrame]:
+def grids(pings: DataFrame, study: Study, splits: Sequence[Sequence[str]]) -> list[DataFrame]:
     """Several :func:`grid` tables, one per split, from a single pass over the pings."""
     if len(splits) == 1:
-        return [grid(pings, *splits[0])]
+        return [grid(pings, study, *splits[0])]
     columns = sorted({column for split in splits for column in split})
     variants = []
     for place, split in enumerate(splits):
         values = ", ".join(column if column in split else f"NULL AS {column}" for column in columns)
         variants.append(f"struct({place} AS _split, {values})")
     copies = pings.selectExpr(*CELL_KEY, "mmsi", "sog", f"inline(array({', '.join(variants)}))")
-    together = materialize(grid(copies, "_split", *columns))
+    together = materialize(metrics(copies, study, ["_split", *columns]))
     return [
-        together.where(f"_split = {place}").selectExpr(*CELL_KEY, "cell_hex", *split, *METRICS)
+        together.where(f"_split = {place}").selectExpr(*CELL_KEY, CELL_HEX, *split, *METRICS)
         for place, split in enumerate(splits)
     ]
 
 
-def bucket_density(pings: DataFrame) -> DataFrame:
+def cell_counts(pings: DataFrame, study: Study, *by: str) -> DataFrame:
+    """The grid without its speeds, which is cheaper where only ``vessels`` or ``pings`` is read."""
+    codebook = _codebook([*CELL_KEY, *by], study)
+    return (
+        pings.groupBy(*sql(*codebook.others, f"{codebook.pack()} AS _code"))
+        .agg(*sql("count(DISTINCT mmsi) AS vessels", "count(*) AS pings"))
+        .selectExpr(*codebook.unpack("_code"), "* EXCEPT (_code)")
+    )
+
+
+def bucket_density(pings: DataFrame, study: Study) -> DataFrame:
     """The grid split by working bucket, which gives fishing boats and tugs layers of their own."""
-    return metrics(pings.selectExpr("*", f"{WORKING_BUCKET} AS bucket"), [*CELL_KEY, "bucket"])
+    return grid(pings.selectExpr("*", f"{WORKING_BUCKET} AS bucket"), study, "bucket").drop("cell_hex")
 
 
-def parent_rollup(pings: DataFrame, resolution: int = OVERVIEW_RESOLUTION) -> DataFrame:
+def parent_rollup(pings: DataFrame, study: Study, resolution: int = OVERVIEW_RESOLUTION) -> DataFrame:
     """The grid on coarser ancestor cells, with true vessel counts and medians."""
-    keys = [*REGION_WINDOW, "parent"]
-    with_parent = pings.selectExpr("*", f"{cell_ids.parent('cell', resolution)} AS parent")
-    rolled = tally_metrics(tally(with_parent, keys, by=("mmsi", "sog", "cell")), keys, "count(cell) AS cells")
-    return rolled.selectExpr(*keys, f"{cell_ids.hex_id('parent')} AS parent_hex", "cells", *METRICS)
+    coarse = pings.selectExpr(
+        "* EXCEPT (cell)", f"{cell_ids.parent('cell', resolution)} AS cell", f"{cell_ids.digits('cell')} AS child"
+    )
+    return metrics(coarse, study, distinct={"cells": "child"}).selectExpr(
+        *REGION_WINDOW, "cell AS parent", f"{cell_ids.hex_id('cell')} AS parent_hex", "cells", *METRICS
+    )
 
 
 def grid_totals(cells: DataFrame) -> DataFrame:
@@ -120,11 +166,6 @@ def grid_totals(cells: DataFrame) -> DataFrame:
     )
 
 
-def cell_counts(pings: DataFrame, *by: str) -> DataFrame:
-    """The grid without its speeds, which is cheaper where only ``vessels`` or ``pings`` is read."""
-    return pings.groupBy(*CELL_KEY, *by).agg(*sql("count(DISTINCT mmsi) AS vessels", "count(*) AS pings"))
-
-
 def category_totals(cells_by_type: DataFrame) -> DataFrame:
     """Cells, pings and typical speed per category; every cell's median weighs the same."""
     return cells_by_type.groupBy(*REGION_WINDOW, "category").agg(

@@ -59,8 +59,10 @@ def with_cell(
         raise ValueError(f"resolution {finest} is outside 0..{MAX_RESOLUTION}")
     strides = max(1, math.ceil(finest / _STRIDE))
     kept = [f"`{column}`" for column in rows.columns if column != name]
-    lat, lon = (f"nvl({degrees}, 0D) * {double(math.pi / 180)}" for degrees in (latitude, longitude))
-    angles = [f"cos({lat}) AS _cos_lat", f"sin({lat}) AS _sin_lat", f"cos({lon}) AS _cos_lon", f"sin({lon}) AS _sin_lon"]
+    angles = [
+        f"tan(nvl({degrees}, 0D) * {double(math.pi / 360)}) AS {half}"
+        for degrees, half in ((latitude, "_s"), (longitude, "_t"))
+    ]
 
     staged = rows.selectExpr(*kept, *_Step([f"nvl({resolution}, 0) AS _res", *angles], fenced=True).expressions())
     for step in (*_snap_to_lattice(), *_climb(strides), *_orient()):
@@ -73,9 +75,13 @@ def with_cell(
 
 @cache
 def _snap_to_lattice() -> list[_Step]:
-    """From angles to ``_face`` and the whole lattice coordinates ``_i``, ``_j`` at ``_res``."""
+    """To ``_face`` and the whole lattice coordinates ``_i``, ``_j`` at ``_res``.
+
+    ``_s`` and ``_t`` are the tangents of half the latitude and half the longitude. They give the
+    direction from the Earth's centre, though not as a unit vector, which the projection does not need.
+    """
     axes = icosahedron.mirror_axes()
-    unit_vector = ("_cos_lat * _cos_lon", "_cos_lat * _sin_lon", "_sin_lat")
+    direction = ("((1 - _s * _s) * (1 - _t * _t))", "((1 - _s * _s) * 2 * _t)", "(2 * _s * (1 + _t * _t))")
 
     # Mirrored into the first octant, a position has four faces to choose from instead of twenty.
     nearness = [weighted_sum(c, ("abs(_x)", "abs(_y)", "abs(_z)")) for c in icosahedron.OCTANT_CENTRES]
@@ -100,7 +106,7 @@ def _snap_to_lattice() -> list[_Step]:
         return f"rint((double(floor(2 * {this} - {other})) + floor(_i + _j) + 1) * {double(1 / 3)}) AS {this}"
 
     return [
-        _Step([f"{weighted_sum(axis, unit_vector)} AS _{name}" for name, axis in zip("xyz", axes)]),
+        _Step([f"{weighted_sum(axis, direction)} AS _{name}" for name, axis in zip("xyz", axes)]),
         _Step(["_x", "_y", "_z", f"{table(frames, frame_type)}[{slot}] AS _frame"]),
         _Step(
             [

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import sql
+from wakemap.execution import sql, union
 from wakemap.functions import colors, planar
 from wakemap.functions.literals import text
 from wakemap.functions.numeric import half_up
@@ -35,7 +35,7 @@ def map_layers(cells: DataFrame, classified: DataFrame) -> DataFrame:
     everything = cells.selectExpr(
         *shared, "stack(2, 'all_traffic_density', true, 'median_speed', false) AS (layer, dense)"
     )
-    rows = commercial.unionByName(everything, allowMissingColumns=True)
+    rows = union(commercial, everything)
     # Two rows per region and window, which the settings bound.
     legends = rows.where("dense").groupBy(*REGION_WINDOW, "layer").agg(*sql("max(vessels) AS legend_max"))
 
@@ -73,5 +73,4 @@ def overview_shapes(classified: DataFrame, features: DataFrame, regions: Sequenc
         "ring",
     )
     geometry = geojson.geometry_text("Polygon", f"array({geojson.coordinates('ring')})")
-    shapes = hexagons.unionByName(outlines, allowMissingColumns=True)
-    return shapes.selectExpr("* EXCEPT (ring)", f"{geometry} AS geometry")
+    return union(hexagons, outlines).selectExpr("* EXCEPT (ring)", f"{geometry} AS geometry")

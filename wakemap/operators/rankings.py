@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wakemap.execution import sql
 from wakemap.functions.numeric import half_up
-from wakemap.functions.reports import COMMERCIAL_CATEGORY
+from wakemap.functions.ship_types import COMMERCIAL_CATEGORY
 from wakemap.operators.grid import CELL_HEX, CELL_KEY, METRICS
 from wakemap.operators.hexshapes import with_centre
 from wakemap.operators.scope import REGION_WINDOW

@@ -20,7 +20,6 @@ def run_all(
     warehouse: Warehouse,
     landing: str,
     study: Study,
-    vessel_types: DataFrame,
     *,
     delivered: DataFrame | None = None,
     force: bool = False,
@@ -32,7 +31,7 @@ def run_all(
     files = daily_files.read_folder(warehouse.spark, landing)
     mismatched = verify_files(warehouse, files, study, delivered).where("status = 'mismatch'").select("path")
     ingest_files(warehouse, files.join(broadcast_if_small(mismatched), "path", "left_anti"), study, force=force)
-    build_grids(warehouse, study, vessel_types, force=force)
+    build_grids(warehouse, study, force=force)
     classify_grids(warehouse, study, force=force)
     build_layers(warehouse, study, force=force)
     build_difference(warehouse, study, force=force)
@@ -55,21 +54,21 @@ def _behind(warehouse: Warehouse, study: Study, built: Mapping[Unit, str]) -> St
     )
 
 
-def refresh_classes(warehouse: Warehouse, study: Study, vessel_types: DataFrame) -> list[str]:
+def refresh_classes(warehouse: Warehouse, study: Study) -> list[str]:
     """Grid and classify anew just the windows that late days have outdated, and return their names.
 
     Distinct counts, medians and gates cannot be patched with one more day, so such a window is
     redone whole.
     """
     outdated = _behind(warehouse, study, warehouse.classified.finished())
-    build_grids(warehouse, outdated, vessel_types, force=True)
+    build_grids(warehouse, outdated, force=True)
     classify_grids(warehouse, outdated, force=True)
     return [window.name for window in outdated.windows]
 
 
-def refresh(warehouse: Warehouse, study: Study, vessel_types: DataFrame) -> None:
+def refresh(warehouse: Warehouse, study: Study) -> None:
     """Refresh the classes, and then the difference and the map layers of the same windows."""
-    refresh_classes(warehouse, study, vessel_types)
+    refresh_classes(warehouse, study)
     outdated = _behind(warehouse, study, {unit[:2]: run for unit, run in warehouse.layers.finished().items()})
     if set(outdated.windows) & set(study.windows[:2]):
         build_difference(warehouse, study, force=True)

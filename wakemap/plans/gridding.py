@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from wakemap.execution import concurrently
 from wakemap.operators import cleaning, grid, sketches
-from wakemap.operators.fleet import with_category
 from wakemap.operators.scope import REGION_WINDOW
 from wakemap.plans.progress import pass_over
 from wakemap.plans.warehouse import Warehouse, region_days, region_windows
@@ -42,7 +43,6 @@ class UnstoredPings:
 def build_grids(
     warehouse: Warehouse,
     study: Study,
-    vessel_types: DataFrame | None,
     *,
     region: str | None = None,
     force: bool = False,
@@ -51,8 +51,7 @@ def build_grids(
 ) -> list[Unit]:
     """Grid the region-windows that lack any of the ``tables``, or all if forced, and return those done.
 
-    Only the pings of their days are read, once for all windows and tables. ``vessel_types`` is
-    needed for the table by category alone.
+    Only the pings of their days are read, once for all windows and tables.
     """
     study = study.for_region(region)
     pings_source = source or warehouse.pings
@@ -71,10 +70,8 @@ def build_grids(
         return []
 
     pings = grid.cell_pings(pings_source.read(days), study).where(unit_filter(REGION_WINDOW, units))
-    if "cells_by_type" in tables:
-        pings = with_category(pings, vessel_types)
-    for table, rows in zip(targets, grid.grids(pings, [GRID_TABLES[name] for name in tables])):
-        table.replace(rows, units)
+    built = grid.grids(pings, study, [GRID_TABLES[name] for name in tables])
+    concurrently(warehouse.spark, *(partial(table.replace, rows, units) for table, rows in zip(targets, built)))
     log.info("gridded %d region-windows", len(units))
     return units
 
@@ -93,6 +90,6 @@ def build_summaries(
     ingested = pings_source.finished()
     units = warehouse.summaries.pending((unit for unit in region_days(study) if unit in ingested), force)
     if units:
-        indexed = grid.index_pings(pings_source.read(units), study.regions)
+        indexed = grid.index_pings(pings_source.read(units), study)
         warehouse.summaries.replace(sketches.daily_summaries(indexed), units)
     return units

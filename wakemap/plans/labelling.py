@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import materialize
+from wakemap.execution import concurrently, materialize
 from wakemap.operators import classify
 from wakemap.plans.progress import with_inputs
 from wakemap.plans.warehouse import Warehouse, region_windows
@@ -23,18 +23,21 @@ def classify_grids(warehouse: Warehouse, study: Study, *, region: str | None = N
 
     strata = classify.strata(warehouse.cells.read(units), warehouse.cells_by_type.read(units))
     classified = classify.classify(strata, study.thresholds)
-    run = warehouse.classified.write(classified, units)
-    record_classes(warehouse, run, classified)
+    run, counts = concurrently(
+        warehouse.spark,
+        lambda: warehouse.classified.write(classified, units),
+        lambda: materialize(classify.class_counts(classified)),
+    )
+    record_classes(warehouse, run, counts)
     warehouse.classified.publish(run, units)
     return units
 
 
-def record_classes(warehouse: Warehouse, run: str, classified: DataFrame) -> DataFrame:
-    """Append the class counts and gates to the ledger, warn of sizes that look mistuned, and return them.
+def record_classes(warehouse: Warehouse, run: str, counts: DataFrame) -> None:
+    """Append class counts with their gates to the ledger, and warn of sizes that look mistuned.
 
     Gates follow the data, so the ledger is what explains a shift in the labels between two runs.
     """
-    counts = materialize(classify.class_counts(classified))
     warehouse.class_ledger.append(run, counts)
     # At most eight rows per region and window.
     for row in sorted(counts.collect()):
@@ -44,4 +47,3 @@ def record_classes(warehouse: Warehouse, run: str, classified: DataFrame) -> Dat
         elif row.label == classify.UNCLASSIFIED:
             gates = f"{row.vessels_gate:.1f} vessels and {row.pings_gate:.1f} pings"
             log.info("%s: %d of %d cells pass the gates of %s", place, row.active_cells, row.n_cells, gates)
-    return counts

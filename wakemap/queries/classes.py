@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import local_rows
+from wakemap.execution import local_rows, materialize
 from wakemap.operators import behaviour, classify, compare, zones
 from wakemap.plans import gridding, labelling, maps
 from wakemap.plans.warehouse import Warehouse
@@ -14,7 +14,7 @@ def _gridded(data: Traffic, *tables: str) -> Warehouse:
     """A new warehouse with the named grid tables, built straight from the reports."""
     warehouse = Warehouse.scratch(data.spark)
     source = gridding.UnstoredPings(data.reports, data.study)
-    gridding.build_grids(warehouse, data.study, data.vessel_types, tables=tables, source=source)
+    gridding.build_grids(warehouse, data.study, tables=tables, source=source)
     return warehouse
 
 
@@ -51,18 +51,20 @@ def seasonal_summary(spark: SparkSession, folder: str) -> DataFrame:
     if len(data.study.windows) < 2:
         return local_rows(spark, [], compare.SEASONAL_SCHEMA)
     first, second = data.study.windows
-    return compare.seasonal_summary(data.window_pings, data.classified, data.regions, first.name, second.name)
+    return compare.seasonal_summary(data.window_pings, data.classified, data.study.regions, first.name, second.name)
 
 
 def activity_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Show the vessel and ping gates of every stratum, to judge a new region before anything is labelled."""
     data = Traffic(spark, folder)
-    return classify.activity_gates(classify.strata_of_pings(data.typed_cell_pings), data.study.thresholds)
+    return classify.activity_gates(classify.strata_of_pings(data.cell_pings, data.study), data.study.thresholds)
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the cells of each class, with the gates behind them, and record that in a class ledger."""
-    return labelling.record_classes(Warehouse.scratch(spark), new_run(), Traffic(spark, folder).classified)
+    counts = materialize(classify.class_counts(Traffic(spark, folder).classified))
+    labelling.record_classes(Warehouse.scratch(spark), new_run(), counts)
+    return counts
 
 
 def class_sanity_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,7 @@ def gate_boundary_check(spark: SparkSession, folder: str) -> DataFrame:
 def label_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far each commercial class keeps the same cells from one window to another."""
     data = Traffic(spark, folder)
-    return compare.label_stability(data.commercial, data.windows)
+    return compare.label_stability(data.commercial, data.study.windows)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def commercial_blend_error(spark: SparkSession, folder: str) -> DataFrame:
     """Show where blended medians and twice-counted vessels change a commercial label."""
     data = Traffic(spark, folder)
-    return classify.commercial_blend_error(data.typed_cell_pings, data.study.thresholds)
+    return classify.commercial_blend_error(data.cell_pings, data.study)
 
 
 def stratum_contrast(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,19 +103,19 @@ def stratum_contrast(spark: SparkSession, folder: str) -> DataFrame:
 def lane_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Find the main course in every lane cell, and whether traffic there runs one way or both."""
     data = Traffic(spark, folder)
-    return behaviour.lane_direction(data.typed_cell_pings, data.study.thresholds)
+    return behaviour.lane_direction(data.cell_pings, data.study)
 
 
 def label_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Show the daily rhythm of lanes, anchorages and harbor areas separately."""
     data = Traffic(spark, folder)
-    return behaviour.label_hour_profile(data.typed_cell_pings, data.commercial)
+    return behaviour.label_hour_profile(data.cell_pings, data.commercial, data.study)
 
 
 def berth_anchorage_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the anchored class into berths and anchorages by what the ships there declare."""
     data = Traffic(spark, folder)
-    return behaviour.berth_anchorage_split(data.typed_cell_pings, data.study.thresholds)
+    return behaviour.berth_anchorage_split(data.cell_pings, data.study)
 
 
 def connected_zones(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.operators import grid, hexshapes, rankings
-from wakemap.operators.fleet import with_category
 from wakemap.plans import gridding, ingest
 from wakemap.plans.warehouse import Warehouse
 from wakemap.queries.traffic import Traffic
@@ -11,9 +10,7 @@ from wakemap.queries.traffic import Traffic
 
 def index_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Give every clean ping its hexagon, hour of day and ship category, ready for any grid analysis."""
-    data = Traffic(spark, folder)
-    indexed = grid.index_pings(with_category(data.pings, data.vessel_types), data.regions)
-    return indexed.selectExpr(
+    return Traffic(spark, folder).indexed_pings.selectExpr(
         "region", "date", "mmsi", "base_date_time", "longitude", "latitude", "resolution", "cell", "hour", "category"
     )
 
@@ -22,28 +19,32 @@ def grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the reports, store the three grid tables from the stored pings, and read the plain one back."""
     data, warehouse = Traffic(spark, folder), Warehouse.scratch(spark)
     ingest.ingest_reports(warehouse, data.reports, data.study)
-    gridding.build_grids(warehouse, data.study, data.vessel_types)
+    gridding.build_grids(warehouse, data.study)
     return warehouse.cells.read()
 
 
 def grid_cells_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and ship category."""
-    return grid.grid(Traffic(spark, folder).typed_cell_pings, "category")
+    data = Traffic(spark, folder)
+    return grid.grid(data.cell_pings, data.study, "category")
 
 
 def grid_cells_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and hour of the day."""
-    return grid.grid(Traffic(spark, folder).cell_pings, "hour")
+    data = Traffic(spark, folder)
+    return grid.grid(data.cell_pings, data.study, "hour")
 
 
 def vessel_bucket_density(spark: SparkSession, folder: str) -> DataFrame:
     """Grid the traffic by working bucket, so that fishing boats and tugs get layers of their own."""
-    return grid.bucket_density(Traffic(spark, folder).cell_pings)
+    data = Traffic(spark, folder)
+    return grid.bucket_density(data.cell_pings, data.study)
 
 
 def grid_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total each grid: occupied cells, vessel-cell visits and pings."""
-    return grid.grid_totals(grid.cell_counts(Traffic(spark, folder).cell_pings))
+    data = Traffic(spark, folder)
+    return grid.grid_totals(grid.cell_counts(data.cell_pings, data.study))
 
 
 def category_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +54,8 @@ def category_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def diurnal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Show when the water is busiest: pings and active cells by hour of the day."""
-    return grid.diurnal_profile(grid.cell_counts(Traffic(spark, folder).cell_pings, "hour"))
+    data = Traffic(spark, folder)
+    return grid.diurnal_profile(grid.cell_counts(data.cell_pings, data.study, "hour"))
 
 
 def diurnal_peak_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,29 +80,35 @@ def cell_outlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Roll each grid up to coarse cells for zoomed-out maps, with true vessel counts and medians."""
-    return grid.parent_rollup(Traffic(spark, folder).cell_pings)
+    data = Traffic(spark, folder)
+    return grid.parent_rollup(data.cell_pings, data.study)
 
 
 def top_cells(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten cells with the most vessels in each region and window."""
-    return rankings.top_cells(grid.grid(Traffic(spark, folder).cell_pings))
+    data = Traffic(spark, folder)
+    return rankings.top_cells(grid.grid(data.cell_pings, data.study))
 
 
 def top_cells_located(spark: SparkSession, folder: str) -> DataFrame:
     """List the twenty busiest cells with their coordinates, to check the hot spots against geography."""
-    return rankings.top_cells_located(grid.grid(Traffic(spark, folder).cell_pings))
+    data = Traffic(spark, folder)
+    return rankings.top_cells_located(grid.grid(data.cell_pings, data.study))
 
 
 def top_commercial_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """List the twenty busiest cargo or tanker rows of each category grid."""
-    return rankings.top_commercial_by_category(grid.grid(Traffic(spark, folder).commercial_cell_pings, "category"))
+    data = Traffic(spark, folder)
+    return rankings.top_commercial_by_category(grid.grid(data.commercial_cell_pings, data.study, "category"))
 
 
 def top_commercial_combined(spark: SparkSession, folder: str) -> DataFrame:
     """List the twenty cells with the most cargo ships and tankers together."""
-    return rankings.top_commercial_combined(grid.cell_counts(Traffic(spark, folder).commercial_cell_pings, "category"))
+    data = Traffic(spark, folder)
+    return rankings.top_commercial_combined(grid.cell_counts(data.commercial_cell_pings, data.study, "category"))
 
 
 def top_commercial_located(spark: SparkSession, folder: str) -> DataFrame:
     """List the first twenty commercial rows by category and density, with their coordinates."""
-    return rankings.top_commercial_located(grid.grid(Traffic(spark, folder).commercial_cell_pings, "category"))
+    data = Traffic(spark, folder)
+    return rankings.top_commercial_located(grid.grid(data.commercial_cell_pings, data.study, "category"))

@@ -40,7 +40,7 @@ def residual_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def residual_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Explain each cluster of uncharted cells as terminal berths, a mooring, a holding area or a drift smear."""
     data = Traffic(spark, folder)
-    declared = behaviour.with_declarations(data.typed_cell_pings, data.study.thresholds)
+    declared = behaviour.with_declarations(data.cell_pings, data.study)
     return validation.residual_signatures(declared, data.features)
 
 
@@ -59,7 +59,7 @@ def anchorage_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 def cell_anchor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Give each commercial cell the share of its pings that declare anchored or moored."""
     data = Traffic(spark, folder)
-    shares = behaviour.with_anchor_share(data.typed_cell_pings, data.study.thresholds)
+    shares = behaviour.with_anchor_share(data.cell_pings, data.study)
     return shares.select(*REGION_WINDOW, "cell_hex", "label", "vessels", "median_sog", "anchor_share")
 
 
@@ -71,5 +71,5 @@ def status_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def label_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every commercial class by charted anchorages, the transit raster and declared status at once."""
     data = Traffic(spark, folder)
-    shares = behaviour.with_anchor_share(data.typed_cell_pings, data.study.thresholds)
+    shares = behaviour.with_anchor_share(data.cell_pings, data.study)
     return validation.label_validation_report(shares, data.features, data.transit_pixels)

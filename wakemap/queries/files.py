@@ -51,5 +51,5 @@ def raw_files_to_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the daily files to the map layers, and read the classified cells back."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     study, delivered = data.study, registry.entries(data.registry_lines)
-    end_to_end.run_all(warehouse, _landing_folder(data), study, data.vessel_types, delivered=delivered)
+    end_to_end.run_all(warehouse, _landing_folder(data), study, delivered=delivered)
     return warehouse.classified.read()

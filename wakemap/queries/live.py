@@ -36,4 +36,4 @@ def streaming_label_traffic(spark: SparkSession, folder: str) -> DataFrame:
     data = Traffic(spark, folder)
     class_map = Traffic(spark, folder, windows=1).commercial
     root = fresh_folder(spark, "live-labels")
-    return jobs.label_traffic(data.report_stream(), data.study, data.vessel_types, class_map, root).catch_up()
+    return jobs.label_traffic(data.report_stream(), data.study, class_map, root).catch_up()

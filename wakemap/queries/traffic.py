@@ -1,12 +1,12 @@
 """The steps from reports to labelled cells that most queries start with."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.functions.reports import COMMERCIAL_CATEGORY
-from wakemap.operators import behaviour, classify, cleaning, grid
-from wakemap.operators.fleet import with_category
+from wakemap.functions.ship_types import is_commercial
+from wakemap.operators import classify, cleaning, grid
 from wakemap.operators.scope import in_windows
 from wakemap.settings import Study
 from wakemap.sources import geojson
@@ -23,7 +23,8 @@ class Traffic(Dataset):
     @cached_property
     def study(self) -> Study:
         """The checked settings."""
-        return Study(self.regions, self.windows[: self._window_count])
+        whole = super().study
+        return replace(whole, windows=whole.windows[: self._window_count])
 
     @cached_property
     def valid_reports(self) -> DataFrame:
@@ -43,32 +44,27 @@ class Traffic(Dataset):
     @cached_property
     def indexed_pings(self) -> DataFrame:
         """Clean pings with their cell, once per region."""
-        return grid.index_pings(self.pings, self.regions)
+        return grid.index_pings(self.pings, self.study)
 
     @cached_property
     def cell_pings(self) -> DataFrame:
         """Clean pings with their cell, once per region and window."""
         return grid.cell_pings(self.pings, self.study)
 
-    @cached_property
-    def typed_cell_pings(self) -> DataFrame:
-        """Cell pings with their category; a filter on that is applied before any cell is worked out."""
-        return grid.cell_pings(with_category(self.pings, self.vessel_types), self.study)
-
     @cached_property
     def commercial_cell_pings(self) -> DataFrame:
         """The cell pings of cargo ships and tankers."""
-        return self.typed_cell_pings.where(COMMERCIAL_CATEGORY)
+        return self.cell_pings.where(is_commercial(self.study.vessel_types))
 
     @cached_property
     def classified(self) -> DataFrame:
         """The labelled cells of both strata."""
-        return classify.classify(classify.strata_of_pings(self.typed_cell_pings), self.study.thresholds)
+        return classify.classify(classify.strata_of_pings(self.cell_pings, self.study), self.study.thresholds)
 
     @cached_property
     def commercial(self) -> DataFrame:
         """The labelled cells of the commercial stratum."""
-        return behaviour.classify_commercial(self.typed_cell_pings, self.study.thresholds)
+        return classify.classify_commercial(self.cell_pings, self.study)
 
     @cached_property
     def features(self) -> DataFrame:

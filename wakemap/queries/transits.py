@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def raster_clip(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the raster to each region's box, store it with its own origin, and read it back."""
     data, warehouse = Traffic(spark, folder), Warehouse.scratch(spark)
-    maps.clip_raster(warehouse, data.transit_pixels, data.regions)
+    maps.clip_raster(warehouse, data.transit_pixels, data.study.regions)
     return warehouse.raster_clips.read().drop("pixel_size")
 
 
@@ -43,4 +43,4 @@ def transit_background_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far each class stands above the raster's background, as evidence that lanes are real."""
     data = Traffic(spark, folder)
     by_label = raster.transit_by_label(raster.sample(data.commercial, data.transit_pixels))
-    return raster.background_lift(by_label, data.transit_pixels, data.regions)
+    return raster.background_lift(by_label, data.transit_pixels, data.study.regions)

@@ -19,25 +19,25 @@ def daily_type_composition(spark: SparkSession, folder: str) -> DataFrame:
 def label_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Count vessels and pings per readable ship-type label."""
     data = Traffic(spark, folder)
-    return fleet.label_composition(data.pings, data.vessel_types, data.windows)
+    return fleet.label_composition(data.pings, data.study)
 
 
 def category_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Count vessels and pings per broad ship category, keeping unknown codes apart."""
     data = Traffic(spark, folder)
-    return fleet.category_composition(data.pings, data.vessel_types, data.windows)
+    return fleet.category_composition(data.pings, data.study)
 
 
 def daily_fleet_size(spark: SparkSession, folder: str) -> DataFrame:
     """Track vessels and newcomers per day against an early-week baseline, to find holiday upticks."""
     data = Traffic(spark, folder)
-    return fleet.daily_fleet_size(data.pings, data.windows)
+    return fleet.daily_fleet_size(data.pings, data.study.windows)
 
 
 def vessel_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find the vessels that report several categories, some of which the commercial stratum counts twice."""
     data = Traffic(spark, folder)
-    return fleet.vessel_type_conflicts(data.valid_reports, data.vessel_types)
+    return fleet.vessel_type_conflicts(data.valid_reports, data.study.vessel_types)
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What is studied: regions, date windows and classification thresholds, all checked when made."""
+"""What is studied: regions, date windows, ship types and thresholds, all checked when made."""
 
 import math
 from collections import Counter
@@ -9,7 +9,8 @@ from datetime import date, timedelta
 from wakemap.functions.cells import MAX_RESOLUTION
 
 DEFAULT_RESOLUTION = 8
-# Per study: regions, windows, and their pairs. Tables with a few rows for each are broadcast on these bounds.
+# The most rows of one settings table, and the most region-window pairs. Whatever is collected or
+# broadcast with a few rows per region, window or day is bounded by these.
 MAX_SETTINGS = 1000
 MAX_GRIDS = 50_000
 
@@ -62,6 +63,15 @@ class StudyWindow:
         return [self.start + timedelta(days=offset) for offset in range((self.end - self.start).days + 1)]
 
 
+@dataclass(frozen=True)
+class VesselType:
+    """What a ship-type code is called, and the broad category that it belongs to."""
+
+    code: int
+    label: str
+    category: str
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Quantile levels of the two activity gates, and the speeds in knots that separate the classes."""
@@ -82,19 +92,28 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Study:
-    """Regions and windows; every window applies to every region, and the first is the primary one."""
+    """Every window applies to every region, and the first window is the primary one.
+
+    Ship-type codes that ``vessel_types`` does not list take the category of their block of ten.
+    """
 
     regions: tuple[Region, ...]
     windows: tuple[StudyWindow, ...]
+    vessel_types: tuple[VesselType, ...] = ()
     thresholds: Thresholds = Thresholds()
 
     def __post_init__(self) -> None:
         sizes = len(self.regions), len(self.windows)
         if max(sizes) > MAX_SETTINGS or math.prod(sizes) > MAX_GRIDS:
             raise ValueError(f"{sizes[0]} regions by {sizes[1]} windows are too many for one study; split it")
-        for kind, members in (("region", self.regions), ("window", self.windows)):
-            if repeated := [name for name, count in Counter(m.name for m in members).items() if count > 1]:
-                raise ValueError(f"{kind} names are used twice: {', '.join(repeated)}")
+        keys = {
+            "region names": (region.name for region in self.regions),
+            "window names": (window.name for window in self.windows),
+            "ship-type codes": (str(listed.code) for listed in self.vessel_types),
+        }
+        for kind, values in keys.items():
+            if repeated := [value for value, count in Counter(values).items() if count > 1]:
+                raise ValueError(f"{kind} are used twice: {', '.join(repeated)}")
 
     @property
     def days(self) -> list[date]:

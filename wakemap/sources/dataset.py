@@ -1,15 +1,24 @@
 """Input tables and settings, read with declared schemas."""
 
+import csv
 import json
 import tomllib
 from functools import cached_property
+from operator import attrgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wakemap.settings import DEFAULT_RESOLUTION, MAX_SETTINGS, Region, Study, StudyWindow
+from wakemap.execution import union
+from wakemap.settings import DEFAULT_RESOLUTION, MAX_SETTINGS, Region, Study, StudyWindow, VesselType
 from wakemap.sources import schemas
 
+_SETTINGS = {
+    "study_regions": schemas.STUDY_REGIONS,
+    "study_windows": schemas.STUDY_WINDOWS,
+    "vessel_types": schemas.VESSEL_TYPES,
+}
+
 
 class Dataset:
     """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files."""
@@ -21,11 +30,14 @@ class Dataset:
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _settings(self, name: str, schema: str) -> list[Row]:
-        rows = self._table(name, schema).coalesce(1).take(MAX_SETTINGS + 1)
-        if len(rows) > MAX_SETTINGS:
-            raise ValueError(f"{name} has more than {MAX_SETTINGS} rows; split the study into several")
-        return rows
+    def _settings(self) -> dict[str, list[Row]]:
+        """The rows of the three settings tables, fetched in one job."""
+        tables = (self._table(name, schema).selectExpr(f"struct(*) AS {name}") for name, schema in _SETTINGS.items())
+        rows = union(*tables).coalesce(1).take(len(_SETTINGS) * MAX_SETTINGS + 1)
+        found = {name: [row[name] for row in rows if row[name]] for name in _SETTINGS}
+        if oversized := [name for name in found if len(found[name]) > MAX_SETTINGS]:
+            raise ValueError(f"{oversized[0]} has more than {MAX_SETTINGS} rows; split the study into several")
+        return found
 
     @cached_property
     def reports(self) -> DataFrame:
@@ -57,27 +69,18 @@ class Dataset:
         """The independent raster of yearly transits, one row per pixel."""
         return self._table("transit_pixels", schemas.TRANSIT_PIXELS)
 
-    @cached_property
-    def vessel_types(self) -> DataFrame:
-        """The lookup from ship-type code to label and category."""
-        return self._table("vessel_types", schemas.VESSEL_TYPES)
-
-    @cached_property
-    def regions(self) -> tuple[Region, ...]:
-        """The regions under study, by name."""
-        rows = sorted(self._settings("study_regions", schemas.STUDY_REGIONS), key=lambda row: row.region)
-        return tuple(Region(*row[:-1], DEFAULT_RESOLUTION if row[-1] is None else row[-1]) for row in rows)
-
-    @cached_property
-    def windows(self) -> tuple[StudyWindow, ...]:
-        """The windows under study, the primary one first."""
-        rows = sorted(self._settings("study_windows", schemas.STUDY_WINDOWS), key=lambda row: row.seq)
-        return tuple(StudyWindow(row.window_name, row.start_date, row.end_date) for row in rows)
-
     @cached_property
     def study(self) -> Study:
-        """The checked settings, with the default thresholds."""
-        return Study(self.regions, self.windows)
+        """The checked settings, with the default thresholds and the windows in the order of their ``seq``."""
+        regions, windows, vessel_types = self._settings().values()
+        return Study(
+            tuple(
+                Region(*row[:-1], DEFAULT_RESOLUTION if row.resolution is None else row.resolution)
+                for row in sorted(regions, key=attrgetter("region"))
+            ),
+            tuple(StudyWindow(w.window_name, w.start_date, w.end_date) for w in sorted(windows, key=attrgetter("seq"))),
+            tuple(VesselType(*row) for row in sorted(vessel_types)),
+        )
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +94,10 @@ def read_report_stream(spark: SparkSession, path: str, **options: object) -> Dat
     return stream.withColumnRenamed("file_date", "date")
 
 
-def read_vessel_types(spark: SparkSession, path: str) -> DataFrame:
-    """The ship-type lookup from a CSV file with the header ``code,label,category``."""
-    return spark.read.csv(path, schema=schemas.VESSEL_TYPES, header=True, enforceSchema=False, mode="FAILFAST")
+def read_vessel_types(path: str) -> tuple[VesselType, ...]:
+    """The ship-type lookup from a local CSV file with the columns ``code``, ``label`` and ``category``."""
+    with open(path, encoding="utf-8", newline="") as file:
+        return tuple(VesselType(int(row["code"]), row["label"], row["category"]) for row in csv.DictReader(file))
 
 
 def read_study(path: str) -> Study:

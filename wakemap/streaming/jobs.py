@@ -63,9 +63,6 @@ def hourly_fleet(reports: DataFrame, study: Study, root: str) -> StreamingJob:
     return _upserting(running.hourly_fleet(reports, study), ("region", "hour_start"), root)
 
 
-def label_traffic(
-    reports: DataFrame, study: Study, vessel_types: DataFrame, class_map: DataFrame, root: str
-) -> StreamingJob:
+def label_traffic(reports: DataFrame, study: Study, class_map: DataFrame, root: str) -> StreamingJob:
     """Keep the daily commercial use of each class of a finished map up to date."""
-    updates = running.label_traffic(reports, study, vessel_types, class_map)
-    return _upserting(updates, ("region", "date", "label"), root)
+    return _upserting(running.label_traffic(reports, study, class_map), ("region", "date", "label"), root)

@@ -2,6 +2,7 @@
 
 Reports can arrive days late and must still count, so no watermark is set and state is kept for as
 long as the study runs. The study's windows bound it: reports of other days never reach the state.
+A stream allows no distinct count, so pings are united with first sightings and both are counted.
 """
 
 from collections.abc import Iterator
@@ -9,12 +10,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakemap.execution import broadcast_if_small, sql
+from wakemap.execution import broadcast_if_small, sql, union
 from wakemap.functions import clock
-from wakemap.functions.reports import COMMERCIAL_CATEGORY, RESTING_SOG
+from wakemap.functions.reports import RESTING_SOG
+from wakemap.functions.ship_types import is_commercial
 from wakemap.operators import cleaning, grid
 from wakemap.operators.classify import IS_COMMERCIAL
-from wakemap.operators.fleet import with_category
 from wakemap.settings import Study
 
 
@@ -33,14 +34,6 @@ def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
     return chosen.mapInArrow(thin, chosen.schema).dropDuplicates()
 
 
-def _together(*streams: DataFrame) -> DataFrame:
-    """Pings and first sightings as one stream, so that one aggregation counts both."""
-    first, *others = streams
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
-
-
 def funnel(reports: DataFrame, study: Study) -> DataFrame:
     """Raw, in-box and clean counts per region and day."""
     dated = cleaning.on_study_days(reports, study)
@@ -52,7 +45,7 @@ def grid_cells(reports: DataFrame, study: Study) -> DataFrame:
     """The density grid. Its state is a speed histogram per cell and a key per vessel and cell."""
     pings = grid.cell_pings(cleaning.clean_pings(reports, study), study)
     return (
-        _together(pings.select(*grid.CELL_KEY, "sog"), first_sightings(pings, *grid.CELL_KEY, "mmsi"))
+        union(pings.select(*grid.CELL_KEY, "sog"), first_sightings(pings, *grid.CELL_KEY, "mmsi"))
         .groupBy(*grid.CELL_KEY)
         .agg(*sql("count(mmsi) AS vessels", "count(sog) AS pings", "median(sog) AS median_sog", "avg(sog) AS avg_sog"))
     )
@@ -68,24 +61,24 @@ def hourly_fleet(reports: DataFrame, study: Study) -> DataFrame:
     )
     fixes = first_sightings(pings, *keys, "mmsi", "base_date_time").drop("mmsi")
     return (
-        _together(pings.select(*keys, "sog"), fixes, first_sightings(pings, *keys, "mmsi"))
+        union(pings.select(*keys, "sog"), fixes, first_sightings(pings, *keys, "mmsi"))
         .groupBy(*keys)
         .agg(*sql("count(sog) AS pings", "count(base_date_time) AS fixes", "count(mmsi) AS vessels"))
     )
 
 
-def label_traffic(reports: DataFrame, study: Study, vessel_types: DataFrame, class_map: DataFrame) -> DataFrame:
+def label_traffic(reports: DataFrame, study: Study, class_map: DataFrame) -> DataFrame:
     """Commercial pings, stopped pings and vessels per region, day and class of one window's ``class_map``."""
     keys = ("region", "date", "label")
     labels = broadcast_if_small(class_map.where(IS_COMMERCIAL).select("region", "cell", "label"))
-    commercial = with_category(cleaning.clean_pings(reports, study), vessel_types).where(COMMERCIAL_CATEGORY)
+    commercial = cleaning.clean_pings(reports, study).where(is_commercial(study.vessel_types))
     pings = (
-        grid.index_pings(commercial, study.regions)
+        grid.index_pings(commercial, study)
         .join(labels, ["region", "cell"], "left")
         .selectExpr("region", "date", "nvl(label, 'unmapped') AS label", "mmsi", "sog")
     )
     return (
-        _together(pings.select(*keys, "sog"), first_sightings(pings, *keys, "mmsi"))
+        union(pings.select(*keys, "sog"), first_sightings(pings, *keys, "mmsi"))
         .groupBy(*keys)
         .agg(*sql("count(sog) AS pings", f"count_if(sog < {RESTING_SOG}) AS stopped_pings", "count(mmsi) AS vessels"))
     )
