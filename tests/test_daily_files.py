@@ -1,5 +1,6 @@
 """Reading daily files. The damaged files and odd values here are made up for the tests."""
 
+import hashlib
 import random
 import re
 from datetime import datetime
@@ -11,7 +12,7 @@ from tests import brute_force
 from tests.support import BAY, DOCKS, assert_same, frame, read_table, records, tuples
 from wakemap.operators.scope import in_regions
 from wakemap.queries import files as file_queries
-from wakemap.sources import daily_files, schemas
+from wakemap.sources import daily_files, schemas, zstd_files
 from wakemap.sources.schemas import LEGACY_COLUMNS, PING_COLUMNS
 
 CANONICAL = ",".join(PING_COLUMNS)
@@ -80,7 +81,14 @@ def probed(rows: list[dict]) -> list[dict]:
 
 
 def test_a_folder_gives_back_every_file_including_empty_ones(files):
-    assert_same(files.select("path", "content"), FILES)
+    expected = sorted((file["path"], hashlib.sha256(file["content"]).hexdigest()) for file in FILES)
+    assert tuples(daily_files.digests(files)) == expected
+
+
+def test_a_file_that_cannot_be_opened_fails_the_job_instead_of_being_rejected(files):
+    vanished = files.selectExpr("* EXCEPT (path)", "concat('gone/', path) AS path")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        daily_files.schema_audit(vanished).collect()
 
 
 def test_unpacking_refuses_a_used_folder_and_paths_that_leave_it(spark, tmp_path):
@@ -125,13 +133,26 @@ def test_an_outsized_file_is_parsed_by_several_tasks(spark, monkeypatch):
 
 
 def test_screening_keeps_every_report_in_a_box_and_counts_all(files):
-    blocks = daily_files.line_blocks(files, 5000)
-    everything, screened = daily_files.parse_reports(blocks), daily_files.screen_reports(blocks, [BAY.box, DOCKS.box])
+    everything = daily_files.parse_reports(daily_files.line_blocks(files))
+    screened = daily_files.parse_with_accounts(daily_files.line_blocks(files, 5000, [BAY.box, DOCKS.box]))
     assert_same(in_regions(screened.select(everything.columns), [BAY, DOCKS]), in_regions(everything, [BAY, DOCKS]))
     assert tuples(screened, "sum(rows_raw)", "count_if(opens_file)") == [(everything.count(), len(FILES))]
     assert screened.count() < everything.count() / 3
 
 
+@pytest.mark.parametrize(
+    "odd_lines",
+    [[""], ["", f"{LINE}\r{LINE}"], [LINE[:-1] + '"', LINE + '"'], ["1,2"], [LINE.replace("10.2", "ten")]],
+    ids=["blank", "stray return", "open quote", "ragged", "not a number"],
+)
+def test_the_screen_keeps_a_whole_block_that_it_cannot_read_for_sure(odd_lines):
+    screen, header = zstd_files.Screen([BAY.box], schemas.POSITION_COLUMNS), CANONICAL.encode()
+    regular = [LINE.replace("10.2", "9.9"), LINE.replace("10.2", "n/a"), LINE]
+    assert screen.apply(header, "\n".join(regular).encode()) == (LINE.encode(), 2)
+    block = "\n".join([*odd_lines, *regular]).encode()
+    assert screen.apply(header, block) == (block, 0)
+
+
 def test_types_are_inferred_from_all_values(files):
     assert_same(daily_files.column_type_probe(daily_files.line_blocks(files, 1000)), probed(FILES))
 

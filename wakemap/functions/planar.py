@@ -32,7 +32,9 @@ def closed(ring: str) -> str:
 
 def edges_between(starts: str, ends: str) -> str:
     """The edges from each position of one path to the same position of another."""
-    return f"zip_with({starts}, {ends}, (a, b) -> struct(a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2))"
+    # No coordinate is null; saying so halves the generated code of every formula over edges.
+    edge = "struct(nvl(a.lon, 0D) AS x1, nvl(a.lat, 0D) AS y1, nvl(b.lon, 0D) AS x2, nvl(b.lat, 0D) AS y2)"
+    return f"zip_with({starts}, {ends}, (a, b) -> {edge})"
 
 
 def path_edges(path: str) -> str:

@@ -116,6 +116,8 @@ def footprint_distances(cells: DataFrame, features: DataFrame, within: float, si
 
     corner_here = f"{planar.tile('corner.lon', size)} = tile_x AND {planar.tile('corner.lat', size)} = tile_y"
     enclosed = f"size(filter(sides, s -> {planar.crosses_eastward_ray('s', 'e.x1', 'e.y1')})) % 2 = 1"
+    # Where one shape holds the other, a side of the hexagon stands in for the feature, at distance 0.
+    own_side = "slice(sides, 1, 1)"
     return (
         footprints.join(tile_features(features, size), _TILE)
         .selectExpr(
@@ -123,10 +125,9 @@ def footprint_distances(cells: DataFrame, features: DataFrame, within: float, si
             f"{corner_here} AND {_holds('corner.lon', 'corner.lat')} AS covered",
             f"filter(edges, e -> {planar.edge_meets_extent('e', *surroundings)}) AS nearby",
         )
-        .selectExpr("* EXCEPT (covered)", f"covered OR exists(nearby, e -> {enclosed}) AS overlapping")
-        .selectExpr("*", "explode_outer(if(overlapping, NULL, nearby)) AS edge")
-        .selectExpr("*", "explode_outer(if(edge IS NULL, NULL, sides)) AS side")
-        .selectExpr("cell", *_FEATURE, f"if(overlapping, 0D, {planar.edge_distance('side', 'edge')}) AS distance")
+        .selectExpr("*", f"explode(if(covered OR exists(nearby, e -> {enclosed}), {own_side}, nearby)) AS edge")
+        .selectExpr("*", "explode(sides) AS side")
+        .selectExpr("cell", *_FEATURE, f"{planar.edge_distance('side', 'edge')} AS distance")
         .groupBy("cell", *_FEATURE)
         .agg(*sql("min(distance) AS distance"))
         .where(f"distance <= {double(within)}")

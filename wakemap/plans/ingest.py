@@ -36,8 +36,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, study: Study, *, force:
     pending = warehouse.pings.pending(region_days(study), force)
     if not pending:
         return []
-    blocks = daily_files.line_blocks(files.where(_on_days_of(pending)))
-    screened = materialize(daily_files.screen_reports(blocks, [region.box for region in study.regions]))
+    blocks = daily_files.line_blocks(files.where(_on_days_of(pending)), boxes=[region.box for region in study.regions])
+    screened = materialize(daily_files.parse_with_accounts(blocks))
     rejected = screened.where(f"opens_file AND NOT {daily_files.ACCEPTED}")
     report_files(warehouse, rejected.selectExpr("path", "kind AS problem"))
     accepted = screened.where(daily_files.ACCEPTED)

@@ -7,7 +7,7 @@ from wakemap.functions.literals import on_days, texts
 from wakemap.plans.progress import report_files
 from wakemap.plans.warehouse import Warehouse
 from wakemap.settings import Study
-from wakemap.sources.daily_files import file_name
+from wakemap.sources.daily_files import digests, file_name
 
 
 def check_hashes(files: DataFrame, known: DataFrame, study: Study) -> DataFrame:
@@ -22,7 +22,7 @@ def check_hashes(files: DataFrame, known: DataFrame, study: Study) -> DataFrame:
         .selectExpr("feed", f"explode({texts(day.isoformat() for day in study.days)}) AS day")
         .selectExpr(f"concat(feed, {file_name('day')}) AS path", "true AS wanted")
     )
-    present = files.where(on_days("date", study.days)).selectExpr("path", "sha2(content, 256) AS actual_sha256")
+    present = digests(files.where(on_days("date", study.days))).withColumnRenamed("sha256", "actual_sha256")
     status = """CASE WHEN wanted IS NULL THEN 'unchecked'
         WHEN actual_sha256 IS NULL THEN 'missing'
         WHEN sha256 IS NULL THEN 'new'

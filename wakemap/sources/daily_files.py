@@ -6,23 +6,27 @@ the rest: it judges the header, finds each column's place in it, and splits and
 All files go through one scan, however many different headers they have.
 """
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.execution import local_rows, sql
 from wakemap.functions import planar
 from wakemap.functions.literals import any_of, text, texts
 from wakemap.sources import zstd_files
-from wakemap.sources.folders import Folder, count_listed
-from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS
+from wakemap.sources.folders import Folder
+from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS, POSITION_COLUMNS
 
 ACCEPTED = "kind IN ('canonical', 'legacy')"
 # Below this compressed size, spreading one file over several tasks is not worth a shuffle.
 SPREAD_BYTES = 8 << 20
 
+_TASK_BYTES = 64 << 20
 _FILE_PATTERN = "ais-????-??-??.csv.zst"
 _TIME = text(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z")
 _WHOLE_NUMBER = text(r"^\s*[+-]?\d+(\.0*)?\s*\z")
@@ -42,38 +46,66 @@ def file_day(path: str) -> str:
     return f"try_cast(substr({path}, -18, 10) AS date)"
 
 
+def _arrow_uri(folder: Folder) -> str:
+    return quote(folder.uri, safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily files at any depth below a folder: relative ``path``, ``date``, ``length`` and ``content``.
+    """The daily files at any depth below a ``folder``, with relative ``path``, ``date`` and ``length``.
 
-    A filter on ``date`` or ``length`` keeps the other files from being opened.
+    This is only the listing; a file is opened by the task that gets its row.
     """
-    root = Folder(spark, folder)
-    scan = spark.read.load(root.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN)
-    relative = f"substr(path, {len(root.uri) + 2}) AS path"
-    files = scan.selectExpr(relative, f"{file_day('_metadata.file_name')} AS date", "length", "content")
-
-    # Spark lists empty files but does not scan them, and a failed download often leaves one.
-    if files.count() == count_listed(scan):
-        return files
-    listed = (unquote(urlsplit(uri).path) for uri in scan.inputFiles())
-    names = local_rows(spark, [(path[len(root.path) + 1 :],) for path in listed], "path string")
-    empty = names.join(files.select("path"), "path", "left_anti")
-    return files.unionByName(empty.selectExpr("path", f"{file_day('path')} AS date", "0L AS length", "X'' AS content"))
+    uri = _arrow_uri(Folder(spark, folder))
+    system, root = fs.FileSystem.from_uri(uri)
+    listing = [
+        (posixpath.relpath(file.path, root), file.size)
+        for file in system.get_file_info(fs.FileSelector(root, recursive=True))
+        if file.is_file and fnmatchcase(file.base_name, _FILE_PATTERN)
+    ]
+    files = local_rows(spark, listing, "path string, length bigint")
+    return files.selectExpr(f"{text(uri)} AS folder", "path", f"{file_day('path')} AS date", "length")
 
 
 def unpack(files: DataFrame, folder: str) -> str:
     """Lay a table of ``path`` and ``content`` out as files in a new shared folder, and return that."""
     target = Folder(files.sparkSession, folder)
     target.create()
-    uri = quote(target.uri, safe=":/@").replace("s3a://", "s3://", 1)
-    saved = files.select("path", "content").mapInArrow(partial(zstd_files.save, folder_uri=uri), "path string")
-    saved.write.format("noop").mode("append").save()
+    save = partial(zstd_files.save, folder=_arrow_uri(target))
+    files.select("path", "content").mapInArrow(save, "path string").write.format("noop").mode("append").save()
     return folder
 
 
-def _blocks(files: DataFrame, **options: object) -> DataFrame:
-    decompress = partial(zstd_files.decompress, **options)
-    return files.select("path", "content").mapInArrow(decompress, zstd_files.BLOCK_SCHEMA)
+class _Workload:
+    """Listed or packed files, measured so that their bytes can be shared out among the tasks."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self._files = files if "folder" in files.columns else files.selectExpr("*", "length(content) AS length")
+        self._cores = files.sparkSession.sparkContext.defaultParallelism
+        sizes = self._files.selectExpr("count(*)", "nvl(sum(length), 0)", "nvl(max(length), 0)")
+        self._count, self._total, self._largest = sizes.first()
+
+    def map(self, function: Callable, schema: str, condition: str = "true") -> DataFrame:
+        """Apply a function of :mod:`zstd_files` to the files that meet a condition."""
+        chosen = self._files.where(condition)
+        if "content" in chosen.columns:
+            return chosen.select("path", "content").mapInArrow(function, schema)
+        tasks = max(min(self._count, max(self._cores, self._total // _TASK_BYTES)), 1)
+        dealt = chosen.select("path", "folder").repartitionByRange(tasks, *sql("xxhash64(path)"))
+        return dealt.mapInArrow(function, schema)
+
+    def blocks(self, **options: object) -> DataFrame:
+        """The files' text. One task has to decompress a whole file, but all may parse an outsized one."""
+        decompress = partial(self.map, partial(zstd_files.decompress, **options), zstd_files.BLOCK_SCHEMA)
+        share = max(2 * self._total // self._cores, SPREAD_BYTES)
+        if self._largest <= share:
+            return decompress()
+        spread = decompress(f"length > {share}").repartition(self._cores, "path", "block_no")
+        return decompress(f"length <= {share}").unionByName(spread)
+
+
+def digests(files: DataFrame) -> DataFrame:
+    """Each file's ``path`` and the ``sha256`` of its compressed bytes."""
+    return _Workload(files).map(zstd_files.digest, "path string, sha256 string")
 
 
 def _judged(blocks: DataFrame) -> DataFrame:
@@ -82,25 +114,20 @@ def _judged(blocks: DataFrame) -> DataFrame:
         WHEN size(array_except({texts(PING_COLUMNS)}, names)) = 0 THEN 'canonical'
         WHEN size(array_except({texts(LEGACY_COLUMNS)}, names)) = 0 THEN 'legacy'
         ELSE 'unknown' END"""
-    named = blocks.selectExpr("path", "block_no", "block", "split(string(header), ',') AS names")
+    named = blocks.selectExpr("* EXCEPT (header)", "split(string(header), ',') AS names")
     return named.selectExpr("*", f"{kind} AS kind")
 
 
-def line_blocks(files: DataFrame, block_bytes: int = zstd_files.BLOCK_BYTES) -> DataFrame:
+def line_blocks(
+    files: DataFrame, block_bytes: int = zstd_files.BLOCK_BYTES, boxes: Sequence[planar.Box] | None = None
+) -> DataFrame:
     """The non-empty ``lines`` after each header, in blocks, with ``path``, ``names`` and ``kind``.
 
-    A Zstandard stream can only be decompressed by one task. The blocks of a file that is more than
-    a task's share of the input are therefore shuffled, and the whole cluster parses them.
+    Most of a national feed lies outside any study. Given ``boxes``, lines that are surely in none
+    of them are only counted, in ``screened_out``.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    length = "length" if "length" in files.columns else "length(content)"
-    total, largest = files.selectExpr(f"nvl(sum({length}), 0)", f"nvl(max({length}), 0)").first()
-    share = max(2 * total // tasks, SPREAD_BYTES)
-    if largest <= share:
-        blocks = _blocks(files, block_bytes=block_bytes)
-    else:
-        small, large = (_blocks(files.where(f"{length} {test} {share}"), block_bytes=block_bytes) for test in ("<=", ">"))
-        blocks = small.unionByName(large.repartition(tasks, "path", "block_no"))
+    screen = None if boxes is None else zstd_files.Screen(boxes, POSITION_COLUMNS)
+    blocks = _Workload(files).blocks(block_bytes=block_bytes, screen=screen)
     return _judged(blocks).selectExpr("* EXCEPT (block)", r"array_remove(split(string(block), '\n'), '') AS lines")
 
 
@@ -112,7 +139,8 @@ def schema_audit(files: DataFrame) -> DataFrame:
 
     missing = listing(f"array_except({texts(PING_COLUMNS)}, names)")
     unexpected = listing(f"array_except(names, {texts(PING_COLUMNS + IDENTITY_COLUMNS)})")
-    return _judged(_blocks(files, headers_only=True)).selectExpr(
+    headers = _Workload(files).map(partial(zstd_files.decompress, headers_only=True), zstd_files.BLOCK_SCHEMA)
+    return _judged(headers.where("block_no = 0")).selectExpr(
         "path", "kind", "array_size(names) AS n_columns", f"{missing} AS missing", f"{unexpected} AS unexpected"
     )
 
@@ -139,7 +167,7 @@ def _with_places(blocks: DataFrame) -> DataFrame:
     """Add the day, and the 1-based ``places`` of the canonical columns; rejected files lose their lines."""
     layout = f"if(kind = 'legacy', {texts(LEGACY_COLUMNS)}, {texts(PING_COLUMNS)})"
     return blocks.selectExpr(
-        *("path", f"{file_day('path')} AS date", "block_no", "kind"),
+        *("path", f"{file_day('path')} AS date", "block_no", "kind", "screened_out"),
         f"transform({layout}, name -> int(array_position(names, name))) AS places",
         f"if({ACCEPTED}, lines, array()) AS lines",
     )
@@ -159,32 +187,18 @@ def parse_reports(blocks: DataFrame) -> DataFrame:
     return _typed(lines.where("line IS NOT NULL"), "path", "date")
 
 
-def screen_reports(blocks: DataFrame, boxes: Sequence[planar.Box]) -> DataFrame:
-    """Like :func:`parse_reports`, but a line is only split up if its position may lie in one of the boxes.
+def parse_with_accounts(blocks: DataFrame) -> DataFrame:
+    """Like :func:`parse_reports`, with an account of what was read riding on each block's first row.
 
-    Most of a national feed lies in none. Every block also keeps one row, whatever its position,
-    whose ``rows_raw`` counts the block's lines; where ``opens_file``, it stands for the file's ``kind``.
+    That row, which is all null for a block without lines, has the block's count in ``rows_raw``.
+    Where it ``opens_file``, it also stands for the file and its ``kind``.
     """
-
-    def peek(column: str) -> str:
-        field = f"substring_index(substring_index(line, ',', places[{PING_COLUMNS.index(column)}]), ',', -1)"
-        return f"try_cast(nullif({field}, '') AS double)"
-
-    always = "nvl(line_no, 0) = 0 OR contains(line, '\"')"
-    any_latitude = any_of(planar.in_box("0", "_lat", (0, south, 0, north)) for _, south, _, north in boxes)
+    first = "nvl(line_no, 0) = 0"
     lines = (
         _with_places(blocks)
-        .selectExpr("*", "size(lines) AS block_lines")
+        .selectExpr("*", "size(lines) + screened_out AS block_lines")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr("*", f"inline(array(struct({always} AS _always, {peek('latitude')} AS _lat)))")
-        .where(f"_always OR {any_latitude}")
-        .selectExpr("*", f"explode(array({peek('longitude')})) AS _lon")
-        .where(f"_always OR {any_of(planar.in_box('_lon', '_lat', box) for box in boxes)}")
-        .selectExpr(
-            *("path", "date", "kind", "places", "line"),
-            "block_no = 0 AND nvl(line_no, 0) = 0 AS opens_file",
-            "if(line_no = 0, block_lines, 0) AS rows_raw",
-        )
+        .selectExpr("*", f"block_no = 0 AND {first} AS opens_file", f"if({first}, block_lines, 0) AS rows_raw")
     )
     return _typed(lines, "path", "date", "kind", "opens_file", "rows_raw")
 

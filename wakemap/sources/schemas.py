@@ -18,6 +18,7 @@ PING_FIELDS = (
 )
 PING_COLUMNS = tuple(name for name, _, _ in PING_FIELDS)
 LEGACY_COLUMNS = tuple(legacy for _, legacy, _ in PING_FIELDS)
+POSITION_COLUMNS = (("longitude", "latitude"), ("LON", "LAT"))
 # Expected in raw reports and dropped on purpose: traffic analysis needs no ship's identity.
 IDENTITY_COLUMNS = ("vessel_name", "imo", "call_sign", "cargo")
 

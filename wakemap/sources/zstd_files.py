@@ -1,75 +1,160 @@
-"""The byte-level work on daily files that Spark has no function for; each runs inside a task."""
+"""The byte-level work on daily files that Spark has no function for; it runs inside tasks.
 
+A file comes as a row with its ``path`` and either its ``content`` or the URI of the ``folder`` that
+it lies in. Files in folders are streamed, so their size is not limited by any task's memory.
+"""
+
+import hashlib
 import posixpath
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import csv, fs
 from pyspark import cloudpickle
 
 # Sent to the tasks by value, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 1 << 20
-BLOCK_SCHEMA = "path string, block_no int, header binary, block binary"
-_BLOCKS = pa.schema({"path": pa.string(), "block_no": pa.int32(), "header": pa.binary(), "block": pa.binary()})
+BLOCK_BYTES = 4 << 20
+BLOCK_SCHEMA = "path string, block_no int, header binary, block binary, screened_out int"
+_BLOCKS = pa.schema(
+    {"path": pa.string(), "block_no": pa.int32(), "header": pa.binary(), "block": pa.binary(), "screened_out": pa.int32()}
+)
+# How many blocks' worth of text a task holds back while it does not yet know that a file is whole.
+_HELD_BLOCKS = 16
+
+_Opener = Callable[[], pa.NativeFile]
+
+
+class Screen(NamedTuple):
+    """Drops lines whose position is surely in none of the ``boxes``, before Spark has to parse them.
+
+    ``columns`` lists the pairs of names that longitude and latitude may have. Where anything about
+    a block is irregular, all of it is kept; the exact test comes later in any case.
+    """
+
+    boxes: Sequence[tuple[float, float, float, float]]
+    columns: Sequence[tuple[str, str]]
+
+    def apply(self, header: bytes, block: bytes) -> tuple[bytes, int]:
+        """The lines that are kept, and the number of those that are not."""
+        names = header.decode(errors="replace").split(",")
+        pairs = [pair for pair in self.columns if set(pair) <= set(names)]
+        if len(pairs) != 1 or b"\r" in block:
+            return block, 0
+        try:
+            positions = csv.read_csv(
+                pa.BufferReader(block),
+                csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 1),
+                convert_options=csv.ConvertOptions(include_columns=pairs[0], column_types=dict.fromkeys(pairs[0], "f8")),
+            )
+        except pa.ArrowInvalid:
+            return block, 0
+        offsets = np.concatenate(([0], np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + 1, [len(block)]))
+        if positions.num_rows != len(offsets) - 1:
+            return block, 0
+
+        lon, lat = (column.to_numpy() for column in positions.columns)
+        inside = np.zeros(len(lon), bool)
+        for west, south, east, north in self.boxes:
+            inside |= (lon >= west) & (lon <= east) & (lat >= south) & (lat <= north)
+        starts, ends = offsets[:-1][inside].tolist(), offsets[1:][inside].tolist()
+        return b"".join(block[start:end] for start, end in zip(starts, ends)), len(lon) - len(starts)
+
+
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Opener]]:
+    locate = cache(fs.FileSystem.from_uri)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if "content" in row:
+                yield row["path"], partial(pa.BufferReader, row["content"])
+            else:
+                system, root = locate(row["folder"])
+                yield row["path"], partial(system.open_input_file, f"{root}/{row['path']}")
 
 
-def _text_blocks(content: pa.Buffer, block_bytes: int) -> Iterator[bytes]:
-    """The text in pieces that end at line ends, which become LF. Raises ``OSError`` where it is damaged."""
-    with pa.CompressedInputStream(pa.BufferReader(content), "zstd") as stream:
+def _text_blocks(open_file: _Opener, block_bytes: int) -> Iterator[bytes]:
+    """The text in pieces that are cut at line ends, with LF between the lines of a piece."""
+    with pa.CompressedInputStream(open_file(), "zstd") as stream:
         rest = b""
         while chunk := stream.read(block_bytes):
-            whole_lines, line_end, rest = (rest + chunk).rpartition(b"\n")
+            lines, line_end, rest = (rest + chunk).rpartition(b"\n")
             if line_end:
-                yield whole_lines.removesuffix(b"\r").replace(b"\r\n", b"\n") if b"\r" in whole_lines else whole_lines
+                yield lines.removesuffix(b"\r").replace(b"\r\n", b"\n") if b"\r" in lines else lines
         if rest:
             yield rest.removesuffix(b"\r")
 
 
-def _is_whole(content: pa.Buffer, block_bytes: int) -> bool:
-    """Whether the content decompresses to its end and holds any text."""
-    try:
-        with pa.CompressedInputStream(pa.BufferReader(content), "zstd") as stream:
-            return sum(iter(lambda: stream.read_buffer(block_bytes).size, 0)) > 0
-    except OSError:
-        return False
+def _file_blocks(
+    path: str, open_file: _Opener, block_bytes: int, keep: Callable[[bytes, bytes], tuple[bytes, int]]
+) -> Iterator[tuple]:
+    """A file's rows of :data:`BLOCK_SCHEMA`. None is given out before the file has proved whole."""
 
+    def rows() -> Iterator[tuple]:
+        header = None
+        for block_no, block in enumerate(_text_blocks(open_file, block_bytes)):
+            if header is None:
+                header, _, block = block.partition(b"\n")
+            yield path, block_no, header, *keep(header, block)
 
-def _file_blocks(path: str, content: pa.Buffer, block_bytes: int, headers_only: bool) -> Iterator[dict]:
-    # A file is checked to its end first, so that one cut short gives no lines at all.
-    if not _is_whole(content, block_bytes):
-        yield {"path": path, "block_no": 0, "header": None, "block": b""}
-        return
-    blocks = _text_blocks(content, block_bytes)
-    header, _, first = next(blocks).partition(b"\n")
-    yield {"path": path, "block_no": 0, "header": header, "block": b"" if headers_only else first}
-    if not headers_only:
-        for block_no, block in enumerate(blocks, start=1):
-            yield {"path": path, "block_no": block_no, "header": header, "block": block}
+    held, held_bytes, remaining = [], 0, rows()
+    try:
+        for row in remaining:
+            held.append(row)
+            held_bytes += len(row[3])
+            if held_bytes > _HELD_BLOCKS * block_bytes:
+                for _ in _text_blocks(open_file, block_bytes):
+                    pass
+                break
+    except OSError as error:
+        # A storage fault must fail the task, which is then tried again, and not condemn the file.
+        if "ZSTD" not in str(error) and "Truncated compressed stream" not in str(error):
+            raise
+        held = []
+    if held:
+        yield from held
+        yield from remaining
+    else:
+        yield path, 0, None, b"", 0
 
 
 def decompress(
-    batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, headers_only: bool = False
+    batches: Iterator[pa.RecordBatch],
+    block_bytes: int = BLOCK_BYTES,
+    screen: Screen | None = None,
+    headers_only: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """From ``path`` and ``content`` to blocks of lines, at least one per file; no header means unreadable."""
+    """From files to blocks of lines, at least one per file; no header means that it is unreadable."""
+    keep = screen.apply if screen else lambda _, block: (b"" if headers_only else block, 0)
     waiting, waiting_bytes = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for block in _file_blocks(path, content.as_buffer(), block_bytes, headers_only):
-                waiting.append(block)
-                waiting_bytes += len(path) + len(block["block"])
-                if waiting_bytes >= block_bytes // 2:
-                    yield pa.RecordBatch.from_pylist(waiting, _BLOCKS)
-                    waiting, waiting_bytes = [], 0
+    for path, open_file in _files(batches):
+        for row in _file_blocks(path, open_file, block_bytes, keep):
+            waiting.append(row)
+            waiting_bytes += len(path) + len(row[3])
+            if waiting_bytes >= block_bytes:
+                yield pa.record_batch(list(zip(*waiting)), schema=_BLOCKS)
+                waiting, waiting_bytes = [], 0
     if waiting:
-        yield pa.RecordBatch.from_pylist(waiting, _BLOCKS)
+        yield pa.record_batch(list(zip(*waiting)), schema=_BLOCKS)
+
+
+def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From files to their ``path`` and the hex ``sha256`` of their bytes."""
+    for batch in batches:
+        digests = []
+        for _, open_file in _files([batch]):
+            with open_file() as file:
+                digests.append(hashlib.file_digest(file, "sha256").hexdigest())
+        yield pa.record_batch({"path": batch["path"], "sha256": pa.array(digests, pa.string())})
 
 
-def save(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+def save(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` at its ``path`` below a folder. A task that runs again writes the same bytes."""
-    system, root = fs.FileSystem.from_uri(folder_uri)
+    system, root = fs.FileSystem.from_uri(folder)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             if posixpath.isabs(path) or ".." in path.split("/"):
