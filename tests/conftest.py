@@ -2,26 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from wakemap.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with clock changes and an odd offset, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .getOrCreate()
-    )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("tests", settings)
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import pytest
 
 from tests.brute_force import Shape, chart_features
 from tests.support import assert_same, frame, read_table, records, tuples
-from wakemap import Region
+from wakemap import Region, execution
 from wakemap.operators import charts, clipping, hexshapes, spatial
 from wakemap.operators.hexindex import with_cell
 from wakemap.queries import charts as chart_queries
@@ -36,6 +36,16 @@ def features(spark, files):
     return geojson.features(frame(spark, files, schemas.CHART_FILES))
 
 
+def per_feature(matches, listed):
+    """Matches with distinct shapes as matches with the features that have them."""
+    identities = listed.selectExpr(*charts.FEATURE_KEY, spatial.SHAPE_ID)
+    return identities.join(matches, "shape_id").drop("shape_id", "copies")
+
+
+def touched(cells, listed, within: float = 0.0, size: float = spatial.TILE_SIZE):
+    return per_feature(spatial.footprint_distances(cells, listed, within, size), listed)
+
+
 def star(rng, lon: float, lat: float, radii: tuple[float, float], step: float, corners: int = 12) -> list:
     """A concave ring whose corners lie on a grid of the given step."""
     ring = []
@@ -74,14 +84,16 @@ def test_odd_documents_are_read_like_a_json_parser_reads_them(spark):
     assert len(summaries(files)) == 6
 
 
-@pytest.mark.parametrize("size", [0.25, 0.3, 1.0, 50.0])
-def test_points_in_polygons_for_any_tile_size_even_on_corners_and_tile_edges(spark, size):
+@pytest.mark.parametrize(("size", "broadcast_rows"), [(0.25, 10**6), (0.3, 0), (1.0, 200), (50.0, 10**6)])
+def test_points_in_polygons_even_on_corners_and_tile_edges(spark, monkeypatch, size, broadcast_rows):
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", broadcast_rows)
     others = [geometry("MultiPolygon", [[box(-4, -4, -3, 4)], [box(1, 1, 2, 2)]]), geometry("LineString", box(0, 0, 4, 4))]
-    files = [chart([*islands(random.Random(4), 5), *others, None])]
+    files = [chart([*islands(random.Random(4), 5), *others * 2, None])]
     points = [(x / 8, y / 8) for x in range(-36, 37) for y in range(-36, 37)]
     expected = [(1, f["id"]["feature_index"], *p) for f in chart_features(files) for p in points if f["shape"].holds(p)]
     probes = frame(spark, [*points, (None, 0.0)], "x double, y double")
-    assert tuples(spatial.points_in_polygons(probes, features(spark, files), "x", "y", size)) == sorted(expected)
+    listed = features(spark, files)
+    assert tuples(per_feature(spatial.points_in_polygons(probes, listed, "x", "y", size), listed)) == sorted(expected)
 
 
 @pytest.mark.parametrize(("within", "size"), [(0.0, 0.5), (0.2, 0.11), (0.2, 7.0)])
@@ -94,7 +106,7 @@ def test_footprint_distances_to_every_kind_of_geometry(spark, within, size):
         geometry("MultiLineString", [box(-2, -2, 2, 2), [[3, 0], [3, 0.01]]]),
         geometry("Polygon", [box(1.01, 1.01, 1.02, 1.02)]),
     ]
-    files = [chart([*islands(rng, 3), *others, None])]
+    files = [chart([*islands(rng, 3), *others * 2, None])]
     places = frame(spark, [(rng.uniform(-4, 4), rng.uniform(-4, 4)) for _ in range(1500)], "latitude double, longitude double")
     cells = hexshapes.occupied(with_cell(places, 4))
 
@@ -104,7 +116,7 @@ def test_footprint_distances_to_every_kind_of_geometry(spark, within, size):
         for feature in chart_features(files):
             if (distance := footprint.distance(feature["shape"], within)) is not None:
                 expected.append({"cell": row["cell"], "layer": "land", "distance": distance} | feature["id"])
-    assert_same(spatial.footprint_distances(cells, features(spark, files), within, size), expected)
+    assert_same(touched(cells, features(spark, files), within, size), expected)
 
 
 def test_a_footprint_matches_by_one_shared_corner_but_not_from_inside_a_hole(spark):
@@ -113,13 +125,13 @@ def test_a_footprint_matches_by_one_shared_corner_but_not_from_inside_a_hole(spa
     touching = [[lon, lat], [lon + 1, lat + 1], [lon - 1, lat + 1], [lon, lat]]
     around = [box(lon - size, lat - size, lon + size, lat + size) for size in (1, 0.5)]
     files = [chart([geometry("Polygon", rings) for rings in ([touching], around, around[:1])])]
-    assert tuples(spatial.footprint_distances(cell, features(spark, files), 0), "feature_index") == [(0,), (2,)]
+    assert tuples(touched(cell, features(spark, files)), "feature_index") == [(0,), (2,)]
 
 
 def test_a_footprint_across_the_antimeridian_meets_both_sides_and_nothing_between(spark):
     cell = with_cell(frame(spark, [(-17.0, 180.0)], "latitude double, longitude double"), 5)
     files = [chart([geometry("Point", [lon, -17.0]) for lon in (179.9999, 0.0, -179.9999)])]
-    assert tuples(spatial.footprint_distances(cell, features(spark, files), 0), "feature_index") == [(0,), (2,)]
+    assert tuples(touched(cell, features(spark, files)), "feature_index") == [(0,), (2,)]
 
 
 def assert_clipped(rows: list[dict], files: list[dict], regions) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakemap.plans import end_to_end, gridding, ingest, labelling, maps, verify
 from wakemap.plans.warehouse import Warehouse
 from wakemap.queries import charts, classes, density, estimates, evidence, files, intake, live, transits, vessels
+from wakemap.session import build_session
 from wakemap.settings import Study
 from wakemap.sources import daily_files, dataset, registry
 
@@ -116,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wakemap").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"wakemap {args.command}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = build_session(f"wakemap {args.command}")
     if study:
         _run_stage(spark, study, args)
     elif args.output:

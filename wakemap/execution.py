@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,14 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wakemap-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    # The setting reaches the context by itself only if it was there when the context started.
+    if f"{urlsplit(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,15 +49,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, weight: str = "1", limit: int | None = None) -> DataFrame:
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for loops.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies until the number
+    itself is too long to compute with. A written table starts again from its true size.
+    """
+    folder = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join's lookup side, and mark it for broadcast only if it proves small.
 
-    ``weight`` says for how many plain rows one row counts. A larger side is shuffled, and adaptive
-    execution splits its hot keys.
+    A larger side is shuffled, and adaptive execution splits the join's hot keys.
     """
     stored = materialize(rows)
-    size = stored.selectExpr(f"nvl(sum({weight}), 0)").first()[0]
-    return F.broadcast(stored) if size <= (BROADCAST_ROWS if limit is None else limit) else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], weight: str = "1") -> DataFrame:
+    """An inner join that shuffles as little of ``rows`` as the measured size of ``lookup`` allows.
+
+    ``weight`` says for how many plain rows a row of the lookup counts. If the lookup is too heavy
+    to broadcast but its keys are not, they at least keep the rows without a match from the shuffle.
+    """
+    stored = materialize(lookup)
+    count, size = stored.selectExpr("count(*)", f"nvl(sum({weight}), 0)").first()
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), keys)
+    if count <= BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(stored.select(*keys)), keys, "left_semi")
+    return rows.join(stored, keys)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from wakemap.functions.literals import double
 
 MEAN_RADIUS_KM = 6371.0
+KM_PER_DEGREE = math.radians(MEAN_RADIUS_KM)
 MERCATOR_RADIUS_M = 6378137.0
 # The poles lie infinitely far out in the plane, so a box that reaches one is taken to end here.
 _LAST_LATITUDE = 89.999999

@@ -16,7 +16,6 @@ from wakemap.operators.grid import CELL_KEY
 from wakemap.operators.scope import REGION_WINDOW
 from wakemap.settings import Study
 
-MEAN_ANCHOR_SHARE = f"{half_up('avg(anchor_share)', 3)} AS mean_anchor_share"
 SECTORS = 8
 
 
@@ -32,9 +31,30 @@ def with_anchor_share(pings: DataFrame, study: Study) -> DataFrame:
 
 
 def status_agreement(shares: DataFrame) -> DataFrame:
-    """Mean and median of :func:`with_anchor_share` per class, every cell weighing the same."""
-    return shares.groupBy(*REGION_WINDOW, "label").agg(
-        *sql("count(*) AS cells", MEAN_ANCHOR_SHARE, f"{half_up('median(anchor_share)', 3)} AS median_anchor_share")
+    """Mean and median of :func:`with_anchor_share` per class to 3 decimals, every cell weighing the same.
+
+    The median needs no task to hold a class's shares. Those that give the same 3 decimals are stood
+    in for by their least and greatest, which changes neither the middle ones' decimals nor, where
+    they differ, their values.
+    """
+    return (
+        shares.groupBy(*sql(*REGION_WINDOW, "label", half_up("anchor_share", 3)))
+        .agg(
+            *sql("count(*) AS cells", "count(anchor_share) AS n", "sum(anchor_share) AS total"),
+            *sql("min(anchor_share) AS low", "max(anchor_share) AS high"),
+        )
+        .selectExpr(
+            *(*REGION_WINDOW, "label"),
+            "stack(2, low, n - n DIV 2, cells, total, high, n DIV 2, 0L, 0D) AS (share, n, cells, total)",
+        )
+        .groupBy(*REGION_WINDOW, "label")
+        .agg(
+            *sql(
+                "sum(cells) AS cells",
+                f"{half_up('try_divide(sum(total), sum(n))', 3)} AS mean_anchor_share",
+                f"{half_up('percentile(share, 0.5D, n)', 3)} AS median_anchor_share",
+            )
+        )
     )
 
 

@@ -5,6 +5,7 @@ scoring is part of the scan and stays in generated code.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import materialize, sql
+from wakemap.execution import concurrently, materialize, sql
 from wakemap.functions.literals import double, weighted_sum
 from wakemap.functions.numeric import TOLERANCE
 from wakemap.functions.reports import COMMERCIAL_CODE, DECLARED_AT_REST, RESTING_SOG, STATUS_UNDER_WAY
@@ -111,8 +112,11 @@ def cluster_cells(classified: DataFrame, seeds: Sequence[int] = (1, 2, 3)) -> Da
     if scored.isEmpty():
         return scored.selectExpr("*", "0 AS cluster_id")
 
-    points = materialize(_vectors(scored.groupBy(*measures).count(), list(measures), "double(count) AS weight"))
-    fits = (KMeans(k=CLUSTERS, weightCol="weight", seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in seeds)
+    spark = scored.sparkSession
+    distinct = scored.groupBy(*measures).count()
+    points = materialize(_vectors(distinct, list(measures), "double(count) AS weight"))
+    starts = (KMeans(k=CLUSTERS, weightCol="weight", seed=seed, maxIter=50, tol=1e-3) for seed in seeds)
+    fits = concurrently(spark, *(partial(start.fit, points) for start in starts))
     centres = sorted(map(tuple, min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()))
     distances = (
         f"struct({' + '.join(f'pow({name} - {double(at)}, 2)' for name, at in zip(measures, centre))} AS d, {k} AS id)"

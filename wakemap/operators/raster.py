@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import local_rows, sql
+from wakemap.execution import broadcast_if_small, local_rows, sql, union
 from wakemap.functions import planar
 from wakemap.functions.earth import PixelGrid
 from wakemap.functions.literals import double
-from wakemap.operators.hexshapes import with_centre
+from wakemap.operators.hexshapes import occupied, with_centre
 from wakemap.operators.scope import REGION_WINDOW, in_boxes
 from wakemap.settings import Region
 
@@ -74,11 +74,14 @@ def extent(squares: DataFrame, size: float = SQUARE_SIZE) -> planar.Box | None:
 
 
 def sample(cells: DataFrame, pixels: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFrame:
-    """Add the pixel ``px``, ``py`` under each cell's centre and its ``transits``, null without data."""
-    located = with_centre(cells).selectExpr(
-        "* EXCEPT (lon, lat)", f"{grid.column_of('lon')} AS px", f"{grid.row_of('lat')} AS py"
-    )
-    return located.join(pixels, ["px", "py"], "left").select(*located.columns, "transits")
+    """Add the pixel ``px``, ``py`` under each cell's centre and its ``transits``, null without data.
+
+    Cells are far fewer than pixels, so as a rule the raster is only scanned and not shuffled.
+    """
+    under = with_centre(occupied(cells)).selectExpr("cell", f"{grid.column_of('lon')} AS px", f"{grid.row_of('lat')} AS py")
+    wanted = broadcast_if_small(under)
+    values = union(wanted, pixels.join(wanted, ["px", "py"])).groupBy("cell", "px", "py")
+    return cells.join(values.agg(*sql("max(transits) AS transits")), "cell").select(*cells.columns, "px", "py", "transits")
 
 
 def transit_by_label(sampled: DataFrame) -> DataFrame:

@@ -7,25 +7,33 @@ deep inside a polygon need no geometry at all, and neither side has to fit in me
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import broadcast_if_small, sql
+from wakemap.execution import join_lookup, sql
 from wakemap.functions import planar
 from wakemap.functions.literals import double
-from wakemap.operators.charts import FEATURE_KEY, IS_POLYGON
+from wakemap.operators.charts import IS_POLYGON
 from wakemap.operators.hexshapes import with_boundary
 
 # In degrees. The size affects speed only: about five kilometres suits coasts and hexagons alike.
 TILE_SIZE = 0.05
+SHAPE_ID = "unhex(sha2(concat(layer, geometry), 256)) AS shape_id"
 
 _TILE = ["tile_x", "tile_y"]
-_FEATURE = (*FEATURE_KEY, "layer")
+_SHAPE = ("shape_id", "layer", "copies")
 # Edges are taken to be this much wider, so float error cannot hide one from a tile that it touches.
 _PAD = double(1e-9)
 
 
+def _distinct_shapes(features: DataFrame) -> DataFrame:
+    """Overlapping chart files repeat features, and each repeat would meet every probe again."""
+    return features.groupBy(*sql(SHAPE_ID, "layer", "geometry_type")).agg(
+        *sql("count(*) AS copies", "first(parts) AS parts")
+    )
+
+
 def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
-    """One row per feature and tile that it touches or covers.
+    """One row per distinct shape of a layer, with its number of ``copies``, and tile that it touches or covers.
 
-    ``edges`` are the feature's edges in the tile. ``odd_east`` tells whether an odd number of a
+    ``edges`` are the shape's edges in the tile. ``odd_east`` tells whether an odd number of a
     polygon's edges cross the tile's southern parallel further east. ``flips`` are the latitudes at
     which that changes within the tile's height, which can only be where one of ``edges`` ends.
     """
@@ -39,8 +47,9 @@ def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
     entry = longitude_at(f"tile_y * {double(size)} - {_PAD}", "edge.x1")
     leaving = longitude_at(f"(tile_y + 1) * {double(size)} + {_PAD}", "edge.x2")
     crossed = (
-        features.selectExpr(*_FEATURE, f"{IS_POLYGON} AS filled", "geometry_type", "explode(flatten(parts)) AS path")
-        .selectExpr(*_FEATURE, "filled", f"explode({path_edges}) AS edge")
+        _distinct_shapes(features)
+        .selectExpr(*_SHAPE, f"{IS_POLYGON} AS filled", "geometry_type", "explode(flatten(parts)) AS path")
+        .selectExpr(*_SHAPE, "filled", f"explode({path_edges}) AS edge")
         .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS tile_y")
         .selectExpr(
             "*",
@@ -48,11 +57,12 @@ def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
             f"{planar.tile(f'greatest({entry}, {leaving}) + {_PAD}', size)} AS last_x",
         )
         .selectExpr("*", "explode(sequence(first_x, last_x)) AS tile_x")
-        .groupBy(*_FEATURE, "filled", *_TILE)
+        .repartition("shape_id", "tile_y")
+        .groupBy(*_SHAPE, "filled", *_TILE)
         .agg(*sql("collect_list(edge) AS edges", f"count_if(tile_x = first_x AND {lowest} < tile_y) AS from_south"))
     )
 
-    westward = "PARTITION BY file_id, feature_index, layer, tile_y ORDER BY tile_x DESC"
+    westward = "PARTITION BY shape_id, tile_y ORDER BY tile_x DESC"
     east_of = f"sum(from_south) OVER ({westward} ROWS UNBOUNDED PRECEDING) - from_south"
     flips = (
         f"filter(edges, e -> {planar.tile(f'e.x{end}', size)} > tile_x AND {planar.tile(f'e.y{end}', size)} = tile_y).y{end}"
@@ -62,7 +72,7 @@ def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
         crossed.selectExpr("*", f"filled AND ({east_of}) % 2 = 1 AS odd_east", f"lag(tile_x) OVER ({westward}) AS next_x")
         .selectExpr("*", "explode(sequence(0L, if(odd_east, next_x - tile_x - 1, 0L))) AS inland")
         .selectExpr(
-            *(*_FEATURE, "filled", "odd_east", "tile_x + inland AS tile_x", "tile_y"),
+            *(*_SHAPE, "filled", "odd_east", "tile_x + inland AS tile_x", "tile_y"),
             "if(inland = 0, edges, array()) AS edges",
             f"if(inland = 0, concat({', '.join(flips)}), array()) AS flips",
         )
@@ -79,25 +89,22 @@ def _holds(x: str, y: str) -> str:
 def points_in_polygons(
     points: DataFrame, features: DataFrame, lon: str, lat: str, size: float = TILE_SIZE
 ) -> DataFrame:
-    """One copy of a point, with ``file_id`` and ``feature_index``, for every polygon that holds it.
+    """One copy of a point, with :data:`SHAPE_ID`, for every distinct polygon that holds it.
 
     Outlines count as inside and holes do not. While the tiles are few enough to broadcast, the
     points are not shuffled at all.
     """
-    tiles = broadcast_if_small(tile_features(features.where(IS_POLYGON), size), weight="1 + size(edges)")
-    return (
-        points.selectExpr("*", f"{planar.tile(lon, size)} AS tile_x", f"{planar.tile(lat, size)} AS tile_y")
-        .join(tiles, _TILE)
-        .where(_holds(lon, lat))
-        .select(*FEATURE_KEY, *points.columns)
-    )
+    probes = points.selectExpr("*", f"{planar.tile(lon, size)} AS tile_x", f"{planar.tile(lat, size)} AS tile_y")
+    tiles = tile_features(features.where(IS_POLYGON), size)
+    candidates = join_lookup(probes, tiles, _TILE, weight="2 + size(edges) / 2")
+    return candidates.where(_holds(lon, lat)).select("shape_id", *points.columns)
 
 
 def footprint_distances(cells: DataFrame, features: DataFrame, within: float, size: float = TILE_SIZE) -> DataFrame:
-    """The planar ``distance`` from each ``cell``'s hexagon to every feature at most ``within`` degrees away.
+    """The planar ``distance`` from each ``cell``'s hexagon to every distinct shape within so many degrees.
 
-    It is 0 where they share a point: their edges meet, an edge of the feature lies in the hexagon,
-    or the hexagon lies in the feature.
+    It is 0 where they share a point: their edges meet, an edge of the shape lies in the hexagon,
+    or the hexagon lies in the shape. Shapes come with ``shape_id``, ``layer`` and ``copies``.
     """
     # A hexagon across the antimeridian is looked at twice, once from either side.
     from_east = "transform(ring, p -> struct(if(p.lon < 0, p.lon + 360, p.lon) AS lon, p.lat AS lat))"
@@ -121,14 +128,14 @@ def footprint_distances(cells: DataFrame, features: DataFrame, within: float, si
     return (
         footprints.join(tile_features(features, size), _TILE)
         .selectExpr(
-            *("cell", *_FEATURE, "sides"),
+            *("cell", *_SHAPE, "sides"),
             f"{corner_here} AND {_holds('corner.lon', 'corner.lat')} AS covered",
             f"filter(edges, e -> {planar.edge_meets_extent('e', *surroundings)}) AS nearby",
         )
         .selectExpr("*", f"explode(if(covered OR exists(nearby, e -> {enclosed}), {own_side}, nearby)) AS edge")
         .selectExpr("*", "explode(sides) AS side")
-        .selectExpr("cell", *_FEATURE, f"{planar.edge_distance('side', 'edge')} AS distance")
-        .groupBy("cell", *_FEATURE)
+        .selectExpr("cell", *_SHAPE, f"{planar.edge_distance('side', 'edge')} AS distance")
+        .groupBy("cell", *_SHAPE)
         .agg(*sql("min(distance) AS distance"))
         .where(f"distance <= {double(within)}")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wakemap.execution import sql
 from wakemap.functions import clock
-from wakemap.functions.earth import great_circle_km
+from wakemap.functions.earth import KM_PER_DEGREE, great_circle_km
 from wakemap.functions.literals import double
 from wakemap.functions.numeric import sorted_median
 from wakemap.functions.reports import MAX_SOG, RESTING_SOG
@@ -51,32 +51,40 @@ def reporting_gaps(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
 
 
 def _jump_km(before: str, after: str) -> str:
-    """The length of the step between two fixes if no ship could have sailed it, else null."""
-    km = great_circle_km(f"{before}.latitude", f"{before}.longitude", f"{after}.latitude", f"{after}.longitude")
-    hours = f"({after}.second - {before}.second) / 3600"
+    """The length of the step between two fixes, named by their columns' prefixes, if no ship could sail it."""
+    km = great_circle_km(f"{before}latitude", f"{before}longitude", f"{after}latitude", f"{after}longitude")
+    hours = f"({after}second - {before}second) / 3600"
     reach = f"{double(POSITION_SLACK_KM)} + {double(MAX_SOG * KM_PER_NAUTICAL_MILE)} * {hours}"
-    return f"if({km} > {reach}, {km}, NULL)"
+    # Nearly every step is within reach even along meridian and equator, and needs no trigonometry.
+    degrees = " + ".join(f"abs({after}{axis} - {before}{axis})" for axis in ("latitude", "longitude"))
+    return f"if({double(KM_PER_DEGREE)} * ({degrees}) > {reach} AND {km} > {reach}, {km}, NULL)"
 
 
 def position_jumps(reports: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """The vessels whose consecutive fixes lie further apart than the highest valid speed allows."""
-    fixes = (
+    fix = ("second", "latitude", "longitude")
+    in_slice = f"PARTITION BY slice, mmsi ORDER BY {', '.join(fix)}"
+    slices = (
         reports.where("base_date_time IS NOT NULL")
         .selectExpr("mmsi", _SECOND, "latitude", "longitude")
         .distinct()
         .selectExpr("*", f"floor(second / {slice_seconds}) AS slice")
-    )
-    fix = "struct(second, latitude, longitude)"
-    in_slice = "PARTITION BY mmsi, slice ORDER BY second, latitude, longitude"
-    slices = (
-        fixes.selectExpr("mmsi", "slice", f"{fix} AS fix", f"lag({fix}) OVER ({in_slice}) AS previous")
-        .selectExpr("mmsi", "slice", "fix", f"{_jump_km('previous', 'fix')} AS km")
-        .groupBy("mmsi", "slice")
-        .agg(*sql("count(*) AS fixes", "count(km) AS jumps", "max(km) AS km", "min(fix) AS head", "max(fix) AS tail"))
+        .selectExpr(
+            "*",
+            *(f"lag({column}) OVER ({in_slice}) AS last_{column}" for column in fix),
+            f"lead(second) OVER ({in_slice}) AS next_second",
+        )
+        .selectExpr("*", f"{_jump_km('last_', '')} AS km")
+        .groupBy("slice", "mmsi")
+        .agg(
+            *sql("count(*) AS fixes", "count(km) AS jumps", "max(km) AS km"),
+            *sql(*(f"max(if(last_second IS NULL, {column}, NULL)) AS head_{column}" for column in fix)),
+            *sql(*(f"max(if(next_second IS NULL, {column}, NULL)) AS tail_{column}" for column in fix)),
+        )
     )
     return (
-        slices.selectExpr("*", "lag(tail) OVER (PARTITION BY mmsi ORDER BY slice) AS previous")
-        .selectExpr("*", f"{_jump_km('previous', 'head')} AS seam_km")
+        slices.selectExpr("*", *(f"lag(tail_{c}) OVER (PARTITION BY mmsi ORDER BY slice) AS last_{c}" for c in fix))
+        .selectExpr("*", f"{_jump_km('last_', 'head_')} AS seam_km")
         .groupBy("mmsi")
         .agg(
             *sql(

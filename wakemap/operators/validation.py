@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import sql
+from wakemap.execution import materialize, sql
 from wakemap.functions import cells as cell_ids
 from wakemap.functions.literals import double
-from wakemap.functions.numeric import whole_mean
+from wakemap.functions.numeric import half_up, whole_mean
 from wakemap.functions.reports import RESTING_SOG
 from wakemap.operators import raster, spatial
-from wakemap.operators.behaviour import MEAN_ANCHOR_SHARE
 from wakemap.operators.charts import FEATURE_KEY, IS_ANCHORAGE, IS_HARBOR, IS_LAND
 from wakemap.operators.classify import ANCHORED, labelled
 from wakemap.operators.grid import CELL_KEY, OVERVIEW_RESOLUTION
@@ -39,7 +38,7 @@ def with_chart_matches(cells: DataFrame, features: DataFrame, reach: float = HAR
         spatial.footprint_distances(occupied(cells), features, reach)
         .groupBy("cell")
         .agg(
-            *sql(f"count_if({IS_ANCHORAGE} AND distance = 0) AS met"),
+            *sql(f"sum(if({IS_ANCHORAGE} AND distance = 0, copies, 0)) AS met"),
             *sql(*(f"min(if({layers}, distance, NULL)) AS {name}" for name, layers in nearest.items())),
         )
     )
@@ -152,14 +151,15 @@ def cells_on_land(cells: DataFrame, features: DataFrame) -> DataFrame:
 
 def anchorage_occupancy(reports: DataFrame, features: DataFrame) -> DataFrame:
     """Pings, vessels and resting vessels per charted anchorage and day, from the valid reports inside it."""
-    positions = reports.select("date", "mmsi", "sog", "longitude", "latitude")
+    positions, anchorages = reports.select("date", "mmsi", "sog", "longitude", "latitude"), features.where(IS_ANCHORAGE)
     return (
-        spatial.points_in_polygons(positions, features.where(IS_ANCHORAGE), "longitude", "latitude", _ANCHORAGE_TILE)
-        .groupBy(*FEATURE_KEY, "date", "mmsi")
+        spatial.points_in_polygons(positions, anchorages, "longitude", "latitude", _ANCHORAGE_TILE)
+        .groupBy("shape_id", "date", "mmsi")
         .agg(*sql("count(*) AS n", f"min(sog) < {RESTING_SOG} AS rested"))
-        .groupBy(*FEATURE_KEY, "date")
+        .groupBy("shape_id", "date")
         .agg(*sql("sum(n) AS pings", "count(*) AS vessels", "count_if(rested) AS resting_vessels"))
-        .withColumnRenamed("date", "file_date")
+        .join(anchorages.selectExpr(*FEATURE_KEY, spatial.SHAPE_ID), "shape_id")
+        .selectExpr(*FEATURE_KEY, "date AS file_date", "pings", "vessels", "resting_vessels")
     )
 
 
@@ -169,7 +169,7 @@ def label_validation_report(shares: DataFrame, features: DataFrame, pixels: Data
     ``shares`` holds classified commercial cells with their ``anchor_share``.
     """
     return (
-        raster.sample(with_chart_matches(shares, features.where(IS_ANCHORAGE), reach=0), pixels)
+        with_chart_matches(materialize(raster.sample(shares, pixels)), features.where(IS_ANCHORAGE), reach=0)
         .groupBy(*REGION_WINDOW, "label")
         .agg(
             *sql(
@@ -177,7 +177,7 @@ def label_validation_report(shares: DataFrame, features: DataFrame, pixels: Data
                 "count_if(in_anch) AS charted_cells",
                 "count_if(in_anch) / count(*) AS charted_share",
                 raster.MEDIAN_TRANSIT,
-                MEAN_ANCHOR_SHARE,
+                f"{half_up('avg(anchor_share)', 3)} AS mean_anchor_share",
             )
         )
     )
