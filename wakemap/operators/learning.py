@@ -115,7 +115,7 @@ def cluster_cells(classified: DataFrame, seeds: Sequence[int] = (1, 2, 3)) -> Da
     spark = scored.sparkSession
     distinct = scored.groupBy(*measures).count()
     points = materialize(_vectors(distinct, list(measures), "double(count) AS weight"))
-    starts = (KMeans(k=CLUSTERS, weightCol="weight", seed=seed, maxIter=50, tol=1e-3) for seed in seeds)
+    starts = (KMeans(k=CLUSTERS, weightCol="weight", seed=seed, maxIter=50, tol=0.01) for seed in seeds)
     fits = concurrently(spark, *(partial(start.fit, points) for start in starts))
     centres = sorted(map(tuple, min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()))
     distances = (
