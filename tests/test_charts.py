@@ -58,7 +58,8 @@ def star(rng, lon: float, lat: float, radii: tuple[float, float], step: float, c
 def islands(rng, count: int) -> list[dict]:
     """Concave polygons with holes around the origin; all corners are multiples of 1/8."""
     centres = [(rng.uniform(-3, 3), rng.uniform(-3, 3)) for _ in range(count)]
-    return [geometry("Polygon", [star(rng, *at, (1, 3), 1 / 8), star(rng, *at, (0.4, 0.7), 1 / 8, 4)]) for at in centres]
+    polygons = ([star(rng, *at, (1, 3), 1 / 8), star(rng, *at, (0.4, 0.7), 1 / 8, 4)] for at in centres)
+    return [geometry("Polygon", rings) for rings in polygons]
 
 
 def summaries(files) -> list[dict]:
@@ -73,7 +74,8 @@ def summaries(files) -> list[dict]:
 
 def test_odd_documents_are_read_like_a_json_parser_reads_them(spark):
     # Made-up downloads, most of them broken on purpose.
-    good = chart([None, geometry("MultiPoint", []), geometry("Point", [1, 2, 30]), geometry("Polygon", [box(0, 0, 1, 1)])])
+    square = geometry("Polygon", [box(0, 0, 1, 1)])
+    good = chart([None, geometry("MultiPoint", []), geometry("Point", [1, 2, 30]), square])
     reordered = r"""{ "features" : [ null, {"geometry": {"coordinates": [[1e-3, -2.5E1],
         [0.1234567890123456, 4]], "type": "LineString"}, "properties": {"SHAPE.AREA": 1.5e-7,
         "nested": {"OBJNAM": "no"}, "OBJNAM": " Rade d'Été \"A\" "}} ], "type": "FeatureCollection" }"""
@@ -87,7 +89,10 @@ def test_odd_documents_are_read_like_a_json_parser_reads_them(spark):
 @pytest.mark.parametrize(("size", "broadcast_rows"), [(0.25, 10**6), (0.3, 0), (1.0, 200), (50.0, 10**6)])
 def test_points_in_polygons_even_on_corners_and_tile_edges(spark, monkeypatch, size, broadcast_rows):
     monkeypatch.setattr(execution, "BROADCAST_ROWS", broadcast_rows)
-    others = [geometry("MultiPolygon", [[box(-4, -4, -3, 4)], [box(1, 1, 2, 2)]]), geometry("LineString", box(0, 0, 4, 4))]
+    others = [
+        geometry("MultiPolygon", [[box(-4, -4, -3, 4)], [box(1, 1, 2, 2)]]),
+        geometry("LineString", box(0, 0, 4, 4)),
+    ]
     files = [chart([*islands(random.Random(4), 5), *others * 2, None])]
     points = [(x / 8, y / 8) for x in range(-36, 37) for y in range(-36, 37)]
     expected = [(1, f["id"]["feature_index"], *p) for f in chart_features(files) for p in points if f["shape"].holds(p)]
@@ -107,8 +112,8 @@ def test_footprint_distances_to_every_kind_of_geometry(spark, within, size):
         geometry("Polygon", [box(1.01, 1.01, 1.02, 1.02)]),
     ]
     files = [chart([*islands(rng, 3), *others * 2, None])]
-    places = frame(spark, [(rng.uniform(-4, 4), rng.uniform(-4, 4)) for _ in range(1500)], "latitude double, longitude double")
-    cells = hexshapes.occupied(with_cell(places, 4))
+    places = [(rng.uniform(-4, 4), rng.uniform(-4, 4)) for _ in range(1500)]
+    cells = hexshapes.occupied(with_cell(frame(spark, places, "latitude double, longitude double"), 4))
 
     expected = []
     for row in records(hexshapes.with_boundary(cells)):
@@ -142,11 +147,18 @@ def assert_clipped(rows: list[dict], files: list[dict], regions) -> None:
         if f["shape"].polygons and Shape.of_ring(box(*region.box)[:-1]).distance(f["shape"], 0) == 0
     ]
     boxes = {region.name: region.box for region in regions}
+    originals = {tuple(feature["id"].values()): feature["shape"] for feature in chart_features(files)}
     for row in rows:
         shape, (west, south, east, north) = Shape(json.loads(row.pop("geometry"))), boxes[row["region"]]
         assert shape.positions and all(west <= x <= east and south <= y <= north for x, y in shape.positions)
         assert shape.area_in(boxes[row["region"]]) == pytest.approx(row["area_deg2"], abs=1e-11)
-        assert all(ring[0] == ring[-1] and len(ring) >= 4 for polygon in shape.polygons for ring in polygon)
+        for ring in (ring for polygon in shape.polygons for ring in polygon):
+            assert ring[0] == ring[-1] and 3 <= len(set(map(tuple, ring))) == len(ring) - 1
+        if shape.polygons:
+            # A bridge between two pieces would run along the box over water.
+            whole = originals[row["file_id"], row["feature_index"]]
+            middles = [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in shape.edges]
+            assert all(whole.holds((x, y)) for x, y in middles if x in (west, east) or y in (south, north))
     assert_same(rows, expected)
 
 
@@ -156,6 +168,17 @@ def test_clipping_keeps_the_area_inside_the_box(spark):
     assert_clipped(records(clipping.clip_polygons(features(spark, files), regions)), files, regions)
 
 
+def test_clipping_parts_a_polygon_where_a_bay_or_a_hole_cuts_through_the_box(spark):
+    horseshoe = [[0, -1], [4, -1], [4, 3], [3, 3], [3, -0.5], [1, -0.5], [1, 3], [0, 3], [0, -1]]
+    diamond = [[2, 0], [3, 1], [2, 2], [1, 1], [2, 0]]
+    polygons = [[horseshoe, box(0.25, 1, 0.75, 1.5)], [box(-1, -1, 5, 5), diamond]]
+    files, regions = [chart([geometry("Polygon", rings) for rings in polygons])], [Region("strip", 0, 0, 4, 2)]
+    rows = records(clipping.clip_polygons(features(spark, files), regions))
+    rings = {row["feature_index"]: sorted(map(len, json.loads(row["geometry"])["coordinates"])) for row in rows}
+    assert rings == {0: [1, 2], 1: [1, 1]}
+    assert_clipped(rows, files, regions)
+
+
 def test_clipping_tells_touching_from_missing(spark):
     shapes = {
         "side": [box(1, 0.25, 2, 3)],

@@ -32,7 +32,9 @@ CONTENTS = {
     "plain": packed(CANONICAL, LINE, LINE, "", ""),
     "legacy": packed(",".join(LEGACY_COLUMNS[::-1]), ",".join(LINE.split(",")[::-1]), "", "", end="\r\n"),
     "both": packed(f"{','.join(LEGACY_COLUMNS)},{CANONICAL}", "," * 13 + LINE),
-    "quoted": packed(f"vessel_name,{CANONICAL}", f'"Ærø, ""the"" 2nd",{LINE}', f'5" gun,{LINE[:-1]}"A,""B"""', f'"",{LINE}'),
+    "quoted": packed(
+        f"vessel_name,{CANONICAL}", f'"Ærø, ""the"" 2nd",{LINE}', f'5" gun,{LINE[:-1]}"A,""B"""', f'"",{LINE}'
+    ),
     "ragged": packed(CANONICAL, "200000001,,10.5", f"{LINE},surplus,fields", ",", " ", CANONICAL),
     "dirty": packed(
         CANONICAL,

@@ -30,7 +30,11 @@ def test_the_grid_from_daily_summaries_is_near_the_exact_one(spark, sample_folde
 
 def test_a_summary_stays_small_for_a_huge_fleet_with_unrounded_speeds(spark):
     pings = spark.range(300_000).selectExpr(
-        "'bay' AS region", f"DATE'{MONDAY}' + int(id % 3) AS date", "1L AS cell", "id % 100000 AS mmsi", "id / 7500 AS sog"
+        "'bay' AS region",
+        f"DATE'{MONDAY}' + int(id % 3) AS date",
+        "1L AS cell",
+        "id % 100000 AS mmsi",
+        "id / 7500 AS sog",
     )
     summaries = sketches.daily_summaries(pings)
     assert tuples(summaries, "max(length(fleet)) < 17000", "max(size(speeds))") == [(True, 401)]

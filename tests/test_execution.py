@@ -54,7 +54,7 @@ def test_a_filter_on_the_cell_does_not_unfold_the_index(spark, tiny_folder, expl
 
 def test_leaders_are_cut_before_the_shuffle(spark, tiny_folder, explain):
     data = Traffic(spark, tiny_folder)
-    assert re.search(r"row_number\(\), 10, Partial", explain(rankings.top_cells(grid.grid(data.cell_pings, data.study))))
+    assert "row_number(), 10, Partial" in explain(rankings.top_cells(grid.grid(data.cell_pings, data.study)))
 
 
 def test_reading_some_units_prunes_the_other_partitions(spark, tiny_folder, explain):

@@ -1,6 +1,7 @@
 """The cleaning, gridding, labelling and colouring rules on cases worked out by hand."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -57,7 +58,9 @@ def test_any_code_can_be_listed_under_any_label(spark):
     assert found == {None: None, 7: None} | {entry.code: entry.label for entry in listed}
 
 
-@pytest.mark.parametrize(("speeds", "median"), [([0, 1, 2, 9], 1.5), ([3], 3), ([0, 0, 0, 7, 7], 0), ([1, 1, 4, 4], 2.5)])
+@pytest.mark.parametrize(
+    ("speeds", "median"), [([0, 1, 2, 9], 1.5), ([3], 3), ([0, 0, 0, 7, 7], 0), ([1, 1, 4, 4], 2.5)]
+)
 def test_the_median_is_exact(spark, speeds, median):
     rows = [report(sog=float(sog), mmsi=200000001 + place % 2) for place, sog in enumerate(speeds)]
     expected = (min(len(speeds), 2), len(speeds), median, sum(speeds) / len(speeds))
@@ -97,7 +100,8 @@ def test_the_first_rule_that_fits_gives_the_label(spark):
 def test_classes_of_five_to_five_hundred_cells_are_healthy(spark):
     rows = [("r", f"{size:03}", "all", cell, 1, 1) for size in (4, 5, 500, 501) for cell in range(size)]
     classified = classify.classify(frame(spark, rows, CELLS).selectExpr("*", "9D AS median_sog"), Thresholds())
-    assert tuples(classify.class_counts(classified), "cells", "mistuned") == [(4, True), (5, False), (500, False), (501, True)]
+    counts = classify.class_counts(classified)
+    assert tuples(counts, "cells", "mistuned") == [(4, True), (5, False), (500, False), (501, True)]
     flags = classify.class_sanity_flags(classified)
     assert tuples(flags.groupBy("cells", "finding").count()) == [(0, "empty", 8), (4, "small", 1), (501, "large", 1)]
 
@@ -111,7 +115,8 @@ def test_a_null_status_counts_against_the_anchor_share_which_goes_by_code(spark)
 
 
 def test_differences_are_scaled_symmetrically(spark):
-    rows = [("r", window, "all", cell, n, n) for window, cell, n in (("a", 1, 5), ("a", 2, 3), ("b", 2, 4), ("b", 3, 2))]
+    vessels = (("a", 1, 5), ("a", 2, 3), ("b", 2, 4), ("b", 3, 2))
+    rows = [("r", window, "all", cell, n, n) for window, cell, n in vessels]
     cells = frame(spark, [*rows, ("same", "a", "all", 9, 1, 1), ("same", "b", "all", 9, 1, 1)], CELLS)
     forward = tuples(compare.temporal_diff(cells, "a", "b"), "cell", "diff", "vmax", "t")
     expected = [(1, 5, 4.88, 1.0), (2, -1, 4.88, 0.5 - 1 / 9.76), (3, -2, 4.88, 0.5 - 2 / 9.76), (9, 0, 1.0, 0.5)]
@@ -131,7 +136,8 @@ def test_halves_go_up_even_where_a_double_falls_just_short(spark):
 
 
 def test_a_constant_raster_stays_constant_and_blank_pixels_carry_no_weight(spark):
-    pixels = [(px, py, None if (px + py) % 7 == 0 else 5.0) for px in range(199990, 200010) for py in range(79990, 80010)]
+    around_origin = product(range(199990, 200010), range(79990, 80010))
+    pixels = [(px, py, None if (px + py) % 7 == 0 else 5.0) for px, py in around_origin]
     squares = raster.regrid(frame(spark, [*pixels, (0, 0, 0.0)], schemas.TRANSIT_PIXELS))
     assert [row["mean_transits"] for row in records(squares)] == pytest.approx([5.0] * 18 * 18)
     assert raster.extent(squares) == pytest.approx((-0.009, -0.009, 0.009, 0.009))

@@ -77,7 +77,10 @@ def test_points_find_all_their_regions(spark, count):
     regions = [Region(f"r{n}", x, y, x + rng.choice([0.5, 3, 40]), y + 2.5) for n, (x, y) in enumerate(corners)]
     points = [(x / 2, y / 2) for x in range(-24, 24) for y in range(-24, 24)]
     expected = [
-        (r.name, x, y) for r in regions for x, y in points if r.min_lon <= x <= r.max_lon and r.min_lat <= y <= r.max_lat
+        (r.name, x, y)
+        for r in regions
+        for x, y in points
+        if r.min_lon <= x <= r.max_lon and r.min_lat <= y <= r.max_lat
     ]
     rows = frame(spark, [*points, (None, 0.0)], "longitude double, latitude double")
     assert tuples(scope.in_regions(rows, regions)) == sorted(expected)

@@ -219,7 +219,7 @@ def test_the_sample_files_are_labelled_without_the_mismatched_ones(spark, sample
     assert_same(files.raw_files_to_labels(spark, sample_folder), expected)
 
 
-def test_a_run_that_stops_at_every_stage_ends_like_an_unbroken_one(spark, tiny_folder, warehouse, tmp_path, monkeypatch):
+def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tiny_folder, warehouse, tmp_path, monkeypatch):
     data = Dataset(spark, tiny_folder)
     landing = daily_files.unpack(data.raw_files, str(tmp_path / "landing"))
 
@@ -234,7 +234,11 @@ def test_a_run_that_stops_at_every_stage_ends_like_an_unbroken_one(spark, tiny_f
     run()
 
     typed = trusted_reports(tiny_folder, tmp_path / "typed")
-    stored = {"classify_cells": warehouse.classified, "map_layers": warehouse.layers, "temporal_diff": warehouse.differences}
+    stored = {
+        "classify_cells": warehouse.classified,
+        "map_layers": warehouse.layers,
+        "temporal_diff": warehouse.differences,
+    }
     for statement, table in stored.items():
         assert_same(table.read(), run_sql(typed, sql.statement(statement)))
         assert len(list(Path(table.root).glob("run=*"))) == 1

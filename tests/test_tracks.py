@@ -46,7 +46,8 @@ def test_a_stay_runs_across_days_until_the_ship_moves_or_falls_silent(spark):
     resting = [*range(-day, day + 1, 1800), day + 1801, 2 * day - 20, 2 * day + 10, 3 * day - 1, 3 * day, 3 * day + 9]
     rows = [at(second, sog=0.9) for second in resting] + [at(second, sog=1.0) for second in (2 * day - 10, 3 * day + 9)]
     stays = tracks.stationary_stays(reports(spark, rows * 2).selectExpr("'bay' AS region", "*"))
-    expected = [(-day, 2 * day, 97), (day + 1801, 0, 1), (2 * day - 20, 0, 1), (2 * day + 10, 0, 1), (3 * day - 1, 1, 2)]
+    expected = [(-day, 2 * day, 97), (day + 1801, 0, 1), (2 * day - 20, 0, 1)]
+    expected += [(2 * day + 10, 0, 1), (3 * day - 1, 1, 2)]
     assert tuples(stays, "started", "duration_s", "instants") == [
         (MIDNIGHT + timedelta(seconds=start), duration, instants) for start, duration, instants in expected
     ]

@@ -20,7 +20,8 @@ def maze(spark):
     places = [(64.7 + y / 100, 10.54 + x / 50) for x in range(-20, 21) for y in range(-20, 21)]
     cells = hexshapes.occupied(with_cell(frame(spark, places, "latitude double, longitude double"), 7))
     neighbours = {row["cell"]: set(row["neighbours"]) for row in records(zones.with_neighbours(cells))}
-    labels = {cell: rng.choices([LANE, HARBOR, ANCHORED, UNCLASSIFIED], [52, 1, 12, 35])[0] for cell in sorted(neighbours)}
+    drawn = rng.choices([LANE, HARBOR, ANCHORED, UNCLASSIFIED], [52, 1, 12, 35], k=len(neighbours))
+    labels = dict(zip(sorted(neighbours), drawn))
     rows = [("r", "w", "commercial", cell, label, 2) for cell, label in labels.items()]
     ignored = [("r", "w", "all", cell, LANE, 9) for cell in labels]
     return frame(spark, rows + ignored, CLASSIFIED), labels, neighbours
@@ -35,7 +36,8 @@ def test_zones(maze, block_levels):
             zone = steps_from(cell, {other for other in labels if labels[other] == label}, neighbours)
             expected.append((cell, min(zone), len(zone), 2 * len(zone)))
     assert max(size for _, _, size, _ in expected) > 49
-    assert tuples(zones.connected_zones(classified, block_levels), "cell", "zone_id", "zone_cells", "zone_pings") == expected
+    found = zones.connected_zones(classified, block_levels)
+    assert tuples(found, "cell", "zone_id", "zone_cells", "zone_pings") == expected
 
 
 @pytest.mark.parametrize("block_levels", [1, 6])

@@ -159,6 +159,7 @@ def _unfolded(points: str) -> str:
 def _in_degrees(points: str) -> str:
     """Lift points from their faces onto the sphere."""
     weights = icosahedron.face_frames().transpose(0, 2, 1) * (1, icosahedron.UNIT, icosahedron.UNIT)
-    vector = f"transform({table(weights.tolist(), 'array<array<double>>')}[p.face], w -> w[0] + w[1] * p.x + w[2] * p.y)"
+    frames = table(weights.tolist(), "array<array<double>>")
+    vector = f"transform({frames}[p.face], w -> w[0] + w[1] * p.x + w[2] * p.y)"
     return f"""transform(transform({points}, p -> {vector}),
         v -> struct(degrees(atan2(v[1], v[0])) AS lon, degrees(atan2(v[2], hypot(v[0], v[1]))) AS lat))"""

@@ -48,10 +48,13 @@ def ring_edges(ring: str) -> str:
     return edges_between(ring, f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))")
 
 
-def ring_area(ring: str) -> str:
-    """The area of an open ring, measured from its first latitude to keep the digits of small shapes."""
-    strip = f"(e.x2 - e.x1) * ((e.y1 - {ring}[0].lat) + (e.y2 - {ring}[0].lat))"
-    return f"abs(aggregate({ring_edges(ring)}, 0D, (area, e) -> area + {strip})) / 2"
+def signed_area(ring: str) -> str:
+    """The area of a closed ring of GeoJSON positions, negative if it runs clockwise.
+
+    Latitudes are taken from the first one, which keeps the digits of small shapes.
+    """
+    strip = f"(p[0] - {ring}[k + 1][0]) * (p[1] + {ring}[k + 1][1] - 2 * {ring}[0][1])"
+    return f"aggregate(transform(slice({ring}, 1, size({ring}) - 1), (p, k) -> {strip}), 0D, (a, b) -> a + b) / 2"
 
 
 def _side(edge: str, x: str, y: str) -> str:
@@ -118,12 +121,6 @@ def clip_ring(ring: str, axis: str, keeps: str, limit: str) -> str:
         if({start_kept} != {end_kept}, struct({crossing["x"]} AS lon, {crossing["y"]} AS lat), NULL)))))"""
 
 
-def edge_meets_box(edge: str, west: str, south: str, east: str, north: str) -> str:
-    """Whether the edge shares a point with a box: its extent meets it, and the corners are not all to one side."""
-    sides = ", ".join(_side(edge, x, y) for x in (west, east) for y in (south, north))
-    return f"({edge_meets_extent(edge, west, south, east, north)} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"
-
-
 def tile(coordinate: str, size: float) -> str:
     """The index of the tile that holds a coordinate."""
     return f"floor(({coordinate}) / {double(size)})"

@@ -7,78 +7,67 @@ from pyspark.sql import functions as F
 
 from wakemap.execution import local_rows
 from wakemap.functions import planar
-from wakemap.functions.literals import double
+from wakemap.operators import ring_mending
 from wakemap.operators.charts import FEATURE_KEY, IS_POLYGON
 from wakemap.operators.scope import meeting_regions
 from wakemap.settings import Region
 from wakemap.sources import geojson
 
 _BOX = ("west", "south", "east", "north")
-# In square degrees, about one square centimetre: what float error leaves of a ring that was cut to a line.
-_SLIVER = double(1e-14)
 
 
 def clip_polygons(features: DataFrame, regions: Sequence[Region]) -> DataFrame:
     """What each polygon feature shares with each ``region``'s box: ``area_deg2`` and GeoJSON ``geometry``.
 
-    Pieces of a concave polygon stay joined along the box's edge by bridges of no width. Where a
-    feature only touches the box, the geometry is the points or lines of contact.
+    Where a feature only touches the box, the geometry is the points or lines of contact.
     """
-    boxes = local_rows(
-        features.sparkSession,
-        [(region.name, *region.box) for region in regions],
-        "region string, " + ", ".join(f"{side} double" for side in _BOX),
-    )
-    extents = (
-        features.where(IS_POLYGON)
-        .selectExpr(*FEATURE_KEY, "parts", "flatten(flatten(parts)) AS positions")
-        .selectExpr(*FEATURE_KEY, "parts", f"inline(array(struct({', '.join(planar.extent('positions'))})))")
-    )
-
-    cut = "slice(ring, 1, greatest(size(ring) - 1, 0))"
+    rows = _with_boxes(features.where(IS_POLYGON), regions)
+    rows = rows.selectExpr("*", _each_ring("parts", "slice(ring, 2, size(ring))"))
     for axis, keeps, side in zip("xyxy", (">=", ">=", "<=", "<="), _BOX):
-        cut = f"transform(array({cut}), r -> {planar.clip_ring('r', axis, keeps, side)})[0]"
-    inside = f"transform({cut}, p -> {_clamped('p.lon', 'p.lat')})"
-    rings = f"transform(transform(part, ring -> {inside}), r -> struct(r AS ring, {planar.ring_area('r')} AS area))"
-    pieces = f"""filter(
-        transform(transform(parts, part -> {rings}), rs -> struct(
-            filter(rs, r -> r.area > {_SLIVER}).ring AS rings,
-            2 * get(rs, 0).area - aggregate(rs.area, 0D, (total, area) -> total + area) AS area)),
-        piece -> piece.area > {_SLIVER})"""
-    contacts = f"""transform(
-        filter(flatten(transform(flatten(parts), ring -> {planar.path_edges("ring")})),
-            e -> {planar.edge_meets_box("e", *_BOX)}),
-        e -> {_contact("e")})"""
-
-    polygons = f"transform(pieces.rings, rs -> transform(rs, r -> {geojson.coordinates(planar.closed('r'))}))"
-    lines = f"transform(filter(contacts, c -> size(c) = 2), c -> {geojson.coordinates('c')})"
-    points = geojson.coordinates("array_distinct(flatten(contacts))")
+        rows = rows.selectExpr("* EXCEPT (cut)", _each_ring("cut", planar.clip_ring("ring", axis, keeps, side)))
+    positions = _each_ring("cut", f"transform(ring, p -> array({_clamped('p.lon', 'p.lat')}))")
+    mend = F.arrow_udf(ring_mending.mend, "array<array<array<array<double>>>>")
+    rows = rows.withColumn("polygons", mend(F.expr(positions), F.array(*_BOX)))
+
+    lines = "filter(contacts, ends -> size(ends) = 2)"
     geometry = f"""CASE
-        WHEN size(pieces) = 1 THEN {geojson.geometry_text("Polygon", f"{polygons}[0]")}
-        WHEN size(pieces) > 1 THEN {geojson.geometry_text("MultiPolygon", polygons)}
-        WHEN exists(contacts, c -> size(c) = 2) THEN {geojson.geometry_text("MultiLineString", lines)}
-        ELSE {geojson.geometry_text("MultiPoint", points)} END"""
+        WHEN size(polygons) = 1 THEN {geojson.geometry_text("Polygon", "polygons[0]")}
+        WHEN size(polygons) > 1 THEN {geojson.geometry_text("MultiPolygon", "polygons")}
+        WHEN size({lines}) > 0 THEN {geojson.geometry_text("MultiLineString", lines)}
+        WHEN size(contacts) > 0 THEN {geojson.geometry_text("MultiPoint", "array_distinct(flatten(contacts))")} END"""
+    area = f"aggregate(flatten(polygons), 0D, (total, ring) -> total + {planar.signed_area('ring')})"
     return (
-        meeting_regions(extents, regions)
-        .join(F.broadcast(boxes), "region")
-        .selectExpr("*", f"explode(array({pieces})) AS pieces")
-        .selectExpr("*", f"explode(array(if(size(pieces) = 0, {contacts}, array()))) AS contacts")
-        .where("size(pieces) + size(contacts) > 0")
-        .selectExpr(
-            *("region", *FEATURE_KEY),
-            "aggregate(pieces.area, 0D, (total, area) -> total + area) AS area_deg2",
-            f"{geometry} AS geometry",
-        )
+        rows.selectExpr("*", f"if(size(polygons) = 0, {_contacts()}, array()) AS contacts")
+        .selectExpr("region", *FEATURE_KEY, f"{area} AS area_deg2", f"explode(array({geometry})) AS geometry")
+        .where("geometry IS NOT NULL")
     )
 
 
+def _with_boxes(features: DataFrame, regions: Sequence[Region]) -> DataFrame:
+    """A copy of each feature for every region whose box meets its extent, with that box's sides."""
+    schema = "region string, " + ", ".join(f"{side} double" for side in _BOX)
+    boxes = local_rows(features.sparkSession, [(region.name, *region.box) for region in regions], schema)
+    extent = f"inline(array(struct({', '.join(planar.extent('positions'))})))"
+    flat = features.selectExpr("*", "flatten(flatten(parts)) AS positions")
+    return meeting_regions(flat.selectExpr(*FEATURE_KEY, "parts", extent), regions).join(F.broadcast(boxes), "region")
+
+
+def _each_ring(polygons: str, changed_ring: str) -> str:
+    return f"transform({polygons}, rings -> transform(rings, ring -> {changed_ring})) AS cut"
+
+
 def _clamped(lon: str, lat: str) -> str:
-    return f"struct(least(greatest({lon}, west), east) AS lon, least(greatest({lat}, south), north) AS lat)"
+    return f"least(greatest({lon}, west), east), least(greatest({lat}, south), north)"
 
 
-def _contact(edge: str) -> str:
-    """Where an edge touches the box without entering it: one position, or two if it runs along a side."""
-    ends = [(f"{edge}.x{end}", f"{edge}.y{end}") for end in "12"]
+def _contacts() -> str:
+    """Per edge that touches the box without entering it: one position, or two if it runs along a side.
+
+    Such contact begins and ends at an end of the edge or at a corner of the box.
+    """
+    edges = f"flatten(transform(flatten(parts), ring -> {planar.path_edges('ring')}))"
+    ends = [("e.x1", "e.y1"), ("e.x2", "e.y2")]
     corners = [(x, y) for x in ("west", "east") for y in ("south", "north")]
-    candidates = ", ".join(_clamped(x, y) for x, y in (*ends, *corners))
-    return f"slice(array_distinct(filter(array({candidates}), p -> {planar.on_edge(edge, 'p.lon', 'p.lat')})), 1, 2)"
+    candidates = ", ".join(f"array({_clamped(x, y)})" for x, y in (*ends, *corners))
+    shared = f"array_distinct(filter(array({candidates}), p -> {planar.on_edge('e', 'p[0]', 'p[1]')}))"
+    return f"filter(transform({edges}, e -> {shared}), found -> size(found) > 0)"

@@ -78,10 +78,11 @@ def sample(cells: DataFrame, pixels: DataFrame, grid: PixelGrid = TRANSIT_GRID)
 
     Cells are far fewer than pixels, so as a rule the raster is only scanned and not shuffled.
     """
-    under = with_centre(occupied(cells)).selectExpr("cell", f"{grid.column_of('lon')} AS px", f"{grid.row_of('lat')} AS py")
-    wanted = broadcast_if_small(under)
-    values = union(wanted, pixels.join(wanted, ["px", "py"])).groupBy("cell", "px", "py")
-    return cells.join(values.agg(*sql("max(transits) AS transits")), "cell").select(*cells.columns, "px", "py", "transits")
+    pixel = (f"{grid.column_of('lon')} AS px", f"{grid.row_of('lat')} AS py")
+    wanted = broadcast_if_small(with_centre(occupied(cells)).selectExpr("cell", *pixel))
+    found = pixels.join(wanted, ["px", "py"])
+    values = union(wanted, found).groupBy("cell", "px", "py").agg(*sql("max(transits) AS transits"))
+    return cells.join(values, "cell").select(*cells.columns, "px", "py", "transits")
 
 
 def transit_by_label(sampled: DataFrame) -> DataFrame:

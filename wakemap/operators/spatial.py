@@ -64,17 +64,20 @@ def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
 
     westward = "PARTITION BY shape_id, tile_y ORDER BY tile_x DESC"
     east_of = f"sum(from_south) OVER ({westward} ROWS UNBOUNDED PRECEDING) - from_south"
-    flips = (
-        f"filter(edges, e -> {planar.tile(f'e.x{end}', size)} > tile_x AND {planar.tile(f'e.y{end}', size)} = tile_y).y{end}"
-        for end in "12"
-    )
+
+    def flips_at(x: str, y: str) -> str:
+        column, row = planar.tile(f"e.{x}", size), planar.tile(f"e.{y}", size)
+        return f"filter(edges, e -> {column} > tile_x AND {row} = tile_y).{y}"
+
     return (
-        crossed.selectExpr("*", f"filled AND ({east_of}) % 2 = 1 AS odd_east", f"lag(tile_x) OVER ({westward}) AS next_x")
+        crossed.selectExpr(
+            "*", f"filled AND ({east_of}) % 2 = 1 AS odd_east", f"lag(tile_x) OVER ({westward}) AS next_x"
+        )
         .selectExpr("*", "explode(sequence(0L, if(odd_east, next_x - tile_x - 1, 0L))) AS inland")
         .selectExpr(
             *(*_SHAPE, "filled", "odd_east", "tile_x + inland AS tile_x", "tile_y"),
             "if(inland = 0, edges, array()) AS edges",
-            f"if(inland = 0, concat({', '.join(flips)}), array()) AS flips",
+            f"if(inland = 0, concat({flips_at('x1', 'y1')}, {flips_at('x2', 'y2')}), array()) AS flips",
         )
     )
 

@@ -90,9 +90,10 @@ def chart_agreement(classified: DataFrame, features: DataFrame) -> DataFrame:
 
 def residual_clusters(uncharted: DataFrame, *extra: str) -> DataFrame:
     """Uncharted cells grouped by their coarse ancestor, with its centre and any ``extra`` aggregates."""
-    clusters = uncharted.groupBy(*sql(*REGION_WINDOW, f"{cell_ids.parent('cell', OVERVIEW_RESOLUTION)} AS ancestor"))
-    located = with_centre(clusters.agg(*sql("count(*) AS cells", f"{whole_mean('pings')} AS avg_pings", *extra)), "ancestor")
-    return located.selectExpr(
+    ancestor = f"{cell_ids.parent('cell', OVERVIEW_RESOLUTION)} AS ancestor"
+    measures = sql("count(*) AS cells", f"{whole_mean('pings')} AS avg_pings", *extra)
+    clusters = uncharted.groupBy(*sql(*REGION_WINDOW, ancestor)).agg(*measures)
+    return with_centre(clusters, "ancestor").selectExpr(
         *(*REGION_WINDOW, f"{cell_ids.hex_id('ancestor')} AS parent"),
         "* EXCEPT (region, window_name, ancestor, lat, lon)",
         *("round(lat, 3) AS lat", "round(lon, 3) AS lng"),

@@ -22,7 +22,8 @@ def build_layers(warehouse: Warehouse, study: Study, *, region: str | None = Non
     grids = set(with_inputs(sorted({unit[:2] for unit in pending}), warehouse.cells, warehouse.classified))
     units = [unit for unit in pending if unit[:2] in grids]
     if units:
-        warehouse.layers.replace(layers.map_layers(warehouse.cells.read(grids), warehouse.classified.read(grids)), units)
+        rows = layers.map_layers(warehouse.cells.read(grids), warehouse.classified.read(grids))
+        warehouse.layers.replace(rows, units)
     return units
 
 
@@ -48,7 +49,9 @@ def build_difference(
     return units
 
 
-def clip_raster(warehouse: Warehouse, pixels: DataFrame, regions: Sequence[Region], *, force: bool = False) -> list[Unit]:
+def clip_raster(
+    warehouse: Warehouse, pixels: DataFrame, regions: Sequence[Region], *, force: bool = False
+) -> list[Unit]:
     """Store the pixels of each region that has none yet, with their origin and pixel size."""
     units = warehouse.raster_clips.pending([(region.name,) for region in regions], force)
     if units:

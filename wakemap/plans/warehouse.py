@@ -50,7 +50,8 @@ class Warehouse:
         )
 
         self.run_ledger = self._ledger(
-            "run_ledger", "region string, date date, rows_raw bigint, rows_bbox bigint, rows_clean bigint, output string"
+            "run_ledger",
+            "region string, date date, rows_raw bigint, rows_bbox bigint, rows_clean bigint, output string",
         )
         self.class_ledger = self._ledger(
             "class_ledger",

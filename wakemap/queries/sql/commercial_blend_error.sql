@@ -4,7 +4,8 @@ SELECT region, window_name, cell, vessels, median_sog, label, true_vessels, true
             WHEN true_median_sog + 1e-9 >= 6 THEN 'shipping lane'
             ELSE 'maneuvering/harbor' END AS true_label
 FROM (
-    SELECT *, quantile_cont(true_vessels, 0.9) OVER grid AS vessels_gate, quantile_cont(pings, 0.9) OVER grid AS pings_gate
+    SELECT *, quantile_cont(true_vessels, 0.9) OVER grid AS vessels_gate,
+           quantile_cont(pings, 0.9) OVER grid AS pings_gate
     FROM commercial_cells
     JOIN (
         SELECT region, window_name, cell, count(DISTINCT mmsi) AS true_vessels, median(sog) AS true_median_sog

@@ -5,7 +5,8 @@ WITH sectors AS (
     GROUP BY ALL
 ),
 main AS (
-    SELECT region, window_name, cell, sum(n) AS total, first(course ORDER BY n DESC, course) AS main_course, max(n) AS most
+    SELECT region, window_name, cell, sum(n) AS total,
+           first(course ORDER BY n DESC, course) AS main_course, max(n) AS most
     FROM sectors
     GROUP BY ALL
 )

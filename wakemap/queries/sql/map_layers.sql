@@ -6,7 +6,8 @@ WITH members AS (
     SELECT *, unnest(['all_traffic_density', 'median_speed']) AS layer FROM grid_cells
 ),
 scaled AS (
-    SELECT *, if(layer LIKE '%density', max(vessels) OVER (PARTITION BY region, window_name, layer), NULL) AS legend_max,
+    SELECT *,
+           if(layer LIKE '%density', max(vessels) OVER (PARTITION BY region, window_name, layer), NULL) AS legend_max,
            if(layer = 'median_speed', least(median_sog, 15) / 15, ln(1 + vessels) / ln(1 + legend_max)) AS t
     FROM members
 ),

@@ -13,6 +13,7 @@ SELECT region, measure,
        value_a / nullif(value_b, 0) AS ratio
 FROM study_regions
 JOIN compared_windows ON true
-JOIN unnest(['vessels', 'vessel_cell_visits', 'lane_cells', 'anchored_cells', 'maneuvering_cells']) AS m(measure) ON true
+JOIN unnest(['vessels', 'vessel_cell_visits', 'lane_cells', 'anchored_cells', 'maneuvering_cells']) AS m(measure)
+  ON true
 LEFT JOIN measured USING (region, measure)
 GROUP BY region, measure

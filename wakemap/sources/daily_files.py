@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.execution import local_rows, sql
 from wakemap.functions import planar
-from wakemap.functions.literals import any_of, text, texts
+from wakemap.functions.literals import text, texts
 from wakemap.sources import zstd_files
 from wakemap.sources.folders import Folder
 from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS, POSITION_COLUMNS
@@ -211,7 +211,7 @@ def column_type_probe(blocks: DataFrame) -> DataFrame:
         WHEN value RLIKE {_PLAIN_NUMBER} THEN 2
         WHEN {_parsed("value", "timestamp_ntz")} IS NOT NULL THEN 4
         ELSE 0 END"""
-    narrowest = "CASE bit_and(fits) WHEN 3 THEN 'BIGINT' WHEN 2 THEN 'DOUBLE' WHEN 4 THEN 'TIMESTAMP' ELSE 'VARCHAR' END"
+    narrowest = "decode(bit_and(fits), 3, 'BIGINT', 2, 'DOUBLE', 4, 'TIMESTAMP', 'VARCHAR')"
     return (
         blocks.selectExpr("path", "names", "explode_outer(lines) AS line")
         .selectExpr("path", "names", f"{_fields('line')} AS fields")

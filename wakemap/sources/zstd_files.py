@@ -21,9 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = "path string, block_no int, header binary, block binary, screened_out int"
-_BLOCKS = pa.schema(
-    {"path": pa.string(), "block_no": pa.int32(), "header": pa.binary(), "block": pa.binary(), "screened_out": pa.int32()}
-)
+_BLOCKS = pa.schema({"path": "utf8", "block_no": "i4", "header": "binary", "block": "binary", "screened_out": "i4"})
 # How many blocks' worth of text a task holds back while it does not yet know that a file is whole.
 _HELD_BLOCKS = 16
 
@@ -46,12 +44,10 @@ class Screen(NamedTuple):
         pairs = [pair for pair in self.columns if set(pair) <= set(names)]
         if len(pairs) != 1 or b"\r" in block:
             return block, 0
+        layout = csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 1)
+        wanted = csv.ConvertOptions(include_columns=pairs[0], column_types=dict.fromkeys(pairs[0], pa.float64()))
         try:
-            positions = csv.read_csv(
-                pa.BufferReader(block),
-                csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 1),
-                convert_options=csv.ConvertOptions(include_columns=pairs[0], column_types=dict.fromkeys(pairs[0], "f8")),
-            )
+            positions = csv.read_csv(pa.BufferReader(block), layout, convert_options=wanted)
         except pa.ArrowInvalid:
             return block, 0
         offsets = np.concatenate(([0], np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + 1, [len(block)]))
