@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.support import records
 from wakemap.session import build_session
 
 
@@ -12,15 +14,18 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Hundreds of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tests", settings)
+    session = build_session("tests", settings)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +36,29 @@ def sample_folder():
 @pytest.fixture(scope="session")
 def tiny_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def run_ahead(spark):
+    """Starts ``(query, folder)`` pairs side by side, and returns the function that waits for one's rows.
+
+    A query on a few rows spends its time planning on one core, so this shortens the suite severalfold.
+    """
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+
+    def rows(query, folder: str) -> list[dict]:
+        return records(query(spark, folder))
+
+    def start(pairs):
+        started = {pair: pool.submit(rows, *pair) for pair in pairs}
+        return lambda query, folder: started[query, folder].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def answer(request, run_ahead):
+    """The rows of a query, for modules whose tests are all parametrized by ``query`` and ``folder_name``."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    return run_ahead([(case["query"], request.getfixturevalue(case["folder_name"])) for case in cases])

@@ -211,7 +211,7 @@ def test_large_regions_are_written_as_several_whole_collections(spark, tmp_path)
     assert lone == {"type": "Feature", "properties": {"n": 0, "note": 'a "b"'}, "geometry": json.loads(points[0][3])}
     back = geojson.read_collections(spark, folder)
     assert tuples(back, "region", "int(properties.n)", "parts[0][0][0].lon") == [(r, n, n / 7) for r, n, _, _ in rows]
-    assert geojson.features(geojson.read_documents(spark, f"{folder}/region=07", "port")).count() == 60
+    assert geojson.read_layers(spark, [("port", f"{folder}/region=07"), ("land", f"{folder}/absent")]).count() == 60
 
 
 def test_the_sample_charts(spark, sample_folder):

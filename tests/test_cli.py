@@ -1,5 +1,7 @@
 """The command line drives the stages from a settings file and a folder of daily files."""
 
+import json
+
 import pytest
 
 from tests.support import tuples
@@ -32,6 +34,10 @@ def test_a_study_is_run_and_then_refreshed_with_a_late_file(spark, tmp_path):
     assert tuples(warehouse.differences.read(), "va", "vb") == [(2, 1)]
     assert tuples(warehouse.layers.read(), "window_name", "vessels") == [("first", 2)] * 4 + [("second", 1)] * 4
 
+    main(["export", "--output", str(tmp_path / "maps"), *shared])
+    (overview,) = (tmp_path / "maps").glob("overviews/region=bay/*.json")
+    assert [f["properties"]["label"] for f in json.loads(overview.read_text())["features"]] == ["shipping lane"]
+
 
 def test_invalid_settings_end_the_command_with_a_message(tmp_path, capsys):
     (tmp_path / "study.toml").write_text(SETTINGS.replace("[10, 50", "[12, 50"))

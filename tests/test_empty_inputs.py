@@ -7,6 +7,19 @@ from wakemap.cli import named_queries
 
 # What remains when a study has regions and windows but no data: rows that come from the settings alone.
 ROWS_WITHOUT_DATA = {"window_coverage": 2, "seasonal_summary": 5, "approx_transit_quantiles": 3}
+SHAPED_BY_SETTINGS = (
+    "raw_files_to_labels",
+    "window_coverage",
+    "grid_cells",
+    "temporal_diff",
+    "seasonal_summary",
+    "label_stability",
+    "overview_map_export",
+    "land_clip_export",
+    "raster_clip",
+    "streaming_ingest",
+    "streaming_grid_cells",
+)
 
 
 @pytest.fixture(scope="module")
@@ -23,26 +36,13 @@ def without_settings(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("no-settings"), position_reports=[report()])
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_without_data(spark, without_data, name):
-    assert len(named_queries()[name](spark, without_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "raw_files_to_labels",
-        "window_coverage",
-        "grid_cells",
-        "temporal_diff",
-        "seasonal_summary",
-        "label_stability",
-        "overview_map_export",
-        "land_clip_export",
-        "raster_clip",
-        "streaming_ingest",
-        "streaming_grid_cells",
-    ],
-)
-def test_without_regions_or_windows(spark, without_settings, name):
-    assert named_queries()[name](spark, without_settings).collect() == []
+@pytest.mark.parametrize("folder_name", ["without_data"])
+@pytest.mark.parametrize("query", named_queries().values())
+def test_without_data(answer, request, query, folder_name):
+    assert len(answer(query, request.getfixturevalue(folder_name))) == ROWS_WITHOUT_DATA.get(query.__name__, 0)
+
+
+@pytest.mark.parametrize("folder_name", ["without_settings"])
+@pytest.mark.parametrize("query", [named_queries()[name] for name in SHAPED_BY_SETTINGS])
+def test_without_regions_or_windows(answer, request, query, folder_name):
+    assert answer(query, request.getfixturevalue(folder_name)) == []

@@ -186,6 +186,7 @@ def test_the_registry_learns_new_hashes_once_and_then_catches_a_change(spark, wa
     assert (check(), saved()) == ([("missing", 12), ("ok", 2)], lines)
     (landing / "ais-2025-03-04.csv.zst").write_bytes(b"")
     assert (check(), saved()) == ([("mismatch", 1), ("missing", 12), ("ok", 1)], lines)
+    assert len(warehouse.registry.editions()) == 1
     assert tuples(warehouse.file_ledger.read().where("problem = 'mismatch'"), "path") == [("ais-2025-03-04.csv.zst",)]
 
 

@@ -13,7 +13,7 @@ from wakemap.plans.warehouse import Warehouse
 from wakemap.queries import charts, classes, density, estimates, evidence, files, intake, live, transits, vessels
 from wakemap.session import build_session
 from wakemap.settings import Study
-from wakemap.sources import daily_files, dataset, registry
+from wakemap.sources import daily_files, dataset, geojson, registry
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder with the daily files ais-YYYY-MM-DD.csv.zst, at any depth"},
@@ -22,6 +22,14 @@ _OPTIONS = {
     "--vessel-types": {"help": "CSV file with code,label,category; without it, categories go by code range"},
     "--region": {"help": "work on this region only"},
     "--compare": {"nargs": 2, "metavar": "WINDOW", "help": "windows of the difference layer; by default the first two"},
+    "--chart": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("LAYER", "PATH"),
+        "help": "GeoJSON files of the layer land, anchorage_harbour or anchorage_approach; may be repeated",
+    },
+    "--output": {"required": True, "help": "new folder for the GeoJSON files"},
     "--force": {"action": "store_true", "help": "redo work that is already finished"},
 }
 _STAGES = {
@@ -33,6 +41,7 @@ _STAGES = {
     "summarise": ("store mergeable daily summaries of the pings", "--region", "--force"),
     "classify": ("label the stored grids", "--region", "--force"),
     "layers": ("store the map layers and the difference of two windows", "--compare", "--region", "--force"),
+    "export": ("write overview maps and land masks as GeoJSON", "--chart", "--output", "--region"),
     "refresh": ("redo the windows that newly ingested days have made stale", "--vessel-types"),
 }
 
@@ -67,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(args: argparse.Namespace) -> Study:
     study = dataset.read_study(args.settings).for_region(args.region)
-    study.for_windows(args.compare or ())
+    if unknown := set(args.compare or ()) - {window.name for window in study.windows}:
+        raise ValueError(f"no window is named {min(unknown)}")
     return replace(study, vessel_types=dataset.read_vessel_types(args.vessel_types)) if args.vessel_types else study
 
 
@@ -93,6 +103,8 @@ def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> N
         case "layers":
             maps.build_layers(warehouse, study, force=args.force)
             maps.build_difference(warehouse, study, windows=args.compare, force=args.force)
+        case "export":
+            maps.export_maps(warehouse, geojson.read_layers(spark, args.chart), study, args.output)
         case "refresh":
             end_to_end.refresh(warehouse, study)
 

@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 
 def double(value: float) -> str:
@@ -37,12 +37,20 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
+def in_date_ranges(column: str, ranges: Iterable[tuple[date, date]]) -> str:
+    """Whether ``column`` lies in any of the ranges, ends included, in a form that a scan can prune by."""
+    merged: list[list[date]] = []
+    for first, last in sorted(ranges):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return any_of(f"{column} >= DATE'{first}' AND {column} <= DATE'{last}'" for first, last in merged)
+
+
 def on_days(column: str, days: Iterable[date]) -> str:
-    """Whether ``column`` is one of the days, as ranges that a scan can prune by."""
-    wanted, one_day = set(days), timedelta(days=1)
-    firsts = sorted(day for day in wanted if day - one_day not in wanted)
-    lasts = sorted(day for day in wanted if day + one_day not in wanted)
-    return any_of(f"{column} >= DATE'{first}' AND {column} <= DATE'{last}'" for first, last in zip(firsts, lasts))
+    """Whether ``column`` is one of the days."""
+    return in_date_ranges(column, ((day, day) for day in days))
 
 
 def table(rows: Sequence, element_type: str) -> str:

@@ -127,7 +127,7 @@ def classify_commercial(
 
 
 def class_counts(classified: DataFrame) -> DataFrame:
-    """Cells per class with the gates behind them, flagged where the size looks mistuned."""
+    """Cells per class of :func:`classify`, with the gates behind them, flagged where the size looks mistuned."""
     gates = ("vessels_gate", "pings_gate", "n_cells")
     return (
         classified.groupBy(*STRATUM_KEY, "label", *gates)

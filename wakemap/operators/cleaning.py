@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wakemap.execution import local_rows, sql, union
-from wakemap.functions.literals import on_days, texts
+from wakemap.functions.literals import texts
 from wakemap.functions.reports import MAX_SOG, VALID, VALID_MMSI
-from wakemap.operators.scope import in_regions
+from wakemap.operators.scope import dated_in, in_regions
 from wakemap.settings import Region, Study
 from wakemap.sources.daily_files import file_name
 from wakemap.sources.schemas import PING_COLUMNS
@@ -23,7 +23,7 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 def on_study_days(reports: DataFrame, study: Study) -> DataFrame:
     """The reports whose ``date`` lies in at least one window."""
-    return reports.where(on_days("date", study.days))
+    return reports.where(dated_in(study.windows))
 
 
 def clean_pings(reports: DataFrame, study: Study) -> DataFrame:

@@ -28,6 +28,7 @@ CELL_HEX = f"{cell_ids.hex_id('cell')} AS cell_hex"
 HOUR = "bigint(hour(base_date_time)) AS hour"
 # Cells of about 36 square kilometres, the size at which zoomed-out maps and clusters are read.
 OVERVIEW_RESOLUTION = 6
+MAX_SPLITS = 8
 
 
 def index_pings(pings: DataFrame, study: Study) -> DataFrame:
@@ -56,7 +57,7 @@ def _codebook(keys: Sequence[str], study: Study) -> Codebook:
         "window_name": [window.name for window in study.windows],
         "category": ship_types.category_names(study.vessel_types),
         "hour": range(24),
-        "_split": range(8),
+        "_split": range(MAX_SPLITS),
     }
     return Codebook(keys, known)
 
@@ -119,6 +120,8 @@ def grid(pings: DataFrame, study: Study, *by: str) -> DataFrame:
 
 def grids(pings: DataFrame, study: Study, splits: Sequence[Sequence[str]]) -> list[DataFrame]:
     """Several :func:`grid` tables, one per split, from a single pass over the pings."""
+    if len(splits) > MAX_SPLITS:
+        raise ValueError(f"one pass builds at most {MAX_SPLITS} grids")
     if len(splits) == 1:
         return [grid(pings, study, *splits[0])]
     columns = sorted({column for split in splits for column in split})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakemap.execution import local_rows
 from wakemap.functions import planar
-from wakemap.functions.literals import any_of, on_days, text
+from wakemap.functions.literals import any_of, in_date_ranges, text
 from wakemap.settings import Region, StudyWindow
 
 REGION_WINDOW = ("region", "window_name")
@@ -67,12 +67,16 @@ def meeting_regions(shapes: DataFrame, regions: Sequence[Region]) -> DataFrame:
     return fan_out(shapes, "region", {r.name: planar.extent_meets_box(*extent, r.box) for r in regions})
 
 
+def dated_in(windows: Sequence[StudyWindow]) -> str:
+    """Whether ``date`` lies in at least one of the windows."""
+    return in_date_ranges("date", ((window.start, window.end) for window in windows))
+
+
 def in_windows(rows: DataFrame, windows: Sequence[StudyWindow]) -> DataFrame:
     """One copy of a row, named in ``window_name``, for every window that holds its ``date``."""
     if len(windows) <= INLINE_LIMIT:
-        return fan_out(rows, "window_name", {window.name: on_days("date", window.days) for window in windows})
+        return fan_out(rows, "window_name", {window.name: dated_in([window]) for window in windows})
 
     days = [(window.name, day) for window in windows for day in window.days]
     calendar = local_rows(rows.sparkSession, days, "window_name string, date date")
-    wanted = rows.where(on_days("date", (day for _, day in days)))
-    return wanted.join(F.broadcast(calendar), "date").select("window_name", *rows.columns)
+    return rows.where(dated_in(windows)).join(F.broadcast(calendar), "date").select("window_name", *rows.columns)

@@ -69,3 +69,10 @@ def export_overviews(classified: DataFrame, features: DataFrame, regions: Sequen
     """Write each region's overview map of one window's classified cells as GeoJSON, into a new folder."""
     shapes = layers.overview_shapes(classified, features, regions)
     geojson.write_collections(shapes, folder, ["kind", "shape_id", "label"])
+
+
+def export_maps(warehouse: Warehouse, features: DataFrame, study: Study, folder: str) -> None:
+    """Write the ``overviews`` of the stored primary window and the ``land`` masks, into a new folder."""
+    primary = with_inputs(region_windows(study.leading(1)), warehouse.classified)
+    export_overviews(warehouse.classified.read(primary), features, study.regions, f"{folder}/overviews")
+    export_land_masks(features, study.regions, f"{folder}/land")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import materialize
-from wakemap.functions.literals import on_days, texts
+from wakemap.execution import concurrently, materialize
+from wakemap.functions.literals import texts
+from wakemap.operators.scope import dated_in
 from wakemap.plans.progress import report_files
 from wakemap.plans.warehouse import Warehouse
 from wakemap.settings import Study
@@ -22,7 +23,7 @@ def check_hashes(files: DataFrame, known: DataFrame, study: Study) -> DataFrame:
         .selectExpr("feed", f"explode({texts(day.isoformat() for day in study.days)}) AS day")
         .selectExpr(f"concat(feed, {file_name('day')}) AS path", "true AS wanted")
     )
-    present = digests(files.where(on_days("date", study.days))).withColumnRenamed("sha256", "actual_sha256")
+    present = digests(files.where(dated_in(study.windows))).withColumnRenamed("sha256", "actual_sha256")
     status = """CASE WHEN wanted IS NULL THEN 'unchecked'
         WHEN actual_sha256 IS NULL THEN 'missing'
         WHEN sha256 IS NULL THEN 'new'
@@ -48,6 +49,7 @@ def verify_files(warehouse: Warehouse, files: DataFrame, study: Study, delivered
     if delivered is not None:
         known = delivered.unionByName(known.join(delivered, "path", "left_anti"))
     checked = materialize(check_hashes(files, known, study))
-    warehouse.registry.write(checked.where("saved_sha256 IS NOT NULL").selectExpr("path", "saved_sha256 AS sha256"))
-    report_files(warehouse, checked.where("status IN ('missing', 'mismatch')").selectExpr("path", "status AS problem"))
+    saved = checked.where("saved_sha256 IS NOT NULL").selectExpr("path", "saved_sha256 AS sha256")
+    problems = checked.where("status IN ('missing', 'mismatch')").selectExpr("path", "status AS problem")
+    concurrently(warehouse.spark, lambda: warehouse.registry.update(saved), lambda: report_files(warehouse, problems))
     return checked

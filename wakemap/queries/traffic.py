@@ -1,6 +1,5 @@
 """The steps from reports to labelled cells that most queries start with."""
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,7 @@ class Traffic(Dataset):
     @cached_property
     def study(self) -> Study:
         """The checked settings."""
-        whole = super().study
-        return replace(whole, windows=whole.windows[: self._window_count])
+        return super().study.leading(self._window_count)
 
     @cached_property
     def valid_reports(self) -> DataFrame:

@@ -4,22 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These have to be in place when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Stages over cells do much work on few bytes, so they are not merged into one task too eagerly.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Hot keys are split even where that takes one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Generated code is compiled once and shared between queries.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# These give way to the cluster's own settings.
+DEFAULT_SETTINGS = {
+    # Stages over cells do much work on few bytes, so they are not merged into one task too eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A join's hot keys are split even where that takes one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Plans hold the grid's lookup tables, which makes it slow to describe them at length.
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session if there is one, else a new one with :data:`SETTINGS` and any ``overrides``."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """The running session as it is, or else a new one with the settings above and any ``overrides``."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark

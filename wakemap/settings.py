@@ -128,6 +128,10 @@ class Study:
         """The study narrowed to the named windows."""
         return replace(self, windows=_pick(self.windows, names))
 
+    def leading(self, count: int | None) -> "Study":
+        """The study narrowed to its first so many windows, or unchanged for None."""
+        return replace(self, windows=self.windows[:count])
+
     @classmethod
     def from_mapping(cls, settings: Mapping) -> "Study":
         """Build a study from parsed settings, laid out as in the README."""
@@ -145,7 +149,7 @@ class Study:
             StudyWindow(str(name), date.fromisoformat(str(window["start"])), date.fromisoformat(str(window["end"])))
             for name, window in settings["windows"].items()
         ]
-        return cls(tuple(regions), tuple(windows), Thresholds(**settings.get("classify", {})))
+        return cls(tuple(regions), tuple(windows), thresholds=Thresholds(**settings.get("classify", {})))
 
 
 def _pick(members: tuple, names: Iterable[str]) -> tuple:

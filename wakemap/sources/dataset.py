@@ -89,7 +89,13 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_report_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The reports of the Parquet files that arrive at ``path``, with ``file_date`` as ``date``."""
+    """The reports of the Parquet files that arrive at ``path``, with ``file_date`` as ``date``.
+
+    Unless the ``options`` set another limit, a backlog is taken in batches of 64 GB, so that a
+    failure repeats only that much.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", 64 << 30)
     stream = spark.readStream.schema(schemas.POSITION_REPORTS).options(**options).parquet(path)
     return stream.withColumnRenamed("file_date", "date")
 

@@ -1,12 +1,17 @@
 """GeoJSON FeatureCollections to feature rows and back."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakemap.execution import materialize, sql
+from wakemap.execution import local_rows, materialize, sql, union
 from wakemap.functions.literals import text
+from wakemap.sources.folders import Folder
+from wakemap.sources.schemas import CHART_FILES
+
+log = logging.getLogger(__name__)
 
 # How deeply each geometry type nests its coordinates.
 _DEPTHS = {"Point": 1, "MultiPoint": 2, "LineString": 2, "MultiLineString": 3, "Polygon": 3, "MultiPolygon": 4}
@@ -15,11 +20,19 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 SHEET_BYTES = 16 << 20
 
 
-def read_documents(spark: SparkSession, path: str, layer: str) -> DataFrame:
-    """GeoJSON files as ``file_id``, ``layer`` and ``geojson``; the id is a hash of the file's path."""
-    return spark.read.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", f"{text(layer)} AS layer", "value AS geojson"
-    )
+def read_layers(spark: SparkSession, layers: Iterable[tuple[str, str]]) -> DataFrame:
+    """The :func:`features` of the GeoJSON file or folder at each ``(layer, path)``; absent ones are passed over.
+
+    A file's ``file_id`` is a hash of its path.
+    """
+    documents = [local_rows(spark, [], CHART_FILES)]
+    for layer, path in layers:
+        if Folder(spark, path).exists():
+            columns = ("xxhash64(_metadata.file_path) AS file_id", f"{text(layer)} AS layer", "value AS geojson")
+            documents.append(spark.read.text(path, wholetext=True).selectExpr(*columns))
+        else:
+            log.warning("going on without the %s chart at %s, which is not there", layer, path)
+    return features(union(*documents))
 
 
 def features(documents: DataFrame) -> DataFrame:

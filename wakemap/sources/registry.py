@@ -19,10 +19,14 @@ def entries(lines: DataFrame) -> DataFrame:
     )
 
 
+def _no_entries(spark: SparkSession) -> DataFrame:
+    return local_rows(spark, [], "path string, sha256 string")
+
+
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a registry file or folder of files; none if it is absent."""
     if not Folder(spark, path).exists():
-        return local_rows(spark, [], "path string, sha256 string")
+        return _no_entries(spark)
     order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
     return entries(spark.read.text(path).selectExpr(f"{order} AS line_no", "value AS line"))
 
@@ -42,10 +46,13 @@ class Registry:
     def read(self) -> DataFrame:
         """The current entries."""
         editions = self.editions()
-        return read_entries(self.spark, f"{self.root}/{editions[-1] if editions else new_run()}")
+        return read_entries(self.spark, f"{self.root}/{editions[-1]}") if editions else _no_entries(self.spark)
 
-    def write(self, updated: DataFrame) -> None:
-        """Store ``path`` and ``sha256`` as the next edition, sorted by path across its files."""
-        edition = f"{self.root}/{new_run(self.editions())}"
+    def update(self, updated: DataFrame) -> None:
+        """Store ``path`` and ``sha256`` as the next edition, sorted by path, unless nothing in them is new."""
+        editions = self.editions()
+        if editions and updated.subtract(self.read()).isEmpty():
+            return
+        edition = f"{self.root}/{new_run(editions)}"
         updated.orderBy("path").selectExpr("concat(path, ' ', sha256)").write.text(edition)
         Folder(self.spark, edition).create_text("_finished", "")

@@ -7,6 +7,7 @@ it lies in. Files in folders are streamed, so their size is not limited by any t
 import hashlib
 import posixpath
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from typing import NamedTuple
@@ -149,13 +150,15 @@ def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def save(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` at its ``path`` below a folder. A task that runs again writes the same bytes."""
+    """Write each ``content`` at its ``path`` below a folder. A file appears whole, however often a task runs."""
     system, root = fs.FileSystem.from_uri(folder)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             if posixpath.isabs(path) or ".." in path.split("/"):
                 raise ValueError(f"{path} points outside the folder")
-            system.create_dir(posixpath.dirname(f"{root}/{path}"))
-            with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+            target, draft = f"{root}/{path}", f"{root}/{path}.{uuid.uuid4().hex}"
+            system.create_dir(posixpath.dirname(target))
+            with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
+            system.move(draft, target)
         yield batch.select(["path"])
