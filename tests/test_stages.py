@@ -174,7 +174,7 @@ def test_the_registry_learns_new_hashes_once_and_then_catches_a_change(spark, wa
         (landing / f"ais-2025-03-0{day}.csv.zst").write_bytes(b"day %d" % day)
 
     def check() -> list[tuple]:
-        checked = verify.verify_files(warehouse, daily_files.read_folder(spark, str(landing)), STUDY)
+        checked = verify.verify_files(warehouse, daily_files.read_folder(spark, str(landing)), STUDY.days)
         return tuples(checked.groupBy("status").count())
 
     def saved() -> list[str]:

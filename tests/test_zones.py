@@ -51,3 +51,14 @@ def test_steps_from_the_nearest_harbor(maze, block_levels):
     ]
     assert {None, 1, 8} <= {steps for _, steps, _ in expected}
     assert tuples(zones.lane_steps_from_harbor(classified, block_levels), "cell", "steps", "harbor_cell") == expected
+
+
+def test_a_lane_is_followed_to_its_end_through_dozens_of_blocks(spark):
+    places = frame(spark, [(33.0, -122 + step / 2000) for step in range(1100)], "latitude double, longitude double")
+    line = hexshapes.occupied(with_cell(places, 8))
+    neighbours = {row["cell"]: set(row["neighbours"]) for row in records(zones.with_neighbours(line))}
+    harbor = min(cell for cell, around in neighbours.items() if len(around & neighbours.keys()) == 1)
+    rows = [("r", "w", "commercial", cell, HARBOR if cell == harbor else LANE, 1) for cell in neighbours]
+    expected = sorted((steps, cell) for cell, steps in steps_from(harbor, set(neighbours), neighbours).items() if steps)
+    assert expected[-1][0] > 50
+    assert tuples(zones.lane_steps_from_harbor(frame(spark, rows, CLASSIFIED), 1), "steps", "cell") == expected

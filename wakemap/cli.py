@@ -89,7 +89,7 @@ def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> N
         case "all":
             end_to_end.run_all(warehouse, args.landing, study, delivered=delivered, force=args.force)
         case "verify":
-            verify.verify_files(warehouse, daily_files.read_folder(spark, args.landing), study, delivered)
+            verify.verify_files(warehouse, daily_files.read_folder(spark, args.landing), study.days, delivered)
         case "ingest":
             ingest.ingest_files(warehouse, daily_files.read_folder(spark, args.landing), study, force=args.force)
         case "ingest-reports":

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wakemap.execution import sql
 from wakemap.functions.literals import double
 from wakemap.operators.grid import CELL_KEY
-from wakemap.operators.scope import in_windows
+from wakemap.operators.scope import REGION_WINDOW, in_windows
 from wakemap.settings import StudyWindow
 
 # 2**14 registers give a standard error of 0.8%. A sketch of a few vessels is only a few bytes.
@@ -25,7 +25,8 @@ def daily_summaries(indexed: DataFrame) -> DataFrame:
 
     Valid speeds fall in 401 bins of a tenth of a knot, so a summary never outgrows about 13 KB.
     """
-    keys = ("region", "date", "cell")
+    # Sketches make Spark sort by the keys, which is far quicker with the most varied one first.
+    keys = ("cell", "date", "region")
     binned = indexed.selectExpr(*keys, "mmsi", "sog", "int(rint(sog * 10)) AS tenths")
     return (
         binned.groupingSets([[*keys, "mmsi"], [*keys, "tenths"]], *keys, "mmsi", "tenths")
@@ -47,7 +48,7 @@ def grid_from_summaries(summaries: DataFrame, windows: Sequence[StudyWindow]) ->
     return (
         in_windows(summaries, windows)
         .selectExpr("*", "posexplode(speeds) AS (place, bar)")
-        .groupBy(*CELL_KEY)
+        .groupBy("cell", *REGION_WINDOW)
         .agg(
             *sql(
                 "sum(bar.n) AS pings",
@@ -56,6 +57,7 @@ def grid_from_summaries(summaries: DataFrame, windows: Sequence[StudyWindow]) ->
                 "percentile(bar.tenths, 0.5D, bar.n) / 10 AS approx_median_sog",
             )
         )
+        .select(*CELL_KEY, "pings", "avg_sog", "approx_vessels", "approx_median_sog")
     )
 
 

@@ -1,19 +1,21 @@
 """All stages in order, and the refresh that follows late data."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import broadcast_if_small
+from wakemap.execution import broadcast_if_small, concurrently
 from wakemap.plans.gridding import build_grids
 from wakemap.plans.ingest import ingest_files
 from wakemap.plans.labelling import classify_grids
 from wakemap.plans.maps import build_difference, build_layers
 from wakemap.plans.verify import verify_files
-from wakemap.plans.warehouse import Warehouse
-from wakemap.settings import Study
+from wakemap.plans.warehouse import Warehouse, days_of, region_days
+from wakemap.settings import Region, Study, StudyWindow
 from wakemap.sources import daily_files
-from wakemap.sources.store import Unit
+from wakemap.sources.store import PartitionedTable
+
+log = logging.getLogger(__name__)
 
 
 def run_all(
@@ -29,29 +31,33 @@ def run_all(
     A file whose hash differs from the ``delivered`` or recorded one is set aside.
     """
     files = daily_files.read_folder(warehouse.spark, landing)
-    mismatched = verify_files(warehouse, files, study, delivered).where("status = 'mismatch'").select("path")
+    days = days_of(warehouse.pings.pending(region_days(study), force))
+    mismatched = verify_files(warehouse, files, days, delivered).where("status = 'mismatch'").select("path")
     ingest_files(warehouse, files.join(broadcast_if_small(mismatched), "path", "left_anti"), study, force=force)
     build_grids(warehouse, study, force=force)
     classify_grids(warehouse, study, force=force)
-    build_layers(warehouse, study, force=force)
-    build_difference(warehouse, study, force=force)
+    concurrently(
+        warehouse.spark,
+        lambda: build_layers(warehouse, study, force=force),
+        lambda: build_difference(warehouse, study, force=force),
+    )
+    for window in _behind(warehouse, study, warehouse.cells).windows:
+        log.warning("window %s was gridded before some of its days arrived; refresh it", window.name)
 
 
-def _behind(warehouse: Warehouse, study: Study, built: Mapping[Unit, str]) -> Study:
-    """The study narrowed to the windows with a day ingested after the run that ``built`` them, in any region.
+def _behind(warehouse: Warehouse, study: Study, *tables: PartitionedTable) -> Study:
+    """The study narrowed to the windows with a day that was ingested after any of the tables was built for them.
 
     This is read from the stored state alone, so a refresh that stops is taken up by the next.
     """
     ingested = warehouse.pings.finished()
-    return study.for_windows(
-        window.name
-        for window in study.windows
-        if any(
-            ingested.get((region.name, day.isoformat()), "") > built.get((region.name, window.name), "")
-            for day in window.days
-            for region in study.regions
-        )
-    )
+    built = [{unit[:2]: run for unit, run in table.finished().items()} for table in tables]
+
+    def outdated(region: Region, window: StudyWindow) -> bool:
+        last_arrival = max(ingested.get((region.name, day.isoformat()), "") for day in window.days)
+        return any(runs.get((region.name, window.name), "") < last_arrival for runs in built)
+
+    return study.for_windows(w.name for w in study.windows if any(outdated(region, w) for region in study.regions))
 
 
 def refresh_classes(warehouse: Warehouse, study: Study) -> list[str]:
@@ -60,7 +66,7 @@ def refresh_classes(warehouse: Warehouse, study: Study) -> list[str]:
     Distinct counts, medians and gates cannot be patched with one more day, so such a window is
     redone whole.
     """
-    outdated = _behind(warehouse, study, warehouse.classified.finished())
+    outdated = _behind(warehouse, study, warehouse.cells, warehouse.classified)
     build_grids(warehouse, outdated, force=True)
     classify_grids(warehouse, outdated, force=True)
     return [window.name for window in outdated.windows]
@@ -68,8 +74,8 @@ def refresh_classes(warehouse: Warehouse, study: Study) -> list[str]:
 
 def refresh(warehouse: Warehouse, study: Study) -> None:
     """Refresh the classes, and then the difference and the map layers of the same windows."""
+    outdated = _behind(warehouse, study, warehouse.cells, warehouse.classified, warehouse.layers)
     refresh_classes(warehouse, study)
-    outdated = _behind(warehouse, study, {unit[:2]: run for unit, run in warehouse.layers.finished().items()})
     if set(outdated.windows) & set(study.windows[:2]):
         build_difference(warehouse, study, force=True)
     build_layers(warehouse, outdated, force=True)

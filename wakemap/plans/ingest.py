@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +9,7 @@ from wakemap.execution import local_rows, materialize
 from wakemap.functions.literals import on_days
 from wakemap.operators import cleaning
 from wakemap.plans.progress import report_files
-from wakemap.plans.warehouse import Warehouse, region_days
+from wakemap.plans.warehouse import Warehouse, days_of, region_days
 from wakemap.settings import Study
 from wakemap.sources import daily_files
 from wakemap.sources.store import Unit, unit_filter
@@ -23,7 +22,7 @@ def ingest_reports(warehouse: Warehouse, reports: DataFrame, study: Study, *, fo
     pending = warehouse.pings.pending(region_days(study), force)
     if not pending:
         return []
-    wanted = reports.where(_on_days_of(pending))
+    wanted = reports.where(on_days("date", days_of(pending)))
     return _store(warehouse, cleaning.daily_arrivals(wanted), wanted, study, pending)
 
 
@@ -36,7 +35,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, study: Study, *, force:
     pending = warehouse.pings.pending(region_days(study), force)
     if not pending:
         return []
-    blocks = daily_files.line_blocks(files.where(_on_days_of(pending)), boxes=[region.box for region in study.regions])
+    wanted = files.where(on_days("date", days_of(pending)))
+    blocks = daily_files.line_blocks(wanted, boxes=[region.box for region in study.regions])
     screened = materialize(daily_files.parse_with_accounts(blocks))
     rejected = screened.where(f"opens_file AND NOT {daily_files.ACCEPTED}")
     report_files(warehouse, rejected.selectExpr("path", "kind AS problem"))
@@ -45,10 +45,6 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, study: Study, *, force:
     return _store(warehouse, arrivals, accepted, study, pending)
 
 
-def _on_days_of(units: Sequence[Unit]) -> str:
-    return on_days("date", (date.fromisoformat(day) for _, day in units))
-
-
 def _store(
     warehouse: Warehouse, arrivals: DataFrame, reports: DataFrame, study: Study, pending: Sequence[Unit]
 ) -> list[Unit]:

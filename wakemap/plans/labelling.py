@@ -40,10 +40,10 @@ def record_classes(warehouse: Warehouse, run: str, counts: DataFrame) -> None:
     """
     warehouse.class_ledger.append(run, counts)
     # At most eight rows per region and window.
-    for row in sorted(counts.collect()):
-        place = f"{row.region}/{row.window_name} ({row.stratum})"
+    rows = sorted(counts.collect())
+    for key, row in {row[:3]: row for row in rows}.items():
+        gates = f"{row.vessels_gate:.1f} vessels and {row.pings_gate:.1f} pings"
+        log.info("%s: %d of %d cells pass the gates of %s", "/".join(key), row.active_cells, row.n_cells, gates)
+    for row in rows:
         if row.mistuned:
-            log.warning("%s has %d cells of %s; its thresholds may need tuning", place, row.cells, row.label)
-        elif row.label == classify.UNCLASSIFIED:
-            gates = f"{row.vessels_gate:.1f} vessels and {row.pings_gate:.1f} pings"
-            log.info("%s: %d of %d cells pass the gates of %s", place, row.active_cells, row.n_cells, gates)
+            log.warning("%s has %d cells of %s; thresholds may need tuning", "/".join(row[:3]), row.cells, row.label)

@@ -1,29 +1,30 @@
 """Stage 1: check the downloaded files against their recorded hashes. Nothing is fetched."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from wakemap.execution import concurrently, materialize
-from wakemap.functions.literals import texts
-from wakemap.operators.scope import dated_in
+from wakemap.functions.literals import on_days, texts
 from wakemap.plans.progress import report_files
 from wakemap.plans.warehouse import Warehouse
-from wakemap.settings import Study
 from wakemap.sources.daily_files import digests, file_name
 
 
-def check_hashes(files: DataFrame, known: DataFrame, study: Study) -> DataFrame:
-    """The ``status`` of every path that the study wants or the registry knows, with its hashes.
+def check_hashes(files: DataFrame, known: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The ``status`` of every path that is wanted or that the registry knows, with its hashes.
 
-    Every feed's folder is expected to hold every day of every window. Files are hashed where they
-    are read, and only the digests are shuffled.
+    Every feed's folder is expected to hold a file for each of the ``days``. Files are hashed where
+    they are read, and only the digests are shuffled.
     """
     wanted = (
         files.selectExpr("regexp_replace(path, '[^/]*$', '') AS feed")
         .distinct()
-        .selectExpr("feed", f"explode({texts(day.isoformat() for day in study.days)}) AS day")
+        .selectExpr("feed", f"explode({texts(day.isoformat() for day in days)}) AS day")
         .selectExpr(f"concat(feed, {file_name('day')}) AS path", "true AS wanted")
     )
-    present = digests(files.where(dated_in(study.windows))).withColumnRenamed("sha256", "actual_sha256")
+    present = digests(files.where(on_days("date", days))).withColumnRenamed("sha256", "actual_sha256")
     status = """CASE WHEN wanted IS NULL THEN 'unchecked'
         WHEN actual_sha256 IS NULL THEN 'missing'
         WHEN sha256 IS NULL THEN 'new'
@@ -39,8 +40,10 @@ def check_hashes(files: DataFrame, known: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def verify_files(warehouse: Warehouse, files: DataFrame, study: Study, delivered: DataFrame | None = None) -> DataFrame:
-    """Check the files, record the hashes of new ones, and report those to fetch again.
+def verify_files(
+    warehouse: Warehouse, files: DataFrame, days: Sequence[date], delivered: DataFrame | None = None
+) -> DataFrame:
+    """Check the days' files, record the hashes of new ones, and report those to fetch again.
 
     ``delivered`` holds the entries of a registry that came with the files; they outrank the
     warehouse's own. A recorded hash is never replaced by a file's, so a mismatch stays one.
@@ -48,7 +51,7 @@ def verify_files(warehouse: Warehouse, files: DataFrame, study: Study, delivered
     known = warehouse.registry.read()
     if delivered is not None:
         known = delivered.unionByName(known.join(delivered, "path", "left_anti"))
-    checked = materialize(check_hashes(files, known, study))
+    checked = materialize(check_hashes(files, known, days))
     saved = checked.where("saved_sha256 IS NOT NULL").selectExpr("path", "saved_sha256 AS sha256")
     problems = checked.where("status IN ('missing', 'mismatch')").selectExpr("path", "status AS problem")
     concurrently(warehouse.spark, lambda: warehouse.registry.update(saved), lambda: report_files(warehouse, problems))

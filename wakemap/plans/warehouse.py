@@ -1,5 +1,8 @@
 """Everything that the stages store, under one root."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from wakemap.execution import fresh_folder
@@ -78,6 +81,11 @@ def region_days(study: Study) -> list[Unit]:
     return [(region.name, day) for region in study.regions for day in days]
 
 
+def days_of(units: Iterable[Unit]) -> list[date]:
+    """The distinct days of some :func:`region_days`."""
+    return sorted({date.fromisoformat(day) for _, day in units})
+
+
 def region_windows(study: Study) -> list[Unit]:
     """The units of the grid tables."""
     return [(region.name, window.name) for region in study.regions for window in study.windows]

@@ -19,7 +19,7 @@ def verify_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Check the daily files against the hash registry, record new hashes and list what to fetch again."""
     data = Dataset(spark, folder)
     files = daily_files.read_folder(spark, _landing_folder(data))
-    return verify.verify_files(Warehouse.scratch(spark), files, data.study, registry.entries(data.registry_lines))
+    return verify.verify_files(Warehouse.scratch(spark), files, data.study.days, registry.entries(data.registry_lines))
 
 
 def schema_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from wakemap.functions.reports import RESTING_SOG
 from wakemap.functions.ship_types import is_commercial
 from wakemap.operators import cleaning, grid
 from wakemap.operators.classify import IS_COMMERCIAL
+from wakemap.operators.scope import REGION_WINDOW
 from wakemap.settings import Study
 
 
@@ -44,9 +45,10 @@ def funnel(reports: DataFrame, study: Study) -> DataFrame:
 def grid_cells(reports: DataFrame, study: Study) -> DataFrame:
     """The density grid. Its state is a speed histogram per cell and a key per vessel and cell."""
     pings = grid.cell_pings(cleaning.clean_pings(reports, study), study)
+    # A median makes Spark sort by the keys, which is far quicker with the most varied one first.
     return (
         union(pings.select(*grid.CELL_KEY, "sog"), first_sightings(pings, *grid.CELL_KEY, "mmsi"))
-        .groupBy(*grid.CELL_KEY)
+        .groupBy("cell", *REGION_WINDOW)
         .agg(*sql("count(mmsi) AS vessels", "count(sog) AS pings", "median(sog) AS median_sog", "avg(sog) AS avg_sog"))
     )
 
