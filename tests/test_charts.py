@@ -10,7 +10,7 @@ import pytest
 from tests.brute_force import Shape, chart_features
 from tests.support import assert_same, frame, read_table, records, tuples
 from wakemap import Region, execution
-from wakemap.operators import charts, clipping, hexshapes, spatial
+from wakemap.operators import charts, clipping, hexshapes, spatial, validation
 from wakemap.operators.hexindex import with_cell
 from wakemap.queries import charts as chart_queries
 from wakemap.sources import geojson, schemas
@@ -139,6 +139,29 @@ def test_a_footprint_across_the_antimeridian_meets_both_sides_and_nothing_betwee
     assert tuples(touched(cell, features(spark, files)), "feature_index") == [(0,), (2,)]
 
 
+def test_each_kind_of_uncharted_place_gets_its_signature(spark):
+    # Longitude, pings, median speed, pings at anchor and moored, and what the place is.
+    places = [
+        (0.0, 900, 0.0, 0, 800, "terminal berths"),
+        (1.0, 900, 0.0, 50, 800, "offshore mooring"),
+        (2.0, 900, 0.2, 800, 50, "holding area"),
+        (3.0, 900, 0.7, 0, 0, "drift smear"),
+        (4.0, 110, 0.1, 5, 0, "drift smear"),
+        (5.0, 900, 0.2, 800, 0, "charted"),
+    ]
+    columns = "longitude double, pings bigint, median_sog double, anchor_pings bigint, moored_pings bigint"
+    cells = frame(spark, places, columns).selectExpr(
+        *("*", "40D AS latitude", "'r' AS region", "'w' AS window_name", "'commercial' AS stratum"),
+        *("'anchored/moored' AS label", "100D AS pings_gate"),
+    )
+    files = [
+        chart([geometry("Polygon", [box(-1, 39, 0, 41)])]),
+        chart([geometry("Polygon", [box(4.9, 39, 6, 41)])], "anchorage_approach", file_id=2),
+    ]
+    explained = validation.residual_signatures(with_cell(cells, 8), features(spark, files))
+    assert [signature for _, signature in tuples(explained, "lng", "signature")] == [row[-1] for row in places[:-1]]
+
+
 def assert_clipped(rows: list[dict], files: list[dict], regions) -> None:
     expected = [
         {"region": region.name, "area_deg2": float(f["shape"].area_in(region.box))} | f["id"]

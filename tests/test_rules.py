@@ -1,5 +1,7 @@
 """The cleaning, gridding, labelling and colouring rules on cases worked out by hand."""
 
+import random
+import statistics
 from dataclasses import replace
 from itertools import product
 
@@ -114,6 +116,17 @@ def test_a_null_status_counts_against_the_anchor_share_which_goes_by_code(spark)
     assert tuples(shares, "pings", "anchor_share") == [(1, None), (3, 0.5)]
 
 
+def test_the_median_share_is_exact_to_three_decimals_however_close_the_shares_lie(spark):
+    rng = random.Random(12)
+    shares = {f"{n:03}": [rng.uniform(0.3, 0.304) for _ in range(1 + n % 14)] for n in range(200)}
+    rows = [("r", "w", label, share) for label, values in shares.items() for share in (*values, None)]
+    cells = frame(spark, rows, "region string, window_name string, label string, anchor_share double")
+    assert tuples(behaviour.status_agreement(cells).drop("region", "window_name")) == [
+        (label, len(values) + 1, round(statistics.mean(values), 3), round(statistics.median(values), 3))
+        for label, values in shares.items()
+    ]
+
+
 def test_differences_are_scaled_symmetrically(spark):
     vessels = (("a", 1, 5), ("a", 2, 3), ("b", 2, 4), ("b", 3, 2))
     rows = [("r", window, "all", cell, n, n) for window, cell, n in vessels]

@@ -46,6 +46,7 @@ def tile_features(features: DataFrame, size: float = TILE_SIZE) -> DataFrame:
 
     entry = longitude_at(f"tile_y * {double(size)} - {_PAD}", "edge.x1")
     leaving = longitude_at(f"(tile_y + 1) * {double(size)} + {_PAD}", "edge.x2")
+    # A tile's list holds edges of one feature only, so it is never longer than that feature's own row.
     crossed = (
         _distinct_shapes(features)
         .selectExpr(*_SHAPE, f"{IS_POLYGON} AS filled", "geometry_type", "explode(flatten(parts)) AS path")

@@ -20,6 +20,9 @@ QUAY_REACH = 0.01
 ANCHORAGE_REACH = 0.03
 # Ships swinging at anchor stay below this median speed in knots; drifting ones do not.
 DRIFT_SOG = 0.4
+# A cluster is fleeting below this multiple of the ping gate, and undeclared below this share of pings at rest.
+FLEETING_PERSISTENCE = 2
+UNDECLARED_SHARE = 0.25
 
 _UNCHARTED = "NOT in_anch AND NOT in_harbor"
 # Anchorages are a few kilometres wide, so tiles this fine settle most reports without a test.
@@ -103,13 +106,13 @@ def residual_clusters(uncharted: DataFrame, *extra: str) -> DataFrame:
 def residual_signatures(declared: DataFrame, features: DataFrame) -> DataFrame:
     """Each cluster of uncharted cells with its likely explanation and the evidence for it.
 
-    ``declared`` holds classified cells with ``anchor_pings`` and ``moored_pings``. In order:
+    ``declared`` holds classified cells with ``anchor_pings`` and ``moored_pings``.
 
-    * ``drift smear``: the ships creep instead of lying still, or barely clear the ping gate without
-      declaring themselves at rest.
     * ``terminal berths``: most pings are by the shore or a harbor, and the ships do not say that they anchor.
+    * ``drift smear``: the ships creep instead of lying still, or stop fleetingly, far from any
+      anchorage, without declaring it.
     * ``offshore mooring``: open water, yet the ships say that they are moored.
-    * ``holding area``: ships that lie at anchor for long, often beside a charted anchorage.
+    * ``holding area``: the rest, ships that wait at anchor outside the charted limits.
     """
     nearby = features.where(f"{IS_ANCHORAGE} OR {IS_HARBOR} OR {IS_LAND}")
     uncharted = with_chart_matches(labelled(declared, ANCHORED), nearby, ANCHORAGE_REACH).where(_UNCHARTED)
@@ -125,7 +128,8 @@ def residual_signatures(declared: DataFrame, features: DataFrame) -> DataFrame:
     signature = f"""CASE
         WHEN typical_sog >= {double(DRIFT_SOG)} THEN 'drift smear'
         WHEN quayside_share >= 0.5 AND moored_share >= anchor_share THEN 'terminal berths'
-        WHEN persistence < 2 AND anchor_share + moored_share < 0.25 AND anchorage_deg IS NULL THEN 'drift smear'
+        WHEN persistence < {FLEETING_PERSISTENCE} AND anchorage_deg IS NULL
+            AND anchor_share + moored_share < {double(UNDECLARED_SHARE)} THEN 'drift smear'
         WHEN moored_share > anchor_share THEN 'offshore mooring'
         ELSE 'holding area' END"""
     return evidence.selectExpr("*", f"{signature} AS signature")

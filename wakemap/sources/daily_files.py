@@ -87,10 +87,14 @@ class _Workload:
     def map(self, function: Callable, schema: str, condition: str = "true") -> DataFrame:
         """Apply a function of :mod:`zstd_files` to the files that meet a condition."""
         chosen = self._files.where(condition)
-        if "content" in chosen.columns:
-            return chosen.select("path", "content").mapInArrow(function, schema)
         tasks = max(min(self._count, max(self._cores, self._total // _TASK_BYTES)), 1)
-        dealt = chosen.select("path", "folder").repartitionByRange(tasks, *sql("xxhash64(path)"))
+        if "folder" in chosen.columns:
+            dealt = chosen.select("path", "folder").repartitionByRange(tasks, *sql("xxhash64(path)"))
+        elif self._total < 2 * self._cores * _TASK_BYTES:
+            # A table this small is scanned by too few tasks for the text that it unpacks to.
+            dealt = chosen.select("path", "content").repartition(tasks, "path")
+        else:
+            dealt = chosen.select("path", "content")
         return dealt.mapInArrow(function, schema)
 
     def blocks(self, **options: object) -> DataFrame:
