@@ -21,7 +21,12 @@ def deliver(tiny_folder, tmp_path):
     table = pq.read_table(f"{tiny_folder}/position_reports.parquet")
     parts = np.array_split(np.random.default_rng(11).permutation(table.num_rows), 3)
     (tmp_path / "inbox").mkdir()
-    return lambda part: pq.write_table(table.take(parts[part]), tmp_path / "inbox" / f"{part}.parquet")
+
+    def put(part: int) -> None:
+        pq.write_table(table.take(parts[part]), tmp_path / "arriving.parquet")
+        (tmp_path / "arriving.parquet").rename(tmp_path / "inbox" / f"{part}.parquet")
+
+    return put
 
 
 def job(spark, folder: str, root: Path, statement: str) -> jobs.StreamingJob:
@@ -47,6 +52,20 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, tiny_folder, tmp_path
     assert_same(job(spark, tiny_folder, tmp_path, statement).catch_up(), run_sql(tiny_folder, sql.statement(statement)))
 
 
+def test_a_running_job_takes_in_files_as_they_arrive(spark, tiny_folder, tmp_path, deliver):
+    funnel = job(spark, tiny_folder, tmp_path, "ingest_funnel")
+    assert funnel.read().isEmpty()
+    running = funnel.start(every="100 milliseconds")
+    try:
+        for part in range(3):
+            deliver(part)
+            running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same(funnel.read(), run_sql(tiny_folder, sql.statement("ingest_funnel")))
+
+
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tiny_folder, tmp_path, deliver, monkeypatch):
     for part in range(3):
         deliver(part)
