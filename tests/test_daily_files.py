@@ -126,8 +126,10 @@ def test_odd_values_become_null_and_times_are_not_shifted(files):
     assert tuples(parsed, *PING_COLUMNS) == [expected]
 
 
-def test_an_outsized_file_is_parsed_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(daily_files, "SPREAD_BYTES", 0)
+@pytest.mark.parametrize("spread_bytes", [0, daily_files.SPREAD_BYTES])
+def test_an_outsized_file_is_parsed_by_several_tasks(spark, monkeypatch, spread_bytes):
+    monkeypatch.setattr(daily_files, "SPREAD_BYTES", spread_bytes)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     uneven = [file for file in FILES if file["path"].split("/")[0] in ("long", "plain")]
     parsed = daily_files.parse_reports(daily_files.line_blocks(frame(spark, uneven, schemas.RAW_FILES), 1000))
     assert_same(parsed, brute_force.parsed_reports(uneven))

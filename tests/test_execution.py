@@ -52,6 +52,12 @@ def test_a_filter_on_the_cell_does_not_unfold_the_index(spark, tiny_folder, expl
     assert len(explain(pings.where("cell = 1"))) < 1.1 * len(explain(pings))
 
 
+def test_only_the_wanted_chart_layers_are_parsed(spark, tiny_folder, explain):
+    plan = explain(Traffic(spark, tiny_folder).features.where("layer = 'land' AND geometry_type = 'Polygon'"))
+    assert "EqualTo(layer,land)" in plan
+    assert plan.count('{"document":') == 1
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, tiny_folder, explain):
     data = Traffic(spark, tiny_folder)
     assert "row_number(), 10, Partial" in explain(rankings.top_cells(grid.grid(data.cell_pings, data.study)))

@@ -23,7 +23,7 @@ from wakemap.sources.folders import Folder
 from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS, POSITION_COLUMNS
 
 ACCEPTED = "kind IN ('canonical', 'legacy')"
-# Below this compressed size, spreading one file over several tasks is not worth a shuffle.
+# Up to this many compressed bytes per core, shuffling all the text costs little.
 SPREAD_BYTES = 8 << 20
 
 _TASK_BYTES = 64 << 20
@@ -98,13 +98,22 @@ class _Workload:
         return dealt.mapInArrow(function, schema)
 
     def blocks(self, **options: object) -> DataFrame:
-        """The files' text. One task has to decompress a whole file, but all may parse an outsized one."""
+        """The files' text. One task has to decompress a whole file, but all may parse it.
+
+        Compressed size says little about a file full of repeats, so a small input is spread whole.
+        Of a large one, only the files that are well over a core's share are.
+        """
         decompress = partial(self.map, partial(zstd_files.decompress, **options), zstd_files.BLOCK_SCHEMA)
-        share = max(2 * self._total // self._cores, SPREAD_BYTES)
+
+        def spread(blocks: DataFrame) -> DataFrame:
+            return blocks.repartition(self._cores, "path", "block_no")
+
+        share = 2 * self._total // self._cores
+        if self._total <= self._cores * SPREAD_BYTES:
+            return spread(decompress())
         if self._largest <= share:
             return decompress()
-        spread = decompress(f"length > {share}").repartition(self._cores, "path", "block_no")
-        return decompress(f"length <= {share}").unionByName(spread)
+        return decompress(f"length <= {share}").unionByName(spread(decompress(f"length > {share}")))
 
 
 def digests(files: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ def features(documents: DataFrame) -> DataFrame:
     A feature has ``feature_index``, ``properties``, ``geometry`` as text, ``geometry_type`` and
     ``parts``. Whatever the type, ``parts`` nests like a MultiPolygon: parts, their paths, and their
     positions as ``struct<lon, lat>``. Text that is not a FeatureCollection gives no rows.
+
+    Features are shuffled as text before they are parsed, so one huge document does not stay in one task.
     """
     kept = [column for column in documents.columns if column != "geojson"]
     # The parser returns what it has read before an error, so a field behind the text proves that it is whole.
@@ -55,6 +57,7 @@ def features(documents: DataFrame) -> DataFrame:
     return (
         documents.selectExpr(*kept, f"inline(array({document}))")
         .selectExpr(*kept, "posexplode(if(whole, document.features, NULL)) AS (feature_index, feature)")
+        .hint("rebalance", *kept, "feature_index")
         .selectExpr("*", "inline(array(from_json(feature, 'properties map<string,string>, geometry string')))")
         .selectExpr(*feature, "inline(array(from_json(geometry, 'type string, coordinates string')))")
         .withColumnRenamed("type", "geometry_type")
