@@ -58,6 +58,25 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def dense_ranks(*columns: np.ndarray) -> np.ndarray:
+    """The distinct rows of columns of non-negative integers, numbered from 0 in lexical order."""
+
+    def bits(values: np.ndarray) -> int:
+        return int(values.max(initial=0)).bit_length()
+
+    key = columns[0]
+    for column in columns[1:]:
+        # Sorting one integer per row is several times faster than np.lexsort.
+        if bits(key) + bits(column) > 63:
+            key = dense_ranks(key)
+        if bits(key) + bits(column) > 63:
+            column = dense_ranks(column)
+        key = key.astype(np.int64, copy=False) << bits(column) | column.astype(np.int64, copy=False)
+    order, ranks = np.argsort(key), np.empty(len(key), np.int64)
+    ranks[order] = np.cumsum(changes(key[order])) - 1
+    return ranks
+
+
 def first_in_group(group: np.ndarray, groups: int, *order: np.ndarray) -> np.ndarray:
     """For each of the numbered groups, its row with the least values in ``order``; the first such row on a tie."""
     rows = np.arange(len(group))

@@ -35,7 +35,8 @@ def text_function(compute: Callable[..., pa.Array], returns: str, size: int = 1
         batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
         return pa.concat_arrays([compute(*portion.columns) for portion in in_portions([batch], 0, size)])
 
-    return F.arrow_udf(apply, returns)
+    # The results are deterministic. Saying otherwise keeps Spark from computing them twice to push a filter down.
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:

@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     # A portion's distinct words are scored in every language at once, so more languages mean smaller portions.
     portion_bytes = min(1 << 20, (1 << 26) // len(names))
-    verdict = text_function(predict, "struct<lang_pred: string, score: double>", portion_bytes).asNondeterministic()
+    verdict = text_function(predict, "struct<lang_pred: string, score: double>", portion_bytes)
     judged = docs.withColumn("lang_pred", verdict("text"))
     return judged.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
 

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.llm.documents import beside_spans, without_spans
+from wakemap.llm.embeddings import near_duplicate_vectors
 from wakemap.llm.language import identify_languages, learn_languages
 from wakemap.llm.mixing import WORD_COUNT, mix_sources
+from wakemap.llm.near_duplicates import near_duplicate_classes
+from wakemap.llm.passages import near_duplicate_spans
+from wakemap.llm.perplexity import score_documents
+from wakemap.llm.repeats import repeated_spans
 from wakemap.llm.scratch import lasting
-from wakemap.llm.tables import read_documents
+from wakemap.llm.segmentation import load_vocabulary, sample_segmentations
+from wakemap.llm.tables import read_documents, read_embeddings
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -25,3 +32,50 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """One row per draw of a document into a mixture of the corpus's own size, with flatter source weights."""
     sizes = read_documents(spark, folder).selectExpr("doc_id", "source", f"nvl({WORD_COUNT}, 0L) AS n_tokens")
     return mix_sources(lasting(sizes), tokens="n_tokens")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one of them to keep."""
+    return near_duplicate_classes(read_documents(spark, folder))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three distinct tokenizations of every document, for subword regularization, each decoded again as a check."""
+    return sample_segmentations(read_documents(spark, folder), load_vocabulary()).withColumn("n_tokens", F.size("ids"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much goes when every 100-byte string is kept only where it first occurs; and what stays."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return beside_spans(docs, repeated_spans(docs)).select(
+        "row.doc_id",
+        F.expr("nvl(octet_length(row.text), 0L)").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(without_spans("row.text", "spans", whole_characters=False), 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates, its component, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_embeddings(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its passages that nearly repeat an earlier document, and its text without them."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    kept = without_spans("row.text", "spans").cast("string").alias("kept_text")
+    return beside_spans(docs, near_duplicate_spans(docs)).select("row.*", "spans", kept).selectExpr(
+        "doc_id",
+        "size(spans) > 0 AS has_repeat",
+        "CAST(size(spans) AS long) AS n_spans",
+        "nvl(octet_length(text), 0L) AS n_bytes",
+        "nvl(octet_length(text), 0L) - octet_length(kept_text) AS n_removed",
+        "spans",
+        "kept_text",
+    )
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of the corpus. A seventh is ``held_out`` of training."""
+    return score_documents(read_documents(spark, folder), held_out=in_fold(2, 7))

@@ -11,6 +11,7 @@ from wakemap.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, ranges
 
 # Work on this much text at a time stays within the processor's cache.
 PORTION_BYTES = 1 << 18
+_PORTION_LIMBS = PORTION_BYTES // 8
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -77,13 +78,16 @@ def overlapping(data: np.ndarray, dtype: type) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every span of bytes, which depends on those bytes alone."""
+    eights, hashes = overlapping(data, np.uint64), lengths.astype(np.uint64)
     limbs = np.maximum(1, (lengths + 7) >> 3)
-    bounds = offsets_of(limbs)
-    within = ranges(0, limbs)
-    values = overlapping(data, np.uint64)[np.repeat(starts, limbs) + (within << 3)]
-    values[bounds[1:] - 1] &= _LOW_BYTES[lengths - ((limbs - 1) << 3)]
-    sums = np.cumsum(mix(values + within.view(np.uint64) * GOLDEN))[bounds[1:] - 1]
-    return mix(np.diff(sums, prepend=np.uint64(0)) + lengths.astype(np.uint64))
+    bounds, last_limb = offsets_of(limbs), _LOW_BYTES[lengths - ((limbs - 1) << 3)]
+    for first, last in portions(bounds, _PORTION_LIMBS, _PORTION_LIMBS):
+        within, ends = ranges(0, limbs[first:last]), bounds[first + 1 : last + 1] - (bounds[first] + 1)
+        values = eights[np.repeat(starts[first:last], limbs[first:last]) + (within << 3)]
+        values[ends] &= last_limb[first:last]
+        sums = np.cumsum(mix(values + within.view(np.uint64) * GOLDEN))[ends]
+        hashes[first:last] += np.diff(sums, prepend=np.uint64(0))
+    return mix(hashes)
 
 
 def split_words(texts: Texts) -> Words:
