@@ -75,7 +75,8 @@ def test_odd_texts_decode_exactly_and_their_samples_depend_on_the_key_alone(spar
     rows = sample_segmentations(docs, vocabulary).withColumn("decoded", decode("ids", vocabulary)).collect()
     assert all(row.round_trip and row.decoded == (texts[row.doc_id] or "") for row in rows)
     assert all(library.decode(row.ids) == row.decoded for row in rows)
-    assert [len(by_key(rows)[key]) for key in (0, 1, 2, 3)] == [1, 1, 1, 3]
+    # A lone space and the leading one are either one piece or two.
+    assert [len(by_key(rows)[key]) for key in (0, 1, 2, 3)] == [1, 1, 2, 3]
     assert all(len({tuple(row.ids) for row in own}) == len(own) for own in by_key(rows).values())
 
     twice = sample_segmentations(docs.union(docs).repartition(5), vocabulary).collect()

@@ -11,6 +11,8 @@ import numpy as np
 EXACT_CUSTOMERS = 512
 _PORTION_WEIGHTS = 1 << 17
 _BISECTIONS = 60
+# With this many trials per success a binomial is as good as a Poisson, and more would lose its chance to rounding.
+_POISSON_LIKE = 1e4
 
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:
@@ -56,5 +58,5 @@ def _reseat_crowds(customers: np.ndarray, log_pull: np.ndarray, discount: float,
     mean = np.exp(log_pull) * -np.expm1(-discount * np.logaddexp(0, low)) / discount
     narrowing = customers / (1 + (1 - discount) * np.exp(low))
     # A binomial number of further tables with that mean has the variance of the mean less the narrowing.
-    trials = np.clip(np.ceil(mean**2 / narrowing), 1, 2.0**60)
+    trials = np.maximum(np.ceil(mean * np.minimum(mean / narrowing, _POISSON_LIKE)), 1)
     return np.minimum(1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers)
