@@ -221,22 +221,31 @@ def test_clipping_tells_touching_from_missing(spark):
     assert_clipped(rows, files, regions)
 
 
-def test_large_regions_are_written_as_several_whole_collections(spark, tmp_path):
-    points = [("07", n, None, json.dumps(geometry("Point", [n / 7, 1e-7]))) for n in range(60)]
-    rows = [*points, ("lone", 0, 'a "b"', points[0][3])]
+@pytest.fixture
+def points(spark):
+    rows = [("07", n, None, json.dumps(geometry("Point", [n / 7, 1e-7]))) for n in range(60)]
+    return frame(spark, [*rows, ("lone", 0, 'a "b"\n', rows[0][3])], "region string, n int, note string, geometry string")
+
+
+def test_a_region_is_one_collection_at_any_size(spark, tmp_path, points):
     folder = str(tmp_path / "maps")
-    shapes = frame(spark, rows, "region string, n int, note string, geometry string")
-    geojson.write_collections(shapes, folder, ["n", "note"], sheet_bytes=2000)
-
-    sheets = {name: list(Path(folder, f"region={name}").glob("*.json")) for name in ("07", "lone")}
-    assert len(sheets["07"]) > 2 and all(json.loads(f.read_text())["type"] == "FeatureCollection" for f in sheets["07"])
-    (lone,) = json.loads(sheets["lone"].pop().read_text())["features"]
-    assert lone == {"type": "Feature", "properties": {"n": 0, "note": 'a "b"'}, "geometry": json.loads(points[0][3])}
-    back = geojson.read_collections(spark, folder)
-    assert tuples(back, "region", "int(properties.n)", "parts[0][0][0].lon") == [(r, n, n / 7) for r, n, _, _ in rows]
+    bulky = points.selectExpr("* EXCEPT (note)", "nvl(note, repeat('x', 300000)) AS note")
+    geojson.write_collections(bulky.repartition(4), folder, ["n", "note"])
+
+    (large,), (small,) = (Path(folder, f"region={name}").glob("part-*") for name in ("07", "lone"))
+    assert large.stat().st_size > 16 << 20 and len(json.loads(large.read_text())["features"]) == 60
+    lone = {"type": "Feature", "properties": {"n": 0, "note": 'a "b"\n'}, "geometry": geometry("Point", [0, 1e-7])}
+    assert json.loads(small.read_text()) == {"type": "FeatureCollection", "features": [lone]}
     assert geojson.read_layers(spark, [("port", f"{folder}/region=07"), ("land", f"{folder}/absent")]).count() == 60
 
 
+@pytest.mark.parametrize("write", [geojson.write_collections, geojson.write_features])
+def test_written_features_are_read_back(spark, tmp_path, points, write):
+    write(points, str(tmp_path / "maps"), ["n", "note"])
+    back = geojson.read_written(spark, str(tmp_path / "maps"))
+    assert tuples(back, "region", "int(properties.n)", "parts[0][0][0].lon") == tuples(points, "region", "n", "n / 7")
+
+
 def test_the_sample_charts(spark, sample_folder):
     files, regions = read_table(sample_folder, "chart_files"), Dataset(spark, sample_folder).study.regions
     assert_same(chart_queries.geojson_scan(spark, sample_folder), summaries(files), tolerance=0)

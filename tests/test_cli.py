@@ -35,8 +35,13 @@ def test_a_study_is_run_and_then_refreshed_with_a_late_file(spark, tmp_path):
     assert tuples(warehouse.layers.read(), "window_name", "vessels") == [("first", 2)] * 4 + [("second", 1)] * 4
 
     main(["export", "--output", str(tmp_path / "maps"), *shared])
-    (overview,) = (tmp_path / "maps").glob("overviews/region=bay/*.json")
-    assert [f["properties"]["label"] for f in json.loads(overview.read_text())["features"]] == ["shipping lane"]
+    (overview,) = (tmp_path / "maps").glob("overviews/region=bay/part-*")
+    assert [json.loads(line)["properties"]["label"] for line in overview.read_text().splitlines()] == ["shipping lane"]
+
+    main(["ask", "grid_totals", "--save", str(tmp_path / "totals"), *shared])
+    assert tuples(spark.read.parquet(str(tmp_path / "totals")), "window_name", "total_pings") == [("first", 2), ("second", 1)]
+    main(["snapshot", "--target", str(tmp_path / "plain"), *shared])
+    assert len(list(tmp_path.glob("plain/pings/region=bay/date=*/*.parquet"))) == 3
 
 
 def test_invalid_settings_end_the_command_with_a_message(tmp_path, capsys):

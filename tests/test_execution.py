@@ -5,12 +5,15 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import frame
+from tests.support import BAY, STUDY, frame, report, reports, tuples
 from wakemap import Region, execution
-from wakemap.operators import grid, rankings, scope
+from wakemap.functions.codebook import Codebook
+from wakemap.operators import cleaning, grid, hexindex, rankings, raster, scope, spatial
 from wakemap.plans import ingest
 from wakemap.plans.warehouse import Warehouse
+from wakemap.queries import charts, density, files, intake, transits, vessels
 from wakemap.queries.traffic import Traffic
 
 JVM_COMPILE_LIMIT = 8000
@@ -63,6 +66,66 @@ def test_leaders_are_cut_before_the_shuffle(spark, tiny_folder, explain):
     assert "row_number(), 10, Partial" in explain(rankings.top_cells(grid.grid(data.cell_pings, data.study)))
 
 
+@pytest.mark.parametrize("others", [0, 2 * scope.INLINE_LIMIT])
+def test_the_funnel_scans_the_reports_once(spark, tiny_folder, explain, others):
+    study = replace(STUDY, regions=(BAY, *(Region(f"far{n}", -n - 2, 0, -n - 1, 1) for n in range(others))))
+    assert explain(cleaning.ingest_health(Traffic(spark, tiny_folder).reports, study)).count("ReadSchema") == 1
+    counts = cleaning.ingest_funnel(reports(spark, [report(), report(sog=None), report(latitude=None)]), study)
+    assert tuples(counts, *cleaning.FUNNEL_COUNTS) == [(3, 0, 0)] * others + [(3, 2, 1)]
+
+
+def test_pings_are_tallied_before_anything_is_copied_for_windows(spark, tiny_folder, explain):
+    above, below = explain(density.grid_cells_by_type(spark, tiny_folder), "simple").rsplit("HashAggregate", 1)
+    assert "window_name" in above and "_split" in above and "window_name" not in below and "_split" not in below
+
+
+def test_the_raster_is_scanned_only_around_the_cells(spark, tiny_folder, explain):
+    data = Traffic(spark, tiny_folder)
+    pushed = " ".join(re.findall(r"PushedFilters: .*", explain(raster.sample(data.commercial, data.transit_pixels))))
+    assert all(f"{bound}ThanOrEqual({axis}," in pushed for bound in ("Greater", "Less") for axis in ("px", "py"))
+
+
+def test_only_features_near_a_cell_are_tiled(spark, tiny_folder, monkeypatch):
+    ports, tiled, tile_features = Traffic(spark, tiny_folder).features.where("geometry_type = 'Point'"), [], spatial.tile_features
+    monkeypatch.setattr(spatial, "tile_features", lambda near, size: tiled.append(near) or tile_features(near, size))
+    position = tuples(ports, "parts[0][0][0].lon + 0.008", "parts[0][0][0].lat")[:1]
+    cell = hexindex.with_cell(frame(spark, position, "longitude double, latitude double"), "8")
+    assert not spatial.footprint_distances(cell, ports, 0.008).isEmpty()
+    assert tiled[0].count() < ports.count() / 2
+
+
+def test_scattered_extents_are_covered_by_a_few_boxes(spark):
+    points = [(float(x), float(y)) for x in range(-179, 180, 23) for y in range(-89, 90, 31)]
+    boxes = scope.covering_boxes(frame(spark, [*points, (None, None)], "x double, y double"), "x", "y", "x", "y", 360)
+    assert len(boxes) <= scope.INLINE_LIMIT
+    assert all(any(west <= x <= east and south <= y <= north for west, south, east, north in boxes) for x, y in points)
+
+
+@pytest.mark.parametrize("names", [3, 300])
+def test_an_unlisted_name_fails_however_many_are_listed(spark, names):
+    codebook = Codebook(["region"], {"region": [f"r{n}" for n in range(names)]})
+    assert len(tuples(frame(spark, [("r1",), (None,)], "region string"), codebook.pack())) == 2
+    with pytest.raises(PySparkException, match="region is not in the study"):
+        frame(spark, [("elsewhere",)], "region string").selectExpr(codebook.pack()).collect()
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (charts.ports_in_bbox, "chart_files study_regions"),
+        (transits.raster_clip, "transit_pixels study_regions"),
+        (files.verify_raw_files, "raw_files hash_registry study_windows"),
+        (vessels.vessel_type_conflicts, "position_reports vessel_types"),
+        (intake.ingest_funnel, "position_reports study_regions study_windows"),
+        (density.grid_cells_by_hour, "position_reports study_regions study_windows"),
+    ],
+)
+def test_a_query_opens_only_the_tables_that_it_needs(spark, tiny_folder, tmp_path, query, tables):
+    for name in tables.split():
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_folder}/{name}.parquet")
+    assert not query(spark, str(tmp_path)).isEmpty()
+
+
 def test_reading_some_units_prunes_the_other_partitions(spark, tiny_folder, explain):
     data, warehouse = Traffic(spark, tiny_folder), Warehouse.scratch(spark)
     done = ingest.ingest_reports(warehouse, data.reports, data.study)

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, frame, run_sql, tuples
 from wakemap.queries import sql
 from wakemap.queries.traffic import Traffic
 from wakemap.sources.dataset import read_report_stream
-from wakemap.streaming import jobs
-from wakemap.streaming.sinks import UpsertTable
+from wakemap.streaming import jobs, sinks
+from wakemap.streaming.sinks import TallyTable, UpsertTable
 
 
 @pytest.fixture
@@ -81,3 +81,26 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tiny_folde
         job(spark, tiny_folder, tmp_path, "hourly_fleet").catch_up()
     stored = job(spark, tiny_folder, tmp_path, "hourly_fleet").catch_up()
     assert_same(stored, run_sql(tiny_folder, sql.statement("hourly_fleet")))
+
+
+@pytest.mark.parametrize("statement", ["ingest_funnel", "cell_metrics", "hourly_fleet"])
+def test_a_batch_is_read_once_and_leaves_no_state_in_memory(spark, tiny_folder, tmp_path, deliver, statement):
+    deliver(0)
+    running = job(spark, tiny_folder, tmp_path, statement).writer.trigger(availableNow=True).start()
+    running.awaitTermination()
+    (progress,) = running.recentProgress
+    assert progress.numInputRows == pq.read_metadata(tmp_path / "inbox" / "0.parquet").num_rows
+    assert not progress.stateOperators
+
+
+def test_stored_segments_are_merged_and_cleared_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_WIDTH", 2)
+    batches = [frame(spark, [(batch % 3, batch)], "key int, value bigint") for batch in range(6)]
+    latest = UpsertTable(spark, str(tmp_path / "latest"), batches[0].schema, ["key"])
+    sums = TallyTable(spark, str(tmp_path / "sums"), batches[0].schema, ["value"])
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5):
+        latest.upsert(batches[batch], batch)
+        sums.add(batches[batch], batch)
+    assert (tuples(latest.read()), tuples(sums.read())) == ([(0, 3), (1, 4), (2, 5)], [(0, 3), (1, 5), (2, 7)])
+    assert [segment[:2] for segment in sums.segments()] == [(0, 3), (4, 4), (5, 5)]
+    assert not list(tmp_path.glob("*/0-0-*"))

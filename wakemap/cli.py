@@ -8,12 +8,24 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.plans import end_to_end, gridding, ingest, labelling, maps, verify
+from wakemap.plans import analyses, end_to_end, gridding, ingest, labelling, maps, snapshot, verify
 from wakemap.plans.warehouse import Warehouse
-from wakemap.queries import charts, classes, density, estimates, evidence, files, intake, live, transits, vessels
+from wakemap.queries import (
+    charts,
+    classes,
+    density,
+    estimates,
+    evidence,
+    files,
+    intake,
+    live,
+    stored,
+    transits,
+    vessels,
+)
 from wakemap.session import build_session
 from wakemap.settings import Study
-from wakemap.sources import daily_files, dataset, geojson, registry
+from wakemap.sources import daily_files, dataset, geojson, registry, schemas
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder with the daily files ais-YYYY-MM-DD.csv.zst, at any depth"},
@@ -27,9 +39,13 @@ _OPTIONS = {
         "action": "append",
         "default": [],
         "metavar": ("LAYER", "PATH"),
-        "help": "GeoJSON files of the layer land, anchorage_harbour or anchorage_approach; may be repeated",
+        "help": "GeoJSON files of land, anchorage_harbour, anchorage_approach, wharf or dredged; may be repeated",
     },
     "--output": {"required": True, "help": "new folder for the GeoJSON files"},
+    "--target": {"required": True, "help": "folder of the export; it takes the place of an earlier one"},
+    "--raster": {"help": "Parquet table of px, py and transits"},
+    "--save": {"help": "new Parquet folder for the answer; without it, the first rows are shown"},
+    "analysis": {"choices": analyses.ANALYSES, "metavar": "ANALYSIS", "help": ", ".join(analyses.ANALYSES)},
     "--force": {"action": "store_true", "help": "redo work that is already finished"},
 }
 _STAGES = {
@@ -43,6 +59,8 @@ _STAGES = {
     "layers": ("store the map layers and the difference of two windows", "--compare", "--region", "--force"),
     "export": ("write overview maps and land masks as GeoJSON", "--chart", "--output", "--region"),
     "refresh": ("redo the windows that newly ingested days have made stale", "--vessel-types"),
+    "ask": ("answer a question from the stored tables", "analysis", "--chart", "--raster", "--region", "--save"),
+    "snapshot": ("write the current pings, grids and classes as plain partitioned Parquet", "--target"),
 }
 
 
@@ -50,7 +68,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (files, intake, vessels, density, classes, charts, transits, evidence, live, estimates)
+        for module in (files, intake, vessels, density, classes, charts, transits, evidence, live, estimates, stored)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -107,6 +125,19 @@ def _run_stage(spark: SparkSession, study: Study, args: argparse.Namespace) -> N
             maps.export_maps(warehouse, geojson.read_layers(spark, args.chart), study, args.output)
         case "refresh":
             end_to_end.refresh(warehouse, study)
+        case "snapshot":
+            snapshot.export_snapshot(warehouse, args.target)
+        case "ask":
+            pixels = spark.read.schema(schemas.TRANSIT_PIXELS).parquet(args.raster) if args.raster else None
+            finished = analyses.StoredStudy(warehouse, study, geojson.read_layers(spark, args.chart), pixels)
+            _deliver(analyses.ANALYSES[args.analysis](finished), args.save)
+
+
+def _deliver(answer: DataFrame, folder: str | None) -> None:
+    if folder:
+        answer.write.parquet(folder)
+    else:
+        answer.show(truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -132,7 +163,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"wakemap {args.command}")
     if study:
         _run_stage(spark, study, args)
-    elif args.output:
-        named_queries()[args.name](spark, args.data).write.parquet(args.output)
     else:
-        named_queries()[args.name](spark, args.data).show(truncate=40)
+        _deliver(named_queries()[args.name](spark, args.data), args.output)

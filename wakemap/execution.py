@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakemap.sources.folders import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # At about a hundred bytes a row, this keeps a broadcast near 100 MB.
 BROADCAST_ROWS = 1_000_000
@@ -49,15 +51,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, for loops.
+class StepTables:
+    """The state of a loop as Parquet tables in the shared folder, each of which replaces the one before.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies until the number
     itself is too long to compute with. A written table starts again from its true size.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own = OwnFolders(spark)
+        self._current = ""
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, and remove the one before."""
+        folder = fresh_folder(self._spark, "step")
+        self._own.write(rows, folder)
+        self.release()
+        self._current = folder
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def release(self) -> None:
+        """Remove the current state, once nothing will read it again."""
+        self._own.remove(self._current)
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, of which a reader takes only the columns that it needs."""
+    return StepTables(rows.sparkSession).write(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -91,11 +112,17 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle.
+
+    After a failure, those under way are waited for and those not yet begun are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once or len(actions) or 1)
+    try:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def union(*tables: DataFrame) -> DataFrame:

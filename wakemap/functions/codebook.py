@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from wakemap.functions.literals import text, texts
+from wakemap.functions.literals import among, text, texts
 
 # Finding a name among more than this many costs more than hashing it.
 _MOST_NAMES = 32
@@ -17,7 +17,9 @@ class Codebook:
     """
 
     def __init__(self, columns: Sequence[str], known: Mapping[str, Sequence]) -> None:
-        self._values = {c: known[c] for c in columns if c in known and len(known[c]) <= _MOST_NAMES}
+        listed = {column: known[column] for column in columns if column in known}
+        self._values = {c: values for c, values in listed.items() if isinstance(values, range) or len(values) <= _MOST_NAMES}
+        self._only_checked = {column: names for column, names in listed.items() if column not in self._values}
         self.others = [column for column in columns if column not in self._values]
 
     def _weights(self) -> list[int]:
@@ -26,14 +28,13 @@ class Codebook:
 
     def pack(self) -> str:
         """The code of a row."""
-        terms = []
+        terms = [f"if(NOT {among(column, names)}, {_unlisted(column)}, 0L)" for column, names in self._only_checked.items()]
         for weight, (column, values) in zip(self._weights(), self._values.items()):
             if isinstance(values, range):
                 place = f"nvl({column} + 1, 0)"
             else:
                 choices = " ".join(f"WHEN {column} = {text(name)} THEN {k}" for k, name in enumerate(values, 1))
-                unlisted = f"raise_error(concat('{column} is not in the study: ', {column}))"
-                place = f"CASE {choices} WHEN {column} IS NULL THEN 0 ELSE {unlisted} END"
+                place = f"CASE {choices} WHEN {column} IS NULL THEN 0 ELSE {_unlisted(column)} END"
             terms.append(f"{weight}L * {place}")
         return f"nvl({' + '.join(terms) or '0L'}, 0L)"
 
@@ -45,3 +46,7 @@ class Codebook:
             value = f"nullif({place}, -1L)" if isinstance(values, range) else f"get({texts(values)}, int({place}))"
             columns.append(f"{value} AS {column}")
         return columns
+
+
+def _unlisted(column: str) -> str:
+    return f"raise_error(concat('{column} is not in the study: ', {column}))"

@@ -29,15 +29,28 @@ class PixelGrid:
     origin_y: float = 8_000_000.0
     pixel_size: float = 100.0
 
+    @property
+    def world_pixels(self) -> float:
+        """The length of the equator."""
+        return math.tau * MERCATOR_RADIUS_M / self.pixel_size
+
+    def across(self, lon: str) -> str:
+        """How many pixels, with their fraction, a longitude lies east of the origin."""
+        x = f"{double(MERCATOR_RADIUS_M)} * radians({lon})"
+        return f"({x} - {double(self.origin_x)}) / {double(self.pixel_size)}"
+
+    def down(self, lat: str) -> str:
+        """How many pixels, with their fraction, a latitude lies south of the origin."""
+        y = f"{double(MERCATOR_RADIUS_M)} * ln(tan(pi() / 4 + radians({lat}) / 2))"
+        return f"({double(self.origin_y)} - {y}) / {double(self.pixel_size)}"
+
     def column_of(self, lon: str) -> str:
         """The pixel column that holds a longitude."""
-        x = f"{double(MERCATOR_RADIUS_M)} * radians({lon})"
-        return f"floor(({x} - {double(self.origin_x)}) / {double(self.pixel_size)})"
+        return f"floor({self.across(lon)})"
 
     def row_of(self, lat: str) -> str:
         """The pixel row that holds a latitude."""
-        y = f"{double(MERCATOR_RADIUS_M)} * ln(tan(pi() / 4 + radians({lat}) / 2))"
-        return f"floor(({double(self.origin_y)} - {y}) / {double(self.pixel_size)})"
+        return f"floor({self.down(lat)})"
 
     def west_of(self, column: str) -> str:
         """The longitude of a column's western edge."""

@@ -30,6 +30,17 @@ def closed(ring: str) -> str:
     return f"concat({ring}, slice({ring}, 1, 1))"
 
 
+def spans_antimeridian(ring: str) -> str:
+    """Whether a small ring has positions on both sides of 180 degrees."""
+    return f"array_max({ring}.lon) - array_min({ring}.lon) > 180"
+
+
+def seen_from(ring: str, side: str) -> str:
+    """Such a ring in one piece, with the longitudes of the ``east`` or of the ``west`` continued across."""
+    moved = {"east": "if(p.lon < 0, p.lon + 360, p.lon)", "west": "if(p.lon > 0, p.lon - 360, p.lon)"}[side]
+    return f"transform({ring}, p -> struct({moved} AS lon, p.lat AS lat))"
+
+
 def edges_between(starts: str, ends: str) -> str:
     """The edges from each position of one path to the same position of another."""
     # No coordinate is null; saying so halves the generated code of every formula over edges.

@@ -30,6 +30,12 @@ def with_anchor_share(pings: DataFrame, study: Study) -> DataFrame:
     return cells.selectExpr("*", "try_divide(resting_pings, coded_pings) AS anchor_share")
 
 
+def add_anchor_share(commercial: DataFrame, pings: DataFrame) -> DataFrame:
+    """The same for commercial cells that are classified already."""
+    share = f"count_if({DECLARED_AT_REST}) / count(*) AS anchor_share"
+    return commercial.join(pings.where(COMMERCIAL_CODE).groupBy(*CELL_KEY).agg(*sql(share)), list(CELL_KEY), "left")
+
+
 def status_agreement(shares: DataFrame) -> DataFrame:
     """Mean and median of :func:`with_anchor_share` per class to 3 decimals, every cell weighing the same.
 

@@ -107,10 +107,13 @@ def activity_gates(cells: DataFrame, thresholds: Thresholds) -> DataFrame:
 def classify(cells: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add to the cells of one or more strata their gates and their ``label``."""
     stored = materialize(cells)
-    # Two rows per region and window, which the settings bound.
-    gates = F.broadcast(activity_gates(stored, thresholds))
+    return label(stored, activity_gates(stored, thresholds), thresholds)
+
+
+def label(cells: DataFrame, gates: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The same with the :func:`activity_gates` at hand, which are two rows per region and window."""
     rule = label_rule(double(thresholds.anchor_sog_max), double(thresholds.lane_sog_min))
-    return stored.join(gates, list(STRATUM_KEY)).selectExpr("*", f"{rule} AS label")
+    return cells.join(F.broadcast(gates), list(STRATUM_KEY)).selectExpr("*", f"{rule} AS label")
 
 
 def classify_commercial(

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import local_rows, sql, union
-from wakemap.functions.literals import texts
+from wakemap.execution import local_rows, sql
+from wakemap.functions.literals import text, texts
 from wakemap.functions.reports import MAX_SOG, VALID, VALID_MMSI
-from wakemap.operators.scope import dated_in, in_regions
+from wakemap.operators.scope import EVERYWHERE, dated_in, in_regions
 from wakemap.settings import Region, Study
 from wakemap.sources.daily_files import file_name
 from wakemap.sources.schemas import PING_COLUMNS
 
-FUNNEL_COLUMNS = ("region", "date", "rows_raw", "rows_bbox", "rows_clean")
+FUNNEL_COUNTS = ("rows_raw", "rows_bbox", "rows_clean")
+FUNNEL_COLUMNS = ("region", "date", *FUNNEL_COUNTS)
 _EXTENT = {"min_lon": "longitude", "max_lon": "longitude", "min_lat": "latitude", "max_lat": "latitude"}
 
 
@@ -32,32 +33,34 @@ def clean_pings(reports: DataFrame, study: Study) -> DataFrame:
     return located.selectExpr("region", "date", *PING_COLUMNS)
 
 
-def daily_arrivals(reports: DataFrame) -> DataFrame:
-    """``rows_raw`` per ``date``."""
-    return reports.groupBy("date").agg(*sql("count(*) AS rows_raw"))
+def funnel(reports: DataFrame, regions: Sequence[Region], stands_for: str = "1L") -> DataFrame:
+    """Raw, in-box and clean counts per region and day, with the extent of the clean positions, in one scan.
 
-
-def funnel(arrivals: DataFrame, reports: DataFrame, regions: Sequence[Region]) -> DataFrame:
-    """Raw, in-box and clean counts per region and day, with the extent of the clean positions.
-
-    ``arrivals`` holds ``date`` and ``rows_raw`` at any grain, so ``reports`` may already lack those
-    that lie in no region. A region without traffic gets zeros.
+    A row ``stands_for`` so many raw reports, so those that lie in no region may already be left out.
+    A region without traffic gets zeros.
     """
-    offered = arrivals.selectExpr(f"explode({texts(r.name for r in regions)}) AS region", "date", "rows_raw")
-    located = in_regions(reports, regions).selectExpr("region", "date", "longitude", "latitude", f"{VALID} AS valid")
-    return (
-        union(offered, located)
-        .groupBy("region", "date")
+    judged = reports.selectExpr("date", "longitude", "latitude", f"{VALID} AS valid", f"{stands_for} AS raw")
+    counts = (
+        in_regions(judged, regions, everywhere=True)
+        .groupBy("date", "region")
         .agg(
-            *sql("sum(rows_raw) AS rows_raw", "count(longitude) AS rows_bbox", "count_if(valid) AS rows_clean"),
+            *sql("sum(raw) AS raw", "count(*) AS located", "count_if(valid) AS clean"),
             *sql(*(f"{name[:3]}(if(valid, {axis}, NULL)) AS {name}" for name, axis in _EXTENT.items())),
         )
     )
+    whole_day, names = f"region = {text(EVERYWHERE)}", texts(region.name for region in regions)
+    return (
+        counts.selectExpr("*", f"NOT {whole_day} AS own", f"explode(if({whole_day}, {names}, array(region))) AS name")
+        .groupBy(*sql("name AS region", "date"))
+        .agg(
+            *sql("sum(if(own, 0, raw)) AS rows_raw", "sum(if(own, located, 0)) AS rows_bbox"),
+            *sql("sum(if(own, clean, 0)) AS rows_clean", *(f"max(if(own, {name}, NULL)) AS {name}" for name in _EXTENT)),
+        )
+    )
 
 
 def _study_funnel(reports: DataFrame, study: Study) -> DataFrame:
-    dated = on_study_days(reports, study)
-    return funnel(daily_arrivals(dated), dated, study.regions)
+    return funnel(on_study_days(reports, study), study.regions)
 
 
 def ingest_funnel(reports: DataFrame, study: Study) -> DataFrame:

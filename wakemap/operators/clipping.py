@@ -14,20 +14,28 @@ from wakemap.settings import Region
 from wakemap.sources import geojson
 
 _BOX = ("west", "south", "east", "north")
+_BEYOND = ("lon < west", "lat < south", "lon > east", "lat > north")
 
 
 def clip_polygons(features: DataFrame, regions: Sequence[Region]) -> DataFrame:
     """What each polygon feature shares with each ``region``'s box: ``area_deg2`` and GeoJSON ``geometry``.
 
-    Where a feature only touches the box, the geometry is the points or lines of contact.
+    Where a feature only touches the box, the geometry is the points or lines of contact. Only the polygons
+    that cross a side of the box are cut and mended; those within it are just turned the way that GeoJSON asks.
     """
     rows = _with_boxes(features.where(IS_POLYGON), regions)
-    rows = rows.selectExpr("*", _each_ring("parts", "slice(ring, 2, size(ring))"))
+    within = "forall(get(rings, 0), p -> p.lon BETWEEN west AND east AND p.lat BETWEEN south AND north)"
+    beyond = " OR ".join(f"forall(get(rings, 0), p -> p.{side})" for side in _BEYOND)
+    crossing = f"filter(parts, rings -> NOT ({within} OR {beyond}))"
+    rows = rows.selectExpr("*", _each_ring(crossing, "slice(ring, 2, size(ring))"))
     for axis, keeps, side in zip("xyxy", (">=", ">=", "<=", "<="), _BOX):
         rows = rows.selectExpr("* EXCEPT (cut)", _each_ring("cut", planar.clip_ring("ring", axis, keeps, side)))
     positions = _each_ring("cut", f"transform(ring, p -> array({_clamped('p.lon', 'p.lat')}))")
     mend = F.arrow_udf(ring_mending.mend, "array<array<array<array<double>>>>")
-    rows = rows.withColumn("polygons", mend(F.expr(positions), F.array(*_BOX)))
+    whole = f"transform(filter(parts, rings -> {within}), rings -> transform(rings, r -> {geojson.coordinates('r')}))"
+    turned = f"(ring, place) -> if(({planar.signed_area('ring')} > 0) = (place = 0), ring, reverse(ring))"
+    rows = rows.withColumn("mended", mend(F.expr(positions), F.array(*_BOX)))
+    rows = rows.selectExpr("*", f"explode(array(transform({whole}, rings -> transform(rings, {turned})) || mended)) AS polygons")
 
     lines = "filter(contacts, ends -> size(ends) = 2)"
     geometry = f"""CASE

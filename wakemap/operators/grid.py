@@ -6,8 +6,10 @@ spread over the cluster by vessel and by speed, so a berth that holds a third of
 task more than any other cell does.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +17,12 @@ from wakemap.execution import materialize, sql
 from wakemap.functions import cells as cell_ids
 from wakemap.functions import ship_types
 from wakemap.functions.codebook import Codebook
-from wakemap.functions.literals import among
+from wakemap.functions.literals import among, table
 from wakemap.functions.numeric import half_up
 from wakemap.functions.reports import WORKING_BUCKET
 from wakemap.operators.hexindex import with_cell
 from wakemap.operators.scope import REGION_WINDOW, in_windows
-from wakemap.settings import Study
+from wakemap.settings import Region, Study
 
 CELL_KEY = (*REGION_WINDOW, "cell")
 METRICS = ("vessels", "pings", "median_sog", "avg_sog")
@@ -30,20 +32,26 @@ HOUR = "bigint(hour(base_date_time)) AS hour"
 OVERVIEW_RESOLUTION = 6
 MAX_SPLITS = 8
 
+_SPEED, _VESSEL = 0, 1
+_TALLIED = f"inline(array(struct({_SPEED}, sog), struct({_VESSEL}, double(mmsi) AS sog))) AS (_kind, _value)"
+# The vessels of one cell are counted in up to this many tasks.
+_VESSEL_SHARES = 16
+
 
 def index_pings(pings: DataFrame, study: Study) -> DataFrame:
     """Add each ping's ``hour`` and ``category``, its region's ``resolution`` and its ``cell`` there."""
+    described = pings.selectExpr("*", HOUR, f"{ship_types.category(study.vessel_types)} AS category")
+    return with_region_cell(described, study.regions)
+
+
+def with_region_cell(points: DataFrame, regions: Sequence[Region]) -> DataFrame:
+    """Add the ``resolution`` of each point's ``region``, and the ``cell`` of its position there."""
     named = defaultdict(list)
-    for region in study.regions:
+    for region in regions:
         named[region.resolution].append(region.name)
     choices = " ".join(f"WHEN {among('region', names)} THEN {level}" for level, names in named.items())
-    described = pings.selectExpr(
-        "*",
-        HOUR,
-        f"{ship_types.category(study.vessel_types)} AS category",
-        f"CASE {choices or 'WHEN false THEN 0'} END AS resolution",
-    )
-    return with_cell(described, "resolution", finest=max(named, default=0))
+    levelled = points.selectExpr("*", f"CASE {choices or 'WHEN false THEN 0'} END AS resolution")
+    return with_cell(levelled, "resolution", finest=max(named, default=0))
 
 
 def cell_pings(pings: DataFrame, study: Study) -> DataFrame:
@@ -51,6 +59,11 @@ def cell_pings(pings: DataFrame, study: Study) -> DataFrame:
     return in_windows(index_pings(pings, study), study.windows)
 
 
+def _periods(study: Study) -> list[date]:
+    """The days on which a window opens or has just closed. From one to the next, all days lie in the same windows."""
+    return sorted({day for window in study.windows for day in (window.start, window.end + timedelta(days=1))})
+
+
 def _codebook(keys: Sequence[str], study: Study) -> Codebook:
     known = {
         "region": [region.name for region in study.regions],
@@ -58,6 +71,7 @@ def _codebook(keys: Sequence[str], study: Study) -> Codebook:
         "category": ship_types.category_names(study.vessel_types),
         "hour": range(24),
         "_split": range(MAX_SPLITS),
+        "_period": range(len(_periods(study))),
     }
     return Codebook(keys, known)
 
@@ -92,6 +106,12 @@ def metrics(
             *sql(*(f"count_if(_kind = {kind}) AS {name}" for kind, name in enumerate(distinct, 1))),
         )
     )
+    return _from_histograms(histograms, codebook, [*distinct, *counts])
+
+
+def _from_histograms(histograms: DataFrame, codebook: Codebook, summed: Sequence[str]) -> DataFrame:
+    """The metrics from each key's ``pings`` per ``sog``, and further columns to be ``summed``."""
+    keys = [*codebook.others, "_code"]
     slowest_first = f"PARTITION BY {', '.join(keys)} ORDER BY sog ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # Partitioned by cell alone, the result can be regrouped within each cell without another shuffle.
     return (
@@ -104,7 +124,7 @@ def metrics(
         .groupBy(*keys)
         .agg(
             *sql(
-                *(f"sum({name}) AS {name}" for name in ("pings", *distinct, *counts)),
+                *(f"sum({name}) AS {name}" for name in ("pings", *summed)),
                 "(min(if(_past_middle >= 0, sog, NULL)) + min(if(_past_middle > 0, sog, NULL))) / 2 AS median_sog",
                 "sum(sog * pings) / sum(pings) AS avg_sog",
             )
@@ -118,25 +138,73 @@ def grid(pings: DataFrame, study: Study, *by: str) -> DataFrame:
     return metrics(pings, study, by).selectExpr(*CELL_KEY, CELL_HEX, *by, *METRICS)
 
 
-def grids(pings: DataFrame, study: Study, splits: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """Several :func:`grid` tables, one per split, from a single pass over the pings."""
+def tallies(indexed: DataFrame, study: Study, by: Sequence[str] = ()) -> DataFrame:
+    """The pings of :func:`index_pings` per speed and per vessel in each region and cell, split ``by`` further columns.
+
+    Days that lie in the same windows are tallied together, under the first of them as ``date``. The ``pings`` of
+    several such tables can be added up.
+    """
+    periods = _periods(study) or [date.min]
+    days = range((periods[-1] - periods[0]).days)
+    period_of = table([bisect_right(periods, periods[0] + timedelta(days=day)) - 1 for day in days], "bigint")
+    codebook = _codebook(["region", "_period", "cell", *by], study)
+    return (
+        indexed.selectExpr("*", f"get({period_of}, datediff(date, DATE'{periods[0]}')) AS _period")
+        .selectExpr(*codebook.others, f"{codebook.pack()} AS _code", "sog", "mmsi")
+        .selectExpr(*codebook.others, "_code", _TALLIED)
+        .groupBy(*codebook.others, "_code", "_kind", "_value")
+        .agg(*sql("count(*) AS pings"))
+        .selectExpr(*codebook.unpack("_code"), "* EXCEPT (_code)")
+        .selectExpr(f"get({table([day.isoformat() for day in periods], 'date')}, int(_period)) AS date", "* EXCEPT (_period)")
+    )
+
+
+def grids_of_tallies(
+    counted: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true"
+) -> list[DataFrame]:
+    """One :func:`grid` table per split from :func:`tallies`, for the regions and windows that are ``wanted``.
+
+    Tallies are copied for windows and splits only after their shuffle, and are summed again in the same task.
+    """
     if len(splits) > MAX_SPLITS:
         raise ValueError(f"one pass builds at most {MAX_SPLITS} grids")
-    if len(splits) == 1:
-        return [grid(pings, study, *splits[0])]
     columns = sorted({column for split in splits for column in split})
     variants = []
     for place, split in enumerate(splits):
-        values = ", ".join(column if column in split else f"NULL AS {column}" for column in columns)
-        variants.append(f"struct({place} AS _split, {values})")
-    copies = pings.selectExpr(*CELL_KEY, "mmsi", "sog", f"inline(array({', '.join(variants)}))")
-    together = materialize(metrics(copies, study, ["_split", *columns]))
+        values = (column if column in split else f"NULL AS {column}" for column in columns)
+        variants.append(f"struct({', '.join((f'{place} AS _split', *values))})")
+    codebook = _codebook([*CELL_KEY, "_split", *columns], study)
+    keys = [*codebook.others, "_code", "_share"]
+    # Coming from a generator, the date keeps the filter on windows from being pushed down to every ping.
+    shares = counted.selectExpr(
+        "* EXCEPT (date)",
+        "explode(array(date)) AS date",
+        f"if(_kind = {_SPEED}, -1, pmod(hash(_value), {_VESSEL_SHARES})) AS _share",
+    )
+    histograms = (
+        in_windows(shares.repartition("cell", "_share"), study.windows)
+        .where(wanted)
+        .selectExpr(*CELL_KEY, "_share", "_kind", "_value", "pings", f"inline(array({', '.join(variants)}))")
+        .selectExpr("*", f"{codebook.pack()} AS _code")
+        .groupBy(*keys, "_value")
+        .agg(*sql("sum(pings) AS pings"))
+        .groupBy(*sql(*keys, "if(_share < 0, _value, NULL) AS sog"))
+        .agg(*sql("sum(if(_share < 0, pings, 0)) AS pings", "count_if(_share >= 0) AS vessels"))
+    )
+    together = _from_histograms(histograms, codebook, ["vessels"])
+    together = materialize(together) if len(splits) > 1 else together
     return [
         together.where(f"_split = {place}").selectExpr(*CELL_KEY, CELL_HEX, *split, *METRICS)
         for place, split in enumerate(splits)
     ]
 
 
+def grids(indexed: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true") -> list[DataFrame]:
+    """Several :func:`grid` tables from one pass over :func:`index_pings`, in which no ping is copied for any of them."""
+    columns = sorted({column for split in splits for column in split})
+    return grids_of_tallies(tallies(indexed, study, columns), study, splits, wanted)
+
+
 def cell_counts(pings: DataFrame, study: Study, *by: str) -> DataFrame:
     """The grid without its speeds, which is cheaper where only ``vessels`` or ``pings`` is read."""
     codebook = _codebook([*CELL_KEY, *by], study)
@@ -183,10 +251,15 @@ def diurnal_profile(cells_by_hour: DataFrame) -> DataFrame:
 
 def diurnal_peak_ratio(window_pings: DataFrame) -> DataFrame:
     """The busiest and the quietest hour with any pings, the earlier on a tie, and their ratio."""
+    return peak_hours(window_pings.selectExpr(*REGION_WINDOW, HOUR, "1L AS pings"))
+
+
+def peak_hours(by_hour: DataFrame) -> DataFrame:
+    """The same from ``pings`` per ``hour`` at any grain, such as a stored grid."""
     return (
-        window_pings.where("base_date_time IS NOT NULL")
-        .groupBy(*sql(*REGION_WINDOW, HOUR))
-        .agg(*sql("count(*) AS pings"))
+        by_hour.where("hour IS NOT NULL")
+        .groupBy(*REGION_WINDOW, "hour")
+        .agg(*sql("sum(pings) AS pings"))
         .groupBy(*REGION_WINDOW)
         .agg(
             *sql(

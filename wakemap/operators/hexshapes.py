@@ -41,8 +41,12 @@ def cell_footprints(rows: DataFrame) -> DataFrame:
 
 
 def cell_outlines(rows: DataFrame, parent_resolution: int) -> DataFrame:
-    """Every distinct cell as a WKT polygon with its ancestor's text id, for loading into a GIS."""
-    positions = f"array_join(transform({planar.closed('ring')}, p -> concat(p.lon, ' ', p.lat)), ', ')"
+    """Every distinct cell as a WKT polygon with its ancestor's text id, for loading into a GIS.
+
+    A cell across the antimeridian runs on beyond 180 degrees east, so that it is not drawn around the globe.
+    """
+    ring = f"if({planar.spans_antimeridian('ring')}, {planar.seen_from('ring', 'east')}, ring)"
+    positions = f"array_join(transform({planar.closed(ring)}, p -> concat(p.lon, ' ', p.lat)), ', ')"
     return with_boundary(occupied(rows)).selectExpr(
         "cell",
         CELL_HEX,

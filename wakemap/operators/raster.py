@@ -5,17 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import broadcast_if_small, local_rows, sql, union
+from wakemap.execution import broadcast_if_small, local_rows, materialize, sql, union
 from wakemap.functions import planar
 from wakemap.functions.earth import PixelGrid
-from wakemap.functions.literals import double
+from wakemap.functions.literals import any_of, double, text
+from wakemap.functions.numeric import TOLERANCE
+from wakemap.operators.grid import with_region_cell
 from wakemap.operators.hexshapes import occupied, with_centre
-from wakemap.operators.scope import REGION_WINDOW, in_boxes
+from wakemap.operators.scope import REGION_WINDOW, covering_boxes, in_boxes
 from wakemap.settings import Region
 
 TRANSIT_GRID = PixelGrid()
 # The side, in degrees, of the squares of a regridded raster.
 SQUARE_SIZE = 0.001
+# A pixel is busy above this quantile of its region's pixels with traffic.
+BUSY_QUANTILE = 0.9
+UNVISITED = "unvisited"
 MEDIAN_TRANSIT = "bigint(median(transits)) AS median_transit"
 
 _THINNEST_OVERLAP = double(1e-9)
@@ -76,11 +81,12 @@ def extent(squares: DataFrame, size: float = SQUARE_SIZE) -> planar.Box | None:
 def sample(cells: DataFrame, pixels: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFrame:
     """Add the pixel ``px``, ``py`` under each cell's centre and its ``transits``, null without data.
 
-    Cells are far fewer than pixels, so as a rule the raster is only scanned and not shuffled.
+    Cells are far fewer than pixels, so as a rule the raster is not shuffled, and it is scanned only around them.
     """
     pixel = (f"{grid.column_of('lon')} AS px", f"{grid.row_of('lat')} AS py")
     wanted = broadcast_if_small(with_centre(occupied(cells)).selectExpr("cell", *pixel))
-    found = pixels.join(wanted, ["px", "py"])
+    boxes = covering_boxes(wanted, "px", "py", "px", "py", grid.world_pixels)
+    found = pixels.where(any_of(planar.in_box("px", "py", box) for box in boxes)).join(wanted, ["px", "py"])
     values = union(wanted, found).groupBy("cell", "px", "py").agg(*sql("max(transits) AS transits"))
     return cells.join(values, "cell").select(*cells.columns, "px", "py", "transits")
 
@@ -109,3 +115,68 @@ def background_lift(
         "median_transit / levels[0] AS lift",
         "median_transit > levels[1] AS above_p90",
     )
+
+
+def corridor_coverage(
+    commercial: DataFrame, pixels: DataFrame, regions: Sequence[Region], grid: PixelGrid = TRANSIT_GRID
+) -> DataFrame:
+    """How much of the raster's traffic, and of its busy water, lies under each commercial class or under none.
+
+    Pixels are counted per cell once. What a window leaves unvisited is the region's total less what it covers.
+    """
+    used = _in_regions(pixels.where("transits > 0"), regions, grid)
+    levels = used.groupBy("region").agg(*sql(f"percentile(transits, {double(BUSY_QUANTILE)}) AS level"))
+    centres = used.join(F.broadcast(levels), "region").selectExpr(
+        "region",
+        f"{grid.west_of('px + 0.5D')} AS longitude",
+        f"{grid.north_of('py + 0.5D')} AS latitude",
+        f"transits - level > {double(TOLERANCE)} AS busy",
+    )
+    by_cell = with_region_cell(centres, regions).groupBy("region", "cell")
+    by_cell = materialize(by_cell.agg(*sql("count(*) AS pixels", "count_if(busy) AS busy_pixels")))
+    totals = by_cell.groupBy("region").agg(*sql("sum(pixels) AS all_pixels", "sum(busy_pixels) AS all_busy"))
+    unvisited = (
+        f"struct({text(UNVISITED)} AS label, all_pixels - sum(pixels) AS pixels, all_busy - sum(busy_pixels) AS busy_pixels)"
+    )
+    return (
+        commercial.join(by_cell, ["region", "cell"], "left")
+        .groupBy(*REGION_WINDOW, "label")
+        .agg(*sql("nvl(sum(pixels), 0) AS pixels", "nvl(sum(busy_pixels), 0) AS busy_pixels"))
+        .join(F.broadcast(totals), "region")
+        .groupBy(*REGION_WINDOW, "all_pixels", "all_busy")
+        .agg(*sql(f"collect_list(struct(label, pixels, busy_pixels)) || array({unvisited}) AS labels"))
+        .selectExpr(*REGION_WINDOW, "inline(labels)", "all_busy")
+        .where("pixels > 0")
+        .selectExpr("* EXCEPT (all_busy)", "busy_pixels / pixels AS busy_share", "try_divide(busy_pixels, all_busy) AS coverage")
+    )
+
+
+def track_transits(steps: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFrame:
+    """Per pixel, the tracks and the vessels whose straight steps pass through it, each counted once.
+
+    A step is cut into pixel columns, and in each it covers the rows between where it enters and where it leaves.
+    """
+    ends = (f"struct({grid.across(f'{end}longitude')} AS x, {grid.down(f'{end}latitude')} AS y)" for end in ("last_", ""))
+
+    def height_at(x: str) -> str:
+        return f"west.y + ({x} - west.x) / (east.x - west.x) * (east.y - west.y)"
+
+    entering = f"floor(if(px = floor(west.x), west.y, {height_at('px')}))"
+    # A column's eastern side belongs to the next one, so a step that only reaches a row there does not visit it here.
+    leaving = f"""CASE WHEN px = floor(east.x) THEN floor(east.y)
+        WHEN east.y > west.y THEN ceil({height_at("px + 1")}) - 1 ELSE floor({height_at("px + 1")}) END"""
+    return (
+        steps.selectExpr("mmsi", "track", f"inline(array(struct({', '.join(ends)}))) AS (start, end)")
+        .selectExpr("mmsi", "track", "least(start, end) AS west", "greatest(start, end) AS east")
+        .selectExpr("*", "explode(sequence(floor(west.x), floor(east.x))) AS px")
+        .selectExpr("mmsi", "track", "px", f"explode(sequence({entering}, {leaving})) AS py")
+        .groupBy("px", "py", "mmsi")
+        .agg(*sql("count(DISTINCT track) AS tracks"))
+        .groupBy("px", "py")
+        .agg(*sql("sum(tracks) AS tracks", "count(*) AS vessels"))
+    )
+
+
+def georeferenced(pixels: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFrame:
+    """Add the origin and the pixel size, without which a stored raster cannot be placed."""
+    return pixels.withColumns({name: F.lit(getattr(grid, name)) for name in ("origin_x", "origin_y", "pixel_size")})

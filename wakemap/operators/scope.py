@@ -11,14 +11,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import local_rows
+from wakemap.execution import local_rows, sql
 from wakemap.functions import planar
 from wakemap.functions.literals import any_of, in_date_ranges, text
 from wakemap.settings import Region, StudyWindow
 
 REGION_WINDOW = ("region", "window_name")
 
+# No region can have this name.
+EVERYWHERE = ""
+
 INLINE_LIMIT = 12
+_SQUARES_PER_WORLD = 64
 # No box is cut into more tiles a side than this, which bounds the table that is broadcast.
 _TILES_PER_SIDE = 16
 
@@ -30,10 +34,14 @@ def fan_out(rows: DataFrame, name: str, conditions: Mapping[str, str]) -> DataFr
     return wanted.selectExpr(f"explode(array({matches or 'string(NULL)'})) AS {name}", "*").where(f"{name} IS NOT NULL")
 
 
-def in_boxes(rows: DataFrame, boxes: Mapping[str, planar.Box], x: str, y: str) -> DataFrame:
-    """One copy of a row, named in ``region``, for every box that holds its point, edges included."""
+def in_boxes(rows: DataFrame, boxes: Mapping[str, planar.Box], x: str, y: str, everywhere: bool = False) -> DataFrame:
+    """One copy of a row, named in ``region``, for every box that holds its point, edges included.
+
+    With ``everywhere``, every row has one more copy, in the region :data:`EVERYWHERE`.
+    """
     if len(boxes) <= INLINE_LIMIT:
-        return fan_out(rows, "region", {name: planar.in_box(x, y, box) for name, box in boxes.items()})
+        conditions = {name: planar.in_box(x, y, box) for name, box in boxes.items()}
+        return fan_out(rows, "region", conditions | ({EVERYWHERE: "true"} if everywhere else {}))
 
     sides = [max(east - west, north - south) for west, south, east, north in boxes.values()]
     size = max(statistics.median(sides), max(sides) / _TILES_PER_SIDE, 1e-6)
@@ -49,16 +57,39 @@ def in_boxes(rows: DataFrame, boxes: Mapping[str, planar.Box], x: str, y: str) -
         f"{planar.tile(x, size)} = _column AND {planar.tile(y, size)} = _row"
         f" AND {x} BETWEEN _west AND _east AND {y} BETWEEN _south AND _north"
     )
-    return (
-        rows.where(planar.in_box(x, y, (min(wests), min(souths), max(easts), max(norths))))
-        .join(F.broadcast(local_rows(rows.sparkSession, tiles, schema)), F.expr(matching))
-        .select("region", *rows.columns)
-    )
-
-
-def in_regions(rows: DataFrame, regions: Sequence[Region], lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    lookup = F.broadcast(local_rows(rows.sparkSession, tiles, schema))
+    if everywhere:
+        twice = rows.selectExpr("*", "explode(array(true, false)) AS _placed")
+        placed = twice.join(lookup, F.expr(f"_placed AND {matching}"), "left").where("region IS NOT NULL OR NOT _placed")
+        return placed.selectExpr(f"nvl(region, {text(EVERYWHERE)}) AS region", *rows.columns)
+    near = rows.where(planar.in_box(x, y, (min(wests), min(souths), max(easts), max(norths))))
+    return near.join(lookup, F.expr(matching)).select("region", *rows.columns)
+
+
+def in_regions(
+    rows: DataFrame, regions: Sequence[Region], lon: str = "longitude", lat: str = "latitude", everywhere: bool = False
+) -> DataFrame:
     """One copy of a row for every ``region`` whose box holds its position."""
-    return in_boxes(rows, {region.name: region.box for region in regions}, lon, lat)
+    return in_boxes(rows, {region.name: region.box for region in regions}, lon, lat, everywhere)
+
+
+def covering_boxes(rows: DataFrame, west: str, south: str, east: str, north: str, world: float) -> list[planar.Box]:
+    """A few boxes that cover the extents of all rows, to prune the other side of a spatial join by.
+
+    Extents are merged within a grid of 64 squares across the ``world``, which bounds what is collected, and
+    then within ever larger squares until few enough are left to test inline.
+    """
+    squares = (planar.tile(side, world / _SQUARES_PER_WORLD) for side in (west, south))
+    sides = sql(f"min({west})", f"min({south})", f"max({east})", f"max({north})")
+    found = rows.where(f"{west} IS NOT NULL AND {south} IS NOT NULL").groupBy(*sql(*squares)).agg(*sides).collect()
+    boxes = {row[:2]: row[2:] for row in found}
+    while len(boxes) > INLINE_LIMIT:
+        merged = {}
+        for (column, row), box in boxes.items():
+            other = merged.get((column // 2, row // 2), box)
+            merged[column // 2, row // 2] = (*map(min, box[:2], other[:2]), *map(max, box[2:], other[2:]))
+        boxes = merged
+    return sorted(boxes.values())
 
 
 def meeting_regions(shapes: DataFrame, regions: Sequence[Region]) -> DataFrame:

@@ -5,17 +5,21 @@ about the rest to tell inside from outside. A probe then meets a few edges, not
 deep inside a polygon need no geometry at all, and neither side has to fit in memory.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from wakemap.execution import join_lookup, sql
+from wakemap.execution import join_lookup, materialize, sql
 from wakemap.functions import planar
-from wakemap.functions.literals import double
+from wakemap.functions.literals import any_of, double
 from wakemap.operators.charts import IS_POLYGON
 from wakemap.operators.hexshapes import with_boundary
+from wakemap.operators.scope import covering_boxes
 
 # In degrees. The size affects speed only: about five kilometres suits coasts and hexagons alike.
 TILE_SIZE = 0.05
 SHAPE_ID = "unhex(sha2(concat(layer, geometry), 256)) AS shape_id"
+WORLD_DEGREES = 360
 
 _TILE = ["tile_x", "tile_y"]
 _SHAPE = ("shape_id", "layer", "copies")
@@ -23,6 +27,13 @@ _SHAPE = ("shape_id", "layer", "copies")
 _PAD = double(1e-9)
 
 
+def meeting_boxes(features: DataFrame, boxes: Sequence[planar.Box]) -> DataFrame:
+    """The features whose extent meets any of the boxes. Charts cover the world, and a study very little of it."""
+    extent = f"explode(array(struct({', '.join(planar.extent('flatten(flatten(parts))'))}))) AS extent"
+    sides = [f"extent.{side}" for side in ("min_lon", "min_lat", "max_lon", "max_lat")]
+    return features.selectExpr("*", extent).where(any_of(planar.extent_meets_box(*sides, box) for box in boxes)).drop("extent")
+
+
 def _distinct_shapes(features: DataFrame) -> DataFrame:
     """Overlapping chart files repeat features, and each repeat would meet every probe again."""
     return features.groupBy(*sql(SHAPE_ID, "layer", "geometry_type")).agg(
@@ -111,19 +122,19 @@ def footprint_distances(cells: DataFrame, features: DataFrame, within: float, si
     or the hexagon lies in the shape. Shapes come with ``shape_id``, ``layer`` and ``copies``.
     """
     # A hexagon across the antimeridian is looked at twice, once from either side.
-    from_east = "transform(ring, p -> struct(if(p.lon < 0, p.lon + 360, p.lon) AS lon, p.lat AS lat))"
-    from_west = "transform(ring, p -> struct(if(p.lon > 0, p.lon - 360, p.lon) AS lon, p.lat AS lat))"
-    views = f"if(array_max(ring.lon) - array_min(ring.lon) > 180, array({from_east}, {from_west}), array(ring))"
+    both_sides = f"array({planar.seen_from('ring', 'east')}, {planar.seen_from('ring', 'west')})"
+    views = f"if({planar.spans_antimeridian('ring')}, {both_sides}, array(ring))"
     reach = f"({double(within)} + {_PAD})"
     surroundings = (f"min_lon - {reach}", f"min_lat - {reach}", f"max_lon + {reach}", f"max_lat + {reach}")
     west, south, east, north = (planar.tile(side, size) for side in surroundings)
-    footprints = (
+    hexagons = materialize(
         with_boundary(cells.select("cell"))
         .selectExpr("cell", f"explode({views}) AS ring")
         .selectExpr("cell", "ring[0] AS corner", f"{planar.ring_edges('ring')} AS sides", *planar.extent("ring"))
-        .selectExpr("*", f"explode(sequence({west}, {east})) AS tile_x")
-        .selectExpr("*", f"explode(sequence({south}, {north})) AS tile_y")
     )
+    features = meeting_boxes(features, covering_boxes(hexagons, *surroundings, WORLD_DEGREES))
+    columns = hexagons.selectExpr("*", f"explode(sequence({west}, {east})) AS tile_x")
+    footprints = columns.selectExpr("*", f"explode(sequence({south}, {north})) AS tile_y")
 
     corner_here = f"{planar.tile('corner.lon', size)} = tile_x AND {planar.tile('corner.lat', size)} = tile_y"
     enclosed = f"size(filter(sides, s -> {planar.crosses_eastward_ray('s', 'e.x1', 'e.y1')})) % 2 = 1"

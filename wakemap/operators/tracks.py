@@ -7,7 +7,7 @@ brought together.
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import sql
+from wakemap.execution import materialize, sql, union
 from wakemap.functions import clock
 from wakemap.functions.earth import KM_PER_DEGREE, great_circle_km
 from wakemap.functions.literals import double
@@ -19,7 +19,13 @@ GAP_SECONDS = 1800
 KM_PER_NAUTICAL_MILE = 1.852
 # How far apart two fixes may be for position error alone.
 POSITION_SLACK_KM = 1.0
+# Steps nearer to the poles than this are not drawn in the Mercator plane.
+MAX_TRACK_LATITUDE = 85
+# Even a tenth of 100 TB under one id leaves a slice this short with some 60 MB.
+SLICE_SECONDS = 15
 
+_FIX = ("second", "latitude", "longitude")
+_SLICES_PER_SPAN = 4096
 _DAY_SECONDS = 86_400
 _SECOND = f"{clock.epoch_seconds('base_date_time')} AS second"
 
@@ -60,41 +66,54 @@ def _jump_km(before: str, after: str) -> str:
     return f"if({double(KM_PER_DEGREE)} * ({degrees}) > {reach} AND {km} > {reach}, {km}, NULL)"
 
 
-def position_jumps(reports: DataFrame, slice_seconds: int = 3600) -> DataFrame:
-    """The vessels whose consecutive fixes lie further apart than the highest valid speed allows."""
-    fix = ("second", "latitude", "longitude")
-    in_slice = f"PARTITION BY slice, mmsi ORDER BY {', '.join(fix)}"
-    slices = (
-        reports.where("base_date_time IS NOT NULL")
-        .selectExpr("mmsi", _SECOND, "latitude", "longitude")
-        .distinct()
-        .selectExpr("*", f"floor(second / {slice_seconds}) AS slice")
-        .selectExpr(
-            "*",
-            *(f"lag({column}) OVER ({in_slice}) AS last_{column}" for column in fix),
-            f"lead(second) OVER ({in_slice}) AS next_second",
-        )
-        .selectExpr("*", f"{_jump_km('last_', '')} AS km")
-        .groupBy("slice", "mmsi")
-        .agg(
-            *sql("count(*) AS fixes", "count(km) AS jumps", "max(km) AS km"),
-            *sql(*(f"max(if(last_second IS NULL, {column}, NULL)) AS head_{column}" for column in fix)),
-            *sql(*(f"max(if(next_second IS NULL, {column}, NULL)) AS tail_{column}" for column in fix)),
-        )
-    )
-    return (
-        slices.selectExpr("*", *(f"lag(tail_{c}) OVER (PARTITION BY mmsi ORDER BY slice) AS last_{c}" for c in fix))
-        .selectExpr("*", f"{_jump_km('last_', 'head_')} AS seam_km")
-        .groupBy("mmsi")
-        .agg(
-            *sql(
-                "sum(fixes) AS fixes",
-                "sum(jumps) + count(seam_km) AS jumps",
-                "max(greatest(km, seam_km)) AS max_jump_km",
-            )
+def steps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Each distinct fix of a vessel with the one before it as ``last_…``, and ``jump_km`` if no ship could sail that.
+
+    Fixes are ordered within a slice of time. A slice's first fix takes its last one along to the next level, where
+    slices are ordered within a span, and then spans within the vessel.
+    """
+    fixes = reports.where("base_date_time IS NOT NULL").selectExpr("mmsi", _SECOND, "latitude", "longitude").distinct()
+    heads, linked = fixes.selectExpr("*", *(f"{column} AS tail_{column}" for column in _FIX)), []
+    for seconds in (slice_seconds, slice_seconds * _SLICES_PER_SPAN, None):
+        # Naming the slice first lets a sort tell most rows apart by its prefix.
+        over = f"PARTITION BY {f'floor(second / {seconds}), ' if seconds else ''}mmsi ORDER BY {', '.join(_FIX)}"
+        whole = f"{over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        ordered = heads.selectExpr(
+            *("mmsi", *_FIX),
+            *(f"lag(tail_{column}) OVER ({over}) AS last_{column}" for column in _FIX),
+            *(f"last(tail_{column}) OVER ({whole}) AS tail_{column}" for column in _FIX),
         )
-        .where("jumps > 0")
+        linked.append(ordered.where("last_second IS NOT NULL") if seconds else ordered)
+        heads = ordered.where("last_second IS NULL")
+    columns = ("mmsi", *_FIX, *(f"last_{column}" for column in _FIX))
+    return union(*linked).selectExpr(*columns, f"{_jump_km('last_', '')} AS jump_km")
+
+
+def position_jumps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The vessels whose consecutive fixes lie further apart than the highest valid speed allows."""
+    measures = sql("count(*) AS fixes", "count(jump_km) AS jumps", "max(jump_km) AS max_jump_km")
+    return steps(reports, slice_seconds).groupBy("mmsi").agg(*measures).where("jumps > 0")
+
+
+def track_steps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The :func:`steps` that a ship really sailed, each with a number of its ``track`` within the vessel.
+
+    A track breaks at a jump, at a gap in coverage, near the poles and at the antimeridian. Its number is the count
+    of the vessel's breaks so far, which is summed within slices, spans and the vessel in turn.
+    """
+    sailed = f"""nvl(jump_km IS NULL AND second - last_second <= {GAP_SECONDS} AND abs(longitude - last_longitude) <= 180
+        AND greatest(abs(latitude), abs(last_latitude)) <= {MAX_TRACK_LATITUDE}, false) AS sailed"""
+    levels = f"floor(second / {slice_seconds * _SLICES_PER_SPAN}) AS span", f"floor(second / {slice_seconds}) AS slice"
+    judged = materialize(steps(reports, slice_seconds).selectExpr("* EXCEPT (jump_km)", sailed, *levels))
+    slices = judged.groupBy("mmsi", "span", "slice").agg(*sql("count_if(NOT sailed) AS breaks"))
+    spans = slices.groupBy("mmsi", "span").agg(*sql("sum(breaks) AS breaks"))
+    spans = spans.selectExpr("mmsi", "span", "sum(breaks) OVER (PARTITION BY mmsi ORDER BY span) - breaks AS earlier")
+    slices = slices.join(spans, ["mmsi", "span"]).selectExpr(
+        "mmsi", "slice", "earlier + sum(breaks) OVER (PARTITION BY mmsi, span ORDER BY slice) - breaks AS earlier"
     )
+    track = f"earlier + {_run_number('sailed', f'PARTITION BY slice, mmsi ORDER BY {", ".join(_FIX)}')} AS track"
+    numbered = judged.join(slices, ["slice", "mmsi"]).selectExpr("*", track)
+    return numbered.where("sailed").drop("span", "slice", "earlier", "sailed")
 
 
 def stationary_stays(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:

@@ -12,7 +12,7 @@ from wakemap.operators.charts import FEATURE_KEY, IS_ANCHORAGE, IS_HARBOR, IS_LA
 from wakemap.operators.classify import ANCHORED, labelled
 from wakemap.operators.grid import CELL_KEY, OVERVIEW_RESOLUTION
 from wakemap.operators.hexshapes import occupied, with_centre
-from wakemap.operators.scope import REGION_WINDOW
+from wakemap.operators.scope import REGION_WINDOW, covering_boxes
 
 # Distances in planar degrees, of which 0.01 is about a kilometre.
 HARBOR_BUFFER = 0.008
@@ -146,7 +146,9 @@ def cells_on_land(cells: DataFrame, features: DataFrame) -> DataFrame:
         .agg(*sql("count(*) AS n"))
         .selectExpr(*REGION_WINDOW, "vessels", f"1 + {busier} AS density_rank")
     )
-    held = spatial.points_in_polygons(with_centre(occupied(cells)), features.where(IS_LAND), "lon", "lat")
+    centres = materialize(with_centre(occupied(cells)))
+    boxes = covering_boxes(centres, "lon", "lat", "lon", "lat", spatial.WORLD_DEGREES)
+    held = spatial.points_in_polygons(centres, spatial.meeting_boxes(features.where(IS_LAND), boxes), "lon", "lat")
     return (
         cells.join(held.select("cell", "lat", "lon").distinct(), "cell")
         .join(ranks, [*REGION_WINDOW, "vessels"])

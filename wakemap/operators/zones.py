@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import sql, write_through
+from wakemap.execution import StepTables, sql
 from wakemap.functions import cells as cell_ids
 from wakemap.functions.literals import among, text
 from wakemap.operators.block_search import settle
@@ -39,7 +39,8 @@ def spread(
     the same ``keys``. Both columns are null where none arrives.
     """
     block = f"shiftright(c, {cell_ids.BASE_SHIFT} - 3 * greatest({cell_ids.resolution('c')} - {block_levels}, 0))"
-    state = write_through(
+    steps = StepTables(cells.sparkSession)
+    state = steps.write(
         with_neighbours(cells).selectExpr(
             "*",
             f"array_distinct(transform(array_append(neighbours, cell), c -> {block})) AS blocks",
@@ -63,7 +64,7 @@ def spread(
         # A better path is news unless every block that holds the cell has found it already.
         news = "(best IS NULL OR low < best) AND (low < high OR views < size(blocks)) AS news"
         updated = state.join(found, [*keys, "cell"], "left").selectExpr(*fixed, "nvl(low, best) AS best", news)
-        state = write_through(updated)
+        state = steps.write(updated)
         stirred = state.where("news").selectExpr(*keys, "explode(blocks) AS block")
         if stirred.isEmpty():
             return state.selectExpr(*cells.columns, "best.*")

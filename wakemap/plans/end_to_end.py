@@ -1,22 +1,18 @@
 """All stages in order, and the refresh that follows late data."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
-from wakemap.execution import broadcast_if_small, concurrently
-from wakemap.plans.gridding import build_grids
+from wakemap.execution import concurrently, materialize
+from wakemap.plans.gridding import build_grids, build_summaries
 from wakemap.plans.ingest import ingest_files
 from wakemap.plans.labelling import classify_grids
 from wakemap.plans.maps import build_difference, build_layers
 from wakemap.plans.verify import verify_files
-from wakemap.plans.warehouse import Warehouse, days_of, region_days
+from wakemap.plans.warehouse import Warehouse
 from wakemap.settings import Region, Study, StudyWindow
 from wakemap.sources import daily_files
 from wakemap.sources.store import PartitionedTable
 
-log = logging.getLogger(__name__)
-
 
 def run_all(
     warehouse: Warehouse,
@@ -25,37 +21,33 @@ def run_all(
     *,
     delivered: DataFrame | None = None,
     force: bool = False,
-) -> None:
-    """From the daily files in ``landing`` to map layers. After a stop, only unfinished work is done.
+) -> DataFrame:
+    """From the daily files in ``landing`` to map layers. Returns the ``status`` of every file's hash.
 
-    A file whose hash differs from the ``delivered`` or recorded one is set aside.
+    Every run hashes the files of all the study's days, and sets aside those that differ from the ``delivered`` or
+    recorded hash. Beyond that it does only what is unfinished, or what late or re-fetched files have outdated.
     """
     files = daily_files.read_folder(warehouse.spark, landing)
-    days = days_of(warehouse.pings.pending(region_days(study), force))
-    mismatched = verify_files(warehouse, files, days, delivered).where("status = 'mismatch'").select("path")
-    ingest_files(warehouse, files.join(broadcast_if_small(mismatched), "path", "left_anti"), study, force=force)
+    checked = verify_files(warehouse, files, study.days, delivered)
+    sound = checked.where("status IN ('ok', 'new')").selectExpr("path", "actual_sha256 AS sha256")
+    ingest_files(warehouse, materialize(files.join(sound, "path")), study, force=force)
     build_grids(warehouse, study, force=force)
-    classify_grids(warehouse, study, force=force)
-    concurrently(
-        warehouse.spark,
-        lambda: build_layers(warehouse, study, force=force),
-        lambda: build_difference(warehouse, study, force=force),
-    )
-    for window in _behind(warehouse, study, warehouse.cells).windows:
-        log.warning("window %s was gridded before some of its days arrived; refresh it", window.name)
+    refresh(warehouse, study)
+    return checked
 
 
-def _behind(warehouse: Warehouse, study: Study, *tables: PartitionedTable) -> Study:
-    """The study narrowed to the windows with a day that was ingested after any of the tables was built for them.
+def _behind(warehouse: Warehouse, study: Study, table: PartitionedTable, *inputs: PartitionedTable) -> Study:
+    """The study narrowed to the windows for which ``table`` is missing or older than their pings or its ``inputs``.
 
     This is read from the stored state alone, so a refresh that stops is taken up by the next.
     """
     ingested = warehouse.pings.finished()
-    built = [{unit[:2]: run for unit, run in table.finished().items()} for table in tables]
+    built, *sources = ({unit[:2]: run for unit, run in each.finished().items()} for each in (table, *inputs))
 
     def outdated(region: Region, window: StudyWindow) -> bool:
-        last_arrival = max(ingested.get((region.name, day.isoformat()), "") for day in window.days)
-        return any(runs.get((region.name, window.name), "") < last_arrival for runs in built)
+        arrivals = [ingested.get((region.name, day.isoformat()), "") for day in window.days]
+        unit = region.name, window.name
+        return built.get(unit, "") < max(arrivals + [runs.get(unit, "") for runs in sources])
 
     return study.for_windows(w.name for w in study.windows if any(outdated(region, w) for region in study.regions))
 
@@ -66,16 +58,17 @@ def refresh_classes(warehouse: Warehouse, study: Study) -> list[str]:
     Distinct counts, medians and gates cannot be patched with one more day, so such a window is
     redone whole.
     """
-    outdated = _behind(warehouse, study, warehouse.cells, warehouse.classified)
-    build_grids(warehouse, outdated, force=True)
+    build_grids(warehouse, _behind(warehouse, study, warehouse.cells), force=True)
+    outdated = _behind(warehouse, study, warehouse.classified, warehouse.cells)
     classify_grids(warehouse, outdated, force=True)
     return [window.name for window in outdated.windows]
 
 
 def refresh(warehouse: Warehouse, study: Study) -> None:
-    """Refresh the classes, and then the difference and the map layers of the same windows."""
-    outdated = _behind(warehouse, study, warehouse.cells, warehouse.classified, warehouse.layers)
+    """Refresh the classes, then the map layers and the difference, and the daily summaries if any are kept."""
     refresh_classes(warehouse, study)
-    if set(outdated.windows) & set(study.windows[:2]):
-        build_difference(warehouse, study, force=True)
-    build_layers(warehouse, outdated, force=True)
+    outdated = _behind(warehouse, study, warehouse.layers, warehouse.classified)
+    jobs = [lambda: build_layers(warehouse, outdated, force=True), lambda: build_difference(warehouse, study)]
+    if warehouse.summaries.finished():
+        jobs.append(lambda: build_summaries(warehouse, study))
+    concurrently(warehouse.spark, *jobs)

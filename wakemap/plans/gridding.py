@@ -2,17 +2,15 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import concurrently
 from wakemap.operators import cleaning, grid, sketches
 from wakemap.operators.scope import REGION_WINDOW
 from wakemap.plans.progress import pass_over
 from wakemap.plans.warehouse import Warehouse, region_days, region_windows
 from wakemap.settings import Study
-from wakemap.sources.store import Unit, unit_filter
+from wakemap.sources.store import Unit, replace_together, unit_filter
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +49,7 @@ def build_grids(
 ) -> list[Unit]:
     """Grid the region-windows that lack any of the ``tables``, or all if forced, and return those done.
 
-    Only the pings of their days are read, once for all windows and tables.
+    Only the pings of their days are read, once for all windows and tables, and the tables are published together.
     """
     study = study.for_region(region)
     pings_source = source or warehouse.pings
@@ -69,9 +67,9 @@ def build_grids(
     if not units:
         return []
 
-    pings = grid.cell_pings(pings_source.read(days), study).where(unit_filter(REGION_WINDOW, units))
-    built = grid.grids(pings, study, [GRID_TABLES[name] for name in tables])
-    concurrently(warehouse.spark, *(partial(table.replace, rows, units) for table, rows in zip(targets, built)))
+    pings = grid.index_pings(pings_source.read(days), study)
+    built = grid.grids(pings, study, [GRID_TABLES[name] for name in tables], unit_filter(REGION_WINDOW, units))
+    replace_together(targets, built, units)
     log.info("gridded %d region-windows", len(units))
     return units
 
@@ -84,11 +82,12 @@ def build_summaries(
     force: bool = False,
     source: UnstoredPings | None = None,
 ) -> list[Unit]:
-    """Summarise the ingested region-days that have no summary yet, or all if forced, and return those done."""
+    """Summarise the ingested region-days whose summary is missing or older, or all if forced; return those done."""
     study = study.for_region(region)
     pings_source = source or warehouse.pings
     ingested = pings_source.finished()
-    units = warehouse.summaries.pending((unit for unit in region_days(study) if unit in ingested), force)
+    stored, summarised = warehouse.pings.finished(), {} if force else warehouse.summaries.finished()
+    units = [unit for unit in region_days(study) if unit in ingested and summarised.get(unit, "") <= stored.get(unit, "")]
     if units:
         indexed = grid.index_pings(pings_source.read(units), study)
         warehouse.summaries.replace(sketches.daily_summaries(indexed), units)

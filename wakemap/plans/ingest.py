@@ -1,14 +1,21 @@
-"""Stage 2: store clean pings by region and day, with each day's funnel in the run ledger."""
+"""Stage 2: store clean pings by region and day, with each day's funnel in the run ledger.
+
+Days are finished in batches, a few of them side by side, so a run that stops keeps all but those under way.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import local_rows, materialize
+from wakemap.execution import StepTables, concurrently, materialize, sql, union
 from wakemap.functions.literals import on_days
 from wakemap.operators import cleaning
-from wakemap.plans.progress import report_files
+from wakemap.plans.progress import pass_over, report_files
 from wakemap.plans.warehouse import Warehouse, days_of, region_days
 from wakemap.settings import Study
 from wakemap.sources import daily_files
@@ -16,52 +23,145 @@ from wakemap.sources.store import Unit, unit_filter
 
 log = logging.getLogger(__name__)
 
+BATCH_DAYS = 8
+_BATCHES_AT_ONCE = 4
+
+Batching = Callable[[Sequence[date]], Iterable[Sequence[date]]]
+
+
+def in_date_order(days: Sequence[date]) -> Iterable[Sequence[date]]:
+    """The usual batches: :data:`BATCH_DAYS` days each, the oldest first."""
+    return batched(days, BATCH_DAYS)
+
 
-def ingest_reports(warehouse: Warehouse, reports: DataFrame, study: Study, *, force: bool = False) -> list[Unit]:
+def ingest_reports(
+    warehouse: Warehouse, reports: DataFrame, study: Study, *, force: bool = False, batches: Batching = in_date_order
+) -> list[Unit]:
     """Ingest the unfinished region-days of typed reports, or all if forced, and return those done."""
+
+    def ingest(units: list[Unit]) -> list[Unit]:
+        dated = reports.where(on_days("date", days_of(units)))
+        return _store(warehouse, units, cleaning.clean_pings(dated, study), cleaning.funnel(dated, study.regions))
+
     pending = warehouse.pings.pending(region_days(study), force)
-    if not pending:
-        return []
-    wanted = reports.where(on_days("date", days_of(pending)))
-    return _store(warehouse, cleaning.daily_arrivals(wanted), wanted, study, pending)
+    return _summed_up(pending, _in_batches(warehouse, ingest, pending, batches))
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, study: Study, *, force: bool = False) -> list[Unit]:
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, study: Study, *, force: bool = False, batches: Batching = in_date_order
+) -> list[Unit]:
     """The same from daily files. Those that are damaged or have an unknown header are reported and skipped.
 
-    The files of finished days are not opened. The others are read once for all regions together,
-    and only the lines that may lie in a region are kept for counting and storing.
+    Every finished day keeps a receipt of each file in it. A file without one, because it came late or was fetched
+    again, is added to what its day holds, and the day's other files are not opened. If a file no longer matches its
+    receipt, by ``sha256`` where ``files`` has that column and else by ``length``, its day is read anew.
     """
-    pending = warehouse.pings.pending(region_days(study), force)
-    if not pending:
-        return []
-    wanted = files.where(on_days("date", days_of(pending)))
-    blocks = daily_files.line_blocks(wanted, boxes=[region.box for region in study.regions])
-    screened = materialize(daily_files.parse_with_accounts(blocks))
-    rejected = screened.where(f"opens_file AND NOT {daily_files.ACCEPTED}")
-    report_files(warehouse, rejected.selectExpr("path", "kind AS problem"))
-    accepted = screened.where(daily_files.ACCEPTED)
-    arrivals = accepted.where("opens_file OR rows_raw > 0").select("date", "rows_raw")
-    return _store(warehouse, arrivals, accepted, study, pending)
+    offered = daily_files.with_versions(files)
+    finished = {} if force else warehouse.pings.finished()
+    sharing_a_run = defaultdict(list)
+    for unit in region_days(study):
+        sharing_a_run[unit[1], finished.get(unit)].append(unit)
+    # Regions that were always ingested together hold the same files, so as a rule there is one group.
+    groups = defaultdict(list)
+    for units in sharing_a_run.values():
+        groups[tuple(region for region, _ in units)] += units
+
+    done = []
+    for units in groups.values():
+        runs = {(finished[unit], unit[1]) for unit in units if unit in finished}
+        plan = offered.where(on_days("date", days_of(unit for unit in units if unit not in finished)))
+        plan, touched = plan.selectExpr("*", "true AS to_read", "true AS first_taken"), set()
+        if runs:
+            news, touched = _news(warehouse, offered, runs)
+            plan = union(plan, news)
+        wanted = [unit for unit in units if unit not in finished or unit[1] in touched]
+        done += _in_batches(warehouse, partial(_ingest_planned, warehouse, plan, study, touched), wanted, batches)
+    return _summed_up([unit for unit in region_days(study) if unit not in finished], done)
+
+
+def _news(warehouse: Warehouse, offered: DataFrame, runs: Collection[Unit]) -> tuple[DataFrame, set[str]]:
+    """All files of the finished days that have new or changed ones, marked where they are ``to_read``; and the days.
+
+    ``runs`` pairs each day with the run that holds it. A day without receipts did not come from files and is left alone.
+    """
+    receipts = warehouse.file_receipts.read(run for run, _ in runs).where(unit_filter(("run", "date"), runs))
+    receipts = receipts.selectExpr("date", "path", "length AS held_length", "sha256 AS held_sha256")
+    state = """CASE WHEN held_length IS NULL THEN 'new' WHEN length IS NULL THEN 'gone'
+        WHEN nvl(sha256 = held_sha256, length = held_length) THEN 'held' ELSE 'changed' END AS state"""
+    compared = offered.where(on_days("date", days_of(runs))).join(receipts, ["date", "path"], "full")
+    compared = materialize(compared.selectExpr("*", state))
+    states = {day: set(found) for day, found in compared.groupBy("date").agg(*sql("collect_set(state)")).collect()}
+
+    anew = [day for day, found in states.items() if "changed" in found and "gone" not in found]
+    stuck = [(day.isoformat(),) for day, found in states.items() if {"changed", "gone"} <= found]
+    pass_over(stuck, "a file has changed, but another is not there to be read again; force it to go without")
+    touched = {*anew, *(day for day, found in states.items() if found > {"new"})}
+    news = compared.where(on_days("date", touched)).selectExpr("*", f"state = 'new' OR {on_days('date', anew)} AS to_read")
+    versions = (f"if(to_read, {name}, held_{name}) AS {name}" for name in ("length", "sha256"))
+    news = news.selectExpr("* EXCEPT (length, sha256)", *versions, "to_read AND state != 'held' AS first_taken")
+    return news, {day.isoformat() for day in touched}
+
+
+def _ingest_planned(
+    warehouse: Warehouse, plan: DataFrame, study: Study, touched: Collection[str], units: list[Unit]
+) -> list[Unit]:
+    """Read a batch's files once for all regions, keeping only the lines that may lie in one."""
+    plan = plan.where(on_days("date", days_of(units)))
+    blocks = daily_files.line_blocks(plan.where("to_read"), boxes=[region.box for region in study.regions])
+    steps = StepTables(warehouse.spark)
+    screened = steps.write(daily_files.parse_with_accounts(blocks))
+    accepted, opened = screened.where(daily_files.ACCEPTED), screened.where("opens_file").select("path", "kind")
+    pings, funnel = cleaning.clean_pings(accepted, study), cleaning.funnel(accepted, study.regions, "rows_raw")
+    receipts = plan.join(opened.where(daily_files.ACCEPTED), "path", "left_semi")
+
+    if any(day in touched for _, day in units):
+        held = plan.where("NOT to_read")
+        days = {day.isoformat() for (day,) in held.select("date").distinct().collect()}
+        extended = [unit for unit in units if unit[1] in days]
+        pings, receipts = union(pings, warehouse.pings.read(extended)), union(receipts, held)
+        totals = sql(*(f"sum({name}) AS {name}" for name in cleaning.FUNNEL_COUNTS), "count_if(run IS NULL) AS news")
+        funnel = union(funnel, warehouse.run_ledger.current(extended)).groupBy("region", "date").agg(*totals)
+        funnel = funnel.where("news > 0")
+
+    rejected = opened.where(f"NOT {daily_files.ACCEPTED}").selectExpr("path", "kind AS problem")
+    store = partial(_store, warehouse, units, pings, funnel, receipts)
+    done, _ = concurrently(warehouse.spark, store, partial(report_files, warehouse, rejected))
+    steps.release()
+    return done
+
+
+def _in_batches(
+    warehouse: Warehouse, ingest: Callable[[list[Unit]], list[Unit]], units: Sequence[Unit], batches: Batching
+) -> list[Unit]:
+    of_day = defaultdict(list)
+    for unit in units:
+        of_day[unit[1]].append(unit)
+    jobs = [partial(ingest, [unit for day in days for unit in of_day[day.isoformat()]]) for days in batches(days_of(units))]
+    return [unit for done in concurrently(warehouse.spark, *jobs, at_once=_BATCHES_AT_ONCE) for unit in done]
 
 
 def _store(
-    warehouse: Warehouse, arrivals: DataFrame, reports: DataFrame, study: Study, pending: Sequence[Unit]
+    warehouse: Warehouse, units: list[Unit], pings: DataFrame, funnel: DataFrame, receipts: DataFrame | None = None
 ) -> list[Unit]:
-    """Write the rows, then the ledger, and only then mark the units as finished."""
+    """For the units that had any reports, write the rows, receipts and ledger, and only then mark them as finished."""
     table = warehouse.pings
-    funnel = cleaning.funnel(arrivals, reports, study.regions).where(unit_filter(table.keys, pending))
-    # One row per region and day of the study.
-    counts = sorted(funnel.select(*cleaning.FUNNEL_COLUMNS).collect())
+    # One row per region and day of the batch.
+    counts = sorted(funnel.where(unit_filter(table.keys, units)).select(*cleaning.FUNNEL_COLUMNS).collect())
     done = [(row.region, row.date.isoformat()) for row in counts]
-    if absent := sorted({day for _, day in pending} - {day for _, day in done}):
-        log.warning("no reports have arrived for %s", ", ".join(absent))
     if not done:
         return []
 
-    run = table.write(cleaning.clean_pings(reports, study), done)
+    run = table.next_run()
+    writes = [] if receipts is None else [partial(warehouse.file_receipts.append, run, receipts)]
+    concurrently(warehouse.spark, partial(table.write, pings, done, run), *writes)
     entries = [(*row, f"{table.run_folder(run)}/region={row.region}/date={row.date}") for row in counts]
-    warehouse.run_ledger.append(run, local_rows(warehouse.spark, entries, warehouse.run_ledger.schema))
+    warehouse.run_ledger.append_rows(run, entries)
     table.publish(run, done)
     log.info("ingested %d pings in %d region-days", sum(row.rows_clean for row in counts), len(done))
     return done
+
+
+def _summed_up(pending: Iterable[Unit], done: list[Unit]) -> list[Unit]:
+    if absent := sorted({day for _, day in pending} - {day for _, day in done}):
+        log.warning("no reports have arrived for %s", ", ".join(absent))
+    return sorted(done)

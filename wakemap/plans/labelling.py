@@ -1,10 +1,11 @@
 """Stage 4: classify the stored grids, with the class sizes and gates in the class ledger."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
-from wakemap.execution import concurrently, materialize
+from wakemap.execution import concurrently, local_rows
 from wakemap.operators import classify
 from wakemap.plans.progress import with_inputs
 from wakemap.plans.warehouse import Warehouse, region_windows
@@ -22,25 +23,24 @@ def classify_grids(warehouse: Warehouse, study: Study, *, region: str | None = N
         return []
 
     strata = classify.strata(warehouse.cells.read(units), warehouse.cells_by_type.read(units))
-    classified = classify.classify(strata, study.thresholds)
+    # Two rows of gates and at most eight of counts per region and window.
+    gates = classify.activity_gates(strata, study.thresholds)
+    classified = classify.label(strata, local_rows(warehouse.spark, gates.collect(), gates.schema.toDDL()), study.thresholds)
     run, counts = concurrently(
-        warehouse.spark,
-        lambda: warehouse.classified.write(classified, units),
-        lambda: materialize(classify.class_counts(classified)),
+        warehouse.spark, lambda: warehouse.classified.write(classified, units), classify.class_counts(classified).collect
     )
     record_classes(warehouse, run, counts)
     warehouse.classified.publish(run, units)
     return units
 
 
-def record_classes(warehouse: Warehouse, run: str, counts: DataFrame) -> None:
+def record_classes(warehouse: Warehouse, run: str, counts: Iterable[Row]) -> None:
     """Append class counts with their gates to the ledger, and warn of sizes that look mistuned.
 
     Gates follow the data, so the ledger is what explains a shift in the labels between two runs.
     """
-    warehouse.class_ledger.append(run, counts)
-    # At most eight rows per region and window.
-    rows = sorted(counts.collect())
+    rows, ledger = sorted(counts), warehouse.class_ledger
+    ledger.append_rows(run, ([row[name] for name in ledger.columns] for row in rows))
     for key, row in {row[:3]: row for row in rows}.items():
         gates = f"{row.vessels_gate:.1f} vessels and {row.pings_gate:.1f} pings"
         log.info("%s: %d of %d cells pass the gates of %s", "/".join(key), row.active_cells, row.n_cells, gates)

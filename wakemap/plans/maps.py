@@ -35,13 +35,18 @@ def build_difference(
     region: str | None = None,
     force: bool = False,
 ) -> list[Unit]:
-    """Build each region's difference layer of two ``windows``, by default the study's first two."""
+    """Build each region's difference layer of two ``windows``, by default the study's first two.
+
+    One that is newer than both grids is skipped unless forced.
+    """
     pair = tuple(windows or (window.name for window in study.windows[:2]))
     if len(set(pair)) != 2:
         log.warning("no difference layer is built: it takes two windows")
         return []
     study = study.for_region(region).for_windows(pair)
-    pending = warehouse.differences.pending([(region.name, *pair) for region in study.regions], force)
+    gridded, built = warehouse.cells.finished(), {} if force else warehouse.differences.finished()
+    newest = {(r.name, *pair): max(gridded.get((r.name, window), "") for window in pair) for r in study.regions}
+    pending = [unit for unit, run in newest.items() if built.get(unit, "") <= run]
     grids = set(with_inputs([(unit[0], window) for unit in pending for window in pair], warehouse.cells))
     units = [unit for unit in pending if all((unit[0], window) in grids for window in pair)]
     if units:
@@ -66,9 +71,9 @@ def export_land_masks(features: DataFrame, regions: Sequence[Region], folder: st
 
 
 def export_overviews(classified: DataFrame, features: DataFrame, regions: Sequence[Region], folder: str) -> None:
-    """Write each region's overview map of one window's classified cells as GeoJSON, into a new folder."""
+    """Write each region's overview map of one window's classified cells as GeoJSON lines, into a new folder."""
     shapes = layers.overview_shapes(classified, features, regions)
-    geojson.write_collections(shapes, folder, ["kind", "shape_id", "label"])
+    geojson.write_features(shapes, folder, ["kind", "shape_id", "label"])
 
 
 def export_maps(warehouse: Warehouse, features: DataFrame, study: Study, folder: str) -> None:

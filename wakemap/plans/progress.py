@@ -32,6 +32,6 @@ def report_files(warehouse: Warehouse, problems: DataFrame) -> None:
     """Warn of each kind of ``problem`` once, and list every ``path`` that has one in the file ledger."""
     kinds = problems.groupBy("problem").agg(*sql("count(*) AS files", "min(path) AS example")).collect()
     if kinds:
-        warehouse.file_ledger.append(new_run(), problems.hint("rebalance"))
+        warehouse.file_ledger.append(new_run(), problems)
         summary = ", ".join(f"{kind.files} {kind.problem} (such as {kind.example})" for kind in sorted(kinds))
         log.warning("daily files that cannot be used: %s; all are listed in %s", summary, warehouse.file_ledger.root)

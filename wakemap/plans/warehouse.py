@@ -27,9 +27,9 @@ class Warehouse:
 
         self.pings = self._table("pings", CLEAN_PINGS, ("region", "date"))
         self.summaries = self._table("daily_summaries", SUMMARY_SCHEMA, ("region", "date"))
-        self.cells = self._table("cells", f"{_REGION_WINDOW}, {_CELL}, {_METRICS}")
-        self.cells_by_type = self._table("cells_by_type", f"{_REGION_WINDOW}, {_CELL}, category string, {_METRICS}")
-        self.cells_by_hour = self._table("cells_by_hour", f"{_REGION_WINDOW}, {_CELL}, hour bigint, {_METRICS}")
+        self.cells = self._grid("cells")
+        self.cells_by_type = self._grid("cells_by_type", "category string")
+        self.cells_by_hour = self._grid("cells_by_hour", "hour bigint")
         self.classified = self._table(
             "cells_classified", f"{_REGION_WINDOW}, stratum string, {_CELL}, {_METRICS}, label string"
         )
@@ -55,10 +55,15 @@ class Warehouse:
         self.run_ledger = self._ledger(
             "run_ledger",
             "region string, date date, rows_raw bigint, rows_bbox bigint, rows_clean bigint, output string",
+            self.pings,
         )
         self.class_ledger = self._ledger(
             "class_ledger",
             f"{_REGION_WINDOW}, stratum string, label string, cells bigint, vessels_gate double, pings_gate double",
+            self.classified,
+        )
+        self.file_receipts = self._ledger(
+            "file_receipts", "date date, path string, length bigint, sha256 string, first_taken boolean", self.pings
         )
         self.file_ledger = self._ledger("file_ledger", "path string, problem string")
         self.registry = Registry(spark, f"{self.root}/registry")
@@ -71,8 +76,12 @@ class Warehouse:
     def _table(self, name: str, schema: str, keys: tuple[str, ...] = REGION_WINDOW) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
-    def _ledger(self, name: str, schema: str) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/{name}", schema)
+    def _grid(self, name: str, *split: str) -> PartitionedTable:
+        schema = ", ".join((_REGION_WINDOW, _CELL, *split, _METRICS))
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, REGION_WINDOW, f"{self.root}/_finished_grids")
+
+    def _ledger(self, name: str, schema: str, table: PartitionedTable | None = None) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/{name}", schema, table)
 
 
 def region_days(study: Study) -> list[Unit]:

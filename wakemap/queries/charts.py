@@ -23,14 +23,14 @@ def exterior_rings(spark: SparkSession, folder: str) -> DataFrame:
 def ports_in_bbox(spark: SparkSession, folder: str) -> DataFrame:
     """List the ports inside each region, to confirm that its box covers a real harbour."""
     data = Traffic(spark, folder)
-    return charts.ports_in_regions(data.features, data.study.regions)
+    return charts.ports_in_regions(data.features, data.regions)
 
 
 def land_clip_export(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the land to each region's box, write it as that region's GeoJSON mask, and read it back."""
     data, target = Traffic(spark, folder), fresh_folder(spark, "land-masks")
-    maps.export_land_masks(data.features, data.study.regions, target)
-    return geojson.read_collections(spark, target).selectExpr(
+    maps.export_land_masks(data.features, data.regions, target)
+    return geojson.read_written(spark, target).selectExpr(
         "region",
         "bigint(properties['file_id']) AS file_id",
         "int(properties['feature_index']) AS feature_index",
@@ -43,7 +43,7 @@ def overview_map_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the primary window's commercial classes over land and anchorages as GeoJSON, and read it back."""
     data, target = Traffic(spark, folder, windows=1), fresh_folder(spark, "overviews")
     maps.export_overviews(data.commercial, data.features, data.study.regions, target)
-    return geojson.read_collections(spark, target).selectExpr(
+    return geojson.read_written(spark, target).selectExpr(
         "region",
         *(f"properties['{name}'] AS {name}" for name in ("kind", "shape_id", "label")),
         "bigint(size(parts[0][0])) AS n_positions",

@@ -39,7 +39,7 @@ def map_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def temporal_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Compare vessel density cell by cell between the first two windows, scaled for a diverging map."""
-    data = Traffic(spark, folder, windows=2)
+    data = Traffic(spark, folder, windows=2, typed=False)
     warehouse = _gridded(data, "cells")
     maps.build_difference(warehouse, data.study)
     return warehouse.differences.read()
@@ -63,7 +63,7 @@ def activity_gates(spark: SparkSession, folder: str) -> DataFrame:
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the cells of each class, with the gates behind them, and record that in a class ledger."""
     counts = materialize(classify.class_counts(Traffic(spark, folder).classified))
-    labelling.record_classes(Warehouse.scratch(spark), new_run(), counts)
+    labelling.record_classes(Warehouse.scratch(spark), new_run(), counts.collect())
     return counts
 
 

@@ -26,24 +26,24 @@ def grid_cells(spark: SparkSession, folder: str) -> DataFrame:
 def grid_cells_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and ship category."""
     data = Traffic(spark, folder)
-    return grid.grid(data.cell_pings, data.study, "category")
+    return grid.grids(data.indexed_pings, data.study, [["category"]])[0]
 
 
 def grid_cells_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and hour of the day."""
-    data = Traffic(spark, folder)
-    return grid.grid(data.cell_pings, data.study, "hour")
+    data = Traffic(spark, folder, typed=False)
+    return grid.grids(data.indexed_pings, data.study, [["hour"]])[0]
 
 
 def vessel_bucket_density(spark: SparkSession, folder: str) -> DataFrame:
     """Grid the traffic by working bucket, so that fishing boats and tugs get layers of their own."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return grid.bucket_density(data.cell_pings, data.study)
 
 
 def grid_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total each grid: occupied cells, vessel-cell visits and pings."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return grid.grid_totals(grid.cell_counts(data.cell_pings, data.study))
 
 
@@ -54,45 +54,45 @@ def category_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def diurnal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Show when the water is busiest: pings and active cells by hour of the day."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return grid.diurnal_profile(grid.cell_counts(data.cell_pings, data.study, "hour"))
 
 
 def diurnal_peak_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Name the busiest and the quietest hour of each region and window, and the ratio between them."""
-    return grid.diurnal_peak_ratio(Traffic(spark, folder).window_pings)
+    return grid.diurnal_peak_ratio(Traffic(spark, folder, typed=False).window_pings)
 
 
 def cell_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """List the text id, resolution and centre of every occupied cell."""
-    return hexshapes.cell_centroids(Traffic(spark, folder).indexed_pings)
+    return hexshapes.cell_centroids(Traffic(spark, folder, typed=False).indexed_pings)
 
 
 def cell_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """List the corners of every occupied cell, for spatial joins and drawing."""
-    return hexshapes.cell_footprints(Traffic(spark, folder).indexed_pings)
+    return hexshapes.cell_footprints(Traffic(spark, folder, typed=False).indexed_pings)
 
 
 def cell_outlines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every occupied cell as a WKT polygon with its coarse parent, for loading into a GIS."""
-    return hexshapes.cell_outlines(Traffic(spark, folder).indexed_pings, grid.OVERVIEW_RESOLUTION)
+    return hexshapes.cell_outlines(Traffic(spark, folder, typed=False).indexed_pings, grid.OVERVIEW_RESOLUTION)
 
 
 def parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Roll each grid up to coarse cells for zoomed-out maps, with true vessel counts and medians."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return grid.parent_rollup(data.cell_pings, data.study)
 
 
 def top_cells(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten cells with the most vessels in each region and window."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return rankings.top_cells(grid.grid(data.cell_pings, data.study))
 
 
 def top_cells_located(spark: SparkSession, folder: str) -> DataFrame:
     """List the twenty busiest cells with their coordinates, to check the hot spots against geography."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return rankings.top_cells_located(grid.grid(data.cell_pings, data.study))
 
 

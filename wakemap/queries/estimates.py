@@ -10,7 +10,7 @@ from wakemap.queries.traffic import Traffic
 
 def approx_grid_from_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small summary per cell and day, and serve every window's grid from those alone."""
-    data, warehouse = Traffic(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Traffic(spark, folder, typed=False), Warehouse.scratch(spark)
     gridding.build_summaries(warehouse, data.study, source=gridding.UnstoredPings(data.reports, data.study))
     return sketches.grid_from_summaries(warehouse.summaries.read(), data.study.windows)
 

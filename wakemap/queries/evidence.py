@@ -46,7 +46,7 @@ def residual_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def cells_on_land(spark: SparkSession, folder: str) -> DataFrame:
     """Find the occupied cells whose centre is ashore, a sign of bad fixes or a wrong grid."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return validation.cells_on_land(materialize(grid.cell_counts(data.cell_pings, data.study)), data.features)
 
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import fresh_folder, materialize
+from wakemap.execution import fresh_folder, write_through
 from wakemap.plans import end_to_end, ingest, verify
 from wakemap.plans.progress import report_files
 from wakemap.plans.warehouse import Warehouse
+from wakemap.settings import Study
 from wakemap.sources import daily_files, registry
 from wakemap.sources.dataset import Dataset
+from wakemap.sources.schemas import PING_COLUMNS
 
 
 def _landing_folder(data: Dataset) -> str:
@@ -18,8 +20,8 @@ def _landing_folder(data: Dataset) -> str:
 def verify_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Check the daily files against the hash registry, record new hashes and list what to fetch again."""
     data = Dataset(spark, folder)
-    files = daily_files.read_folder(spark, _landing_folder(data))
-    return verify.verify_files(Warehouse.scratch(spark), files, data.study.days, registry.entries(data.registry_lines))
+    files, days = daily_files.read_folder(spark, _landing_folder(data)), Study((), data.windows).days
+    return verify.verify_files(Warehouse.scratch(spark), files, days, registry.entries(data.registry_lines))
 
 
 def schema_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +37,15 @@ def column_type_probe(spark: SparkSession, folder: str) -> DataFrame:
 def raw_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of both header layouts into one typed schema, and report those that are rejected."""
     files = daily_files.read_folder(spark, _landing_folder(Dataset(spark, folder)))
-    rejected = daily_files.schema_audit(files).where(f"NOT {daily_files.ACCEPTED}")
-    report_files(Warehouse.scratch(spark), materialize(rejected.selectExpr("path", "kind AS problem")))
-    return daily_files.parse_reports(daily_files.line_blocks(files))
+    parsed = write_through(daily_files.parse_with_accounts(daily_files.line_blocks(files)))
+    rejected = parsed.where(f"opens_file AND NOT {daily_files.ACCEPTED}")
+    report_files(Warehouse.scratch(spark), rejected.selectExpr("path", "kind AS problem"))
+    return parsed.where("is_line").select("path", "date", *PING_COLUMNS)
 
 
 def ingest_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean pings of the daily files by region and date, and read them back."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, typed=False), Warehouse.scratch(spark)
     ingest.ingest_files(warehouse, daily_files.read_folder(spark, _landing_folder(data)), data.study)
     return warehouse.pings.read()
 

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store the valid reports of each region by date, without identity columns, and read them back."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, typed=False), Warehouse.scratch(spark)
     ingest.ingest_reports(warehouse, data.reports, data.study)
     return warehouse.pings.read()
 
@@ -33,23 +33,23 @@ def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Count raw, in-box and clean reports per region and day, without storing any."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, typed=False)
     return cleaning.ingest_funnel(data.reports, data.study)
 
 
 def ingest_health(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the region-days on which cleaning drops over 5%, with box retention and the extent kept."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, typed=False)
     return cleaning.ingest_health(data.reports, data.study)
 
 
 def drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Explain the in-box reports that cleaning drops by the rule that each one broke."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, typed=False)
     return cleaning.drop_reasons(data.reports, data.study)
 
 
 def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """List every day of every window, whether its file arrived, and the pings that each region has for it."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, typed=False)
     return cleaning.window_coverage(data.reports, data.study)

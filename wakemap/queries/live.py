@@ -9,25 +9,25 @@ from wakemap.streaming import jobs
 
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports as they arrive, into partitions by region and date."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return jobs.ingest(data.report_stream(), data.study, fresh_folder(spark, "live-pings")).catch_up()
 
 
 def streaming_ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the raw, in-box and clean counts of every region and day up to date."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return jobs.funnel(data.report_stream(), data.study, fresh_folder(spark, "live-funnel")).catch_up()
 
 
 def streaming_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the exact density grid, so that late reports never leave it stale."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return jobs.grid_cells(data.report_stream(), data.study, fresh_folder(spark, "live-grid")).catch_up()
 
 
 def streaming_hourly_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Count vessels and pings per region and clock hour, placing late reports by their own time."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return jobs.hourly_fleet(data.report_stream(), data.study, fresh_folder(spark, "live-hours")).catch_up()
 
 

@@ -1,5 +1,5 @@
 SELECT region, window_name, cell, lower(hex(cell)) AS cell_hex,
        count(DISTINCT mmsi) AS vessels, count(*) AS pings,
-       (quantile_disc(sog, 0.5) - quantile_disc(-sog, 0.5)) / 2 AS median_sog, avg(sog) AS avg_sog
+       median(sog) AS median_sog, avg(sog) AS avg_sog
 FROM cell_pings
 GROUP BY ALL

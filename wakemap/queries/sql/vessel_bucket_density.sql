@@ -6,6 +6,6 @@ SELECT region, window_name, cell,
             WHEN vessel_type IN (31, 32, 52) THEN 'tug/tow'
             ELSE 'other/unknown' END AS bucket,
        count(DISTINCT mmsi) AS vessels, count(*) AS pings,
-       (quantile_disc(sog, 0.5) - quantile_disc(-sog, 0.5)) / 2 AS median_sog, avg(sog) AS avg_sog
+       median(sog) AS median_sog, avg(sog) AS avg_sog
 FROM cell_pings
 GROUP BY ALL

@@ -15,8 +15,8 @@ from wakemap.sources.dataset import Dataset
 class Traffic(Dataset):
     """A dataset with its derived tables. ``windows`` limits the study to so many leading windows."""
 
-    def __init__(self, spark: SparkSession, folder: str, windows: int | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, windows: int | None = None, typed: bool = True) -> None:
+        super().__init__(spark, folder, typed)
         self._window_count = windows
 
     @cached_property

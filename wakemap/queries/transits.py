@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import materialize
-from wakemap.operators import raster
+from wakemap.execution import materialize, write_through
+from wakemap.operators import raster, tracks
 from wakemap.operators.grid import CELL_KEY
 from wakemap.plans import maps
 from wakemap.plans.warehouse import Warehouse
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def raster_clip(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the raster to each region's box, store it with its own origin, and read it back."""
     data, warehouse = Traffic(spark, folder), Warehouse.scratch(spark)
-    maps.clip_raster(warehouse, data.transit_pixels, data.study.regions)
+    maps.clip_raster(warehouse, data.transit_pixels, data.regions)
     return warehouse.raster_clips.read().drop("pixel_size")
 
 
@@ -44,3 +44,17 @@ def transit_background_lift(spark: SparkSession, folder: str) -> DataFrame:
     data = Traffic(spark, folder)
     by_label = raster.transit_by_label(raster.sample(data.commercial, data.transit_pixels))
     return raster.background_lift(by_label, data.transit_pixels, data.study.regions)
+
+
+def corridor_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the map from the raster's side: how much busy water each class covers, and how much it misses."""
+    data = Traffic(spark, folder)
+    return raster.corridor_coverage(data.commercial, data.transit_pixels, data.study.regions)
+
+
+def track_transit_raster(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a raster of the tracks through each pixel, free of speed and reporting rate, beside the known counts."""
+    data = Traffic(spark, folder)
+    stored = write_through(raster.georeferenced(raster.track_transits(tracks.track_steps(data.valid_reports))))
+    compared = stored.join(data.transit_pixels, ["px", "py"], "left")
+    return compared.selectExpr("px", "py", "tracks", "vessels", "transits AS known_transits")

@@ -8,12 +8,12 @@ from wakemap.queries.traffic import Traffic
 
 def daily_transceiver_split(spark: SparkSession, folder: str) -> DataFrame:
     """Count class A and class B vessels and type codes per day, to tell commercial from leisure swings."""
-    return fleet.daily_transceiver_split(Traffic(spark, folder).pings)
+    return fleet.daily_transceiver_split(Traffic(spark, folder, typed=False).pings)
 
 
 def daily_type_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Show which ship-type codes make up each day's fleet, by transceiver class."""
-    return fleet.daily_type_composition(Traffic(spark, folder).pings)
+    return fleet.daily_type_composition(Traffic(spark, folder, typed=False).pings)
 
 
 def label_composition(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +30,14 @@ def category_composition(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_fleet_size(spark: SparkSession, folder: str) -> DataFrame:
     """Track vessels and newcomers per day against an early-week baseline, to find holiday upticks."""
-    data = Traffic(spark, folder)
+    data = Traffic(spark, folder, typed=False)
     return fleet.daily_fleet_size(data.pings, data.study.windows)
 
 
 def vessel_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find the vessels that report several categories, some of which the commercial stratum counts twice."""
     data = Traffic(spark, folder)
-    return fleet.vessel_type_conflicts(data.valid_reports, data.study.vessel_types)
+    return fleet.vessel_type_conflicts(data.valid_reports, data.vessel_types)
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +52,4 @@ def position_jumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def stationary_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Turn pings into stays at rest, to tell persistent anchoring from passing stops."""
-    return tracks.stationary_stays(Traffic(spark, folder).pings)
+    return tracks.stationary_stays(Traffic(spark, folder, typed=False).pings)

@@ -9,10 +9,6 @@ from datetime import date, timedelta
 from wakemap.functions.cells import MAX_RESOLUTION
 
 DEFAULT_RESOLUTION = 8
-# The most rows of one settings table, and the most region-window pairs. Whatever is collected or
-# broadcast with a few rows per region, window or day is bounded by these.
-MAX_SETTINGS = 1000
-MAX_GRIDS = 50_000
 
 
 def _check_name(name: str) -> None:
@@ -103,9 +99,6 @@ class Study:
     thresholds: Thresholds = Thresholds()
 
     def __post_init__(self) -> None:
-        sizes = len(self.regions), len(self.windows)
-        if max(sizes) > MAX_SETTINGS or math.prod(sizes) > MAX_GRIDS:
-            raise ValueError(f"{sizes[0]} regions by {sizes[1]} windows are too many for one study; split it")
         keys = {
             "region names": (region.name for region in self.regions),
             "window names": (window.name for window in self.windows),

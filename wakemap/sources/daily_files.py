@@ -6,16 +6,13 @@ the rest: it judges the header, finds each column's place in it, and splits and
 All files go through one scan, however many different headers they have.
 """
 
-import posixpath
 from collections.abc import Callable, Sequence
-from fnmatch import fnmatchcase
 from functools import partial
 from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import local_rows, sql
+from wakemap.execution import local_rows, materialize, sql
 from wakemap.functions import planar
 from wakemap.functions.literals import text, texts
 from wakemap.sources import zstd_files
@@ -23,8 +20,6 @@ from wakemap.sources.folders import Folder
 from wakemap.sources.schemas import IDENTITY_COLUMNS, LEGACY_COLUMNS, PING_COLUMNS, PING_FIELDS, POSITION_COLUMNS
 
 ACCEPTED = "kind IN ('canonical', 'legacy')"
-# Up to this many compressed bytes per core, shuffling all the text costs little.
-SPREAD_BYTES = 8 << 20
 
 _TASK_BYTES = 64 << 20
 _FILE_PATTERN = "ais-????-??-??.csv.zst"
@@ -53,17 +48,20 @@ def _arrow_uri(folder: Folder) -> str:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The daily files at any depth below a ``folder``, with relative ``path``, ``date`` and ``length``.
 
-    This is only the listing; a file is opened by the task that gets its row.
+    This is only the listing, which tasks make for one feed's folder each. A file is opened by the task that
+    gets its row.
     """
     uri = _arrow_uri(Folder(spark, folder))
-    system, root = fs.FileSystem.from_uri(uri)
-    listing = [
-        (posixpath.relpath(file.path, root), file.size)
-        for file in system.get_file_info(fs.FileSelector(root, recursive=True))
-        if file.is_file and fnmatchcase(file.base_name, _FILE_PATTERN)
-    ]
-    files = local_rows(spark, listing, "path string, length bigint")
-    return files.selectExpr(f"{text(uri)} AS folder", "path", f"{file_day('path')} AS date", "length")
+    opened, schema = partial(zstd_files.list_folders, folder=uri, pattern=_FILE_PATTERN), zstd_files.LISTING_SCHEMA
+    top = local_rows(spark, [("", None)], schema).mapInArrow(partial(opened, deep=False), schema)
+    files = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(opened, deep=True), schema)
+    return materialize(files).selectExpr(f"{text(uri)} AS folder", "path", f"{file_day('path')} AS date", "length")
+
+
+def with_versions(files: DataFrame) -> DataFrame:
+    """Listed or packed files with what tells their versions apart: ``length``, and ``sha256`` or else null."""
+    defaults = {"length": "bigint(length(content))", "sha256": "string(NULL)", "date": file_day("path")}
+    return files.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in files.columns))
 
 
 def unpack(files: DataFrame, folder: str) -> str:
@@ -79,41 +77,25 @@ class _Workload:
     """Listed or packed files, measured so that their bytes can be shared out among the tasks."""
 
     def __init__(self, files: DataFrame) -> None:
-        self._files = files if "folder" in files.columns else files.selectExpr("*", "length(content) AS length")
-        self._cores = files.sparkSession.sparkContext.defaultParallelism
-        sizes = self._files.selectExpr("count(*)", "nvl(sum(length), 0)", "nvl(max(length), 0)")
-        self._count, self._total, self._largest = sizes.first()
-
-    def map(self, function: Callable, schema: str, condition: str = "true") -> DataFrame:
-        """Apply a function of :mod:`zstd_files` to the files that meet a condition."""
-        chosen = self._files.where(condition)
-        tasks = max(min(self._count, max(self._cores, self._total // _TASK_BYTES)), 1)
-        if "folder" in chosen.columns:
-            dealt = chosen.select("path", "folder").repartitionByRange(tasks, *sql("xxhash64(path)"))
-        elif self._total < 2 * self._cores * _TASK_BYTES:
-            # A table this small is scanned by too few tasks for the text that it unpacks to.
-            dealt = chosen.select("path", "content").repartition(tasks, "path")
-        else:
-            dealt = chosen.select("path", "content")
+        self._files = with_versions(files)
+        count, total = self._files.selectExpr("count(*)", "nvl(sum(length), 0)").first()
+        self._shares = max(files.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
+        self._tasks = max(min(count, self._shares), 1)
+
+    def map(self, function: Callable, schema: str) -> DataFrame:
+        """Apply a function of :mod:`zstd_files` to the files; to packed ones where their table is scanned."""
+        if "folder" not in self._files.columns:
+            return self._files.select("path", "content").mapInArrow(function, schema)
+        dealt = self._files.select("path", "folder").repartitionByRange(self._tasks, *sql("xxhash64(path)"))
         return dealt.mapInArrow(function, schema)
 
     def blocks(self, **options: object) -> DataFrame:
         """The files' text. One task has to decompress a whole file, but all may parse it.
 
-        Compressed size says little about a file full of repeats, so a small input is spread whole.
-        Of a large one, only the files that are well over a core's share are.
+        Compressed size says little about a file full of repeats, so the blocks of every file are spread.
         """
-        decompress = partial(self.map, partial(zstd_files.decompress, **options), zstd_files.BLOCK_SCHEMA)
-
-        def spread(blocks: DataFrame) -> DataFrame:
-            return blocks.repartition(self._cores, "path", "block_no")
-
-        share = 2 * self._total // self._cores
-        if self._total <= self._cores * SPREAD_BYTES:
-            return spread(decompress())
-        if self._largest <= share:
-            return decompress()
-        return decompress(f"length <= {share}").unionByName(spread(decompress(f"length > {share}")))
+        blocks = self.map(partial(zstd_files.decompress, **options), zstd_files.BLOCK_SCHEMA)
+        return blocks.repartition(self._shares, "path", "block_no")
 
 
 def digests(files: DataFrame) -> DataFrame:
@@ -203,7 +185,7 @@ def parse_reports(blocks: DataFrame) -> DataFrame:
 def parse_with_accounts(blocks: DataFrame) -> DataFrame:
     """Like :func:`parse_reports`, with an account of what was read riding on each block's first row.
 
-    That row, which is all null for a block without lines, has the block's count in ``rows_raw``.
+    That row has the block's count in ``rows_raw``; for a block without lines it is all null and not ``is_line``.
     Where it ``opens_file``, it also stands for the file and its ``kind``.
     """
     first = "nvl(line_no, 0) = 0"
@@ -212,8 +194,9 @@ def parse_with_accounts(blocks: DataFrame) -> DataFrame:
         .selectExpr("*", "size(lines) + screened_out AS block_lines")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("*", f"block_no = 0 AND {first} AS opens_file", f"if({first}, block_lines, 0) AS rows_raw")
+        .selectExpr("*", "line IS NOT NULL AS is_line")
     )
-    return _typed(lines, "path", "date", "kind", "opens_file", "rows_raw")
+    return _typed(lines, "path", "date", "kind", "opens_file", "rows_raw", "is_line")
 
 
 def column_type_probe(blocks: DataFrame) -> DataFrame:

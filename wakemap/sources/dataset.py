@@ -3,42 +3,31 @@
 import csv
 import json
 import tomllib
-from functools import cached_property
+from functools import cached_property, partial
 from operator import attrgetter
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import union
-from wakemap.settings import DEFAULT_RESOLUTION, MAX_SETTINGS, Region, Study, StudyWindow, VesselType
+from wakemap.execution import concurrently
+from wakemap.settings import DEFAULT_RESOLUTION, Region, Study, StudyWindow, VesselType
 from wakemap.sources import schemas
 
-_SETTINGS = {
-    "study_regions": schemas.STUDY_REGIONS,
-    "study_windows": schemas.STUDY_WINDOWS,
-    "vessel_types": schemas.VESSEL_TYPES,
-}
-
 
 class Dataset:
-    """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files.
+
+    A table is opened when it is first used. Unless ``typed``, the study goes without the ship-type lookup.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, typed: bool = True) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.typed = typed
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _settings(self) -> dict[str, list[Row]]:
-        """The rows of the three settings tables, fetched in one job."""
-        tables = (self._table(name, schema).selectExpr(f"struct(*) AS {name}") for name, schema in _SETTINGS.items())
-        rows = union(*tables).coalesce(1).take(len(_SETTINGS) * MAX_SETTINGS + 1)
-        found = {name: [row[name] for row in rows if row[name]] for name in _SETTINGS}
-        if oversized := [name for name in found if len(found[name]) > MAX_SETTINGS]:
-            raise ValueError(f"{oversized[0]} has more than {MAX_SETTINGS} rows; split the study into several")
-        return found
-
     @cached_property
     def reports(self) -> DataFrame:
         """Position reports as received, with the day of the file that brought them as ``date``."""
@@ -69,18 +58,28 @@ class Dataset:
         """The independent raster of yearly transits, one row per pixel."""
         return self._table("transit_pixels", schemas.TRANSIT_PIXELS)
 
+    @cached_property
+    def regions(self) -> tuple[Region, ...]:
+        """The checked regions, by name."""
+        rows = sorted(self._table("study_regions", schemas.STUDY_REGIONS).collect(), key=attrgetter("region"))
+        return tuple(Region(*row[:-1], DEFAULT_RESOLUTION if row.resolution is None else row.resolution) for row in rows)
+
+    @cached_property
+    def windows(self) -> tuple[StudyWindow, ...]:
+        """The checked windows, in the order of their ``seq``."""
+        rows = sorted(self._table("study_windows", schemas.STUDY_WINDOWS).collect(), key=attrgetter("seq"))
+        return tuple(StudyWindow(row.window_name, row.start_date, row.end_date) for row in rows)
+
+    @cached_property
+    def vessel_types(self) -> tuple[VesselType, ...]:
+        """The ship-type lookup, by code."""
+        return tuple(VesselType(*row) for row in sorted(self._table("vessel_types", schemas.VESSEL_TYPES).collect()))
+
     @cached_property
     def study(self) -> Study:
-        """The checked settings, with the default thresholds and the windows in the order of their ``seq``."""
-        regions, windows, vessel_types = self._settings().values()
-        return Study(
-            tuple(
-                Region(*row[:-1], DEFAULT_RESOLUTION if row.resolution is None else row.resolution)
-                for row in sorted(regions, key=attrgetter("region"))
-            ),
-            tuple(StudyWindow(w.window_name, w.start_date, w.end_date) for w in sorted(windows, key=attrgetter("seq"))),
-            tuple(VesselType(*row) for row in sorted(vessel_types)),
-        )
+        """The checked settings, with the default thresholds."""
+        tables = ("regions", "windows", "vessel_types") if self.typed else ("regions", "windows")
+        return Study(*concurrently(self.spark, *(partial(getattr, self, table) for table in tables)))
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Listings and small records on whatever file system the session's Hadoop settings reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -52,3 +52,30 @@ class Folder:
             stream.close()
         if not self._system.rename(draft, self._new_path(self._path, name)):
             raise OSError(f"could not create {self.uri}/{name}")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place below this folder, where nothing may be yet."""
+        target = self._new_path(self._path, new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._new_path(self._path, name), target):
+            raise OSError(f"could not move {name} to {self.uri}/{new_name}")
+
+
+class OwnFolders:
+    """Parquet tables that this object has written into new folders. It can remove these and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write a table at a ``path`` that must not exist."""
+        rows.write.mode("errorifexists").parquet(path)
+        self._made.add(path)
+
+    def remove(self, *paths: str) -> None:
+        """Remove those of the ``paths`` that :meth:`write` made."""
+        for path in self._made.intersection(paths):
+            folder = Folder(self._spark, path)
+            folder._system.delete(folder._path, True)
+            self._made.remove(path)

@@ -4,9 +4,8 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wakemap.execution import local_rows, materialize, sql, union
+from wakemap.execution import local_rows, union
 from wakemap.functions.literals import text
 from wakemap.sources.folders import Folder
 from wakemap.sources.schemas import CHART_FILES
@@ -16,8 +15,8 @@ log = logging.getLogger(__name__)
 # How deeply each geometry type nests its coordinates.
 _DEPTHS = {"Point": 1, "MultiPoint": 2, "LineString": 2, "MultiLineString": 3, "Polygon": 3, "MultiPolygon": 4}
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# A region's features are written as several collections once they are larger than this.
-SHEET_BYTES = 16 << 20
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+_FEATURE = '{"type":"Feature",'
 
 
 def read_layers(spark: SparkSession, layers: Iterable[tuple[str, str]]) -> DataFrame:
@@ -48,17 +47,23 @@ def features(documents: DataFrame) -> DataFrame:
     # The parser returns what it has read before an error, so a field behind the text proves that it is whole.
     wrapped = """concat('{"document":', geojson, ',"whole":true}')"""
     document = f"from_json({wrapped}, 'document struct<features:array<string>>, whole boolean', {_STRICT})"
+    texts = (
+        documents.selectExpr(*kept, f"inline(array({document}))")
+        .selectExpr(*kept, "posexplode(if(whole, document.features, NULL)) AS (feature_index, feature)")
+        .hint("rebalance", *kept, "feature_index")
+    )
+    return _parsed(texts)
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
     lacking = "CASE geometry_type " + " ".join(f"WHEN {text(k)} THEN {4 - n}" for k, n in _DEPTHS.items()) + " END"
     nested = f"concat(repeat('[', {lacking}), coordinates, repeat(']', {lacking}))"
     parts = f"""transform(from_json({nested}, 'array<array<array<array<double>>>>'), part -> transform(part,
         path -> transform(filter(path, p -> size(p) >= 2), p -> struct(p[0] AS lon, p[1] AS lat))))"""
     # Each level comes from a generator, so that no later filter makes Spark parse it a second time.
-    feature = [*kept, "feature_index", "properties", "geometry"]
+    feature = [*texts.drop("feature").columns, "properties", "geometry"]
     return (
-        documents.selectExpr(*kept, f"inline(array({document}))")
-        .selectExpr(*kept, "posexplode(if(whole, document.features, NULL)) AS (feature_index, feature)")
-        .hint("rebalance", *kept, "feature_index")
-        .selectExpr("*", "inline(array(from_json(feature, 'properties map<string,string>, geometry string')))")
+        texts.selectExpr("*", "inline(array(from_json(feature, 'properties map<string,string>, geometry string')))")
         .selectExpr(*feature, "inline(array(from_json(geometry, 'type string, coordinates string')))")
         .withColumnRenamed("type", "geometry_type")
         .selectExpr(*feature, "geometry_type", f"explode(array({parts})) AS parts")
@@ -75,28 +80,31 @@ def geometry_text(geometry_type: str, nested_coordinates: str) -> str:
     return f"to_json(struct({text(geometry_type)} AS type, {nested_coordinates} AS coordinates))"
 
 
-def write_collections(
-    shapes: DataFrame, folder: str, properties: Sequence[str], sheet_bytes: int = SHEET_BYTES
-) -> None:
-    """Write each ``region``'s ``geometry`` texts as a FeatureCollection in ``folder/region=…``.
+def _feature_texts(shapes: DataFrame, properties: Sequence[str]) -> DataFrame:
+    described = f"to_json(struct({', '.join(properties)}), map('ignoreNullFields', 'false'))"
+    feature = f"""concat({text(_FEATURE)}, '"properties":', {described}, ',"geometry":', geometry, '}}')"""
+    return shapes.selectExpr("region", f"{feature} AS feature")
 
-    A region too large for one document is dealt onto sheets of about ``sheet_bytes``, each a file
-    that is a whole collection, so no task has to hold a region.
-    """
-    feature = f"""concat('{{"type":"Feature","properties":',
-        to_json(struct({", ".join(properties)}), map('ignoreNullFields', 'false')), ',"geometry":', geometry, '}}')"""
-    texts = materialize(shapes.selectExpr("region", f"{feature} AS feature"))
-    sheets = texts.groupBy("region").agg(*sql(f"ceil(sum(octet_length(feature)) / {sheet_bytes}) AS sheets"))
-    collections = (
-        texts.join(F.broadcast(sheets), "region")
-        .groupBy(*sql("region", "pmod(xxhash64(feature), sheets)"))
-        .agg(*sql("sort_array(collect_list(feature)) AS texts"))
-        .selectExpr("region", "'FeatureCollection' AS type", "transform(texts, t -> parse_json(t)) AS features")
-    )
-    collections.write.partitionBy("region").option("maxRecordsPerFile", 1).json(folder)
 
+def write_features(shapes: DataFrame, folder: str, properties: Sequence[str]) -> None:
+    """Write each ``region``'s ``geometry`` texts in ``folder/region=…`` as GeoJSON lines: one feature per line."""
+    _feature_texts(shapes, properties).hint("rebalance", "region").write.partitionBy("region").text(folder)
 
-def read_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`features` that :func:`write_collections` wrote, with their ``region``."""
-    documents = spark.read.schema("geojson string, region string").text(folder)
-    return features(documents if documents.inputFiles() else documents.limit(0))
+
+def write_collections(shapes: DataFrame, folder: str, properties: Sequence[str]) -> None:
+    """Write each ``region``'s ``geometry`` texts in ``folder/region=…`` as one file with one FeatureCollection.
+
+    The opening, every feature and the closing are lines of their own, so a region of any size is streamed.
+    """
+    in_order = "OVER (PARTITION BY region ORDER BY feature)"
+    before = f"if(lag(true) {in_order} IS NULL, {text(_OPENING)} || '\\n', '')"
+    after = f"if(lead(true) {in_order} IS NULL, '\\n' || {text(_CLOSING)}, ',')"
+    lines = _feature_texts(shapes, properties).selectExpr("region", f"concat({before}, feature, {after})")
+    lines.write.partitionBy("region").option("maxRecordsPerFile", 0).text(folder)
+
+
+def read_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The features that :func:`write_features` or :func:`write_collections` wrote, with their ``region``."""
+    lines = spark.read.schema("line string, region string").text(folder)
+    lines = (lines if lines.inputFiles() else lines.limit(0)).where(f"startswith(line, {text(_FEATURE)})")
+    return _parsed(lines.selectExpr("region", "trim(TRAILING ',' FROM line) AS feature"))

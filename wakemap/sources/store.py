@@ -7,19 +7,22 @@ that it finished::
     pings/_finished/20250807T101500123456-9f2c41d0.json
 
 Readers take each unit from the last run that finished it. So a run that stops half-way changes
-nothing, a unit can be finished with no rows, and no file is ever overwritten or removed.
+nothing, a unit can be finished with no rows, and no file is ever overwritten or removed. Tables
+that must agree with each other share a folder of records, and are published by a single one.
 """
 
+import csv
+import io
 import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.execution import local_rows
+from wakemap.execution import concurrently, local_rows
 from wakemap.functions.literals import among, any_of, on_days, text
 from wakemap.sources.folders import Folder
 
@@ -55,62 +58,78 @@ def _column_names(schema: str) -> list[str]:
 
 
 class PartitionedTable:
-    """A Parquet table whose unit of work is one combination of its partition ``keys``."""
+    """A Parquet table whose unit of work is one combination of its partition ``keys``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
+    ``joint`` is the folder for the records of runs that wrote it together with other tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], joint: str | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.name = root.rpartition("/")[2]
         self.schema = schema
         self.keys = tuple(keys)
+        self.joint = joint
         self.columns = _column_names(schema)
         self._units_of: dict[str, list[Unit]] = {}
 
     @cached_property
-    def _records(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/_finished")
+    def _records(self) -> list[Folder]:
+        return [Folder(self.spark, path) for path in (f"{self.root}/_finished", self.joint) if path]
+
+    def runs(self) -> dict[str, list[Unit]]:
+        """Every published run, oldest first, with the units that it finished."""
+        for folder in self._records:
+            for name in folder.names():
+                run = name.removesuffix(".json")
+                if name != run and run not in self._units_of:
+                    record = json.loads(folder.read_text(name))
+                    units = record.get(self.name, []) if isinstance(record, dict) else record
+                    self._units_of[run] = [tuple(unit) for unit in units]
+        return {run: units for run, units in sorted(self._units_of.copy().items()) if units}
 
     def finished(self) -> dict[Unit, str]:
         """Every finished unit, with the run that holds its rows."""
-        for name in self._records.names():
-            run = name.removesuffix(".json")
-            if name != run and run not in self._units_of:
-                self._units_of[run] = [tuple(unit) for unit in json.loads(self._records.read_text(name))]
-        return {unit: run for run in sorted(self._units_of) for unit in self._units_of[run]}
+        return {unit: run for run, units in self.runs().items() for unit in units}
+
+    def next_run(self) -> str:
+        """A name for a run that will outrank all so far."""
+        return new_run(self.runs())
 
     def pending(self, units: Iterable[Unit], force: bool = False) -> list[Unit]:
         """Those of the units that no run has finished, or all of them if forced."""
         finished = {} if force else self.finished()
         return [unit for unit in units if unit not in finished]
 
-    def read(self, units: Iterable[Unit] | None = None) -> DataFrame:
-        """The rows of the given units, or of all, as far as they are finished."""
+    def holders(self, units: Iterable[Unit] | None = None) -> tuple[list[str], str]:
+        """The runs that hold the given units, or all, and a predicate for those units' rows among theirs."""
         finished = self.finished()
         wanted = defaultdict(list)
         for unit in finished.keys() if units is None else finished.keys() & set(units):
             wanted[finished[unit]].append(unit)
-        if not wanted:
+        return list(wanted), any_of(f"run = {text(run)} AND {unit_filter(self.keys, own)}" for run, own in wanted.items())
+
+    def read(self, units: Iterable[Unit] | None = None) -> DataFrame:
+        """The rows of the given units, or of all, as far as they are finished."""
+        runs, current = self.holders(units)
+        if not runs:
             return local_rows(self.spark, [], self.schema)
-        return (
-            self.spark.read.schema(f"{self.schema}, run string")
-            .option("basePath", self.root)
-            .parquet(*map(self.run_folder, wanted))
-            .where(any_of(f"run = {text(run)} AND {unit_filter(self.keys, own)}" for run, own in wanted.items()))
-            .selectExpr(*self.columns)
-        )
+        reader = self.spark.read.schema(f"{self.schema}, run string").option("basePath", self.root)
+        return reader.parquet(*map(self.run_folder, runs)).where(current).selectExpr(*self.columns)
 
-    def write(self, rows: DataFrame, units: Sequence[Unit]) -> str:
+    def write(self, rows: DataFrame, units: Sequence[Unit], run: str | None = None) -> str:
         """Store the rows of the units as a new run, which stays unseen until it is published.
 
         Rebalancing gives a small partition one file and cuts a hot one into files of even size.
         """
-        run = new_run(set(self.finished().values()))
+        run = run or self.next_run()
         balanced = rows.where(unit_filter(self.keys, units)).selectExpr(*self.columns).hint("rebalance", *self.keys)
         balanced.write.partitionBy(*self.keys).parquet(self.run_folder(run))
         return run
 
     def publish(self, run: str, units: Sequence[Unit]) -> None:
         """Mark the units as finished by a run, all at once. Those without rows in it become empty."""
-        self._records.create_text(f"{run}.json", json.dumps(sorted(units)))
+        self._records[0].create_text(f"{run}.json", json.dumps(sorted(units)))
 
     def replace(self, rows: DataFrame, units: Sequence[Unit]) -> None:
         """Write and publish the units."""
@@ -123,22 +142,33 @@ class PartitionedTable:
     def superseded(self) -> list[str]:
         """The folders of runs whose every unit was redone, for a retention job to clear away."""
         current = set(self.finished().values())
-        return [self.run_folder(run) for run in sorted(self._units_of) if run not in current]
+        return [self.run_folder(run) for run in self.runs() if run not in current]
+
+
+def replace_together(tables: Sequence[PartitionedTable], rows: Sequence[DataFrame], units: Sequence[Unit]) -> None:
+    """Write the same units of tables with one ``joint`` folder, and publish them all or none."""
+    (joint,), spark = {table.joint for table in tables}, tables[0].spark
+    run = new_run(run for table in tables for run in table.runs())
+    concurrently(spark, *(partial(table.write, own, units, run) for table, own in zip(tables, rows, strict=True)))
+    Folder(spark, joint).create_text(f"{run}.json", json.dumps({table.name: sorted(units) for table in tables}))
 
 
 class Ledger:
-    """An append-only CSV record of work done, one file per run."""
+    """An append-only CSV record of work done, with a folder per run.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    The ledger of a ``table`` shows only the runs that were published there, so work that was stopped leaves no entry.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, table: PartitionedTable | None = None) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.table = table
+        self.columns = _column_names(schema)
 
     def append(self, run: str, entries: DataFrame) -> None:
-        """Add a run's entries, all with the same ``ran_at`` in whole UTC seconds."""
-        ran_at = text(datetime.now(UTC).isoformat(timespec="seconds"))
-        stamped = entries.selectExpr(f"{ran_at} AS ran_at", *_column_names(self.schema))
-        stamped.coalesce(1).write.csv(
+        """Add any number of entries for a run, all with the same ``ran_at`` in whole UTC seconds."""
+        entries.selectExpr(f"{text(_now())} AS ran_at", *self.columns).hint("rebalance").write.csv(
             f"{self.root}/run={run}",
             header=True,
             escape='"',
@@ -146,9 +176,28 @@ class Ledger:
             ignoreTrailingWhiteSpace=False,
         )
 
-    def read(self) -> DataFrame:
-        """All entries, with ``ran_at`` and the ``run`` that made them."""
+    def append_rows(self, run: str, entries: Iterable[Sequence]) -> None:
+        """The same for a few entries at hand, without a Spark job."""
+        content, ran_at = io.StringIO(), _now()
+        lines = [("ran_at", *self.columns), *((ran_at, *entry) for entry in entries)]
+        csv.writer(content, lineterminator="\n").writerows(lines)
+        Folder(self.spark, f"{self.root}/run={run}").create_text("entries.csv", content.getvalue())
+
+    def read(self, runs: Iterable[str] | None = None) -> DataFrame:
+        """The entries of the given runs, or of all, with ``ran_at`` and the ``run`` that made them."""
         schema = f"ran_at timestamp, {self.schema}, run string"
-        if not Folder(self.spark, self.root).exists():
+        present = {name.removeprefix("run=") for name in Folder(self.spark, self.root).names()}
+        present &= self.table.runs().keys() if self.table else present
+        folders = [f"{self.root}/run={run}" for run in sorted(present if runs is None else present.intersection(runs))]
+        if not folders:
             return local_rows(self.spark, [], schema)
-        return self.spark.read.csv(self.root, schema=schema, header=True, escape='"')
+        return self.spark.read.option("basePath", self.root).csv(folders, schema=schema, header=True, escape='"')
+
+    def current(self, units: Iterable[Unit] | None = None) -> DataFrame:
+        """The entries that describe what the table now holds for the given units, or for all."""
+        runs, current = self.table.holders(units)
+        return self.read(runs).where(current)
+
+
+def _now() -> str:
+    return datetime.now(UTC).isoformat(timespec="seconds")

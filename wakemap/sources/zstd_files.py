@@ -9,6 +9,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = "path string, block_no int, header binary, block binary, screened_out int"
 _BLOCKS = pa.schema({"path": "utf8", "block_no": "i4", "header": "binary", "block": "binary", "screened_out": "i4"})
+LISTING_SCHEMA = "path string, length bigint"
+_LISTING = pa.schema({"path": "utf8", "length": "i8"})
 # How many blocks' worth of text a task holds back while it does not yet know that a file is whole.
 _HELD_BLOCKS = 16
 
@@ -63,6 +66,22 @@ class Screen(NamedTuple):
         return b"".join(block[start:end] for start, end in zip(starts, ends)), len(lon) - len(starts)
 
 
+def list_folders(batches: Iterator[pa.RecordBatch], folder: str, pattern: str, deep: bool) -> Iterator[pa.RecordBatch]:
+    """From rows of :data:`LISTING_SCHEMA` to the same with each folder, which has no ``length``, opened.
+
+    Its files that match the ``pattern`` take its place, with its own folders or, if ``deep``, with their files.
+    """
+    system, root = fs.FileSystem.from_uri(folder)
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid()).cast(_LISTING)
+        for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
+            entries = system.get_file_info(fs.FileSelector(posixpath.join(root, path), recursive=deep))
+            files = [entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern)]
+            folders = [] if deep else [entry for entry in entries if entry.type == fs.FileType.Directory]
+            found = [{"path": posixpath.relpath(entry.path, root), "length": entry.size} for entry in files + folders]
+            yield pa.RecordBatch.from_pylist(found, _LISTING)
+
+
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Opener]]:
     locate = cache(fs.FileSystem.from_uri)
     for batch in batches:

@@ -4,14 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakemap.execution import BROADCAST_ROWS
+from wakemap.functions.literals import text
 from wakemap.operators import cleaning
 from wakemap.operators.grid import CELL_KEY
 from wakemap.settings import Study
 from wakemap.sources.schemas import CLEAN_PINGS
 from wakemap.streaming import running
-from wakemap.streaming.sinks import UpsertTable
+from wakemap.streaming.sinks import TallyTable, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -42,27 +45,45 @@ def ingest(reports: DataFrame, study: Study, root: str) -> StreamingJob:
     )
 
 
-def _upserting(updates: DataFrame, keys: Sequence[str], root: str) -> StreamingJob:
-    table = UpsertTable(updates.sparkSession, f"{root}/table", updates.schema, keys)
-    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamingJob(writer.option("checkpointLocation", f"{root}/checkpoint"), table.read)
+def _upserting(reports: DataFrame, aggregate: running.Aggregate, keys: Sequence[str], root: str) -> StreamingJob:
+    """Each batch is read once, into the stored tallies. The results in its scope are then worked out anew."""
+    spark = reports.sparkSession
+    nothing = aggregate.tally(spark.createDataFrame([], reports.schema))
+    tallies = TallyTable(spark, f"{root}/tallies", nothing.schema, aggregate.counts)
+    results = UpsertTable(spark, f"{root}/table", aggregate.finish(nothing).schema, keys)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        tallies.add(aggregate.tally(batch), batch_id)
+        touched = _within(tallies.newest().select(*aggregate.scope).distinct())
+        results.upsert(aggregate.finish(tallies.read(touched)), batch_id)
+
+    return StreamingJob(reports.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint"), results.read)
+
+
+def _within(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows that match one of ``scope``. The range of its last column lets a scan skip older segments."""
+    name, kind = scope.dtypes[-1]
+    count, low, high = scope.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").first()
+    in_range = f"{name} BETWEEN CAST({text(low)} AS {kind}) AND CAST({text(high)} AS {kind})" if count else "false"
+    lookup = F.broadcast(scope) if count <= BROADCAST_ROWS else scope
+    return lambda rows: rows.where(in_range).join(lookup, scope.columns, "left_semi")
 
 
 def funnel(reports: DataFrame, study: Study, root: str) -> StreamingJob:
     """Keep the ingest funnel of every region and day up to date."""
-    return _upserting(running.funnel(reports, study), ("region", "date"), root)
+    return _upserting(reports, running.funnel(study), ("region", "date"), root)
 
 
 def grid_cells(reports: DataFrame, study: Study, root: str) -> StreamingJob:
     """Keep the exact density grid of every region and window up to date."""
-    return _upserting(running.grid_cells(reports, study), CELL_KEY, root)
+    return _upserting(reports, running.grid_cells(study), CELL_KEY, root)
 
 
 def hourly_fleet(reports: DataFrame, study: Study, root: str) -> StreamingJob:
     """Keep the counts of every region and clock hour up to date."""
-    return _upserting(running.hourly_fleet(reports, study), ("region", "hour_start"), root)
+    return _upserting(reports, running.hourly_fleet(study), ("region", "hour_start"), root)
 
 
 def label_traffic(reports: DataFrame, study: Study, class_map: DataFrame, root: str) -> StreamingJob:
     """Keep the daily commercial use of each class of a finished map up to date."""
-    return _upserting(running.label_traffic(reports, study, class_map), ("region", "date", "label"), root)
+    return _upserting(reports, running.label_traffic(study, class_map), ("region", "date", "label"), root)

@@ -1,86 +1,85 @@
-"""Exact running aggregates over a stream of reports, for output in update mode.
+"""Exact running aggregates over a stream of reports.
 
-Reports can arrive days late and must still count, so no watermark is set and state is kept for as
-long as the study runs. The study's windows bound it: reports of other days never reach the state.
-A stream allows no distinct count, so pings are united with first sightings and both are counted.
+Reports can arrive days late and must still count, so nothing may be forgotten while a study runs. That is too much
+for any executor's memory. Distinct counts and medians follow from tallies that add up, so each batch is reduced
+to such tallies, which are kept in a stored table, and the results that it touches are worked out from there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakemap.execution import broadcast_if_small, sql, union
+from wakemap.execution import broadcast_if_small, sql
 from wakemap.functions import clock
 from wakemap.functions.reports import RESTING_SOG
 from wakemap.functions.ship_types import is_commercial
 from wakemap.operators import cleaning, grid
 from wakemap.operators.classify import IS_COMMERCIAL
-from wakemap.operators.scope import REGION_WINDOW
 from wakemap.settings import Study
 
 
-def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of the columns once, in the batch in which it first appears.
+class Aggregate(NamedTuple):
+    """``tally`` reduces reports to rows whose ``counts`` add up, and ``finish`` makes the results from such rows.
 
-    Streaming deduplication has no map-side step of its own, so repeats are thinned out in every
-    Arrow batch first; otherwise all pings of one much-used id would be shuffled to one task.
+    A result depends only on the tallies that agree with it in the ``scope`` columns.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    tally: Callable[[DataFrame], DataFrame]
+    counts: tuple[str, ...]
+    scope: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame]
 
-    chosen = rows.select(*columns)
-    return chosen.mapInArrow(thin, chosen.schema).dropDuplicates()
 
-
-def funnel(reports: DataFrame, study: Study) -> DataFrame:
+def funnel(study: Study) -> Aggregate:
     """Raw, in-box and clean counts per region and day."""
-    dated = cleaning.on_study_days(reports, study)
-    counted = cleaning.funnel(dated.selectExpr("date", "1L AS rows_raw"), dated, study.regions)
-    return counted.select(*cleaning.FUNNEL_COLUMNS)
-
-
-def grid_cells(reports: DataFrame, study: Study) -> DataFrame:
-    """The density grid. Its state is a speed histogram per cell and a key per vessel and cell."""
-    pings = grid.cell_pings(cleaning.clean_pings(reports, study), study)
-    # A median makes Spark sort by the keys, which is far quicker with the most varied one first.
-    return (
-        union(pings.select(*grid.CELL_KEY, "sog"), first_sightings(pings, *grid.CELL_KEY, "mmsi"))
-        .groupBy("cell", *REGION_WINDOW)
-        .agg(*sql("count(mmsi) AS vessels", "count(sog) AS pings", "median(sog) AS median_sog", "avg(sog) AS avg_sog"))
+    return Aggregate(
+        lambda reports: cleaning.ingest_funnel(reports, study), cleaning.FUNNEL_COUNTS, ("region", "date"), lambda sums: sums
     )
 
 
-def hourly_fleet(reports: DataFrame, study: Study) -> DataFrame:
-    """Pings, distinct fixes and vessels per region and clock hour of the fix."""
+def grid_cells(study: Study) -> Aggregate:
+    """The density grid, from the pings per cell and speed and per cell and vessel."""
+
+    def tally(reports: DataFrame) -> DataFrame:
+        return grid.tallies(grid.index_pings(cleaning.clean_pings(reports, study), study), study)
+
+    def finish(tallies: DataFrame) -> DataFrame:
+        return grid.grids_of_tallies(tallies, study, [()])[0].drop("cell_hex")
+
+    return Aggregate(tally, ("pings",), ("region", "cell"), finish)
+
+
+def hourly_fleet(study: Study) -> Aggregate:
+    """Pings, distinct fixes and vessels per region and clock hour of the fix, from the pings per fix."""
     keys = ("region", "hour_start")
-    pings = (
-        cleaning.clean_pings(reports, study)
-        .where("base_date_time IS NOT NULL")
-        .selectExpr("*", f"{clock.hour_start('base_date_time')} AS hour_start")
-    )
-    fixes = first_sightings(pings, *keys, "mmsi", "base_date_time").drop("mmsi")
-    return (
-        union(pings.select(*keys, "sog"), fixes, first_sightings(pings, *keys, "mmsi"))
-        .groupBy(*keys)
-        .agg(*sql("count(sog) AS pings", "count(base_date_time) AS fixes", "count(mmsi) AS vessels"))
-    )
 
+    def tally(reports: DataFrame) -> DataFrame:
+        timed = cleaning.clean_pings(reports, study).where("base_date_time IS NOT NULL")
+        fix = ("region", f"{clock.hour_start('base_date_time')} AS hour_start", "mmsi", "base_date_time")
+        return timed.groupBy(*sql(*fix)).agg(*sql("count(*) AS pings"))
 
-def label_traffic(reports: DataFrame, study: Study, class_map: DataFrame) -> DataFrame:
+    def finish(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*keys).agg(*sql("sum(pings) AS pings", "count(*) AS fixes", "count(DISTINCT mmsi) AS vessels"))
+
+    return Aggregate(tally, ("pings",), keys, finish)
+
+
+def label_traffic(study: Study, class_map: DataFrame) -> Aggregate:
     """Commercial pings, stopped pings and vessels per region, day and class of one window's ``class_map``."""
-    keys = ("region", "date", "label")
+    keys, counts = ("region", "label", "date"), ("pings", "stopped_pings")
     labels = broadcast_if_small(class_map.where(IS_COMMERCIAL).select("region", "cell", "label"))
-    commercial = cleaning.clean_pings(reports, study).where(is_commercial(study.vessel_types))
-    pings = (
-        grid.index_pings(commercial, study)
-        .join(labels, ["region", "cell"], "left")
-        .selectExpr("region", "date", "nvl(label, 'unmapped') AS label", "mmsi", "sog")
-    )
-    return (
-        union(pings.select(*keys, "sog"), first_sightings(pings, *keys, "mmsi"))
-        .groupBy(*keys)
-        .agg(*sql("count(sog) AS pings", f"count_if(sog < {RESTING_SOG}) AS stopped_pings", "count(mmsi) AS vessels"))
-    )
+
+    def tally(reports: DataFrame) -> DataFrame:
+        commercial = cleaning.clean_pings(reports, study).where(is_commercial(study.vessel_types))
+        return (
+            grid.index_pings(commercial, study)
+            .join(labels, ["region", "cell"], "left")
+            .groupBy(*sql("region", "date", "nvl(label, 'unmapped') AS label", "mmsi"))
+            .agg(*sql("count(*) AS pings", f"count_if(sog < {RESTING_SOG}) AS stopped_pings"))
+        )
+
+    def finish(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*keys).agg(*sql(*(f"sum({name}) AS {name}" for name in counts), "count(*) AS vessels"))
+
+    return Aggregate(tally, counts, keys, finish)

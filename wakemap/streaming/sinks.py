@@ -1,35 +1,103 @@
-"""A stored table that a stream keeps up to date."""
+"""Stored tables that a stream keeps up to date, batch by batch."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakemap.execution import local_rows, sql
-from wakemap.sources.folders import Folder
+from wakemap.sources.folders import Folder, OwnFolders
 
+# This many segments of like size are merged into one.
+MERGE_WIDTH = 4
 
-class UpsertTable:
-    """Parquet rows with a key, of which the version from the highest batch counts.
 
-    An upsert appends only the rows that changed, so its cost does not grow with the table. A batch
-    that is replayed after a stop appends the same rows again, which changes nothing for a reader.
+class _Segment(NamedTuple):
+    """A folder with the merged rows of the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    name: str
+
+
+class MergedTable:
+    """Parquet rows with a key, to which every batch adds a segment. ``combine`` merges a column's values for a key.
+
+    Segments of like size are merged as they pile up, so a reader opens only a few, and a row is rewritten only a
+    few times. A segment counts once it is written to its end, and a batch that is replayed after a stop is ignored.
+    Merged-away segments that this object wrote are removed one merge later, which gives readers time to finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], combine: Callable[[str], str]
+    ) -> None:
         self.spark = spark
         self.root = root
-        self.schema = schema.toNullable().toDDL()
+        self.schema = f"{schema.toNullable().toDDL()}, batch_id bigint"
         self.keys = tuple(keys)
-        self.values = [name for name in schema.names if name not in keys]
+        self._merged = [f"{combine(name)} AS {name}" for name in schema.names if name not in keys]
+        self._own = OwnFolders(spark)
+        self._superseded: list[_Segment] = []
+
+    def segments(self) -> list[_Segment]:
+        """The finished segments that no wider one covers, oldest first."""
+        folder, live = Folder(self.spark, self.root), []
+        found = [_Segment(*map(int, name.split("-")[:2]), name) for name in folder.names() if name[0].isdigit()]
+        for segment in sorted(found, key=lambda segment: (segment.first, -segment.last)):
+            if (not live or segment.last > live[-1].last) and folder.exists(f"{segment.name}/_finished"):
+                live.append(segment)
+        return live
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, at most one per key."""
+        live = self.segments()
+        if live and live[-1].last >= batch_id:
+            return
+        # Merging comes first, so that the newest batch can always be read by itself.
+        while len(live) >= MERGE_WIDTH and len({segment.last - segment.first for segment in live[-MERGE_WIDTH:]}) == 1:
+            self._own.remove(*(f"{self.root}/{segment.name}" for segment in self._superseded))
+            live, self._superseded = live[:-MERGE_WIDTH], live[-MERGE_WIDTH:]
+            merged = self._merge(self._versions(self._superseded))
+            live.append(self._write(merged, self._superseded[0].first, self._superseded[-1].last))
+        self._write(rows, batch_id, batch_id)
+
+    def newest(self) -> DataFrame:
+        """The rows that the last batch added."""
+        return self._versions(self.segments()[-1:]).drop("batch_id")
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The merged row of every key, or of the keys that ``narrow`` keeps."""
+        return self._merge(narrow(self._versions(self.segments())))
+
+    def _versions(self, segments: Sequence[_Segment]) -> DataFrame:
+        folders = [f"{self.root}/{segment.name}" for segment in segments]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else local_rows(self.spark, [], self.schema)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(*sql(*self._merged))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Segment:
+        segment = _Segment(first, last, f"{first}-{last}-{uuid.uuid4().hex[:8]}")
+        self._own.write(rows.selectExpr("*", f"{last}L AS batch_id"), f"{self.root}/{segment.name}")
+        Folder(self.spark, f"{self.root}/{segment.name}").create_text("_finished", "")
+        return segment
+
+
+class UpsertTable(MergedTable):
+    """Of a key's rows, that from the highest batch counts."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> None:
+        super().__init__(spark, root, schema, keys, "max_by({}, batch_id)".format)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new state of the rows that a batch changed."""
-        changed.selectExpr("*", f"{batch_id}L AS batch_id").hint("rebalance").write.mode("append").parquet(self.root)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        if not Folder(self.spark, self.root).exists():
-            return local_rows(self.spark, [], self.schema)
-        versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.root)
-        return versions.groupBy(*self.keys).agg(*sql(*(f"max_by({name}, batch_id) AS {name}" for name in self.values)))
+        self.add(changed, batch_id)
+
+
+class TallyTable(MergedTable):
+    """A key's rows are counts, which add up."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, counts: Sequence[str]) -> None:
+        super().__init__(spark, root, schema, [name for name in schema.names if name not in counts], "sum({})".format)
