@@ -45,7 +45,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     text stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return remove_spans(docs, repeated_spans(docs)).withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
+    cut = remove_spans(docs, repeated_spans(docs))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

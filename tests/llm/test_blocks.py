@@ -23,7 +23,8 @@ def test_packing_restores_every_array():
         "floats": np.array([0.5, 1.5, np.inf], np.float32),
     }
     restored = unpack(pack(arrays))
-    assert all(restored[name].dtype == held.dtype and np.array_equal(restored[name], held) for name, held in arrays.items())
+    for name, held in arrays.items():
+        assert restored[name].dtype == held.dtype and np.array_equal(restored[name], held)
 
 
 @pytest.mark.parametrize("fan_out", [3, 512])

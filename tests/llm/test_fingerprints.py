@@ -21,7 +21,8 @@ def compared(spark):
     dice = random.Random(6)
     lines = [prose(dice, 8) for _ in range(20_000)]
     pairs = [(None, None), (None, ""), (" \n\n", "a"), ("a\nb", "b\r\n\n a"), ("a\n" * 500, "a\n" * 498), ("a", None)]
-    pairs += [("\n".join(lines), "\n".join(lines[3:] + ["new"])), ("\n".join(lines[:3000]), "\n".join(lines[2000:6000]))]
+    pairs += [("\n".join(lines), "\n".join([*lines[3:], "new"]))]
+    pairs += [("\n".join(lines[:3000]), "\n".join(lines[2000:6000]))]
     pairs += [tuple("\n".join(dice.choices(lines[:50], k=dice.randint(0, 60))) for _ in "ab") for _ in range(300)]
     versions = documents(spark, pairs + pairs[:6], SCHEMA)
     prints = versions.select("old", "new", fingerprint("old").alias("before"), fingerprint("new").alias("after"))

@@ -64,7 +64,7 @@ def test_dropping_keeps_the_first_of_each_class_with_its_columns(spark):
     docs = documents(spark, [(3, "a b c"), (2, "A b c"), (2, "A b c"), (5, "d"), (None, "e")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.text, row.class_id) for row in kept.collect()) == [(2, "A b c", "extra"), (5, "d", "extra")]
+    assert sorted(kept.select("doc_id", "text", "class_id").collect()) == [(2, "A b c", "extra"), (5, "d", "extra")]
 
 
 def test_no_documents_give_no_classes(spark):

@@ -71,7 +71,8 @@ def test_exactly_the_later_copies_of_long_passages_are_found(corpus, spans):
 def test_every_span_has_its_stated_similarity_to_a_passage_of_an_earlier_document(corpus, spans):
     texts, _ = corpus
     for doc_id, (span,) in spans.items():
-        own, source = set(shingle_list(texts[doc_id].encode()[span.start : span.end])), shingle_list(texts[span.source_id])
+        own = set(shingle_list(texts[doc_id].encode()[span.start : span.end]))
+        source = shingle_list(texts[span.source_id])
         places = [place for place, shingle in enumerate(source) if shingle in own]
         passage = set(source[places[0] : places[-1] + 1])
         assert span.source_id < doc_id and span.similarity == len(own & passage) / len(own | passage) >= 0.8

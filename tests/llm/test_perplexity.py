@@ -93,7 +93,7 @@ def test_counts_and_base_scores_are_those_of_the_training_texts(texts, scores):
         row, tokens = scores[doc_id], tokens_of(text)
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
         assert row[1:5] == (doc_id >= HELD_OUT, len(tokens), sum(token in counts for token in tokens), counts.total())
-        assert row.base_score == pytest.approx(base) and row.perplexity == pytest.approx(10 ** (-row.score / len(tokens)))
+        assert (row.base_score, row.perplexity) == pytest.approx((base, 10 ** (-row.score / len(tokens))))
 
 
 def test_held_out_scores_beat_word_counts_and_agree_with_the_textbook_sampler(texts, scores):

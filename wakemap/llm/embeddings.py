@@ -66,7 +66,8 @@ class _Tables:
 def encode(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rotated unit vectors, padded to a multiple of 64 components; their packed signs; and the factors."""
     dimensions = vectors.shape[1]
-    basis, triangle = np.linalg.qr(np.random.default_rng([seed, 0]).normal(size=(-(-dimensions // 64) * 64, dimensions)))
+    bits = -(-dimensions // 64) * 64
+    basis, triangle = np.linalg.qr(np.random.default_rng([seed, 0]).normal(size=(bits, dimensions)))
     rotated = _unit(vectors) @ (basis * np.sign(np.diag(triangle))).T
     return rotated, np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
 
@@ -99,7 +100,7 @@ def near_duplicate_vectors(vectors: DataFrame, match: VectorMatch = VectorMatch(
         tables = _tables_for(distinct.count(), match)
         coded = scratch.store(_with_codes(distinct, tables))
 
-        seats = coded.selectExpr("vec_id", "code", "factor", "query", "step", "posexplode(buckets) AS (table_no, bucket)")
+        seats = coded.selectExpr("* EXCEPT (embedding, copies, buckets)", "posexplode(buckets) AS (table_no, bucket)")
         sizes = seats.groupBy("table_no", "bucket").agg(F.ceil(F.count("*") / match.tile_rows).alias("tiles"))
         seats = seats.join(lookup_side(scratch.store(sizes.where("tiles > 1"))), ["table_no", "bucket"], "left")
         seats = seats.selectExpr(

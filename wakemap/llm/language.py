@@ -63,7 +63,8 @@ def learn_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, more than there are languages")
     shares = [(name, number, sample_per_language / rows) for number, (name, rows) in enumerate(sizes)]
-    sample = labelled.join(F.broadcast(local_rows(docs.sparkSession, shares, "lang string, id long, share double")), "lang")
+    shares = local_rows(docs.sparkSession, shares, "lang string, id long, share double")
+    sample = labelled.join(F.broadcast(shares), "lang")
     sample = sample.where("shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53) < share").select("id", "text")
 
     words = sample.mapInArrow(_word_counter(), "language long, word string, count long")

@@ -114,7 +114,8 @@ def _tokens(match: PassageMatch, block: Arrays) -> Arrays:
         hashes, offsets = shingles(words, match.shingle_words)
         long = np.flatnonzero(np.diff(words.offsets) >= match.min_words)
         counts = np.diff(offsets)[long]
-        slots, word, base = offsets_of(counts + 1), ranges(words.offsets[long], counts), texts.offsets[long].repeat(counts)
+        slots = offsets_of(counts + 1)
+        word, base = ranges(words.offsets[long], counts), texts.offsets[long].repeat(counts)
         place, part = ranges(slots[:-1], counts), [np.zeros(slots[-1], column.dtype) for column in parts[0]]
         part[0][:] = block["doc_id"][first + long].repeat(counts + 1)
         part[1][place] = hashes[ranges(offsets[long], counts)] | 1
@@ -145,7 +146,9 @@ def _min_hashes(match: PassageMatch, _: int, block: Arrays) -> Arrays:
     return {"key": distinct, "again": np.bincount(key[elsewhere], minlength=len(distinct)) > 0}
 
 
-def _signature_windows(match: PassageMatch, windows: Windows, keys: np.ndarray, size: int) -> tuple[Windows, np.ndarray]:
+def _signature_windows(
+    match: PassageMatch, windows: Windows, keys: np.ndarray, size: int
+) -> tuple[Windows, np.ndarray]:
     """Runs of shortest subsequences that lie in one window of every hash function, keyed by all of them."""
     signature, functions = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.int64)
     for bound, apply in zip(windows.beginnings(match.min_tokens), (np.add, np.subtract)):
@@ -232,7 +235,8 @@ def _lend(_: int, asked: Arrays, block: Arrays) -> tuple[np.ndarray, Arrays]:
 
 def _spans(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> tuple:
     lender, asked = _borrow(address, block)
-    loan = np.searchsorted(lender << 32 | asked["start"], block["source_block"] << 32 | block["source_start"], "right") - 1
+    wanted = block["source_block"] << 32 | block["source_start"]
+    loan = np.searchsorted(lender << 32 | asked["start"], wanted, "right") - 1
     source_start = offsets_of(asked["end"] - asked["start"])[loan] + block["source_start"] - asked["start"][loan]
     own_sizes, source_sizes = block["end"] - block["start"], block["source_end"] - block["source_start"]
     found = [(*[np.zeros(0, np.int64)] * 3, np.zeros(0))]
@@ -240,7 +244,8 @@ def _spans(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> tu
         some, candidate = slice(first, last), np.arange(first, last)
         places = ranges(block["start"][some], own_sizes[some])
         own = candidate.repeat(own_sizes[some]) << 32 | block["token"][places]
-        source = candidate.repeat(source_sizes[some]) << 32 | lent["token"][ranges(source_start[some], source_sizes[some])]
+        borrowed = lent["token"][ranges(source_start[some], source_sizes[some])]
+        source = candidate.repeat(source_sizes[some]) << 32 | borrowed
         for low, high, similarity in _verify(match, own, source):
             found.append((places[low], places[high], own[low] >> 32, similarity))
     lows, highs, candidate, similarity = map(np.concatenate, zip(*found))
@@ -300,4 +305,5 @@ def _verify(match: PassageMatch, own: np.ndarray, source: np.ndarray) -> Iterato
         widths[bounds[1:] - 1] = 0
         off_centre = np.abs(members - (firsts + sizes // 2).repeat(sizes))
         heads = members[first_in_group(owners(bounds), len(firsts), -widths, off_centre)] - firsts + 1
-        firsts, sizes = np.append(firsts[~near], (firsts + heads)[~near]), np.append(heads[~near], (sizes - heads)[~near])
+        firsts, heads, sizes = firsts[~near], heads[~near], sizes[~near]
+        firsts, sizes = np.append(firsts, firsts + heads), np.append(heads, sizes - heads)

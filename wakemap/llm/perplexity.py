@@ -61,7 +61,10 @@ class _Parent(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column | None = None, model: PitmanYor = PitmanYor(), blocking: Blocking = Blocking(6 << 20)
+    docs: DataFrame,
+    held_out: Column | None = None,
+    model: PitmanYor = PitmanYor(),
+    blocking: Blocking = Blocking(6 << 20),
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out`` (null counts as false), and score every document.
 
@@ -102,7 +105,8 @@ def score_documents(
         names = [f"{name}_{sample}" for name in _WORD_FACTS for sample in range(model.samples)]
         asked, known = send_by_key(_all_words, shards, texts), send_by_key(partial(_word_facts, names), shards, seating)
         word_facts = reply(partial(_look_up, names), asked, known).stored(scratch)
-        asked, known = send_by_key(_repeated_pairs, 2 * shards, texts, pairs), send_by_key(_pair_facts, 2 * shards, seating)
+        asked = send_by_key(_repeated_pairs, 2 * shards, texts, pairs)
+        known = send_by_key(_pair_facts, 2 * shards, seating)
         pair_facts = reply(partial(_look_up, ["summed_tables"]), asked, known).stored(scratch)
         scratch.release(seating.table)
         score = partial(_scores, model, parents[model.burn_in :], tokens, vocabulary)
@@ -118,7 +122,8 @@ def _tokenize(rows: pa.Table) -> Arrays:
         lengths.append(np.diff(words.offsets) + 1)
     distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
     labels = {"doc_id": rows["doc_id"].to_numpy().astype(np.int64), "held_out": rows["held_out"].to_numpy()}
-    return {**labels, "offsets": offsets_of(np.concatenate(lengths)), "words": distinct, "tokens": tokens.astype(np.int32)}
+    offsets = offsets_of(np.concatenate(lengths))
+    return {**labels, "offsets": offsets, "words": distinct, "tokens": tokens.astype(np.int32)}
 
 
 def _pair_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
@@ -194,7 +199,8 @@ def _draw_conditions(
     model: PitmanYor, sweep: int, parent: _Parent, openness: float, vocabulary: int, shard: int, asked: Arrays
 ) -> Arrays:
     """Reseat the parent, and draw for every word the two factors of the pull that it has as a context and as a dish."""
-    random, (keys, word) = np.random.default_rng([model.seed, sweep, shard, 0]), np.unique(asked["key"], return_inverse=True)
+    random = np.random.default_rng([model.seed, sweep, shard, 0])
+    keys, word = np.unique(asked["key"], return_inverse=True)
     count, joined_in, joined_for = (_sums(word, asked[name]) for name in ("count", "joined_in", "joined_for"))
     log_pull = np.full(len(keys), math.log(model.parent_discount * openness / (vocabulary + 1)))
     parent_tables = reseat(count - joined_for, log_pull, model.parent_discount, random)
@@ -209,7 +215,9 @@ def _draw_conditions(
     }
 
 
-def _parent_weight(model: PitmanYor, parent: _Parent, vocabulary: int, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+def _parent_weight(
+    model: PitmanYor, parent: _Parent, vocabulary: int, customers: np.ndarray, tables: np.ndarray
+) -> np.ndarray:
     """The parent's predictive probability of words, times its strength plus its customers."""
     new_table = (model.parent_strength + model.parent_discount * parent.tables) / (vocabulary + 1)
     return customers - model.parent_discount * tables + new_table
@@ -222,7 +230,8 @@ def _sweep(model: PitmanYor, sweep: int, address: int, block: Arrays, drawn: Arr
         block["summed_tables"] = block["summed_tables"] + block["tables"]
         block |= {f"{name}_{sample}": drawn[name][block["count"] > 0] for name in _WORD_FACTS}
     log_pull = drawn["as_context"][block["context"]].astype(float) + drawn["as_dish"][block["dish"]]
-    tables = reseat(block["customers"], log_pull, model.discount, np.random.default_rng([model.seed, sweep, address, 1]))
+    random = np.random.default_rng([model.seed, sweep, address, 1])
+    tables = reseat(block["customers"], log_pull, model.discount, random)
     tokens, vocabulary = block["totals"][:2]
     totals = [tokens, vocabulary, tokens - (block["customers"] - tables).sum(), drawn["parent_tables"].sum()]
     return {**block, "tables": tables, "totals": np.array(totals)}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.execution import BROADCAST_ROWS, fresh_folder
+from wakemap.sources.folders import OwnFolders
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLAIN_ROWS = {"compression": "zstd", "parquet.block.size": 16 << 20}
@@ -26,31 +27,29 @@ class Scratch:
     """The step tables of one job. It removes only folders that it wrote itself, at the latest on leaving ``with``."""
 
     def __init__(self) -> None:
-        self._written: dict[int, tuple[DataFrame, str]] = {}
+        self._written: dict[int, tuple[DataFrame, OwnFolders, str]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release(*(table for table, _ in self._written.values()))
+        self.release(*(table for table, *_ in self._written.values()))
 
     def store(self, rows: DataFrame, packed: bool = False) -> DataFrame:
         """Compute ``rows`` once into a Parquet table, and free the shuffle files that went into it."""
         spark = rows.sparkSession
-        folder = fresh_folder(spark, "corpus")
+        own, folder = OwnFolders(spark), fresh_folder(spark, "corpus")
         with _dropping_shuffles(spark):
-            rows.write.options(**(_PACKED_ROWS if packed else _PLAIN_ROWS)).parquet(folder)
+            own.write(rows, folder, **(_PACKED_ROWS if packed else _PLAIN_ROWS))
         table = spark.read.schema(rows.schema).parquet(folder)
-        self._written[id(table)] = table, folder
+        self._written[id(table)] = table, own, folder
         return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`store` returned and that nothing will read again."""
         for table in tables:
-            _, folder = self._written.pop(id(table))
-            spark = table.sparkSession
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            _, own, folder = self._written.pop(id(table))
+            own.remove(folder)
 
 
 def lasting(rows: DataFrame, packed: bool = False) -> DataFrame:

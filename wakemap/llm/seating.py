@@ -45,7 +45,9 @@ def reseat(customers: np.ndarray, log_pull: np.ndarray, discount: float, random:
     return tables
 
 
-def _reseat_crowds(customers: np.ndarray, log_pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _reseat_crowds(
+    customers: np.ndarray, log_pull: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The weights have the generating function ``exp(pull * (1 - (1 - z) ** discount) / discount)``.
 
     Its saddle point is the ``z`` that makes ``pull * z * (1 - z) ** (discount - 1)`` the number of customers.

@@ -210,7 +210,9 @@ class _Lattice:
     def draw(self, seeds: np.ndarray) -> np.ndarray:
         """One random path per text, as the edge that starts at each place. All stretches between cuts go at once."""
         path, place = np.full(self.offsets[-1], _NO_EDGE, np.int64), np.flatnonzero(self.cut[:-1])
-        stream = (seeds - self.offsets[:-1].view(np.uint64) * GOLDEN).repeat(np.diff(np.searchsorted(place, self.offsets)))
+        # A choice is drawn from the text's seed and the place within the text, wherever the text lies in the batch.
+        stretches = np.diff(np.searchsorted(place, self.offsets))
+        stream = (seeds - self.offsets[:-1].view(np.uint64) * GOLDEN).repeat(stretches)
         while len(place):
             node = self.node[place]
             edge = self.first[node]

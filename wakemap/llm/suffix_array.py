@@ -138,7 +138,9 @@ def _suffix_keys(sample_ranks: np.ndarray, level: Arrays) -> Arrays:
     return dict(zip(_SUFFIX_KEYS, (phase, symbols[wanted], symbols[wanted + 1] * (phase != 1), rank1, rank2)))
 
 
-def _merge(phase: np.ndarray, first: np.ndarray, second: np.ndarray, rank1: np.ndarray, rank2: np.ndarray) -> np.ndarray:
+def _merge(
+    phase: np.ndarray, first: np.ndarray, second: np.ndarray, rank1: np.ndarray, rank2: np.ndarray
+) -> np.ndarray:
     """Dense ranks of suffixes of all three phases, from the number of sampled suffixes that come before each."""
     sampled = phase != 0
     before, among_unsampled = np.zeros(len(phase), np.int64), np.zeros(len(phase), np.int64)
