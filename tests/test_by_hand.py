@@ -88,12 +88,14 @@ def test_a_marina_has_no_commercial_label(spark):
 def test_type_conflicts_with_ties_and_a_lookup_of_over_a_thousand_codes(spark, dataset):
     lookup = [(0, "none", "Not available"), *((code, str(code), f"kind {code}") for code in range(100, 1125))]
     codes = {1: [80, 70, None, 0], 2: [70, 71, 0], 3: [1124, 1124, 70]}
-    folder = dataset([report(mmsi=200000000 + n, vessel_type=code) for n in codes for code in codes[n]], vessel_types=lookup)
+    rows = [report(mmsi=200000000 + n, vessel_type=code) for n in codes for code in codes[n]]
+    folder = dataset(rows, vessel_types=lookup)
     assert tuples(vessels.vessel_type_conflicts(spark, folder)) == [
         (200000001, 2, 2, "Cargo", 0.5, True),
         (200000003, 2, 3, "kind 1124", 2 / 3, False),
     ]
-    assert tuples(classes.classify_cells(spark, folder), "stratum", "vessels", "pings") == [("all", 3, 10), ("commercial", 4, 5)]
+    found = tuples(classes.classify_cells(spark, folder), "stratum", "vessels", "pings")
+    assert found == [("all", 3, 10), ("commercial", 4, 5)]
 
 
 @pytest.mark.parametrize("longitude", [179.9999, -179.9999])

@@ -224,7 +224,8 @@ def test_clipping_tells_touching_from_missing(spark):
 @pytest.fixture
 def points(spark):
     rows = [("07", n, None, json.dumps(geometry("Point", [n / 7, 1e-7]))) for n in range(60)]
-    return frame(spark, [*rows, ("lone", 0, 'a "b"\n', rows[0][3])], "region string, n int, note string, geometry string")
+    rows.append(("lone", 0, 'a "b"\n', rows[0][3]))
+    return frame(spark, rows, "region string, n int, note string, geometry string")
 
 
 def test_a_region_is_one_collection_at_any_size(spark, tmp_path, points):

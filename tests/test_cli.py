@@ -39,7 +39,8 @@ def test_a_study_is_run_and_then_refreshed_with_a_late_file(spark, tmp_path):
     assert [json.loads(line)["properties"]["label"] for line in overview.read_text().splitlines()] == ["shipping lane"]
 
     main(["ask", "grid_totals", "--save", str(tmp_path / "totals"), *shared])
-    assert tuples(spark.read.parquet(str(tmp_path / "totals")), "window_name", "total_pings") == [("first", 2), ("second", 1)]
+    totals = spark.read.parquet(str(tmp_path / "totals"))
+    assert tuples(totals, "window_name", "total_pings") == [("first", 2), ("second", 1)]
     main(["snapshot", "--target", str(tmp_path / "plain"), *shared])
     assert len(list(tmp_path.glob("plain/pings/region=bay/date=*/*.parquet"))) == 3
 

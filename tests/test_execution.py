@@ -86,7 +86,8 @@ def test_the_raster_is_scanned_only_around_the_cells(spark, tiny_folder, explain
 
 
 def test_only_features_near_a_cell_are_tiled(spark, tiny_folder, monkeypatch):
-    ports, tiled, tile_features = Traffic(spark, tiny_folder).features.where("geometry_type = 'Point'"), [], spatial.tile_features
+    ports = Traffic(spark, tiny_folder).features.where("geometry_type = 'Point'")
+    tiled, tile_features = [], spatial.tile_features
     monkeypatch.setattr(spatial, "tile_features", lambda near, size: tiled.append(near) or tile_features(near, size))
     position = tuples(ports, "parts[0][0][0].lon + 0.008", "parts[0][0][0].lat")[:1]
     cell = hexindex.with_cell(frame(spark, position, "longitude double, latitude double"), "8")

@@ -58,12 +58,15 @@ def test_restored_and_late_files_reach_the_labels_and_later_damage_loses_nothing
     assert (run(), vessels_in(warehouse)) == ([("a",)], [1, 2, 3, 9])
     assert set(tuples(warehouse.layers.read(), "window_name", "vessels")) == {("0310", 1), ("week", 3)}
     assert tuples(warehouse.differences.read(), "va", "vb") == [(3, 1)]
-    assert tuples(warehouse.run_ledger.current(), "date", "rows_raw", "rows_clean") == [(MONDAY, 3, 3), (NEXT_MONDAY, 1, 1)]
-    assert untouched == (warehouse.pings.finished()["bay", "2025-03-10"], warehouse.classified.finished()["bay", "0310"])
+    ledger = warehouse.run_ledger.current()
+    assert tuples(ledger, "date", "rows_raw", "rows_clean") == [(MONDAY, 3, 3), (NEXT_MONDAY, 1, 1)]
+    assert untouched[0] == warehouse.pings.finished()["bay", "2025-03-10"]
+    assert untouched[1] == warehouse.classified.finished()["bay", "0310"]
 
     before = files_in(warehouse.root)
     assert run() == [("a",)]
-    assert all(Path(warehouse.file_ledger.root) in path.parents for path in files_in(warehouse.root).keys() - before.keys())
+    written = files_in(warehouse.root).keys() - before.keys()
+    assert all(Path(warehouse.file_ledger.root) in path.parents for path in written)
 
 
 def test_a_changed_file_has_its_day_read_anew_unless_another_is_gone(spark, warehouse, land, tmp_path, caplog):
@@ -90,7 +93,8 @@ def test_a_stopped_ingest_keeps_its_finished_days_and_ledgers_each_unit_once(spa
         patch.setattr(PartitionedTable, "publish", die_on_the_last_day)
         ingest.ingest_reports(warehouse, rows, BAY_ONLY)
     finished = [("bay", "2025-03-03"), ("bay", "2025-03-10")]
-    assert sorted(warehouse.pings.finished()) == tuples(warehouse.run_ledger.read(), "region", "string(date)") == finished
+    assert sorted(warehouse.pings.finished()) == finished
+    assert tuples(warehouse.run_ledger.read(), "region", "string(date)") == finished
     assert ingest.ingest_reports(warehouse, rows, BAY_ONLY) == [("bay", "2025-03-16")]
     assert tuples(warehouse.run_ledger.read(), "region", "string(date)") == sorted(warehouse.pings.finished())
 

@@ -32,11 +32,13 @@ def answers(spark, tiny_folder):
         return records(answer)
 
     def expect(name: str) -> list[dict]:
-        in_sql = name in sql.definitions()
-        return run_sql(tiny_folder, sql.statement(name)) if in_sql else records(named_queries()[name](spark, tiny_folder))
+        if name in sql.definitions():
+            return run_sql(tiny_folder, sql.statement(name))
+        return records(named_queries()[name](spark, tiny_folder))
 
-    jobs = {(job, name): partial(job, name) for job, names in ((ask, analyses.ANALYSES), (expect, ALSO_QUERIES)) for name in names}
-    return {(job.__name__, name): rows for (job, name), rows in zip(jobs, concurrently(spark, *jobs.values(), at_once=6))}
+    jobs = {("ask", name): partial(ask, name) for name in analyses.ANALYSES}
+    jobs |= {("expect", name): partial(expect, name) for name in ALSO_QUERIES}
+    return dict(zip(jobs, concurrently(spark, *jobs.values(), at_once=6)))
 
 
 @pytest.mark.parametrize("name", ALSO_QUERIES)

@@ -31,10 +31,12 @@ def pixels_on(start: tuple, end: tuple) -> set[tuple]:
 
 
 def is_sailed(before: tuple, after: tuple) -> bool:
-    (lat1, lon1), (lat2, lon2), seconds = map(math.radians, before[1:]), map(math.radians, after[1:]), after[0] - before[0]
+    lat1, lon1, lat2, lon2 = map(math.radians, before[1:] + after[1:])
+    seconds = after[0] - before[0]
     half_chord = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
     in_reach = 2 * 6371 * math.asin(math.sqrt(half_chord)) <= 1 + 74.08 * seconds / 3600
-    return in_reach and seconds <= 1800 and max(abs(before[1]), abs(after[1])) <= 85 and abs(before[2] - after[2]) <= 180
+    on_the_map = max(abs(before[1]), abs(after[1])) <= 85 and abs(before[2] - after[2]) <= 180
+    return in_reach and seconds <= 1800 and on_the_map
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 400])
@@ -44,7 +46,7 @@ def test_tracks_and_their_pixels_for_any_slice(spark, slice_seconds):
         n: {(rng.randrange(0, span, 20), rng.gauss(50, 0.005), rng.gauss(10, 0.005)) for _ in range(count)}
         for n, (span, count) in enumerate([(9000, 900), (200_000, 150), (20_000, 30)])
     }
-    fixes[3] = {(0, 1.0, 179.999), (60, 1.0, -179.999), (120, 1.0, -179.999), (1920, 1.002, -179.999), (3721, 1.0, -179.99)}
+    fixes[3] = {(0, 1.0, 179.999), *((second, 1.0, -179.999) for second in (60, 120, 3721)), (1920, 1.002, -179.999)}
     fixes[4] = {(0, 84.999, 0.0), (60, 85.0, 0.001), (120, 85.001, 0.0)}
     visitors = defaultdict(set)
     for vessel, own in fixes.items():

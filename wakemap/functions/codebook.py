@@ -18,7 +18,7 @@ class Codebook:
 
     def __init__(self, columns: Sequence[str], known: Mapping[str, Sequence]) -> None:
         listed = {column: known[column] for column in columns if column in known}
-        self._values = {c: values for c, values in listed.items() if isinstance(values, range) or len(values) <= _MOST_NAMES}
+        self._values = {c: own for c, own in listed.items() if isinstance(own, range) or len(own) <= _MOST_NAMES}
         self._only_checked = {column: names for column, names in listed.items() if column not in self._values}
         self.others = [column for column in columns if column not in self._values]
 
@@ -28,7 +28,7 @@ class Codebook:
 
     def pack(self) -> str:
         """The code of a row."""
-        terms = [f"if(NOT {among(column, names)}, {_unlisted(column)}, 0L)" for column, names in self._only_checked.items()]
+        terms = [f"if(NOT {among(c, names)}, {_unlisted(c)}, 0L)" for c, names in self._only_checked.items()]
         for weight, (column, values) in zip(self._weights(), self._values.items()):
             if isinstance(values, range):
                 place = f"nvl({column} + 1, 0)"

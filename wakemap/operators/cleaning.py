@@ -54,7 +54,8 @@ def funnel(reports: DataFrame, regions: Sequence[Region], stands_for: str = "1L"
         .groupBy(*sql("name AS region", "date"))
         .agg(
             *sql("sum(if(own, 0, raw)) AS rows_raw", "sum(if(own, located, 0)) AS rows_bbox"),
-            *sql("sum(if(own, clean, 0)) AS rows_clean", *(f"max(if(own, {name}, NULL)) AS {name}" for name in _EXTENT)),
+            *sql("sum(if(own, clean, 0)) AS rows_clean"),
+            *sql(*(f"max(if(own, {name}, NULL)) AS {name}" for name in _EXTENT)),
         )
     )
 

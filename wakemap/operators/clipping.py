@@ -35,7 +35,8 @@ def clip_polygons(features: DataFrame, regions: Sequence[Region]) -> DataFrame:
     whole = f"transform(filter(parts, rings -> {within}), rings -> transform(rings, r -> {geojson.coordinates('r')}))"
     turned = f"(ring, place) -> if(({planar.signed_area('ring')} > 0) = (place = 0), ring, reverse(ring))"
     rows = rows.withColumn("mended", mend(F.expr(positions), F.array(*_BOX)))
-    rows = rows.selectExpr("*", f"explode(array(transform({whole}, rings -> transform(rings, {turned})) || mended)) AS polygons")
+    polygons = f"transform({whole}, rings -> transform(rings, {turned})) || mended"
+    rows = rows.selectExpr("*", f"explode(array({polygons})) AS polygons")
 
     lines = "filter(contacts, ends -> size(ends) = 2)"
     geometry = f"""CASE

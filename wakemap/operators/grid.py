@@ -155,7 +155,7 @@ def tallies(indexed: DataFrame, study: Study, by: Sequence[str] = ()) -> DataFra
         .groupBy(*codebook.others, "_code", "_kind", "_value")
         .agg(*sql("count(*) AS pings"))
         .selectExpr(*codebook.unpack("_code"), "* EXCEPT (_code)")
-        .selectExpr(f"get({table([day.isoformat() for day in periods], 'date')}, int(_period)) AS date", "* EXCEPT (_period)")
+        .selectExpr(f"get({table([*map(str, periods)], 'date')}, int(_period)) AS date", "* EXCEPT (_period)")
     )
 
 
@@ -200,7 +200,7 @@ def grids_of_tallies(
 
 
 def grids(indexed: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true") -> list[DataFrame]:
-    """Several :func:`grid` tables from one pass over :func:`index_pings`, in which no ping is copied for any of them."""
+    """Several :func:`grid` tables from one pass over :func:`index_pings`, with no copy of a ping for any of them."""
     columns = sorted({column for split in splits for column in split})
     return grids_of_tallies(tallies(indexed, study, columns), study, splits, wanted)
 

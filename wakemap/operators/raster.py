@@ -136,7 +136,8 @@ def corridor_coverage(
     by_cell = materialize(by_cell.agg(*sql("count(*) AS pixels", "count_if(busy) AS busy_pixels")))
     totals = by_cell.groupBy("region").agg(*sql("sum(pixels) AS all_pixels", "sum(busy_pixels) AS all_busy"))
     unvisited = (
-        f"struct({text(UNVISITED)} AS label, all_pixels - sum(pixels) AS pixels, all_busy - sum(busy_pixels) AS busy_pixels)"
+        f"struct({text(UNVISITED)} AS label, all_pixels - sum(pixels) AS pixels,"
+        " all_busy - sum(busy_pixels) AS busy_pixels)"
     )
     return (
         commercial.join(by_cell, ["region", "cell"], "left")
@@ -147,7 +148,8 @@ def corridor_coverage(
         .agg(*sql(f"collect_list(struct(label, pixels, busy_pixels)) || array({unvisited}) AS labels"))
         .selectExpr(*REGION_WINDOW, "inline(labels)", "all_busy")
         .where("pixels > 0")
-        .selectExpr("* EXCEPT (all_busy)", "busy_pixels / pixels AS busy_share", "try_divide(busy_pixels, all_busy) AS coverage")
+        .selectExpr("*", "busy_pixels / pixels AS busy_share", "try_divide(busy_pixels, all_busy) AS coverage")
+        .drop("all_busy")
     )
 
 
@@ -156,7 +158,7 @@ def track_transits(steps: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFram
 
     A step is cut into pixel columns, and in each it covers the rows between where it enters and where it leaves.
     """
-    ends = (f"struct({grid.across(f'{end}longitude')} AS x, {grid.down(f'{end}latitude')} AS y)" for end in ("last_", ""))
+    ends = (f"struct({grid.across(f'{n}longitude')} AS x, {grid.down(f'{n}latitude')} AS y)" for n in ("last_", ""))
 
     def height_at(x: str) -> str:
         return f"west.y + ({x} - west.x) / (east.x - west.x) * (east.y - west.y)"

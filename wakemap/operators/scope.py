@@ -60,7 +60,8 @@ def in_boxes(rows: DataFrame, boxes: Mapping[str, planar.Box], x: str, y: str, e
     lookup = F.broadcast(local_rows(rows.sparkSession, tiles, schema))
     if everywhere:
         twice = rows.selectExpr("*", "explode(array(true, false)) AS _placed")
-        placed = twice.join(lookup, F.expr(f"_placed AND {matching}"), "left").where("region IS NOT NULL OR NOT _placed")
+        placed = twice.join(lookup, F.expr(f"_placed AND {matching}"), "left")
+        placed = placed.where("region IS NOT NULL OR NOT _placed")
         return placed.selectExpr(f"nvl(region, {text(EVERYWHERE)}) AS region", *rows.columns)
     near = rows.where(planar.in_box(x, y, (min(wests), min(souths), max(easts), max(norths))))
     return near.join(lookup, F.expr(matching)).select("region", *rows.columns)

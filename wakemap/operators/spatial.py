@@ -31,7 +31,8 @@ def meeting_boxes(features: DataFrame, boxes: Sequence[planar.Box]) -> DataFrame
     """The features whose extent meets any of the boxes. Charts cover the world, and a study very little of it."""
     extent = f"explode(array(struct({', '.join(planar.extent('flatten(flatten(parts))'))}))) AS extent"
     sides = [f"extent.{side}" for side in ("min_lon", "min_lat", "max_lon", "max_lat")]
-    return features.selectExpr("*", extent).where(any_of(planar.extent_meets_box(*sides, box) for box in boxes)).drop("extent")
+    near = any_of(planar.extent_meets_box(*sides, box) for box in boxes)
+    return features.selectExpr("*", extent).where(near).drop("extent")
 
 
 def _distinct_shapes(features: DataFrame) -> DataFrame:

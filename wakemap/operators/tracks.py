@@ -101,7 +101,8 @@ def track_steps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataF
     A track breaks at a jump, at a gap in coverage, near the poles and at the antimeridian. Its number is the count
     of the vessel's breaks so far, which is summed within slices, spans and the vessel in turn.
     """
-    sailed = f"""nvl(jump_km IS NULL AND second - last_second <= {GAP_SECONDS} AND abs(longitude - last_longitude) <= 180
+    sailed = f"""nvl(jump_km IS NULL AND second - last_second <= {GAP_SECONDS}
+        AND abs(longitude - last_longitude) <= 180
         AND greatest(abs(latitude), abs(last_latitude)) <= {MAX_TRACK_LATITUDE}, false) AS sailed"""
     levels = f"floor(second / {slice_seconds * _SLICES_PER_SPAN}) AS span", f"floor(second / {slice_seconds}) AS slice"
     judged = materialize(steps(reports, slice_seconds).selectExpr("* EXCEPT (jump_km)", sailed, *levels))

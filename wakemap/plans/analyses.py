@@ -60,6 +60,10 @@ class StoredStudy:
         sums = (f"sum({name}) AS {name}" for name in ("rows_raw", "rows_bbox", "rows_clean"))
         return entries.groupBy(*REGION_WINDOW).agg(*sql("count(*) AS days", *sums))
 
+    def class_sizes(self) -> DataFrame:
+        """The cells of each class in both strata."""
+        return self.classified.groupBy(*classify.STRATUM_KEY, "label").agg(*sql("count(*) AS cells"))
+
     def anchor_shares(self) -> DataFrame:
         """The commercial cells with the share of their stored pings that declare anchored or moored."""
         pings = grid.cell_pings(self.warehouse.pings.read(region_days(self.study)), self.study)
@@ -114,7 +118,7 @@ ANALYSES: dict[str, Callable[[StoredStudy], DataFrame]] = {
     "top_commercial_by_category": lambda stored: rankings.top_commercial_by_category(stored.cells_by_type),
     "top_commercial_combined": lambda stored: rankings.top_commercial_combined(stored.cells_by_type),
     "top_commercial_located": lambda stored: rankings.top_commercial_located(stored.cells_by_type),
-    "class_sizes": lambda stored: stored.classified.groupBy(*classify.STRATUM_KEY, "label").agg(*sql("count(*) AS cells")),
+    "class_sizes": StoredStudy.class_sizes,
     "gate_boundary_check": lambda stored: classify.gate_boundary_check(stored.commercial, stored.study.thresholds),
     "connected_zones": lambda stored: zones.connected_zones(stored.commercial),
     "cells_in_anchorage": lambda stored: validation.cells_in_anchorage(stored.commercial, stored.features),
@@ -127,6 +131,8 @@ ANALYSES: dict[str, Callable[[StoredStudy], DataFrame]] = {
     "transit_background_lift": lambda stored: raster.background_lift(
         _transit_by_label(stored), stored.pixels, stored.study.regions
     ),
-    "corridor_coverage": lambda stored: raster.corridor_coverage(stored.commercial, stored.pixels, stored.study.regions),
+    "corridor_coverage": lambda stored: raster.corridor_coverage(
+        stored.commercial, stored.pixels, stored.study.regions
+    ),
     "status_agreement": lambda stored: behaviour.status_agreement(stored.anchor_shares()),
 }

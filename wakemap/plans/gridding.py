@@ -87,7 +87,8 @@ def build_summaries(
     pings_source = source or warehouse.pings
     ingested = pings_source.finished()
     stored, summarised = warehouse.pings.finished(), {} if force else warehouse.summaries.finished()
-    units = [unit for unit in region_days(study) if unit in ingested and summarised.get(unit, "") <= stored.get(unit, "")]
+    units = [unit for unit in region_days(study) if unit in ingested]
+    units = [unit for unit in units if summarised.get(unit, "") <= stored.get(unit, "")]
     if units:
         indexed = grid.index_pings(pings_source.read(units), study)
         warehouse.summaries.replace(sketches.daily_summaries(indexed), units)

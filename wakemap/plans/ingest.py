@@ -82,7 +82,7 @@ def ingest_files(
 def _news(warehouse: Warehouse, offered: DataFrame, runs: Collection[Unit]) -> tuple[DataFrame, set[str]]:
     """All files of the finished days that have new or changed ones, marked where they are ``to_read``; and the days.
 
-    ``runs`` pairs each day with the run that holds it. A day without receipts did not come from files and is left alone.
+    ``runs`` pairs each day with the run that holds it. A day without receipts is not from files, and is left alone.
     """
     receipts = warehouse.file_receipts.read(run for run, _ in runs).where(unit_filter(("run", "date"), runs))
     receipts = receipts.selectExpr("date", "path", "length AS held_length", "sha256 AS held_sha256")
@@ -96,7 +96,8 @@ def _news(warehouse: Warehouse, offered: DataFrame, runs: Collection[Unit]) -> t
     stuck = [(day.isoformat(),) for day, found in states.items() if {"changed", "gone"} <= found]
     pass_over(stuck, "a file has changed, but another is not there to be read again; force it to go without")
     touched = {*anew, *(day for day, found in states.items() if found > {"new"})}
-    news = compared.where(on_days("date", touched)).selectExpr("*", f"state = 'new' OR {on_days('date', anew)} AS to_read")
+    to_read = f"state = 'new' OR {on_days('date', anew)} AS to_read"
+    news = compared.where(on_days("date", touched)).selectExpr("*", to_read)
     versions = (f"if(to_read, {name}, held_{name}) AS {name}" for name in ("length", "sha256"))
     news = news.selectExpr("* EXCEPT (length, sha256)", *versions, "to_read AND state != 'held' AS first_taken")
     return news, {day.isoformat() for day in touched}
@@ -136,7 +137,8 @@ def _in_batches(
     of_day = defaultdict(list)
     for unit in units:
         of_day[unit[1]].append(unit)
-    jobs = [partial(ingest, [unit for day in days for unit in of_day[day.isoformat()]]) for days in batches(days_of(units))]
+    grouped = ([unit for day in days for unit in of_day[day.isoformat()]] for days in batches(days_of(units)))
+    jobs = [partial(ingest, batch) for batch in grouped]
     return [unit for done in concurrently(warehouse.spark, *jobs, at_once=_BATCHES_AT_ONCE) for unit in done]
 
 

@@ -25,9 +25,12 @@ def classify_grids(warehouse: Warehouse, study: Study, *, region: str | None = N
     strata = classify.strata(warehouse.cells.read(units), warehouse.cells_by_type.read(units))
     # Two rows of gates and at most eight of counts per region and window.
     gates = classify.activity_gates(strata, study.thresholds)
-    classified = classify.label(strata, local_rows(warehouse.spark, gates.collect(), gates.schema.toDDL()), study.thresholds)
+    gates = local_rows(warehouse.spark, gates.collect(), gates.schema.toDDL())
+    classified = classify.label(strata, gates, study.thresholds)
     run, counts = concurrently(
-        warehouse.spark, lambda: warehouse.classified.write(classified, units), classify.class_counts(classified).collect
+        warehouse.spark,
+        lambda: warehouse.classified.write(classified, units),
+        lambda: classify.class_counts(classified).collect(),
     )
     record_classes(warehouse, run, counts)
     warehouse.classified.publish(run, units)

@@ -30,7 +30,8 @@ def export_snapshot(warehouse: Warehouse, target: str) -> None:
         raise FileExistsError(f"{folder.uri}/{foreign[0]} is not part of an export")
 
     def write(table: PartitionedTable) -> None:
-        keys, draft = ["window" if key == "window_name" else key for key in table.keys], f"{target}/_drafts/{run}-{table.name}"
+        keys = ["window" if key == "window_name" else key for key in table.keys]
+        draft = f"{target}/_drafts/{run}-{table.name}"
         rows = table.read().withColumnRenamed("window_name", "window")
         rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(draft)
         Folder(warehouse.spark, draft).create_text(_MARK, run)

@@ -78,7 +78,8 @@ class Warehouse:
 
     def _grid(self, name: str, *split: str) -> PartitionedTable:
         schema = ", ".join((_REGION_WINDOW, _CELL, *split, _METRICS))
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, REGION_WINDOW, f"{self.root}/_finished_grids")
+        records = f"{self.root}/_finished_grids"
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, REGION_WINDOW, records)
 
     def _ledger(self, name: str, schema: str, table: PartitionedTable | None = None) -> Ledger:
         return Ledger(self.spark, f"{self.root}/{name}", schema, table)

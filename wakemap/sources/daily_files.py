@@ -54,14 +54,16 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = _arrow_uri(Folder(spark, folder))
     opened, schema = partial(zstd_files.list_folders, folder=uri, pattern=_FILE_PATTERN), zstd_files.LISTING_SCHEMA
     top = local_rows(spark, [("", None)], schema).mapInArrow(partial(opened, deep=False), schema)
-    files = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(opened, deep=True), schema)
+    feeds = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = feeds.mapInArrow(partial(opened, deep=True), schema)
     return materialize(files).selectExpr(f"{text(uri)} AS folder", "path", f"{file_day('path')} AS date", "length")
 
 
 def with_versions(files: DataFrame) -> DataFrame:
     """Listed or packed files with what tells their versions apart: ``length``, and ``sha256`` or else null."""
     defaults = {"length": "bigint(length(content))", "sha256": "string(NULL)", "date": file_day("path")}
-    return files.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in files.columns))
+    lacking = (f"{value} AS {name}" for name, value in defaults.items() if name not in files.columns)
+    return files.selectExpr("*", *lacking)
 
 
 def unpack(files: DataFrame, folder: str) -> str:

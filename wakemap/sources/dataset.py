@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.execution import concurrently
-from wakemap.settings import DEFAULT_RESOLUTION, Region, Study, StudyWindow, VesselType
+from wakemap.settings import Region, Study, StudyWindow, VesselType
 from wakemap.sources import schemas
 
 
@@ -62,7 +62,7 @@ class Dataset:
     def regions(self) -> tuple[Region, ...]:
         """The checked regions, by name."""
         rows = sorted(self._table("study_regions", schemas.STUDY_REGIONS).collect(), key=attrgetter("region"))
-        return tuple(Region(*row[:-1], DEFAULT_RESOLUTION if row.resolution is None else row.resolution) for row in rows)
+        return tuple(Region(*row[:-1]) if row.resolution is None else Region(*row) for row in rows)
 
     @cached_property
     def windows(self) -> tuple[StudyWindow, ...]:

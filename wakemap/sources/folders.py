@@ -68,9 +68,9 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, **options: object) -> None:
         """Write a table at a ``path`` that must not exist."""
-        rows.write.mode("errorifexists").parquet(path)
+        rows.write.options(**options).mode("errorifexists").parquet(path)
         self._made.add(path)
 
     def remove(self, *paths: str) -> None:

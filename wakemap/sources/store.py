@@ -63,7 +63,9 @@ class PartitionedTable:
     ``joint`` is the folder for the records of runs that wrote it together with other tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], joint: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], joint: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = root
         self.name = root.rpartition("/")[2]
@@ -107,7 +109,8 @@ class PartitionedTable:
         wanted = defaultdict(list)
         for unit in finished.keys() if units is None else finished.keys() & set(units):
             wanted[finished[unit]].append(unit)
-        return list(wanted), any_of(f"run = {text(run)} AND {unit_filter(self.keys, own)}" for run, own in wanted.items())
+        current = any_of(f"run = {text(run)} AND {unit_filter(self.keys, own)}" for run, own in wanted.items())
+        return list(wanted), current
 
     def read(self, units: Iterable[Unit] | None = None) -> DataFrame:
         """The rows of the given units, or of all, as far as they are finished."""

@@ -57,7 +57,8 @@ def _upserting(reports: DataFrame, aggregate: running.Aggregate, keys: Sequence[
         touched = _within(tallies.newest().select(*aggregate.scope).distinct())
         results.upsert(aggregate.finish(tallies.read(touched)), batch_id)
 
-    return StreamingJob(reports.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint"), results.read)
+    writer = reports.writeStream.foreachBatch(take)
+    return StreamingJob(writer.option("checkpointLocation", f"{root}/checkpoint"), results.read)
 
 
 def _within(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:

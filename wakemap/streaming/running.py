@@ -34,7 +34,10 @@ class Aggregate(NamedTuple):
 def funnel(study: Study) -> Aggregate:
     """Raw, in-box and clean counts per region and day."""
     return Aggregate(
-        lambda reports: cleaning.ingest_funnel(reports, study), cleaning.FUNNEL_COUNTS, ("region", "date"), lambda sums: sums
+        tally=lambda reports: cleaning.ingest_funnel(reports, study),
+        counts=cleaning.FUNNEL_COUNTS,
+        scope=("region", "date"),
+        finish=lambda sums: sums,
     )
 
 
@@ -60,7 +63,8 @@ def hourly_fleet(study: Study) -> Aggregate:
         return timed.groupBy(*sql(*fix)).agg(*sql("count(*) AS pings"))
 
     def finish(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*keys).agg(*sql("sum(pings) AS pings", "count(*) AS fixes", "count(DISTINCT mmsi) AS vessels"))
+        counts = sql("sum(pings) AS pings", "count(*) AS fixes", "count(DISTINCT mmsi) AS vessels")
+        return tallies.groupBy(*keys).agg(*counts)
 
     return Aggregate(tally, ("pings",), keys, finish)
 

@@ -73,7 +73,9 @@ class MergedTable:
 
     def _versions(self, segments: Sequence[_Segment]) -> DataFrame:
         folders = [f"{self.root}/{segment.name}" for segment in segments]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else local_rows(self.spark, [], self.schema)
+        if not folders:
+            return local_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self.keys).agg(*sql(*self._merged))
