@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, shingle_list, with_odd_rows, words
+from wakemap.llm.alignment import near_passages
 from wakemap.llm.blocks import Blocking
 from wakemap.llm.compact_windows import compact_windows
 from wakemap.llm.passages import near_duplicate_spans
@@ -28,6 +29,25 @@ def test_windows_are_the_wide_nodes_of_each_texts_cartesian_tree(distinct):
     assert list(zip(*compact_windows(np.array(hashes, np.uint32), 7))) == expected
 
 
+@pytest.mark.parametrize("share_edited", [0, 0.1, 0.15, 0.2, 1])
+def test_verification_covers_every_short_passage_that_is_near(share_edited):
+    dice, source = np.random.default_rng(0), np.arange(3000) // 500 << 32 | np.arange(3000)
+    same = dice.random(3000) >= share_edited
+    lows, highs, similarity = near_passages(np.where(same, source, source + 10_000), source, 46, 0.8)
+    covered = {place for low, high in zip(lows, highs) for place in range(low, high + 1)}
+    for low, high, stated in zip(lows, highs, similarity):
+        both = same[low : high + 1].sum()
+        assert high - low >= 45 and stated == both / (2 * (high - low + 1) - both) >= 0.8
+    for low in (low for low in range(3000) if low % 500 <= 454):
+        if same[low] and same[low + 45] and same[low : low + 46].sum() >= 41:
+            assert covered.issuperset(low + np.flatnonzero(same[low : low + 46]))
+
+
+def test_a_token_that_the_source_repeats_far_away_does_not_spoil_an_exact_copy():
+    source = np.array([520, 500, *range(1000, 1400), *range(500, 550)])
+    assert [column.tolist() for column in near_passages(np.arange(500, 550), source, 46, 0.8)] == [[0], [49], [1.0]]
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """The texts, and for some of them the passage that they took from an earlier one."""

@@ -8,17 +8,16 @@ Tokens are word shingles. Under each of several hash functions, every text is cu
    the earliest that has their whole signature, which finds a passage whose parts each have an older source.
 3. An interval join of a document's windows that point to the same source gives the candidates: the regions
    whose subsequences collide with that source under enough hash functions.
-4. A candidate is verified by its exact Jaccard similarity to the source. One that fails is split at its
-   widest gap, and the parts are tried again for as long as they are long enough.
+4. A candidate is verified by its exact Jaccard similarity to the source, as a whole or else in parts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from wakemap.llm.alignment import near_passages
 from wakemap.llm.arrays import (
     changes,
     dense_ranks,
@@ -26,7 +25,6 @@ from wakemap.llm.arrays import (
     merge_intervals,
     mix,
     offsets_of,
-    owners,
     portions,
     ranges,
     runs,
@@ -246,8 +244,8 @@ def _spans(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> tu
         own = candidate.repeat(own_sizes[some]) << 32 | block["token"][places]
         borrowed = lent["token"][ranges(source_start[some], source_sizes[some])]
         source = candidate.repeat(source_sizes[some]) << 32 | borrowed
-        for low, high, similarity in _verify(match, own, source):
-            found.append((places[low], places[high], own[low] >> 32, similarity))
+        low, high, similarity = near_passages(own, source, match.min_tokens, match.threshold)
+        found.append((places[low], places[high], own[low] >> 32, similarity))
     lows, highs, candidate, similarity = map(np.concatenate, zip(*found))
 
     # A passage that lies within another adds nothing.
@@ -261,49 +259,3 @@ def _spans(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> tu
         similarity=similarity[order],
     )
     return block["doc_id"][lows[order][first]], lists(offsets_of(counts), spans)
-
-
-def _previous_equal(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each entry the last earlier one with its value, or -1, given the stable sorting order."""
-    previous = np.empty(len(values), np.int64)
-    previous[order] = np.where(changes(values[order]), -1, np.roll(order, 1))
-    return previous
-
-
-def _distinct_between(previous: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    sizes = highs - lows + 1
-    return np.add.reduceat(previous[ranges(lows, sizes)] < lows.repeat(sizes), offsets_of(sizes)[:-1])
-
-
-def _verify(match: PassageMatch, own: np.ndarray, source: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The first and last entry in ``own`` of every near-duplicate passage, and its similarity.
-
-    Both arrays hold the tokens of many candidates in order, each with its candidate's number in the upper half.
-    """
-    own_order, source_order = np.argsort(own, kind="stable"), np.argsort(source, kind="stable")
-    own_previous, source_previous = _previous_equal(own, own_order), _previous_equal(source, source_order)
-    twin = source_order[np.minimum(np.searchsorted(source[source_order], own), len(source) - 1)]
-    common_previous = np.where(source[twin] == own, own_previous, len(own))
-    matched = np.flatnonzero(source[twin] == own)
-    twin = twin[matched]
-    # What lies between two matches on this side weighs more than what lies between them in the source.
-    gap = np.append(np.diff(matched) << 32 | np.abs(np.diff(twin)), 0)
-
-    # Passages are ranges of matches.
-    firsts, sizes = runs(own[matched] >> 32)
-    while (long := matched[firsts + sizes - 1] - matched[firsts] + 1 >= match.min_tokens).any():
-        firsts, sizes = firsts[long], sizes[long]
-        lows, highs = matched[firsts], matched[firsts + sizes - 1]
-        members, bounds = ranges(firsts, sizes), offsets_of(sizes)
-        source_span = (pick.reduceat(twin[members], bounds[:-1]) for pick in (np.minimum, np.maximum))
-        both = _distinct_between(common_previous, lows, highs)
-        either = _distinct_between(own_previous, lows, highs) + _distinct_between(source_previous, *source_span) - both
-        near = both / either >= match.threshold
-        yield lows[near], highs[near], (both / either)[near]
-
-        widths = gap[members]
-        widths[bounds[1:] - 1] = 0
-        off_centre = np.abs(members - (firsts + sizes // 2).repeat(sizes))
-        heads = members[first_in_group(owners(bounds), len(firsts), -widths, off_centre)] - firsts + 1
-        firsts, heads, sizes = firsts[~near], heads[~near], sizes[~near]
-        firsts, sizes = np.append(firsts, firsts + heads), np.append(heads, sizes - heads)
