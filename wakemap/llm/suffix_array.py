@@ -11,19 +11,23 @@ that the level above asks for are merged.
 """
 
 from collections.abc import Callable, Sequence
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 
 from wakemap.llm.arrays import changes, dense_ranks, first_in_group, offsets_of
-from wakemap.llm.blocks import Blocks, rebuild, reply, send
-from wakemap.llm.packing import Arrays, unpack
+from wakemap.llm.blocks import Blocks, rebuild, reply, send, to_rows
+from wakemap.llm.packing import Arrays
 from wakemap.llm.scratch import Scratch
-from wakemap.llm.texts import hash_spans
+from wakemap.llm.texts import Texts, hash_spans
 
 # Samples per range of a sort. With this many, a range seldom gets twice its share.
 _OVERSAMPLING = 16
 # A range of a sort has one entry for so many bytes of a block.
 _BYTES_PER_ENTRY = 8
+# No sort expects more samples than this, which bounds what it collects and broadcasts. Beyond, its ranges grow.
+_MOST_SAMPLES = 1 << 21
 # Once this many names cover the depth, suffixes are sorted by them directly.
 _DIRECT_SYMBOLS = 4
 _SUFFIX_KEYS = ("phase", "first", "second", "rank1", "rank2")
@@ -31,6 +35,22 @@ _SUFFIX_KEYS = ("phase", "first", "second", "rank1", "rank2")
 Columns = Sequence[np.ndarray]
 
 
+class _Order(NamedTuple):
+    """A block's entries as so many ``columns`` of ``keys``, and the ``rank`` that numbers entries densely by them."""
+
+    columns: int
+    keys: Callable[[Arrays], Columns]
+    rank: Callable[..., np.ndarray]
+
+
+class _Job(NamedTuple):
+    """What all levels share. ``sample_rate`` is the share of its entries from which a sort picks its splitters."""
+
+    depth: int
+    sample_rate: float
+    scratch: Scratch
+
+
 def first_occurrences(strings: Blocks, depth: int, scratch: Scratch) -> Blocks:
     """Among chosen suffixes, those whose first ``depth`` bytes begin no earlier one.
 
@@ -54,17 +74,20 @@ def first_occurrences(strings: Blocks, depth: int, scratch: Scratch) -> Blocks:
         kept = {name: block[name] for name in ("data", "wanted", "doc_id")}
         return {**kept, **_suffix_keys(sample_ranks, padded(block))}
 
-    suffixes = _rank_suffixes(rebuild(name_bytes, strings).stored(scratch), 3, depth, scratch, describe, strings)
+    size = to_rows(lambda _, block: [[len(padded(block)["symbols"])]], "size long", strings).groupBy().sum().first()[0]
+    rate = min(1.0, _OVERSAMPLING * _BYTES_PER_ENTRY / strings.blocking.block_bytes, _MOST_SAMPLES / size)
+    names = rebuild(name_bytes, strings).stored(scratch)
+    suffixes = _rank_suffixes(_Job(depth, rate, scratch), names, 3, describe, strings)
 
     def prefixes(block: Arrays, index: np.ndarray) -> np.ndarray:
         windows = np.lib.stride_tricks.sliding_window_view(np.pad(block["data"], (0, depth)), depth)
         return windows[block["wanted"][index]].view(f"S{depth}")[:, 0]
 
-    def sample(block: Arrays, choose: Callable[[int], np.ndarray]) -> Columns:
-        return [prefixes(block, choose(len(block["wanted"]))).view(np.uint8)]
+    def sample(block: Arrays, choose: Callable[[int], np.ndarray]) -> np.ndarray:
+        return prefixes(block, choose(len(block["wanted"])))[:, None]
 
     # The last merge is cut at prefixes, so that equal ones are never parted.
-    cuts = np.sort(_sample(suffixes, sample)[0].view(f"S{depth}"))[_OVERSAMPLING::_OVERSAMPLING]
+    cuts = np.sort(_sample(suffixes, rate, sample).view(f"S{depth}"))[_OVERSAMPLING::_OVERSAMPLING]
     splitters = strings.table.sparkSession.sparkContext.broadcast(cuts)
 
     def to_ranges(_: int, block: Arrays) -> tuple[np.ndarray, Arrays]:
@@ -82,28 +105,22 @@ def first_occurrences(strings: Blocks, depth: int, scratch: Scratch) -> Blocks:
     return send(to_blocks, strings.count, send(to_ranges, len(cuts) + 1, suffixes))
 
 
-def _rank_suffixes(
-    level: Blocks, width: int, depth: int, scratch: Scratch, finish: Callable[..., Arrays], above: Blocks
-) -> Blocks:
+def _rank_suffixes(job: _Job, level: Blocks, width: int, finish: Callable[..., Arrays], above: Blocks) -> Blocks:
     """Rank the ``wanted`` suffixes of strings whose ``symbols`` stand for ``width`` bytes, for the level ``above``."""
-    needed = -(-depth // width)
-    if needed <= _DIRECT_SYMBOLS:
-        table, rank = level, dense_ranks
+    needed = -(-job.depth // width)
 
-        def keys(block: Arrays) -> Columns:
-            return [block["symbols"].take(block["wanted"] + place, mode="clip") for place in range(needed)]
+    def leading_symbols(block: Arrays) -> Columns:
+        return [block["symbols"].take(block["wanted"] + place, mode="clip") for place in range(needed)]
 
+    if needed <= _DIRECT_SYMBOLS:
+        table, order = level, _Order(needed, leading_symbols, dense_ranks)
     else:
-        names = _sort(level, _sampled_triples, dense_ranks, _next_level).stored(scratch)
-        table = _rank_suffixes(names, 3 * width, depth, scratch, lambda ranks, _, own: _suffix_keys(ranks, own), level)
-        scratch.release(level.table)
-        rank = _merge
-
-        def keys(block: Arrays) -> Columns:
-            return [block[name] for name in _SUFFIX_KEYS]
-
-    finished = _sort(table, keys, rank, finish, above).stored(scratch)
-    scratch.release(table.table)
+        names = _sort(job, level, _Order(3, _sampled_triples, dense_ranks), _next_level)
+        table = _rank_suffixes(job, names, 3 * width, lambda ranks, _, own: _suffix_keys(ranks, own), level)
+        job.scratch.release(level.table)
+        order = _Order(len(_SUFFIX_KEYS), itemgetter(*_SUFFIX_KEYS), _merge)
+    finished = _sort(job, table, order, finish, above)
+    job.scratch.release(table.table)
     return finished
 
 
@@ -165,41 +182,34 @@ def _first_of_neighbours(entries: Arrays) -> np.ndarray:
     return order[first_in_group(np.cumsum(new) - 1, new.sum(), entries["doc_id"][order], entries["index"][order])]
 
 
-def _sample(blocks: Blocks, take: Callable[..., Columns]) -> Columns:
-    """A few entries for each range that a sort will have. They only balance the ranges."""
-    rate = min(1.0, _OVERSAMPLING * _BYTES_PER_ENTRY / blocks.blocking.block_bytes)
+def _sample(blocks: Blocks, rate: float, take: Callable[..., np.ndarray]) -> np.ndarray:
+    """The bytes of the rows that ``take`` gives for a share of each block's entries. They only balance a sort."""
 
-    def draw(address: int, block: Arrays) -> Arrays:
+    def draw(address: int, block: Arrays) -> list:
         random = np.random.default_rng(address)
-        columns = take(block, lambda entries: random.integers(max(entries, 1), size=random.binomial(entries, rate)))
-        return _numbered(columns)
+        rows = take(block, lambda entries: random.integers(max(entries, 1), size=random.binomial(entries, rate)))
+        return [[rows.tobytes()] if len(rows) else []]
 
-    drawn = [unpack(row.data).values() for row in sorted(rebuild(draw, blocks).table.collect())]
-    return [np.concatenate(column) for column in zip(*drawn)]
+    return Texts.of(to_rows(draw, "rows binary", blocks).toArrow()["rows"].sort()).data
 
 
 def _numbered(columns: Columns) -> Arrays:
     return {str(number): column for number, column in enumerate(columns)}
 
 
-def _sort(
-    blocks: Blocks,
-    keys: Callable[[Arrays], Columns],
-    rank: Callable[..., np.ndarray],
-    finish: Callable[..., Arrays],
-    *beside: Blocks,
-) -> Blocks:
-    """Sample sort: ``finish(ranks, block, *beside)`` gets numbers that order a block's entries among those of all.
+def _sort(job: _Job, blocks: Blocks, order: _Order, finish: Callable[..., Arrays], *beside: Blocks) -> Blocks:
+    """Sample sort. Stores ``finish(ranks, block, *beside)``, where the ranks order a block's entries among all.
 
-    ``rank(*keys(block))`` numbers entries densely in their order. A block sends each of its distinct entries once.
+    A block sends each of its distinct entries once, to the range that ranks it.
     """
+    _, keys, rank = order
 
-    def sample(block: Arrays, choose: Callable[[int], np.ndarray]) -> Columns:
+    def sample(block: Arrays, choose: Callable[[int], np.ndarray]) -> np.ndarray:
         columns = keys(block)
         chosen = choose(len(columns[0]))
-        return [column[chosen] for column in columns]
+        return np.stack([column[chosen] for column in columns], axis=1, dtype=np.int64)
 
-    drawn = _sample(blocks, sample)
+    drawn = _sample(blocks, job.sample_rate, sample).view(np.int64).reshape(-1, order.columns).T
     cuts = np.argsort(rank(*drawn), kind="stable")[_OVERSAMPLING::_OVERSAMPLING]
     splitters = blocks.table.sparkSession.sparkContext.broadcast([column[cuts] for column in drawn])
 
@@ -221,4 +231,5 @@ def _sort(
         _, own, _, present = local_order(block)
         return finish(answers["rank"][(np.cumsum(present) - 1)[own]], block, *more)
 
-    return rebuild(ranked, blocks, reply(in_range, send(to_ranges, len(cuts) + 1, blocks)), *beside)
+    ranks = reply(in_range, send(to_ranges, len(cuts) + 1, blocks))
+    return rebuild(ranked, blocks, ranks, *beside).stored(job.scratch)
