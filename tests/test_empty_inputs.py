@@ -6,7 +6,12 @@ from tests.support import MONDAY, report, write_dataset
 from wakemap.cli import named_queries
 
 # What remains when a study has regions and windows but no data: rows that come from the settings alone.
-ROWS_WITHOUT_DATA = {"window_coverage": 2, "seasonal_summary": 5, "approx_transit_quantiles": 3}
+ROWS_WITHOUT_DATA = {
+    "window_coverage": 2,
+    "stored_study_report": 2,
+    "seasonal_summary": 5,
+    "approx_transit_quantiles": 3,
+}
 SHAPED_BY_SETTINGS = (
     "raw_files_to_labels",
     "window_coverage",
@@ -17,6 +22,8 @@ SHAPED_BY_SETTINGS = (
     "overview_map_export",
     "land_clip_export",
     "raster_clip",
+    "stored_study_report",
+    "corridor_coverage",
     "streaming_ingest",
     "streaming_grid_cells",
 )

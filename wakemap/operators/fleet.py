@@ -8,6 +8,7 @@ from wakemap.execution import sql
 from wakemap.functions import ship_types
 from wakemap.functions.literals import text
 from wakemap.operators.scope import REGION_WINDOW, in_windows
+from wakemap.operators.type_names import with_type_names
 from wakemap.settings import Study, StudyWindow, VesselType
 
 
@@ -42,26 +43,21 @@ def daily_type_composition(pings: DataFrame) -> DataFrame:
     )
 
 
-def _composition(pings: DataFrame, study: Study, name: str, kind: str) -> DataFrame:
+def _composition(pings: DataFrame, study: Study, name: str) -> DataFrame:
     """Pings are counted per vessel and code first, so that a code is looked up once for each vessel."""
-    return (
-        in_windows(pings, study.windows)
-        .groupBy(*REGION_WINDOW, "vessel_type", "mmsi")
-        .agg(*sql("count(*) AS n", f"{kind} AS {name}"))
-        .groupBy(*REGION_WINDOW, name)
-        .agg(*sql("count(DISTINCT mmsi) AS vessels", "sum(n) AS pings"))
-    )
+    codes = in_windows(pings, study.windows).groupBy(*REGION_WINDOW, "vessel_type", "mmsi").agg(*sql("count(*) AS n"))
+    named = with_type_names(codes, study.vessel_types, unknown="concat('Unknown (code ', vessel_type, ')')")
+    return named.groupBy(*REGION_WINDOW, name).agg(*sql("count(DISTINCT mmsi) AS vessels", "sum(n) AS pings"))
 
 
 def label_composition(pings: DataFrame, study: Study) -> DataFrame:
     """Vessels and pings per ship-type label; missing and unlisted codes share the null label."""
-    return _composition(pings, study, "type_label", ship_types.label(study.vessel_types))
+    return _composition(pings, study, "type_label")
 
 
 def category_composition(pings: DataFrame, study: Study) -> DataFrame:
     """Vessels and pings per category, with every code outside the known blocks kept apart."""
-    category = ship_types.category(study.vessel_types, unknown="concat('Unknown (code ', vessel_type, ')')")
-    return _composition(pings, study, "category", category)
+    return _composition(pings, study, "category")
 
 
 def daily_fleet_size(pings: DataFrame, windows: Sequence[StudyWindow]) -> DataFrame:
@@ -84,7 +80,7 @@ def daily_fleet_size(pings: DataFrame, windows: Sequence[StudyWindow]) -> DataFr
 def vessel_type_conflicts(reports: DataFrame, vessel_types: Sequence[VesselType]) -> DataFrame:
     """The vessels that report two or more categories, with the one that they report most."""
     return (
-        reports.selectExpr("mmsi", f"{ship_types.category(vessel_types)} AS category")
+        with_type_names(reports.select("mmsi", "vessel_type"), vessel_types)
         .where(f"category != {text(ship_types.NOT_AVAILABLE)}")
         .groupBy("mmsi", "category")
         .agg(*sql("count(*) AS n"))

@@ -22,6 +22,7 @@ from wakemap.functions.numeric import half_up
 from wakemap.functions.reports import WORKING_BUCKET
 from wakemap.operators.hexindex import with_cell
 from wakemap.operators.scope import REGION_WINDOW, in_windows
+from wakemap.operators.type_names import with_type_names
 from wakemap.settings import Region, Study
 
 CELL_KEY = (*REGION_WINDOW, "cell")
@@ -40,7 +41,7 @@ _VESSEL_SHARES = 16
 
 def index_pings(pings: DataFrame, study: Study) -> DataFrame:
     """Add each ping's ``hour`` and ``category``, its region's ``resolution`` and its ``cell`` there."""
-    described = pings.selectExpr("*", HOUR, f"{ship_types.category(study.vessel_types)} AS category")
+    described = with_type_names(pings.selectExpr("*", HOUR), study.vessel_types).drop("type_label")
     return with_region_cell(described, study.regions)
 
 
