@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.llm.scratch import Scratch
+from wakemap.llm.scratch import Scratch, splittable
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -25,7 +25,7 @@ from wakemap.llm.batches import lists, reuse_freed_memory, text_function
 from wakemap.llm.components import connected_components
 from wakemap.llm.documents import one_row_per_id
 from wakemap.llm.probminhash import band_keys, probability_jaccard, shingle_bags, signatures, similarity_bound
-from wakemap.llm.scratch import Scratch, lasting, lookup_side
+from wakemap.llm.scratch import Scratch, lasting, lookup_side, splittable
 from wakemap.llm.texts import Texts
 
 # A pair at the threshold is estimated this many standard deviations too low about once in 100,000 times.
@@ -65,7 +65,7 @@ def near_duplicate_classes(docs: DataFrame, match: NearMatch = NearMatch(), tile
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         sketches = scratch.store(docs.select("doc_id", digest, _sketch(match, banded=True).alias("buckets")))
         originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-        copies = scratch.store(sketches.join(originals, "digest").drop("digest"))
+        copies = scratch.store(sketches.join(splittable(originals, "digest"), "digest").drop("digest"))
         scratch.release(sketches)
 
         members = copies.where("doc_id = original").select("doc_id", F.explode("buckets").alias("bucket"))
@@ -74,7 +74,7 @@ def near_duplicate_classes(docs: DataFrame, match: NearMatch = NearMatch(), tile
         texts = scratch.store(docs.join(lookup_side(members.select("doc_id").distinct()), "doc_id"))
         members = scratch.store(members.join(_could_be_near(texts, match), "doc_id"))
 
-        firsts = members.groupBy("bucket").agg(F.min("doc_id").alias("first"))
+        firsts = splittable(members.groupBy("bucket").agg(F.min("doc_id").alias("first")), "bucket")
         homes = members.join(firsts, "bucket").groupBy("doc_id", "bytes").agg(F.min("first").alias("party"))
         homes = scratch.store(homes)
         hosts = homes.selectExpr("party", "party AS doc_id").distinct()
@@ -120,14 +120,14 @@ def _with_class(rows: DataFrame, key: str, roots: DataFrame) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, key: str, tile_bytes: int) -> DataFrame:
-    return rows.groupBy(key).agg(F.ceil(F.sum("bytes") / tile_bytes).alias("tiles"))
+    return splittable(rows.groupBy(key).agg(F.ceil(F.sum("bytes") / tile_bytes).alias("tiles")), key)
 
 
 def _strays(members: DataFrame, tile_bytes: int) -> DataFrame:
     """The members outside their bucket's largest class, each with a ``party`` of strays that fits in a tile."""
     sizes = members.groupBy("bucket", "class_id").count()
     leaders = sizes.groupBy("bucket").agg(F.expr("max(struct(count, -class_id, class_id)).class_id AS leader"))
-    strays = members.join(leaders, "bucket").where("class_id != leader")
+    strays = members.join(splittable(leaders, "bucket"), "bucket").where("class_id != leader")
     tiles = _tiles(strays.select("leader", "doc_id", "bytes").distinct(), "leader", tile_bytes)
     party = "xxhash64(leader, pmod(xxhash64(doc_id), tiles)) AS party"
     return strays.join(tiles, "leader").selectExpr("bucket", "doc_id", party)

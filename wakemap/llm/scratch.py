@@ -63,6 +63,15 @@ def lookup_side(table: DataFrame, weight: str = "1") -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_ROWS else table
 
 
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key``, ready to be joined back to rows among which that key may be hot.
+
+    Spark would reuse the aggregate's partitions for the join, and then could not split a skewed one. A key that
+    comes from a generator is shuffled anew.
+    """
+    return totals.withColumn(key, F.explode(F.array(key)))
+
+
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
