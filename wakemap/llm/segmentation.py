@@ -23,7 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from wakemap.llm.arrays import GOLDEN, dense_ranks, first_in_group, mix, offsets_of, portions, ranges, runs, uniform
+from wakemap.llm.arrays import (
+    GOLDEN,
+    dense_ranks,
+    first_in_group,
+    mix,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    uniform,
+)
 from wakemap.llm.batches import in_portions, lists
 from wakemap.llm.texts import Texts, hash_spans
 
@@ -196,16 +207,17 @@ class _Lattice:
     def _weigh(self, scores: np.ndarray, target: np.ndarray, levels: list[int]) -> None:
         """The backward pass: turn each edge's score into its share of all paths from its node to the next cut."""
         degree, to_go = np.diff(self.first), np.zeros(len(self.first))
+        source, best = owners(self.first), np.full(len(degree), -np.inf)
         for low, high in zip(levels, levels[1:]):
-            edges, starts = slice(self.first[low], self.first[high]), self.first[low:high] - self.first[low]
-            totals = scores[edges]
+            edges = slice(self.first[low], self.first[high])
+            totals, node = scores[edges], source[edges]
             totals += to_go[target[edges]]
-            best = np.maximum.reduceat(totals, starts)
-            to_go[low:high] = best + np.log(np.add.reduceat(np.exp(totals - best.repeat(degree[low:high])), starts))
-            totals -= to_go[low:high].repeat(degree[low:high])
+            np.maximum.at(best, node, totals)
+            to_go[low:high] = best[low:high] + np.log(np.bincount(node - low, np.exp(totals - best[node])))
+            totals -= to_go[node]
         self.chance = np.exp(scores)
         # An edge costs nothing only if there is no other. The last entry stands for no edge.
-        self.cost = np.append(np.maximum(np.rint(scores / -_UNIT).astype(np.int64), (degree > 1).repeat(degree)), 0)
+        self.cost = np.append(np.maximum(np.rint(scores / -_UNIT).astype(np.int64), (degree > 1)[source]), 0)
 
     def draw(self, seeds: np.ndarray) -> np.ndarray:
         """One random path per text, as the edge that starts at each place. All stretches between cuts go at once."""
@@ -256,13 +268,15 @@ def _matches(words: Texts, vocabulary: Vocabulary, trie: np.ndarray) -> list[tup
 class _Paths(NamedTuple):
     """The paths that follow an earlier sample up to a ``place``, at a ``cost``, and differ from it after that.
 
-    They leave it right there by an edge that is not ``barred``, or anywhere from there on if that is None.
+    They leave it right there by an edge that is not ``barred``, or anywhere from there on if that is None. Together
+    they have this ``share`` of the probability of all paths with that beginning.
     """
 
     sample: int
     place: int
     cost: int
     barred: tuple[int, ...] | None
+    share: float
 
 
 def _sample(lattice: _Lattice, seeds: np.ndarray, samples: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -293,39 +307,33 @@ def _search(
         return [0], -math.inf
     agenda, costs, arrival = [], [], count()
 
-    def log_mass(held: _Paths) -> float:
-        if held.barred is None:
-            share = -math.expm1((held.cost - costs[held.sample]) * _UNIT)
-        else:
-            share = sum(lattice.open_edges(held.place, held.barred).values())
-        return math.log(share) - held.cost * _UNIT if share > 0 else -math.inf
-
-    def perturbed(held: _Paths) -> float:
-        return log_mass(held) - math.log(dice.expovariate() or _UNIT)
-
     def push(held: _Paths, score: float) -> None:
-        if score > -math.inf:
-            heapq.heappush(agenda, (-score, next(arrival), held))
+        heapq.heappush(agenda, (-score, next(arrival), held))
 
     def push_below(held: _Paths, bound: float) -> None:
-        free = perturbed(held)
-        push(held, min(free, bound) - math.log1p(math.exp(-abs(free - bound))))
+        """Rank a set that is not empty by a Gumbel variable at its log probability, truncated at ``bound``."""
+        if held.share > 0:
+            free = math.log(held.share / (dice.expovariate() or _UNIT)) - held.cost * _UNIT
+            push(held, min(free, bound) - math.log1p(math.exp(-abs(free - bound))))
 
-    def around(sample: int, place: int, cost: int, barred: tuple[int, ...]) -> list[_Paths]:
-        edge = paths[sample].item(place)
-        later = _Paths(sample, place + lattice.length.item(edge), cost + lattice.cost.item(edge), None)
-        return [_Paths(sample, place, cost, (*barred, edge)), later]
+    def later(sample: int, edge: int, place: int, cost: int) -> _Paths:
+        place, cost = place + lattice.length.item(edge), cost + lattice.cost.item(edge)
+        return _Paths(sample, place, cost, None, -math.expm1((cost - costs[sample]) * _UNIT))
 
-    everything = _Paths(0, start, 0, ())
-    push(everything, perturbed(everything))
+    push_below(_Paths(0, start, 0, (), 1.0), math.inf)
     while agenda and len(costs) < len(paths):
         negated, _, held = heapq.heappop(agenda)
-        if held.barred is None:
-            loser, winner = sorted(around(*held[:3], ()), key=perturbed)
+        sample, place, cost, barred, share = held
+        if barred is None:
+            # The set's best path leaves the sample here or later, with chances in proportion to the two parts.
+            edge = paths[sample].item(place)
+            onward = later(sample, edge, place, cost)
+            here = _Paths(sample, place, cost, (edge,), -math.expm1((cost - onward.cost) * _UNIT))
+            winner, loser = (here, onward) if dice.random() * share < here.share else (onward, here)
             push(winner, -negated)
             push_below(loser, -negated)
             continue
-        sample, (_, place, cost, barred) = len(costs), held
+        sample = len(costs)
         paths[sample][start:place] = paths[held.sample][start:place]
         while barred or not lattice.cut[place]:
             choices = lattice.open_edges(place, barred)
@@ -335,6 +343,8 @@ def _search(
             paths[sample][place] = edge
             place, cost, barred = following, cost + lattice.cost.item(edge), ()
         costs.append(cost + paid[sample].item(end) - paid[sample].item(place))
-        for rest in around(sample, *held[1:]):
-            push_below(rest, -negated)
+        edge = paths[sample].item(held.place)
+        barred = (*held.barred, edge)
+        push_below(held._replace(barred=barred, share=sum(lattice.open_edges(held.place, barred).values())), -negated)
+        push_below(later(sample, edge, held.place, held.cost), -negated)
     return costs, -agenda[0][0] if agenda else -math.inf
