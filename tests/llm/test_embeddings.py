@@ -45,6 +45,21 @@ def test_links_match_brute_force_also_in_a_group_that_fills_many_tiles(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_the_number_of_passes_changes_no_result(spark):
+    random = np.random.default_rng(2)
+    singles = random.normal(size=(200, 32))
+    vectors = np.concatenate([singles, at_cosine(random, singles, random.uniform(0.88, 0.93, (200, 1))), singles[:9]])
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    at_once, in_passes = (near_duplicate_vectors(table, VectorMatch(tables_per_pass=count)) for count in (1000, 4))
+    assert sorted(at_once.collect()) == sorted(in_passes.collect())
+
+
+def test_a_vector_with_a_null_component_is_no_copy_of_the_rest_of_it(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, None, 2.0]), (2, [1.0, 2.0]), (3, [0.0, 5.0, 1.0]), (4, [-0.0, 5.0, 1.0])]
+    found = sorted(near_duplicate_vectors(documents(spark, rows, SCHEMA)).collect())
+    assert [row[:3] for row in found] == [(0, 1, 0), (1, 0, 1), (2, 1, 0), (3, 1, 3), (4, 1, 3)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [1.0, 2.0, 0.0], [-1.0, -2.0], [3.0], [4.0]]

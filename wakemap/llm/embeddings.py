@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakemap.execution import union
 from wakemap.llm.arrays import least_connected
 from wakemap.llm.batches import lists, reuse_freed_memory
 from wakemap.llm.components import connected_components
@@ -30,6 +31,8 @@ _CODES = "code binary, factor float, query binary, step float, buckets array<lon
 _SEATS = "table_no int, bucket long, low long, high long, tile long, vec_id long"
 _MEETING = ("table_no", "bucket", "low", "high")
 _USABLE = "forall(embedding, x -> nvl(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
+# These 128 bits lead a copy back to its first, so that the vectors need not be shuffled for that.
+_DIGEST = "struct(xxhash64(0, embedding) AS high, xxhash64(1, embedding) AS low)"
 _PORTION_ROWS = 256
 
 
@@ -40,6 +43,7 @@ class VectorMatch:
     A pair right at the ``threshold`` shares a bucket with the chance ``recall``, and its estimate falls short by
     more than ``deviations`` standard errors with the chance of a normal tail. Nearer pairs are found more surely.
     Buckets hold ``bucket_rows`` vectors on average, and larger ones are compared in tiles of ``tile_rows``.
+    Codes are shuffled for ``tables_per_pass`` tables at a time, which bounds disk use and changes no result.
     """
 
     threshold: float = 0.9
@@ -48,6 +52,7 @@ class VectorMatch:
     bucket_rows: int = 512
     tile_rows: int = 2048
     seed: int = 0
+    tables_per_pass: int = 6
 
 
 @dataclass(frozen=True)
@@ -99,28 +104,39 @@ def near_duplicate_vectors(vectors: DataFrame, match: VectorMatch = VectorMatch(
         distinct = scratch.store(distinct)
         tables = _tables_for(distinct.count(), match)
         coded = scratch.store(_with_codes(distinct, tables))
+        scratch.release(distinct)
 
-        seats = coded.selectExpr("* EXCEPT (embedding, copies, buckets)", "posexplode(buckets) AS (table_no, bucket)")
-        sizes = seats.groupBy("table_no", "bucket").agg(F.ceil(F.count("*") / match.tile_rows).alias("tiles"))
-        seats = seats.join(lookup_side(scratch.store(sizes.where("tiles > 1"))), ["table_no", "bucket"], "left")
-        seats = seats.selectExpr(
-            "*", "pmod(xxhash64(vec_id), nvl(tiles, 1)) AS tile", "explode(sequence(0L, nvl(tiles, 1) - 1)) AS other"
-        )
-        seats = seats.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
-        unsettled = seats.groupBy(*_MEETING).applyInArrow(lambda tile: _unsettled(tile, tables, match), _SEATS)
-        in_full = unsettled.join(coded.drop("buckets"), "vec_id").groupBy(*_MEETING)
+        in_full = _screen(coded, tables, match, scratch).join(coded.drop("buckets"), "vec_id").groupBy(*_MEETING)
         found = in_full.applyInArrow(lambda tile: _verified(tile, tables, match), "vec_id long, root long, links long")
         found = scratch.store(found)
 
         roots = connected_components(found.select("vec_id", "root"), scratch).toDF("vec_id", "root")
         links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        judged = distinct.join(links, "vec_id", "left").join(roots, "vec_id", "left")
-        judged = judged.selectExpr("embedding", "nvl(links, 0) + copies - 1 AS links", "nvl(root, vec_id) AS root")
-        result = vectors.join(judged, "embedding", "left")
+        judged = coded.selectExpr("vec_id", "copies", f"{_DIGEST} AS digest")
+        judged = judged.join(links, "vec_id", "left").join(roots, "vec_id", "left")
+        judged = judged.selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "nvl(root, vec_id) AS root")
+        result = vectors.selectExpr("vec_id", f"if({_USABLE}, {_DIGEST}, NULL) AS digest")
+        result = result.join(judged, "digest", "left")
         result = result.selectExpr("vec_id", "nvl(links, 0) AS n_links", "nvl(root, vec_id) AS component_id")
         return lasting(result.withColumn("kept", F.expr("vec_id = component_id")))
 
 
+def _screen(coded: DataFrame, tables: _Tables, match: VectorMatch, scratch: Scratch) -> DataFrame:
+    """The seats of all tables at which a vector is needed in full. A pass frees its shuffle before the next begins."""
+    seats = coded.selectExpr("* EXCEPT (embedding, copies, buckets)", "posexplode(buckets) AS (table_no, bucket)")
+    sizes = seats.groupBy("table_no", "bucket").agg(F.ceil(F.count("*") / match.tile_rows).alias("tiles"))
+    seats = seats.join(lookup_side(scratch.store(sizes.where("tiles > 1"))), ["table_no", "bucket"], "left")
+    seats = seats.selectExpr(
+        "*", "pmod(xxhash64(vec_id), nvl(tiles, 1)) AS tile", "explode(sequence(0L, nvl(tiles, 1) - 1)) AS other"
+    )
+    seats = seats.selectExpr("* EXCEPT (tiles, other)", "least(tile, other) AS low", "greatest(tile, other) AS high")
+    passes, unsettled = math.ceil(tables.count / match.tables_per_pass), []
+    for number in range(passes):
+        tiles = seats.where(F.col("table_no") % passes == number).groupBy(*_MEETING)
+        unsettled.append(scratch.store(tiles.applyInArrow(lambda tile: _unsettled(tile, tables, match), _SEATS)))
+    return union(*unsettled)
+
+
 def _tables_for(rows: int, match: VectorMatch) -> _Tables:
     planes = max(4, math.ceil(math.log2(max(rows, 1) / match.bucket_rows)))
     apart = 1 - (1 - math.acos(match.threshold) / math.pi) ** planes
