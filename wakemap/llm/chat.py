@@ -24,6 +24,7 @@ FORMATTED = (
     "conv_id long, section long, part long, text string, loss_spans array<struct<start: long, end: long>>,"
     " n_turns long, n_escaped long"
 )
+SECTION_TURNS = 1024
 _BATCH_CHARS = 1 << 22
 
 
@@ -132,13 +133,17 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate | None = None, section_turns: int = 1024, part_chars: int = 1 << 22
+    turns: DataFrame,
+    template: ChatTemplate | None = None,
+    section_turns: int = SECTION_TURNS,
+    part_chars: int = 1 << 22,
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as training texts with their loss masks.
 
     An ordinary conversation gives one row. So that no task has to hold an endless one, each range of
     ``section_turns`` turn numbers is a ``section`` of its own, and a section starts a new ``part`` after
-    ``part_chars`` code points. Every row parses by itself, and no turn is cut.
+    ``part_chars`` code points. Every row parses by itself, and no turn is cut. The parts of a section follow each
+    other, in order, in one partition.
 
     A null text or role is empty, a null turn counts as turn -1, and the rows with a null ``conv_id`` are one
     conversation. Turns with the same number are ordered by role and text, and repeated rows are all
