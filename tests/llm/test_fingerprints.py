@@ -53,6 +53,12 @@ def test_stored_fingerprints_give_the_same_answer_or_say_that_they_are_too_small
             assert set(row.stored.removed) <= set(row.full.removed) and set(row.stored.added) <= set(row.full.added)
 
 
+def test_stored_fingerprints_keep_count_of_very_many_paragraphs(spark):
+    versions = documents(spark, [("a\n" * 65_540, "a\n" * 65_539)], SCHEMA)
+    (difference,) = versions.select(subtract_fingerprints(fingerprint("old", 3), fingerprint("new", 3), 3)).first()
+    assert difference.likeness == 65_539 / 65_540
+
+
 def test_no_rows_and_a_size_that_has_no_thirds(spark):
     assert documents(spark, [], SCHEMA).select(fingerprint("old"), compare_versions("old", "new")).collect() == []
     with pytest.raises(ValueError):

@@ -22,7 +22,7 @@ from wakemap.llm.batches import byte_strings, lists, structs, text_function
 
 CELLS = 48
 _THIRDS = 3
-_CELL = np.dtype([("count", "<u2"), ("digest", "<u8"), ("check", "<u4")])
+_CELL = np.dtype([("count", "<u4"), ("digest", "<u8"), ("check", "<u4")])
 _DIFFERENCE = "struct<likeness: double, removed: array<long>, added: array<long>, cells: long, complete: boolean>"
 
 
@@ -143,9 +143,9 @@ def _peel(old: np.ndarray, new: np.ndarray) -> tuple[_Peeled, np.ndarray]:
     # Each turn through the thirds empties a cell for good, unless a fingerprint is corrupt.
     while idle < _THIRDS and len(found) <= _THIRDS * rest.shape[1]:
         third = thirds[len(found) % _THIRDS]
-        row, slot = np.nonzero(np.abs(third["count"].astype(np.int16)) == 1)
+        row, slot = np.nonzero(np.abs(third["count"].astype(np.int32)) == 1)
         cells = third[row, slot]
-        sign = cells["count"].astype(np.int16).astype(np.int64)
+        sign = cells["count"].astype(np.int32).astype(np.int64)
         digests = cells["digest"] * sign.astype(np.uint64)
         pure = _checksum(digests) == cells["check"] * sign.astype(np.uint32)
         _insert(rest, row[pure], digests[pure], -sign[pure])
