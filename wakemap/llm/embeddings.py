@@ -7,6 +7,10 @@ reaches the threshold are recomputed exactly, and only their vectors are shuffle
 
 Vectors meet in the buckets of several tables of random hyperplanes. More vectors get more hyperplanes, to keep
 buckets small, and as many tables as keep the chance to find a pair at the threshold.
+
+No hyperplane parts a large group of near copies. But vectors within half the threshold's angle of one pivot are all
+within that angle of each other, so the links of such a clique are counted without visiting its pairs. Its members
+still meet every other vector of their buckets.
 """
 
 import math
@@ -19,21 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.execution import union
+from wakemap.execution import sql, union
 from wakemap.llm.arrays import least_connected
 from wakemap.llm.batches import lists, reuse_freed_memory
 from wakemap.llm.components import connected_components
 from wakemap.llm.documents import one_row_per_id
-from wakemap.llm.scratch import Scratch, lasting, lookup_side
+from wakemap.llm.scratch import Scratch, lasting, lookup_side, splittable
 from wakemap.llm.texts import Texts
 
 _CODES = "code binary, factor float, query binary, step float, buckets array<long>"
-_SEATS = "table_no int, bucket long, low long, high long, tile long, vec_id long"
-_MEETING = ("table_no", "bucket", "low", "high")
+_SEATS = "table_no int, bucket long, low long, high long, tile long, vec_id long, clique long"
+_BUCKET = ["table_no", "bucket"]
+_EACH_BUCKET = "posexplode(buckets) AS (table_no, bucket)"
+_MEETING = (*_BUCKET, "low", "high")
 _USABLE = "forall(embedding, x -> nvl(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
 # These 128 bits lead a copy back to its first, so that the vectors need not be shuffled for that.
 _DIGEST = "struct(xxhash64(0, embedding) AS high, xxhash64(1, embedding) AS low)"
 _PORTION_ROWS = 256
+# A pivot that shares so many of a vector's buckets is hardly there by chance.
+_SURE_OFFERS = 3
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -106,9 +115,12 @@ def near_duplicate_vectors(vectors: DataFrame, match: VectorMatch = VectorMatch(
         coded = scratch.store(_with_codes(distinct, tables))
         scratch.release(distinct)
 
-        in_full = _screen(coded, tables, match, scratch).join(coded.drop("buckets"), "vec_id").groupBy(*_MEETING)
+        crowded = scratch.store(_crowded_buckets(coded, match))
+        cliques = scratch.store(_cliques(coded, crowded, match, scratch))
+        seats = _screen(_seats(coded, crowded, cliques, match, scratch), tables, match, scratch)
+        in_full = seats.join(coded.drop("buckets"), "vec_id").groupBy(*_MEETING)
         found = in_full.applyInArrow(lambda tile: _verified(tile, tables, match), "vec_id long, root long, links long")
-        found = scratch.store(found)
+        found = scratch.store(found).unionByName(cliques.withColumnRenamed("clique", "root"))
 
         roots = connected_components(found.select("vec_id", "root"), scratch).toDF("vec_id", "root")
         links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -121,15 +133,65 @@ def near_duplicate_vectors(vectors: DataFrame, match: VectorMatch = VectorMatch(
         return lasting(result.withColumn("kept", F.expr("vec_id = component_id")))
 
 
-def _screen(coded: DataFrame, tables: _Tables, match: VectorMatch, scratch: Scratch) -> DataFrame:
-    """The seats of all tables at which a vector is needed in full. A pass frees its shuffle before the next begins."""
-    seats = coded.selectExpr("* EXCEPT (embedding, copies, buckets)", "posexplode(buckets) AS (table_no, bucket)")
-    sizes = seats.groupBy("table_no", "bucket").agg(F.ceil(F.count("*") / match.tile_rows).alias("tiles"))
-    seats = seats.join(lookup_side(scratch.store(sizes.where("tiles > 1"))), ["table_no", "bucket"], "left")
+def _crowded_buckets(coded: DataFrame, match: VectorMatch) -> DataFrame:
+    """The buckets whose ``rows`` overflow a tile, each with the one that has the least hash as ``pivot_id``."""
+    buckets = coded.selectExpr("vec_id", _EACH_BUCKET).groupBy(*_BUCKET)
+    sizes = buckets.agg(*sql("count(*) AS rows", "min_by(vec_id, xxhash64(vec_id)) AS pivot_id"))
+    return sizes.where(F.col("rows") > match.tile_rows)
+
+
+def _cliques(coded: DataFrame, crowded: DataFrame, match: VectorMatch, scratch: Scratch) -> DataFrame:
+    """Each vector in a ``clique``, which is named by its least id, and its ``links`` within it.
+
+    A vector tries one of the pivots that its buckets offer, so that it is shuffled in full only once.
+    """
+    reach = math.cos(math.acos(match.threshold) / 2) + _ROUNDING
+
+    def within_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_length(batches):
+            cosines = np.einsum("ij,ij->i", _unit(_matrix(rows["embedding"])), _unit(_matrix(rows["centre"])))
+            yield rows.select(["pivot_id", "vec_id", "copies"]).filter(cosines >= reach)
+
+    offers = coded.selectExpr("vec_id", _EACH_BUCKET).join(lookup_side(crowded), _BUCKET)
+    choice = f"min_by(pivot_id, struct(-least(count, {_SURE_OFFERS}), xxhash64(pivot_id))) AS pivot_id"
+    taken = offers.groupBy("vec_id", "pivot_id").count().groupBy("vec_id").agg(F.expr(choice))
+    pivots = coded.selectExpr("vec_id AS pivot_id", "embedding AS centre").join(crowded, "pivot_id", "left_semi")
+    pivots = lookup_side(scratch.store(pivots), "1 + size(centre) div 8")
+    tried = coded.select("vec_id", "copies", "embedding").join(taken, "vec_id").join(pivots, "pivot_id")
+    members = scratch.store(tried.mapInArrow(within_reach, "pivot_id long, vec_id long, copies long"))
+    totals = members.groupBy("pivot_id").agg(*sql("min(vec_id) AS clique", "sum(copies) AS rows"))
+    members = members.join(splittable(totals, "pivot_id"), "pivot_id")
+    return members.selectExpr("vec_id", "clique", "rows - copies AS links")
+
+
+def _seats(coded: DataFrame, crowded: DataFrame, cliques: DataFrame, match: VectorMatch, scratch: Scratch) -> DataFrame:
+    """Every code once for each meeting of its ``tile`` with a tile of the same bucket.
+
+    A crowded bucket's largest clique has ``tight`` tiles of its own, which meet only the ``loose`` tiles of the rest.
+    """
+    seats = coded.drop("embedding", "copies").join(lookup_side(cliques.drop("links")), "vec_id", "left")
+    seats = seats.selectExpr("* EXCEPT (buckets)", _EACH_BUCKET)
+    present = seats.where("clique IS NOT NULL").groupBy(*_BUCKET, "clique").count()
+    largest = present.groupBy(*_BUCKET).agg(F.expr("max(struct(count, clique)) AS largest"))
+    layouts = crowded.join(largest, _BUCKET, "left").selectExpr(
+        *_BUCKET,
+        "largest.clique AS leader",
+        f"ceil((rows - nvl(largest.count, 0)) / {match.tile_rows}) AS loose",
+        f"ceil(largest.count / {match.tile_rows}) AS tight",
+    )
+    seats = seats.join(lookup_side(scratch.store(layouts)), _BUCKET, "left").fillna({"loose": 1, "tight": 0})
     seats = seats.selectExpr(
-        "*", "pmod(xxhash64(vec_id), nvl(tiles, 1)) AS tile", "explode(sequence(0L, nvl(tiles, 1) - 1)) AS other"
+        "* EXCEPT (clique, leader, loose, tight)",
+        "nvl(clique, vec_id) AS clique",
+        "if(clique = leader, loose + pmod(xxhash64(vec_id), tight), pmod(xxhash64(vec_id), loose)) AS tile",
+        "if(clique = leader, loose, loose + tight) AS partners",
     )
-    seats = seats.selectExpr("* EXCEPT (tiles, other)", "least(tile, other) AS low", "greatest(tile, other) AS high")
+    seats = seats.where("partners > 0").withColumn("other", F.expr("explode(sequence(0L, partners - 1))"))
+    return seats.selectExpr("* EXCEPT (partners, other)", "least(tile, other) AS low", "greatest(tile, other) AS high")
+
+
+def _screen(seats: DataFrame, tables: _Tables, match: VectorMatch, scratch: Scratch) -> DataFrame:
+    """The seats of all tables at which a vector is needed in full. A pass frees its shuffle before the next begins."""
     passes, unsettled = math.ceil(tables.count / match.tables_per_pass), []
     for number in range(passes):
         tiles = seats.where(F.col("table_no") % passes == number).groupBy(*_MEETING)
@@ -159,43 +221,51 @@ def _binary(matrix: np.ndarray) -> pa.Array:
     return Texts(matrix.view(np.uint8).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
 
 
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch in parts whose ``embedding`` has one length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"])
+        for length in lengths.unique().to_pylist():
+            yield length, batch.filter(pc.equal(lengths, length))
+
+
 def _with_codes(distinct: DataFrame, tables: _Tables) -> DataFrame:
     def add_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"])
-            for length in lengths.unique().to_pylist():
-                rows = batch.filter(pc.equal(lengths, length))
-                rotated, codes, factors = encode(_matrix(rows["embedding"]), tables.seed)
-                steps = np.abs(rotated).max(axis=1) / 127
-                queries = np.rint(rotated / steps[:, None]).astype(np.int8)
-                buckets = tables.buckets(queries) | length << tables.planes
-                added = {
-                    "code": _binary(codes),
-                    "factor": factors.astype(np.float32),
-                    "query": _binary(queries),
-                    "step": steps.astype(np.float32),
-                    "buckets": lists(np.arange(len(rows) + 1) * tables.count, buckets.ravel()),
-                }
-                yield pa.record_batch([*rows.columns, *added.values()], names=[*rows.schema.names, *added])
+        for length, rows in _by_length(batches):
+            rotated, codes, factors = encode(_matrix(rows["embedding"]), tables.seed)
+            steps = np.abs(rotated).max(axis=1) / 127
+            queries = np.rint(rotated / steps[:, None]).astype(np.int8)
+            buckets = tables.buckets(queries) | length << tables.planes
+            added = {
+                "code": _binary(codes),
+                "factor": factors.astype(np.float32),
+                "query": _binary(queries),
+                "step": steps.astype(np.float32),
+                "buckets": lists(np.arange(len(rows) + 1) * tables.count, buckets.ravel()),
+            }
+            yield pa.record_batch([*rows.columns, *added.values()], names=[*rows.schema.names, *added])
 
     return distinct.mapInArrow(add_codes, f"{distinct.schema.toDDL()}, {_CODES}")
 
 
 def _doubtful_pairs(tile: pa.Table, tables: _Tables, match: VectorMatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the pairs of rows that meet here for the first time and that their bound does not rule out."""
+    """In portions, the pairs of rows that meet here first, in no common clique, and that their bound leaves open."""
     reuse_freed_memory()
     codes, factors, steps = _matrix(tile["code"]), tile["factor"].to_numpy(), tile["step"].to_numpy()
     queries, ids, side = _matrix(tile["query"]).view(np.int8), tile["vec_id"].to_numpy(), tile["tile"].to_numpy()
-    rotated, across = queries * steps[:, None], tile["low"][0] != tile["high"][0]
+    lows, highs = (np.flatnonzero(side == tile[name][0].as_py()) for name in ("low", "high"))
+    rotated, across = queries[highs] * steps[highs, None], tile["low"][0] != tile["high"][0]
+    cliques = tile["clique"].to_numpy()
     # The second term is for rounding the other vector to steps of at most 1/127.
     error = np.hypot(standard_error(factors, queries.shape[1], match.threshold), 1 / (127 * math.sqrt(12) * factors))
     least = match.threshold - match.deviations * error
     earlier = tables.buckets(queries)[:, : tile["table_no"][0].as_py()].T.copy()
-    for first in range(0, len(tile), _PORTION_ROWS):
-        own = slice(first, first + _PORTION_ROWS)
+    for first in range(0, len(lows), _PORTION_ROWS):
+        own = lows[first : first + _PORTION_ROWS]
         reached = estimate(codes[own], factors[own], rotated) >= least[own, None]
-        left, right = np.divmod(np.flatnonzero(reached) + first * len(tile), len(tile))
-        new = (ids[left] < ids[right]) & ((side[left] != side[right]) == across)
+        left, right = np.divmod(np.flatnonzero(reached), len(highs))
+        left, right = own[left], highs[right]
+        new = ((ids[left] < ids[right]) | across) & (cliques[left] != cliques[right])
         for buckets in earlier:
             left, right = left[new], right[new]
             new = buckets[left] != buckets[right]
@@ -207,7 +277,7 @@ def _unsettled(tile: pa.Table, tables: _Tables, match: VectorMatch) -> pa.Table:
     needed = np.zeros(len(tile), bool)
     for left, right in _doubtful_pairs(tile, tables, match):
         needed[left] = needed[right] = True
-    return tile.select([*_MEETING, "tile", "vec_id"]).filter(needed)
+    return tile.select([*_MEETING, "tile", "vec_id", "clique"]).filter(needed)
 
 
 def _verified(tile: pa.Table, tables: _Tables, match: VectorMatch) -> pa.Table:
