@@ -106,3 +106,62 @@ def test_spans_do_not_depend_on_the_blocks(spark, corpus, spans):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")], [(1, prose(random.Random(0), 100))]])
 def test_a_corpus_without_repeats_has_no_spans(spark, rows):
     assert near_duplicate_spans(documents(spark, rows)).collect() == []
+
+
+def found_passages(spark, texts: list[str], blocking: Blocking = Blocking(5_000)) -> dict[int, list[tuple[str, int]]]:
+    """The text and the source of each document's spans."""
+    rows = near_duplicate_spans(documents(spark, list(enumerate(texts))), blocking=blocking).collect()
+    return {
+        doc_id: [(texts[doc_id].encode()[span.start : span.end].decode(), span.source_id) for span in own]
+        for doc_id, own in rows
+    }
+
+
+def framed(passages: list[list[str]]) -> list[str]:
+    """Each passage between two words that no other text has."""
+    return [" ".join([f"<{doc_id}", *passage, f"{doc_id}>"]) for doc_id, passage in enumerate(passages)]
+
+
+def test_copies_are_found_although_an_earlier_document_holds_49_of_their_51_words(spark):
+    # The passages and their clipped beginnings are made up for the test.
+    dice, passages, expected = random.Random(5), [], {}
+    for first in range(0, 80, 4):
+        passage = words(dice, 51)
+        passages += [passage[:49], passage, passage, passage]
+        expected |= dict.fromkeys((first + 2, first + 3), [(" ".join(passage), first + 1)])
+    assert found_passages(spark, framed(passages)) == expected
+
+
+def test_an_edited_copy_is_found_although_all_its_parts_have_older_sources(spark):
+    # The passages and their edits are made up for the test.
+    dice, passages, expected = random.Random(6), [], {}
+    for _ in range(10):
+        patchwork = words(dice, 54)
+        parts = [[*words(dice, 60), *patchwork[first : first + 12], *words(dice, 60)] for first in range(0, 54, 6)]
+        # The texts with the parts are copied too, or they would share too little to be holders at all.
+        for original, copy in [*zip(parts, parts), (patchwork, [*patchwork[:27], "changed", *patchwork[28:]])]:
+            passages += [original, copy]
+            expected[len(passages) - 1] = [(" ".join(copy), len(passages) - 2)]
+    assert found_passages(spark, framed(passages)) == expected
+
+
+def test_a_source_is_found_behind_many_earlier_holders_of_each_of_its_shingles(spark):
+    # The passages and their clipped copies are made up for the test.
+    dice, passages, expected = random.Random(7), [], {}
+    for _ in range(6):
+        passage = words(dice, 51)
+        passages += [passage[:49], passage[2:]] * 40 + [passage, passage]
+        expected[len(passages) - 1] = [(" ".join(passage), len(passages) - 2)]
+    assert found_passages(spark, framed(passages), Blocking(50_000)) == expected
+
+
+def test_every_exact_repeat_among_overlapping_excerpts_is_covered_whatever_the_blocks(spark):
+    dice, book = random.Random(8), [f"w{place}" for place in range(400)]
+    excerpts = [book[(first := dice.randrange(340)) : first + dice.randint(45, 60)] for _ in range(200)]
+    found, seen = found_passages(spark, framed(excerpts)), set()
+    for doc_id, excerpt in enumerate(excerpts):
+        passages = {tuple(excerpt[first : first + 50]) for first in range(len(excerpt) - 49)}
+        covered = {word for passage, _ in found.get(doc_id, []) for word in passage.split()}
+        assert covered == {word for passage in passages & seen for word in passage}
+        seen |= passages
+    assert found_passages(spark, framed(excerpts), Blocking()) == found

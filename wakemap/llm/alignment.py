@@ -2,10 +2,33 @@
 
 import numpy as np
 
-from wakemap.llm.arrays import changes, first_in_group, offsets_of, owners, ranges, runs
+from wakemap.llm.arrays import changes, first_in_group, offsets_of, owners, portions, ranges, runs
 
 # Short passages that are verified at a time.
 _PORTION_PASSAGES = 4096
+_PORTION_TOKENS = 1 << 16
+
+# Tokens of 32 bits, and the start and the size of each candidate's range in them.
+Ranges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def short_tokens(tokens: np.ndarray) -> np.ndarray:
+    """The 32 bits of each token that tell it from the others of one candidate."""
+    return (tokens >> 32).astype(np.uint32)
+
+
+def near_passages_in_ranges(own: Ranges, source: Ranges, length: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """:func:`near_passages` in portions: each passage's first and last own token, its candidate and its similarity."""
+    (tokens, starts, sizes), (source_tokens, source_starts, source_sizes) = own, source
+    found = [(*[np.zeros(0, np.int64)] * 3, np.zeros(0))]
+    for first, last in portions(offsets_of(sizes + source_sizes), _PORTION_TOKENS):
+        some, candidate = slice(first, last), np.arange(first, last)
+        places, source_places = ranges(starts[some], sizes[some]), ranges(source_starts[some], source_sizes[some])
+        here = candidate.repeat(sizes[some]) << 32 | tokens[places]
+        there = candidate.repeat(source_sizes[some]) << 32 | source_tokens[source_places]
+        low, high, similarity = near_passages(here, there, length, threshold)
+        found.append((places[low], places[high], here[low] >> 32, similarity))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def near_passages(own: np.ndarray, source: np.ndarray, length: int, threshold: float) -> tuple[np.ndarray, ...]:

@@ -3,12 +3,14 @@
 Tokens are word shingles. Under each of several hash functions, every text is cut into compact windows.
 
 1. Only the regions where enough windows have a min-hash that another document has too are kept.
-2. Each window there is paired with the earliest window of the same min-hash, never with all of them, so a
+2. Each window there is first paired with the earliest window of the same min-hash, not with all of them, so a
    passage that a third of the corpus shares costs no more than any other. Subsequences are also paired with
    the earliest that has their whole signature, which finds a passage whose parts each have an older source.
 3. An interval join of a document's windows that point to the same source gives the candidates: the regions
    whose subsequences collide with that source under enough hash functions.
 4. A candidate is verified by its exact Jaccard similarity to the source, as a whole or else in parts.
+5. What is still uncovered is verified against every other earlier region that could cover it; see
+   :mod:`~wakemap.llm.other_sources`.
 """
 
 from dataclasses import dataclass
@@ -17,18 +19,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wakemap.llm.alignment import near_passages
-from wakemap.llm.arrays import (
-    changes,
-    dense_ranks,
-    first_in_group,
-    merge_intervals,
-    mix,
-    offsets_of,
-    portions,
-    ranges,
-    runs,
-)
+from wakemap.llm.alignment import near_passages_in_ranges, short_tokens
+from wakemap.llm.arrays import changes, dense_ranks, first_in_group, merge_intervals, mix, offsets_of, ranges, runs
 from wakemap.llm.batches import lists, structs
 from wakemap.llm.blocks import (
     Blocking,
@@ -44,6 +36,7 @@ from wakemap.llm.blocks import (
 )
 from wakemap.llm.compact_windows import Windows, compact_windows, interval_join
 from wakemap.llm.documents import one_row_per_id
+from wakemap.llm.other_sources import PASSAGES, Nearness, with_other_sources
 from wakemap.llm.packing import Arrays
 from wakemap.llm.scratch import Scratch, lasting
 from wakemap.llm.texts import Texts, shingles, split_words
@@ -101,7 +94,11 @@ def near_duplicate_spans(
         scratch.release(regions.table)
 
         lent = send(_lend, candidates.count, send(_borrow, candidates.count, candidates), candidates)
-        return lasting(to_rows(partial(_spans, match), SPANS, candidates, lent))
+        found = rebuild(partial(_verified, match), candidates, lent).stored(scratch)
+        scratch.release(candidates.table)
+
+        found = with_other_sources(found, Nearness(match.min_tokens, match.threshold), shards, scratch)
+        return lasting(to_rows(_spans, SPANS, found))
 
 
 def _tokens(match: PassageMatch, block: Arrays) -> Arrays:
@@ -172,9 +169,9 @@ def _shared_regions(match: PassageMatch, _: int, block: Arrays, answers: Arrays)
     inside = np.flatnonzero(region >= 0)
     inside = inside[np.argsort(windows.centre[inside], kind="stable")]
     region, centre, kept = region[inside], windows.centre[inside], ranges(starts, ends - starts + 1)
+    tokens["token"][ends] = 0
     return {
         **{name: values[kept] for name, values in tokens.items()},
-        "token": (tokens["token"][kept] >> 32).astype(np.uint32),
         "key": keys[inside],
         "votes": votes[inside],
         "centre": np.searchsorted(kept, centre),
@@ -228,34 +225,33 @@ def _borrow(_: int, block: Arrays) -> tuple[np.ndarray, Arrays]:
 
 def _lend(_: int, asked: Arrays, block: Arrays) -> tuple[np.ndarray, Arrays]:
     lengths = asked["end"] - asked["start"]
-    return asked["sender"].repeat(lengths), {"token": block["token"][ranges(asked["start"], lengths)]}
+    return asked["sender"].repeat(lengths), {"token": short_tokens(block["token"][ranges(asked["start"], lengths)])}
 
 
-def _spans(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> tuple:
+def _verified(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> Arrays:
+    """The block's tokens, and the passages of its candidates that are near their source."""
     lender, asked = _borrow(address, block)
     wanted = block["source_block"] << 32 | block["source_start"]
     loan = np.searchsorted(lender << 32 | asked["start"], wanted, "right") - 1
     source_start = offsets_of(asked["end"] - asked["start"])[loan] + block["source_start"] - asked["start"][loan]
     own_sizes, source_sizes = block["end"] - block["start"], block["source_end"] - block["source_start"]
-    found = [(*[np.zeros(0, np.int64)] * 3, np.zeros(0))]
-    for first, last in portions(offsets_of(own_sizes + source_sizes), _PORTION_TOKENS):
-        some, candidate = slice(first, last), np.arange(first, last)
-        places = ranges(block["start"][some], own_sizes[some])
-        own = candidate.repeat(own_sizes[some]) << 32 | block["token"][places]
-        borrowed = lent["token"][ranges(source_start[some], source_sizes[some])]
-        source = candidate.repeat(source_sizes[some]) << 32 | borrowed
-        low, high, similarity = near_passages(own, source, match.min_tokens, match.threshold)
-        found.append((places[low], places[high], own[low] >> 32, similarity))
-    lows, highs, candidate, similarity = map(np.concatenate, zip(*found))
+    own = short_tokens(block["token"]), block["start"], own_sizes
+    source = lent["token"], source_start, source_sizes
+    lows, highs, candidate, similarity = near_passages_in_ranges(own, source, match.min_tokens, match.threshold)
+    passages = lows, highs, block["source_id"][candidate], similarity
+    return {**{name: block[name] for name in _TOKENS}, **dict(zip(PASSAGES, passages))}
+
 
+def _spans(_: int, block: Arrays) -> tuple:
+    lows, highs, source_id, similarity = (block[name] for name in PASSAGES)
     # A passage that lies within another adds nothing.
-    order = np.lexsort((block["source_id"][candidate], -highs, lows))
+    order = np.lexsort((source_id, -highs, lows))
     order = order[changes(np.maximum.accumulate(highs[order]))]
     first, counts = runs(block["doc_id"][lows[order]])
     spans = structs(
         start=block["first_byte"][lows[order]],
         end=block["end_byte"][highs[order]],
-        source_id=block["source_id"][candidate[order]],
+        source_id=source_id[order],
         similarity=similarity[order],
     )
     return block["doc_id"][lows[order][first]], lists(offsets_of(counts), spans)
