@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import components, documents
+from tests.llm.relays import limit_relays
 from wakemap.execution import local_rows
 from wakemap.llm.blocks import Blocking, document_blocks, reply, send, text_arrays, to_rows
 from wakemap.llm.components import connected_components
@@ -44,6 +45,18 @@ def test_answers_return_in_order_however_many_hops_they_take(spark, fan_out):
     assert blocks.count > 9 and sorted(rows) == [(n, n * 100 + n % 20, 20) for n in range(400)]
 
 
+@pytest.mark.parametrize(("addresses", "fan_out", "origins"), [(25, 24, 5), (26, 5, 3)])
+def test_a_relay_holds_one_senders_load_just_beyond_the_fan_out(spark, monkeypatch, addresses, fan_out, origins):
+    def to_everyone(sender, _):
+        return np.arange(addresses), {"value": np.full(addresses, sender)}
+
+    limit_relays(monkeypatch, origins)
+    blocks = document_blocks(documents(spark, [(n, "") for n in range(930)]), text_arrays, Blocking(2000, fan_out))
+    sent = send(to_everyone, addresses, blocks)
+    rows = to_rows(lambda address, held: ([address], [held["value"]]), "address long, held array<long>", sent).collect()
+    assert sorted(rows) == [(address, list(range(30))) for address in range(addresses)]
+
+
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = random.Random(0).sample(range(100), 40)
     links = [*zip(path, path[1:]), *((700, leaf) for leaf in range(500, 900)), (1000, 1000), (1001, 1002), (1002, 1001)]

@@ -107,9 +107,8 @@ def rebuild(step: Callable[..., Arrays], *inputs: Blocks) -> Blocks:
 
 def send(step: Callable[..., tuple[np.ndarray, Arrays]], addresses: int, *inputs: Blocks) -> Blocks:
     """Entries on their way. ``step`` returns their columns and, first, an address below ``addresses`` for each."""
-    blocking, span = inputs[0].blocking, 1
-    while span * blocking.fan_out < addresses:
-        span *= blocking.fan_out
+    blocking = inputs[0].blocking
+    span, ways = _route(addresses, blocking.fan_out)
 
     def first_hop(sender: int, *arrays: Arrays) -> Iterable:
         address, columns = step(sender, *arrays)
@@ -117,7 +116,7 @@ def send(step: Callable[..., tuple[np.ndarray, Arrays]], addresses: int, *inputs
         labels = address[starts].astype(np.int64), np.full(len(starts), sender), lengths
         return _cut({**columns, **dict(zip(_RUNS, labels))}, span, sender)
 
-    table = _relay(to_rows(first_hop, _PACKED, *inputs), span, blocking.fan_out)
+    table = _relay(to_rows(first_hop, _PACKED, *inputs), span, ways)
     return Blocks(table, addresses, blocking, inputs[0].count)
 
 
@@ -155,17 +154,32 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _relay(table: DataFrame, span: int, fan_out: int) -> DataFrame:
+def _route(addresses: int, fan_out: int) -> tuple[int, int]:
+    """The addresses that share a row on the first hop, and the number of ways in which every hop cuts a range.
+
+    A relay merges the rows of as many origins as there are ways. That is about one sender's load only if all hops
+    cut alike: were the first to cut in two, a relay would hold half of all that its origins sent.
+    """
+    hops, ways = 1, 1
+    while fan_out**hops < addresses:
+        hops += 1
+    while ways**hops < addresses:
+        ways += 1
+    return ways ** (hops - 1), ways
+
+
+def _relay(table: DataFrame, span: int, ways: int) -> DataFrame:
     """Rows for ranges of ``span`` addresses, merged over neighbouring origins and cut finer until each is for one."""
     if span == 1:
         return table
     schema = _arrow_schema(_PACKED)
 
     def hop(rows: pa.Table) -> pa.Table:
-        return pa.table(list(_cut(_joined(rows), span // fan_out, rows["team"][0].as_py())), schema=schema)
+        reuse_freed_memory()
+        return pa.table(list(_cut(_joined(rows), span // ways, rows["team"][0].as_py())), schema=schema)
 
-    teams = table.withColumn("team", F.expr(f"origin div {fan_out}")).groupBy("address", "team")
-    return _relay(teams.applyInArrow(hop, _PACKED), span // fan_out, fan_out)
+    teams = table.withColumn("team", F.expr(f"origin div {ways}")).groupBy("address", "team")
+    return _relay(teams.applyInArrow(hop, _PACKED), span // ways, ways)
 
 
 def _joined(rows: pa.Table) -> dict[str, np.ndarray]:
