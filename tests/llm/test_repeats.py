@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, with_odd_rows
+from tests.llm.relays import limit_relays
 from wakemap.llm import suffix_array
 from wakemap.llm.arrays import dense_ranks, owners, ranges
 from wakemap.llm.blocks import Blocking, document_blocks, rebuild, text_arrays, to_rows
@@ -102,3 +103,14 @@ def test_merging_orders_all_suffixes_given_the_ranks_of_the_sampled_ones(seed):
     sampled = np.concatenate([true_ranks[1::3], true_ranks[2::3]])
     keys = suffix_array._suffix_keys(sampled[suffix_array._next_level(sampled, level)["wanted"]], level)
     assert (suffix_array._merge(*keys.values()) == dense_ranks(true_ranks[:200])).all()
+
+
+def test_repeats_are_found_through_small_relays_where_shards_outnumber_the_fan_out(spark, monkeypatch):
+    dice = random.Random(11)
+    common = prose(dice, 30)
+    texts = {doc_id: f"{prose(dice, 200)} {common * (doc_id % 20 == 0)} {prose(dice, 20)}" for doc_id in range(200)}
+    blocking = Blocking(sum(len(text.encode()) for text in texts.values()) // 40, fan_out=9)
+    limit_relays(monkeypatch, 7)
+    rows = repeated_spans(documents(spark, texts.items()), blocking=blocking).collect()
+    found = {doc_id: {place for span in spans for place in range(*span)} for doc_id, spans in rows}
+    assert len(found) == 9 and found == {doc_id: own for doc_id, own in covered_bytes(texts, 100).items() if own}

@@ -60,14 +60,14 @@ def repeated_spans(docs: DataFrame, length: int = 100, blocking: Blocking = Bloc
     with Scratch() as scratch:
         texts = document_blocks(docs, text_arrays, blocking).stored(scratch)
         shards = texts.count // _BLOCKS_PER_SHARD + 1
-        shared = reply(is_shared, send_by_key(partial(_anchors, length), shards, texts))
+        shared = reply(is_shared, send_by_key(partial(_anchors, length), shards, texts)).stored(scratch)
         pieces = rebuild(partial(_shared_pieces, length), texts, shared).stored(scratch)
-        scratch.release(texts.table)
+        scratch.release(texts.table, shared.table)
 
-        rivalry = reply(_has_rivals, send_by_key(_variants, shards, pieces))
-        priority = reply(_is_original, send_by_key(_first_copies, shards, pieces))
+        rivalry = reply(_has_rivals, send_by_key(_variants, shards, pieces)).stored(scratch)
+        priority = reply(_is_original, send_by_key(_first_copies, shards, pieces)).stored(scratch)
         strings = rebuild(partial(_left_to_sort, length), pieces, rivalry, priority).stored(scratch)
-        scratch.release(pieces.table)
+        scratch.release(pieces.table, rivalry.table, priority.table)
 
         return lasting(to_rows(partial(_spans, length), SPANS, strings, first_occurrences(strings, length, scratch)))
 
