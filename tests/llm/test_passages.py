@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, shingle_list, with_odd_rows, words
+from wakemap.llm import other_sources
 from wakemap.llm.alignment import near_passages
 from wakemap.llm.blocks import Blocking
 from wakemap.llm.compact_windows import compact_windows
@@ -165,3 +166,36 @@ def test_every_exact_repeat_among_overlapping_excerpts_is_covered_whatever_the_b
         assert covered == {word for passage in passages & seen for word in passage}
         seen |= passages
     assert found_passages(spark, framed(excerpts), Blocking()) == found
+
+
+@pytest.fixture
+def visitors(spark, monkeypatch):
+    """Counts the tokens that visit a host, and the hosts that get more than 10,000 of them at once."""
+    tokens, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    receive = other_sources._receive
+
+    def counted(near, all_holders, address, visits, block):
+        tokens.add(len(visits["sender"]))
+        crowded.add(len(visits["sender"]) > 10_000)
+        return receive(near, all_holders, address, visits, block)
+
+    monkeypatch.setattr(other_sources, "_receive", counted)
+    return tokens, crowded
+
+
+def test_new_combinations_of_repeated_words_visit_no_host(spark, visitors):
+    # The runs of one word are made up for the test.
+    runs = [[f"w{number}"] * 55 for number in range(12)]
+    found = found_passages(spark, framed([*runs, *(left + right for left in runs for right in runs if left != right)]))
+    assert sorted(found) == list(range(12, 144)) and visitors[0].value == 0
+
+
+def test_the_earliest_holder_of_a_common_passage_shares_its_visitors(spark, visitors):
+    # The passage and its clipped copies are made up for the test.
+    passage = [f"w{place}" for place in range(120)]
+    clipped = [[*passage[:cut], "|", *passage[cut - 4 : 80], "|", *passage[76:]] for cut in (40, 41)]
+    edits = [[*passage[:20], f"a{n}", *passage[21:44], f"b{n}", *passage[45:68], f"c{n}"] for n in range(300)]
+    texts = framed([*clipped, *(edit + passage[69:] for edit in edits)])
+    found = found_passages(spark, texts, Blocking(10_000))
+    assert visitors[0].value > 20_000 and visitors[1].value == 0
+    assert set(found) >= set(range(3, 302)) and found == found_passages(spark, texts, Blocking())

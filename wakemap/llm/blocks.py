@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakemap.llm.arrays import first_in_group, offsets_of, ranges, runs
+from wakemap.llm.arrays import first_in_group, offsets_of, owners, ranges, runs
 from wakemap.llm.batches import reuse_freed_memory
 from wakemap.llm.packing import Arrays, pack, unpack
 from wakemap.llm.scratch import Scratch
@@ -105,6 +105,14 @@ def rebuild(step: Callable[..., Arrays], *inputs: Blocks) -> Blocks:
     return Blocks(table, inputs[0].count, inputs[0].blocking)
 
 
+def replicate(blocks: Blocks, copies: np.ndarray) -> Blocks:
+    """So many ``copies`` of each block at consecutive addresses, among which its work can be shared."""
+    original, spark = owners(offsets_of(copies)), blocks.table.sparkSession
+    places = spark.createDataFrame(pa.table({"address": original, "copy": np.arange(len(original))}))
+    table = blocks.table.join(F.broadcast(places), "address").selectExpr("copy AS address", "origin", "data")
+    return Blocks(table, len(original), blocks.blocking)
+
+
 def send(step: Callable[..., tuple[np.ndarray, Arrays]], addresses: int, *inputs: Blocks) -> Blocks:
     """Entries on their way. ``step`` returns their columns and, first, an address below ``addresses`` for each."""
     blocking = inputs[0].blocking

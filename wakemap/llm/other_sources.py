@@ -7,6 +7,9 @@ one of its probe tokens, and is verified there against the earlier regions with
 1. Every open token probes for its earliest holder. This settles the copies of a common passage with a visit or two.
 2. A stretch that is still open probes for all holders of its rarest tokens. It takes so many that a document with
    none of them cannot cover an open token, so no source is left out. Each open token gets the earliest that covers it.
+
+For the second step, regions are regrouped by their min-hash, so that a stretch meets a group of near copies in a few
+visits and not in one per member. Visits go in waves of bounded size, and a host with too many is copied.
 """
 
 from collections.abc import Iterator
@@ -15,9 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from wakemap.execution import union
 from wakemap.llm.alignment import near_passages_in_ranges, short_tokens
-from wakemap.llm.arrays import changes, dense_ranks, offsets_of, owners, portions, ranges, runs
-from wakemap.llm.blocks import Blocks, earliest_entry, rebuild, reply, send, send_by_key
+from wakemap.llm.arrays import changes, dense_ranks, first_in_group, mix, offsets_of, owners, portions, ranges, runs
+from wakemap.llm.blocks import Blocks, earliest_entry, rebuild, replicate, reply, send, send_by_key, to_rows
 from wakemap.llm.packing import Arrays
 from wakemap.llm.scratch import Scratch
 
@@ -25,6 +29,12 @@ from wakemap.llm.scratch import Scratch
 PASSAGES = ("low", "high", "source_id", "similarity")
 # Tokens and holders of probes that a block takes on at a time.
 _PORTION_ENTRIES = 1 << 19
+_PORTION_TOKENS = 1 << 15
+# For so many bytes of a block, a host has one token of any group of near copies, a task receives one visiting token,
+# and a shard names one host of a probe in each wave.
+_BYTES_PER_GROUP_TOKEN, _BYTES_PER_VISITOR, _BYTES_PER_MATCH = 32, 4, 2
+# What a host needs to know of each token that visits it.
+_VISITOR = ("token", "doc_id", "open", "fresh", "since")
 # Shares are summed as whole numbers of so many parts, with the threshold rounded down.
 _PARTS = 1 << 10
 
@@ -39,21 +49,43 @@ class Nearness(NamedTuple):
 def with_other_sources(found: Blocks, near: Nearness, shards: int, scratch: Scratch) -> Blocks:
     """The blocks with more ``PASSAGES``, wherever an earlier region covers a token that theirs do not.
 
-    Each block has the 64-bit ``token`` and the ascending ``doc_id`` of its regions, with a zero token after each.
-    ``found`` has to be stored in ``scratch``, and is released.
+    Each block has the 64-bit ``token``, the ascending ``doc_id`` and the ``first_byte`` of its regions, with a zero
+    token after each. ``found`` has to be stored in ``scratch``, and is released.
     """
-    earliest = reply(_earliest_holder, send_by_key(_holdings, shards, found))
+    earliest = reply(_earliest_holder, send_by_key(_holdings, shards, found)).stored(scratch)
     opened = rebuild(partial(_opened, near), found, earliest).stored(scratch)
-    scratch.release(found.table)
+    scratch.release(found.table, earliest.table)
 
-    visits = send(_visit_earliest, opened.count, opened)
-    covers = send(partial(_receive, near, False), opened.count, visits, opened)
+    covers = _visit(near, False, rebuild(_to_earliest, opened), opened, scratch)
     rest = rebuild(partial(_with_rare_probes, near), opened, covers).stored(scratch)
-    scratch.release(opened.table)
-
-    holders = send(_holding_blocks, rest.count, send_by_key(_probed_holdings, shards, rest)).stored(scratch)
-    covers = send(partial(_receive, near, True), rest.count, send(_visit_all, rest.count, rest, holders), rest)
-    return rebuild(_covered, rest, covers)
+    scratch.release(opened.table, covers.table)
+
+    group_tokens = rest.blocking.block_bytes // _BYTES_PER_GROUP_TOKEN + 1
+    hosts = rebuild(_gathered, send(partial(_by_min_hash, rest.count, group_tokens), rest.count, rest)).stored(scratch)
+    probes, holdings = send_by_key(_probes, shards, rest), send_by_key(_holdings, shards, hosts)
+    matches = rebuild(_matches, probes, holdings).stored(scratch)
+    most = to_rows(lambda _, shard: [[shard["count"].sum()]], "hosts long", matches).groupBy().max().first()[0]
+    waves, all_covers = (most or 0) * _BYTES_PER_MATCH // rest.blocking.block_bytes + 1, []
+    for wave in range(min(waves, hosts.count)):
+        holders = send(partial(_holding_blocks, wave, waves), rest.count, matches)
+        covers = _visit(near, True, rebuild(_to_all, rest, holders), hosts, scratch)
+        all_covers.append(covers.table)
+    scratch.release(hosts.table, matches.table)
+    return rebuild(_covered, rest, covers._replace(table=union(*all_covers)))
+
+
+def _visit(near: Nearness, all_holders: bool, guests: Blocks, hosts: Blocks, scratch: Scratch) -> Blocks:
+    """The stored covers that the stretches of ``guests`` bring back from their hosts."""
+    guests, copies = guests.stored(scratch), np.zeros(hosts.count, np.int64)
+    loads = to_rows(_loads, "host long, tokens long", guests).groupBy("host").sum("tokens").toArrow()
+    copies[loads[0].to_numpy()] = loads[1].to_numpy() * _BYTES_PER_VISITOR // hosts.blocking.block_bytes + 1
+    # Even where nobody visits, there has to be a sender of covers.
+    copies[0] = max(copies[0], 1)
+    hosts = replicate(hosts, copies)
+    visits = send(partial(_visits, all_holders, offsets_of(copies)), hosts.count, guests)
+    covers = send(partial(_receive, near, all_holders), guests.count, visits, hosts).stored(scratch)
+    scratch.release(guests.table)
+    return covers
 
 
 def _holdings(_: int, block: Arrays) -> Arrays:
@@ -69,44 +101,64 @@ def _earliest_holder(_: int, asked: Arrays) -> Arrays:
 
 
 def _opened(near: Nearness, address: int, block: Arrays, answers: Arrays) -> Arrays:
-    """The block with its ``open`` tokens and their stretches, where ``digits`` is zero without an earlier holder."""
+    """The block with its ``open`` tokens and their stretches, where ``digits`` is zero without an earlier holder.
+
+    Each region also gets the ``min_hash`` of its tokens that recur, with the digits of its count.
+    """
     tokens, region = block["token"], offsets_of(block["token"] == 0)[:-1]
     order, key, fresh = np.argsort(tokens, kind="stable"), np.empty(len(tokens), np.int64), np.empty(len(tokens), bool)
-    new = changes(tokens[order])
+    new, distance, since = changes(tokens[order]), np.diff(order, prepend=0), np.empty(len(tokens), np.uint8)
     key[order], fresh[order] = np.cumsum(new) - 1, new | changes(region[order])
-    holder = answers["block"][key]
+    since[order] = distance * (~fresh[order] & (distance <= min(near.length, np.iinfo(since.dtype).max)))
+    holder, digits = answers["block"][key], answers["digits"][key]
     seen = (tokens != 0) & ((holder != address) | (block["doc_id"][order[new]][key] != block["doc_id"]))
-    coverable = _coverable(near, region, seen, fresh)
-    is_open = coverable & ~_within(block["low"], block["high"], len(tokens))
-    stretch = _around(coverable, is_open)
+    # A stretch takes in runs of repeated tokens as context for the verification, also where they cannot be covered.
+    context = _coverable(near, region, seen, fresh, np.zeros_like(since))
+    uncovered = context & ~_within(block["low"], block["high"], len(tokens))
+    is_open, places = np.zeros(len(tokens), bool), np.flatnonzero(_around(context, uncovered))
+    is_open[places] = uncovered[places] & _coverable(near, region[places], seen[places], fresh[places], since[places])
+    stretch = _around(context, is_open)
+    least = first_in_group(region, (tokens == 0).sum(), np.where((tokens != 0) & (digits > 1), tokens, ~np.uint64(0)))
     return {
         **block,
         "open": is_open,
         "fresh": fresh,
-        "digits": answers["digits"][key] * (seen & stretch),
-        "holder": holder[is_open & seen],
+        "since": since * stretch,
+        "digits": digits * (seen & stretch),
+        "probe": uncovered & seen & stretch,
+        "holder": holder[uncovered & seen & stretch],
         "stretch": stretch,
+        "min_hash": tokens[least],
+        "min_hash_digits": digits[least],
     }
 
 
-def _coverable(near: Nearness, group: np.ndarray, held: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+def _coverable(near: Nearness, group: np.ndarray, held: np.ndarray, fresh: np.ndarray, since: np.ndarray) -> np.ndarray:
     """The tokens that could lie in a near passage within their ``group``, if its source has only ``held`` ones.
 
     Similarity is that of sets, so a missing token counts only where it is ``fresh``: the first such in its region.
+    A held token that also stands ``since`` places earlier counts only for passages that begin after that place.
     """
     needed = int(near.threshold * _PARTS)
-    surplus = offsets_of(np.where(held, _PARTS - needed, -needed * fresh))
-    places = np.flatnonzero(held)
+    surplus = offsets_of(np.where(held, (_PARTS - needed) * (since == 0), -needed * fresh))
+    places, again = np.flatnonzero(held), np.flatnonzero(held & (since > 0))
     # Each group lies so far below the one before that no passage reaches into it.
-    drop = group[places] * (len(held) + 1) * _PARTS
+    drop = group[places] * ((len(held) + 1) * _PARTS)
+    lead = drop - surplus[places]
+    if len(again):
+        lead += (_PARTS - needed) * _depth(np.maximum(again - since[again] + 1, 0), again, len(held))[places]
     best_ahead = np.maximum.accumulate((surplus[places + 1] - drop)[::-1])[::-1]
-    lasts = places[np.searchsorted(-best_ahead, drop - surplus[places], "right") - 1]
-    long = lasts - places + 1 >= near.length
-    return _within(places[long], lasts[long], len(held))
+    shortest = offsets_of(held).take(places + near.length - 1, mode="clip")
+    firsts = np.flatnonzero((shortest < len(places)) & (best_ahead.take(shortest, mode="clip") + lead >= 0))
+    return _within(places[firsts], places[np.searchsorted(-best_ahead, lead[firsts], "right") - 1], len(held))
+
+
+def _depth(lows: np.ndarray, highs: np.ndarray, size: int) -> np.ndarray:
+    return np.cumsum(np.bincount(lows, minlength=size + 1) - np.bincount(highs + 1, minlength=size + 1))[:-1]
 
 
 def _within(lows: np.ndarray, highs: np.ndarray, size: int) -> np.ndarray:
-    return np.cumsum(np.bincount(lows, minlength=size + 1) - np.bincount(highs + 1, minlength=size + 1))[:-1] > 0
+    return _depth(lows, highs, size) > 0
 
 
 def _around(coverable: np.ndarray, is_open: np.ndarray) -> np.ndarray:
@@ -117,7 +169,7 @@ def _around(coverable: np.ndarray, is_open: np.ndarray) -> np.ndarray:
 
 def _covered(_: int, block: Arrays, covers: Arrays) -> dict[str, np.ndarray]:
     """The block with the earliest of the ``covers`` for each open token."""
-    order = np.argsort(covers["source_id"], kind="stable")
+    order = np.lexsort((-covers["high"], covers["low"], covers["source_byte"], covers["source_id"]))
     order = order[_first_covers(block["open"], covers["low"][order], covers["high"][order])]
     return {
         **block,
@@ -139,65 +191,122 @@ def _with_rare_probes(near: Nearness, address: int, block: Arrays, covers: Array
     """Marks ever commoner tokens of a stretch as ``probe``, until the others could not cover an open one."""
     block = _covered(address, block, covers)
     places = np.flatnonzero(_around(block["stretch"], block["open"]))
-    digits, fresh, is_open = block.pop("digits")[places], block["fresh"][places], block["open"][places]
+    digits, fresh, since, is_open = (block[name][places] for name in ("digits", "fresh", "since", "open"))
+    del block["digits"], block["holder"]
     group, probe, others = np.cumsum(changes(block["stretch"]))[places], np.zeros(len(block["open"]), bool), digits > 0
-    while (undecided := others & _around(_coverable(near, group, others, fresh), is_open)).any():
+    while (undecided := others & _around(_coverable(near, group, others, fresh, since), is_open)).any():
         rarest = undecided & (digits == digits[undecided].min())
         probe[places[rarest]], others[rarest] = True, False
     return {**block, "probe": probe}
 
 
-def _probed_holdings(_: int, block: Arrays) -> Arrays:
-    """Each token with its earliest holder, and the latest document that probes with it, if any does."""
-    keys, first = np.unique(block["token"], return_index=True)
+def _regions(tokens: np.ndarray) -> np.ndarray:
+    """The offsets of the regions, each with its closing zero."""
+    return np.append(0, np.flatnonzero(tokens == 0) + 1)
+
+
+def _by_min_hash(hosts: int, group_tokens: int, _: int, block: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Sends each region to the host of its min-hash. A common one has a host for every ``group_tokens`` tokens."""
+    bounds = _regions(block["token"])
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    shares = ((sizes << block["min_hash_digits"]) // group_tokens + 1).astype(np.uint64)
+    host = mix(block["min_hash"] + mix(block["doc_id"][starts].view(np.uint64)) % shares) % np.uint64(hosts)
+    sent = {"token": block["token"], "doc_id": block["doc_id"], "first_byte": block["first_byte"][starts].repeat(sizes)}
+    return host.repeat(sizes), sent
+
+
+def _gathered(_: int, sent: Arrays) -> Arrays:
+    """A host's regions in order of their documents. Of equal ones only the earliest can be a source."""
+    bounds = _regions(sent["token"])
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    digest = np.add.reduceat(mix(sent["token"] + ranges(0, sizes).view(np.uint64)), starts)
+    order = np.lexsort((sent["first_byte"][starts], sent["doc_id"][starts]))
+    order = order[np.sort(np.unique(digest[order], return_index=True)[1])]
+    places = ranges(starts[order], sizes[order])
+    return {name: sent[name][places] for name in ("token", "doc_id", "first_byte")}
+
+
+def _probes(_: int, block: Arrays) -> Arrays:
+    """Each probe token with the latest document that probes with it."""
     probes = np.flatnonzero(block["probe"])[::-1]
-    key, last = np.unique(np.searchsorted(keys, block["token"][probes]), return_index=True)
-    probed, prober = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    probed[key], prober[key] = True, block["doc_id"][probes[last]]
-    return {"key": keys, "doc_id": block["doc_id"][first], "probed": probed, "prober": prober}
-
-
-def _holding_blocks(_: int, held: Arrays) -> tuple[np.ndarray, Arrays]:
-    """Tells a block, for each of its probes, all blocks with an earlier holder."""
-    order, probes = np.argsort(held["key"], kind="stable"), np.flatnonzero(held["probed"])
-    probe, holder = _equal_pairs(held["key"][probes], held["key"][order])
-    probe, holder = probes[probe], order[holder]
-    earlier = held["doc_id"][holder] < held["prober"][probe]
+    keys, last = np.unique(block["token"][probes], return_index=True)
+    return {"key": keys, "doc_id": block["doc_id"][probes[last]]}
+
+
+def _matches(_: int, probes: Arrays, held: Arrays) -> Arrays:
+    """The hosts of a shard's probe tokens, and for each block's probe the ``first`` and the ``count`` of its own."""
+    order = np.argsort(held["key"], kind="stable")
+    starts, ends = (np.searchsorted(held["key"][order], probes["key"], side) for side in ("left", "right"))
+    probed = _within(starts, ends - 1, len(order))
+    return {
+        "key": probes["key"],
+        "guest": probes["sender"],
+        "prober": probes["doc_id"],
+        "first": offsets_of(probed)[starts],
+        "count": ends - starts,
+        "host": held["sender"][order[probed]],
+        "holder": held["doc_id"][order[probed]],
+    }
+
+
+def _holding_blocks(wave: int, waves: int, _: int, matches: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Tells a block, for each of its probes, all hosts of one wave with an earlier holder."""
+    in_wave = matches["host"] % waves == wave
+    starts, ends = offsets_of(in_wave)[np.stack([matches["first"], matches["first"] + matches["count"]])]
+    probe, holder = owners(offsets_of(ends - starts)), np.flatnonzero(in_wave)[ranges(starts, ends - starts)]
+    earlier = matches["holder"][holder] < matches["prober"][probe]
     probe, holder = probe[earlier], holder[earlier]
-    return held["sender"][probe], {"key": held["key"][holder], "block": held["sender"][holder]}
+    return matches["guest"][probe], {"key": matches["key"][probe], "host": matches["host"][holder]}
+
+
+def _to_earliest(_: int, block: Arrays) -> Arrays:
+    stretch = np.cumsum(changes(block["stretch"]))[block["probe"]] - 1
+    guests = _guests(block, block["holder"] << 32 | stretch)
+    holder = np.full(len(guests["probe"]), -1)
+    holder[guests["probe"]] = block["holder"]
+    return {**guests, "holder": holder}
 
 
-def _equal_pairs(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.searchsorted(ascending, values)
-    counts = np.searchsorted(ascending, values, "right") - starts
-    return owners(offsets_of(counts)), ranges(starts, counts)
+def _to_all(_: int, block: Arrays, holders: Arrays) -> Arrays:
+    order, stretch = np.argsort(holders["key"]), np.cumsum(changes(block["stretch"]))[block["probe"]] - 1
+    keys, tokens, visits = holders["key"][order], block["token"][block["probe"]], [np.zeros(0, np.int64)]
+    starts = np.searchsorted(keys, tokens)
+    counts = np.searchsorted(keys, tokens, "right") - starts
+    for a, b in portions(offsets_of(counts), _PORTION_ENTRIES):
+        hosts = holders["host"][order[ranges(starts[a:b], counts[a:b])]]
+        visits.append(np.unique(hosts << 32 | stretch[a:b].repeat(counts[a:b])))
+    return _guests(block, np.concatenate(visits))
 
 
-def _visit_earliest(_: int, block: Arrays) -> tuple[np.ndarray, Arrays]:
-    return _visits(block, np.flatnonzero(block["open"] & (block["digits"] > 0)), block["holder"])
+def _guests(block: Arrays, visits: np.ndarray) -> Arrays:
+    """Just the stretches that travel, and each visit's ``host`` with the ``start`` and ``size`` of its stretch.
+
+    ``visits`` have their host in the upper half, and their number among the runs of ``stretch`` in the lower.
+    """
+    (host, run), (starts, sizes) = np.divmod(np.unique(visits), 1 << 32), runs(block["stretch"])
+    places = ranges(starts[np.unique(run)], sizes[np.unique(run)])
+    tokens = {name: block[name][places] for name in (*_VISITOR, "probe")}
+    return {**tokens, "place": places, "host": host, "start": np.searchsorted(places, starts[run]), "size": sizes[run]}
 
 
-def _visit_all(_: int, block: Arrays, holders: Arrays) -> tuple[np.ndarray, Arrays]:
-    order, probes = np.argsort(holders["key"]), np.flatnonzero(block["probe"])
-    probe, holder = _equal_pairs(block["token"][probes], holders["key"][order])
-    return _visits(block, probes[probe], holders["block"][order[holder]])
+def _loads(_: int, guests: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    firsts, _ = runs(guests["host"])
+    return guests["host"][firsts], np.add.reduceat(guests["size"], firsts)
 
 
-def _visits(block: Arrays, probes: np.ndarray, hosts: np.ndarray) -> tuple[np.ndarray, Arrays]:
-    """Sends each stretch once to every block that hosts one of its probes."""
-    starts, sizes = runs(block["stretch"])
-    visits, visit = np.unique(hosts << 32 | np.searchsorted(starts, probes, "right") - 1, return_inverse=True)
-    starts, sizes = starts[visits & 0xFFFFFFFF], sizes[visits & 0xFFFFFFFF]
-    places, offsets = ranges(starts, sizes), offsets_of(sizes)
-    begins, probe = np.zeros((2, len(places)), bool)
-    begins[offsets[:-1]] = probe[offsets[visit] + probes - starts[visit]] = True
-    sent = {name: block[name][places] for name in ("token", "doc_id", "open", "fresh")}
-    return (visits >> 32).repeat(sizes), {**sent, "place": places, "begins": begins, "probe": probe}
+def _visits(all_holders: bool, first_copy: np.ndarray, address: int, guests: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Sends each stretch to one copy of every block that hosts one of its probes."""
+    host, sizes = guests["host"], guests["size"]
+    places = ranges(guests["start"], sizes)
+    sent = {name: guests[name][places] for name in (*_VISITOR, "place")}
+    probe = guests["probe"][places] if all_holders else guests["holder"][places] == host.repeat(sizes)
+    copy = first_copy[host] + address % (first_copy[host + 1] - first_copy[host])
+    return copy.repeat(sizes), {**sent, "begins": ranges(0, sizes) == 0, "probe": probe}
 
 
 def _receive(near: Nearness, all_holders: bool, _: int, visits: Arrays, block: Arrays) -> tuple[np.ndarray, Arrays]:
     """Sends back the passages by which this block's regions cover open tokens of the visiting stretches."""
-    found = [(*[np.zeros(0, np.int64)] * 4, np.zeros(0))]
+    found = [(*[np.zeros(0, np.int64)] * 5, np.zeros(0))]
     if len(visits["sender"]):
         host, bounds = _Host(block, all_holders), np.append(np.flatnonzero(visits["begins"]), len(visits["sender"]))
         probes = np.flatnonzero(visits["probe"])
@@ -205,7 +314,7 @@ def _receive(near: Nearness, all_holders: bool, _: int, visits: Arrays, block: A
         for a, b in portions(bounds + offsets_of(ends - firsts)[np.searchsorted(probes, bounds)], _PORTION_ENTRIES):
             found += host.covers(near, {name: values[bounds[a] : bounds[b]] for name, values in visits.items()})
     senders, *passages = map(np.concatenate, zip(*found))
-    return senders, dict(zip(PASSAGES, passages))
+    return senders, dict(zip(("source_byte", *PASSAGES), passages))
 
 
 class _Host:
@@ -213,19 +322,40 @@ class _Host:
 
     def __init__(self, block: Arrays, all_holders: bool) -> None:
         tokens, self._all_holders = block["token"], all_holders
-        bounds = np.append(0, np.flatnonzero(tokens == 0) + 1)
+        bounds = _regions(tokens)
         self._tokens, self._starts, self._sizes = short_tokens(tokens), bounds[:-1], np.diff(bounds) - 1
-        self._doc_id = block["doc_id"][self._starts]
+        self._doc_id, self._first_byte = block["doc_id"][self._starts], block["first_byte"][self._starts]
         order = np.argsort(tokens, kind="stable")
         new = changes(tokens[order])
         entries = np.cumsum(new) - 1 << 32 | owners(bounds)[order]
         self._keys, self._entries = tokens[order[new]], entries[changes(entries)]
+        # A sparse table of flags, which can mistake a region for a holder of a token but misses none.
+        self._flags = np.zeros(16 << len(tokens).bit_length(), bool)
+        self._flags[self._flag(self._tokens, owners(bounds))] = True
+
+    def _flag(self, tokens: np.ndarray, region: np.ndarray) -> np.ndarray:
+        return (tokens + region) & (len(self._flags) - 1)
+
+    def _hopeful(
+        self, near: Nearness, visits: Arrays, starts: np.ndarray, sizes: np.ndarray, source: np.ndarray
+    ) -> np.ndarray:
+        """Whether each ``source`` may hold enough of its stretch to cover an open token, which is quick to tell."""
+        hopeful = np.zeros(len(source), bool)
+        for a, b in portions(offsets_of(sizes), _PORTION_TOKENS):
+            places, pair = ranges(starts[a:b], sizes[a:b]), np.arange(a, b).repeat(sizes[a:b])
+            held = self._flags[self._flag(short_tokens(visits["token"][places]), source[pair])]
+            coverable = _coverable(near, pair, held, visits["fresh"][places], visits["since"][places])
+            hopeful[pair[coverable & visits["open"][places]]] = True
+        return hopeful
 
     def holders(self, tokens: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the half-open range of its entries in documents before ``doc_id``."""
-        key = np.minimum(np.searchsorted(self._keys, tokens), len(self._keys) - 1)
-        earlier = np.searchsorted(self._doc_id, doc_id) * (self._keys[key] == tokens)
-        return np.searchsorted(self._entries, key << 32), np.searchsorted(self._entries, key << 32 | earlier)
+        # Searching in ascending order is several times faster.
+        order, (firsts, ends) = np.argsort(tokens), np.empty((2, len(tokens)), np.int64)
+        key = np.minimum(np.searchsorted(self._keys, tokens[order]), len(self._keys) - 1)
+        earlier = np.searchsorted(self._doc_id, doc_id)[order] * (self._keys[key] == tokens[order])
+        firsts[order], ends[order] = (np.searchsorted(self._entries, key << 32 | region) for region in (0, earlier))
+        return firsts, ends
 
     def covers(self, near: Nearness, visits: Arrays) -> Iterator[tuple[np.ndarray, ...]]:
         """Tries the regions in order, ever more at a time, while those that remain could cover an open token."""
@@ -235,7 +365,7 @@ class _Host:
         ends = ends if self._all_holders else np.minimum(ends, firsts + 1)
         probes, tried = np.flatnonzero(visits["probe"]), 0
         while len(probes := probes[firsts[probes] < ends[probes]]):
-            is_open = is_open & _coverable(near, visit, last_holder >= tried, visits["fresh"])
+            is_open = is_open & _coverable(near, visit, last_holder >= tried, visits["fresh"], visits["since"])
             probes, tried = probes[np.logical_or.reduceat(is_open, starts)[visit[probes]]], 4 * tried + 4
             stops = np.searchsorted(self._entries, self._entries[firsts[probes]] >> 32 << 32 | tried)
             counts = np.minimum(stops, ends[probes]) - firsts[probes]
@@ -243,11 +373,14 @@ class _Host:
             firsts[probes] += counts
             pairs = np.sort(holders << 32 | visit[probes].repeat(counts))
             source, guest = np.divmod(pairs[changes(pairs)], 1 << 32)
+            hopeful = self._hopeful(near, {**visits, "open": is_open}, starts[guest], sizes[guest], source)
+            source, guest = source[hopeful], guest[hopeful]
             lows, highs, pair, similarity = near_passages_in_ranges(
                 (own, starts[guest], sizes[guest]), (self._tokens, self._starts[source], self._sizes[source]), *near
             )
             order = np.lexsort((-highs, lows, pair))
             order = order[_first_covers(is_open, lows[order], highs[order])]
-            lows, highs, source_id = lows[order], highs[order], self._doc_id[source[pair[order]]]
+            lows, highs, source = lows[order], highs[order], source[pair[order]]
             is_open = is_open & ~_within(lows, highs, len(is_open))
-            yield visits["sender"][lows], visits["place"][lows], visits["place"][highs], source_id, similarity[order]
+            passages = visits["place"][lows], visits["place"][highs], self._doc_id[source], similarity[order]
+            yield visits["sender"][lows], self._first_byte[source], *passages

@@ -85,17 +85,19 @@ def near_duplicate_spans(
     with Scratch() as scratch:
         texts = document_blocks(docs, text_arrays, blocking).stored(scratch)
         shards = texts.count // _BLOCKS_PER_SHARD + 1
-        shared = reply(is_shared, send_by_key(partial(_min_hashes, match), shards, texts))
+        shared = reply(is_shared, send_by_key(partial(_min_hashes, match), shards, texts)).stored(scratch)
         regions = rebuild(partial(_shared_regions, match), texts, shared).stored(scratch)
-        scratch.release(texts.table)
+        scratch.release(texts.table, shared.table)
 
-        sources = reply(_earliest_window, send_by_key(_first_windows, shards, regions))
-        candidates = rebuild(partial(_candidates, match), regions, sources).stored(scratch)
-        scratch.release(regions.table)
+        sources = reply(_earliest_window, send_by_key(_first_windows, shards, regions)).stored(scratch)
+        windows = rebuild(_just_windows, regions)
+        candidates = rebuild(partial(_candidates, match), windows, sources).stored(scratch)
+        tokens = rebuild(_just_tokens, regions).stored(scratch)
+        scratch.release(regions.table, sources.table)
 
-        lent = send(_lend, candidates.count, send(_borrow, candidates.count, candidates), candidates)
-        found = rebuild(partial(_verified, match), candidates, lent).stored(scratch)
-        scratch.release(candidates.table)
+        lent = send(_lend, tokens.count, send(_borrow, tokens.count, candidates), tokens).stored(scratch)
+        found = rebuild(partial(_verified, match), candidates, tokens, lent).stored(scratch)
+        scratch.release(candidates.table, tokens.table, lent.table)
 
         found = with_other_sources(found, Nearness(match.min_tokens, match.threshold), shards, scratch)
         return lasting(to_rows(_spans, SPANS, found))
@@ -192,9 +194,18 @@ def _earliest_window(_: int, asked: Arrays) -> Arrays:
     return {"block": asked["sender"][earliest], **places}
 
 
+def _just_windows(_: int, block: Arrays) -> Arrays:
+    windows = {name: values for name, values in block.items() if name not in _TOKENS}
+    return {**windows, "doc_id": block["doc_id"][block["centre"]]}
+
+
+def _just_tokens(_: int, block: Arrays) -> Arrays:
+    return {name: block[name] for name in _TOKENS}
+
+
 def _candidates(match: PassageMatch, _: int, block: Arrays, answers: Arrays) -> Arrays:
-    """The block's tokens, and each candidate region with the tokens of its source to compare it with."""
-    answer, doc_id = dense_ranks(block["key"]), block["doc_id"][block["centre"]]
+    """From a block's windows, each candidate region with the tokens of its source to compare it with."""
+    answer, doc_id = dense_ranks(block["key"]), block["doc_id"]
     later = np.flatnonzero(answers["doc_id"][answer] != doc_id)
     source = {name: answers[name][answer[later]] for name in ("block", "doc_id", "centre", "before", "after")}
     centre, pair = block["centre"][later], dense_ranks(dense_ranks(doc_id[later]), dense_ranks(source["doc_id"]))
@@ -208,7 +219,6 @@ def _candidates(match: PassageMatch, _: int, block: Arrays, answers: Arrays) ->
     highs = source["centre"] + np.minimum(source["after"], ends[region] - centre + match.min_tokens)
     lowest, highest = first_in_group(region, len(starts), lows), first_in_group(region, len(starts), -highs)
     return {
-        **{name: block[name] for name in _TOKENS},
         "start": starts,
         "end": ends,
         "source_id": source["doc_id"][lowest],
@@ -228,18 +238,18 @@ def _lend(_: int, asked: Arrays, block: Arrays) -> tuple[np.ndarray, Arrays]:
     return asked["sender"].repeat(lengths), {"token": short_tokens(block["token"][ranges(asked["start"], lengths)])}
 
 
-def _verified(match: PassageMatch, address: int, block: Arrays, lent: Arrays) -> Arrays:
+def _verified(match: PassageMatch, address: int, block: Arrays, tokens: Arrays, lent: Arrays) -> Arrays:
     """The block's tokens, and the passages of its candidates that are near their source."""
     lender, asked = _borrow(address, block)
     wanted = block["source_block"] << 32 | block["source_start"]
     loan = np.searchsorted(lender << 32 | asked["start"], wanted, "right") - 1
     source_start = offsets_of(asked["end"] - asked["start"])[loan] + block["source_start"] - asked["start"][loan]
     own_sizes, source_sizes = block["end"] - block["start"], block["source_end"] - block["source_start"]
-    own = short_tokens(block["token"]), block["start"], own_sizes
+    own = short_tokens(tokens["token"]), block["start"], own_sizes
     source = lent["token"], source_start, source_sizes
     lows, highs, candidate, similarity = near_passages_in_ranges(own, source, match.min_tokens, match.threshold)
     passages = lows, highs, block["source_id"][candidate], similarity
-    return {**{name: block[name] for name in _TOKENS}, **dict(zip(PASSAGES, passages))}
+    return {**tokens, **dict(zip(PASSAGES, passages))}
 
 
 def _spans(_: int, block: Arrays) -> tuple:
