@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, with_odd_rows
+from tests.llm.relays import limit_relays
 from wakemap.llm.blocks import Blocking
 from wakemap.llm.perplexity import PitmanYor, score_documents
 from wakemap.llm.seating import EXACT_CUSTOMERS, log_stirling, reseat
@@ -148,3 +149,11 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert score_documents(documents(spark, [])).collect() == []
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True), PitmanYor(burn_in=0, samples=1)).collect()
     assert row == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
+
+
+def test_scores_are_the_same_through_small_relays_where_blocks_outnumber_the_fan_out(spark, monkeypatch):
+    dice, model = random.Random(11), PitmanYor(burn_in=0, samples=1)
+    docs = documents(spark, [(doc_id, " ".join(dice.choices(VOCABULARY, k=90))) for doc_id in range(200)])
+    direct = score_documents(docs, model=model, blocking=Blocking(2000)).collect()
+    limit_relays(monkeypatch, 7)
+    assert sorted(score_documents(docs, model=model, blocking=Blocking(2000, fan_out=9)).collect()) == sorted(direct)

@@ -89,6 +89,9 @@ def score_documents(
         pairs = reply(_total, send_by_key(_pair_counts, texts.count, texts)).stored(scratch)
         words = reply(_total, send_by_key(_word_counts, shards, texts)).stored(scratch)
         seating = rebuild(partial(_first_seating, model), texts, pairs, words).stored(scratch)
+        # With its counts inside, a block asks for its repeated pairs without being shuffled beside the questions.
+        uncounted, texts = texts, rebuild(_with_counts, texts, pairs, words).stored(scratch)
+        scratch.release(uncounted.table, pairs.table, words.table)
         tokens, vocabulary, *_ = totals = _totals(seating)
 
         parents, random = [], np.random.default_rng(model.seed)
@@ -102,7 +105,7 @@ def score_documents(
             totals = _totals(seating)
             parents.append(parent._replace(tables=totals[3]))
 
-        asked = send_by_key(_repeated_pairs, 2 * shards, texts, pairs)
+        asked = send_by_key(_repeated_pairs, 2 * shards, texts)
         known = send_by_key(_pair_facts, 2 * shards, seating)
         pair_facts = reply(partial(_look_up, ["summed_tables"]), asked, known).stored(scratch)
         names = [f"{name}_{sample}" for name in _WORD_FACTS for sample in range(model.samples)]
@@ -110,7 +113,7 @@ def score_documents(
         word_facts = reply(partial(_look_up, names), asked, known).stored(scratch)
         scratch.release(seating.table)
         score = partial(_scores, model, parents[model.burn_in :], tokens, vocabulary)
-        return lasting(to_rows(score, SCORES, texts, pairs, words, pair_facts, word_facts))
+        return lasting(to_rows(score, SCORES, texts, pair_facts, word_facts))
 
 
 def _tokenize(rows: pa.Table) -> Arrays:
@@ -182,6 +185,10 @@ def _first_seating(model: PitmanYor, _: int, block: Arrays, pairs: Arrays, words
     }
 
 
+def _with_counts(_: int, block: Arrays, pairs: Arrays, words: Arrays) -> Arrays:
+    return {**block, "pair_count": pairs["count"], "word_count": words["count"]}
+
+
 def _totals(seating: Blocks) -> tuple[int, ...]:
     """Over all blocks: the tokens, the distinct words, and the parent's customers and tables."""
     rows = to_rows(lambda _, block: block["totals"][:, None], "a long, b long, c long, d long", seating)
@@ -241,8 +248,8 @@ def _all_words(_: int, block: Arrays) -> Arrays:
     return {"key": block["words"]}
 
 
-def _repeated_pairs(_: int, block: Arrays, pairs: Arrays) -> Arrays:
-    return {"key": _pairs(block)[0][pairs["count"] > 1]}
+def _repeated_pairs(_: int, block: Arrays) -> Arrays:
+    return {"key": _pairs(block)[0][block["pair_count"] > 1]}
 
 
 def _word_facts(names: list[str], _: int, block: Arrays) -> Arrays:
@@ -269,15 +276,13 @@ def _scores(
     vocabulary: int,
     _: int,
     block: Arrays,
-    pairs: Arrays,
-    words: Arrays,
     pair_facts: Arrays,
     word_facts: Arrays,
 ) -> tuple:
-    dish, context, count = block["tokens"], np.roll(block["tokens"], 1), words["count"]
-    tables = np.minimum(pairs["count"], 1.0)
-    tables[pairs["count"] > 1] = pair_facts["summed_tables"] / model.samples
-    weight = (pairs["count"] - model.discount * tables)[_pairs(block)[1]]
+    dish, context, count = block["tokens"], np.roll(block["tokens"], 1), block["word_count"]
+    tables = np.minimum(block["pair_count"], 1.0)
+    tables[block["pair_count"] > 1] = pair_facts["summed_tables"] / model.samples
+    weight = (block["pair_count"] - model.discount * tables)[_pairs(block)[1]]
     for sample, parent in enumerate(parents):
         joined_in, joined_for, parent_tables = (word_facts[f"{name}_{sample}"] for name in _WORD_FACTS)
         new_table = (model.strength + model.discount * (count - joined_in)) / (model.parent_strength + parent.customers)
