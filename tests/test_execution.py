@@ -79,6 +79,21 @@ def test_pings_are_tallied_before_anything_is_copied_for_windows(spark, tiny_fol
     assert "window_name" in above and "_split" in above and "window_name" not in below and "_split" not in below
 
 
+def test_a_grid_gets_more_tasks_as_its_tallies_and_their_copies_grow(spark, explain, monkeypatch):
+    def tasks(pings: int, windows: int) -> list[int]:
+        study = replace(STUDY, windows=tuple(replace(STUDY.windows[0], name=f"w{n}") for n in range(windows)))
+        rows = reports(spark, [report(mmsi=200000000 + n) for n in range(pings)])
+        (cells,) = grid.grids(grid.index_pings(cleaning.clean_pings(rows, study), study), study, [()])
+        assert tuples(cells, "vessels", "pings") == [(pings, pings)] * windows
+        return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", explain(cells, "simple"))]
+
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(grid, "TALLIES_PER_TASK", 10)
+    assert tasks(5, 1) == []
+    assert tasks(10 * cores, 1) == [2 * cores] * 2
+    assert tasks(15 * cores, 2) == [6 * cores] * 2
+
+
 def test_the_raster_is_scanned_only_around_the_cells(spark, tiny_folder, explain):
     data = Traffic(spark, tiny_folder)
     pushed = " ".join(re.findall(r"PushedFilters: .*", explain(raster.sample(data.commercial, data.transit_pixels))))

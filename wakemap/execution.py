@@ -1,5 +1,6 @@
 """How jobs use the cluster: its shared scratch folder, checkpoints and size-checked broadcasts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -81,6 +82,18 @@ def write_through(rows: DataFrame) -> DataFrame:
     return StepTables(rows.sparkSession).write(rows)
 
 
+def partition_by_size(rows: DataFrame, keys: Sequence[str], size: int, per_task: int) -> DataFrame:
+    """Partition by ``keys``, so that a task gets about ``per_task`` at most of some work of the given ``size``.
+
+    Adaptive execution sizes tasks by the bytes that they read, which says little where rows multiply after the
+    shuffle. Only work that would fit in one task is left to it.
+    """
+    if size <= per_task:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(size / (per_task * cores)), *keys)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join's lookup side, and mark it for broadcast only if it proves small.
 

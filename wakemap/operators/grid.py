@@ -13,7 +13,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import materialize, sql
+from wakemap.execution import materialize, partition_by_size, sql
 from wakemap.functions import cells as cell_ids
 from wakemap.functions import ship_types
 from wakemap.functions.codebook import Codebook
@@ -32,6 +32,8 @@ HOUR = "bigint(hour(base_date_time)) AS hour"
 # Cells of about 36 square kilometres, the size at which zoomed-out maps and clusters are read.
 OVERVIEW_RESOLUTION = 6
 MAX_SPLITS = 8
+# A task sums at most about so many tallies, with each counted once per window and split.
+TALLIES_PER_TASK = 3_000_000
 
 _SPEED, _VESSEL = 0, 1
 _TALLIED = f"inline(array(struct({_SPEED}, sog), struct({_VESSEL}, double(mmsi) AS sog))) AS (_kind, _value)"
@@ -110,13 +112,16 @@ def metrics(
     return _from_histograms(histograms, codebook, [*distinct, *counts])
 
 
-def _from_histograms(histograms: DataFrame, codebook: Codebook, summed: Sequence[str]) -> DataFrame:
-    """The metrics from each key's ``pings`` per ``sog``, and further columns to be ``summed``."""
+def _from_histograms(histograms: DataFrame, codebook: Codebook, summed: Sequence[str], size: int = 0) -> DataFrame:
+    """The metrics from each key's ``pings`` per ``sog``, and further columns to be ``summed``.
+
+    ``size`` is the most tallies that went into the histograms, if that is known.
+    """
     keys = [*codebook.others, "_code"]
     slowest_first = f"PARTITION BY {', '.join(keys)} ORDER BY sog ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # Partitioned by cell alone, the result can be regrouped within each cell without another shuffle.
     return (
-        histograms.repartition("cell")
+        partition_by_size(histograms, ["cell"], size, TALLIES_PER_TASK)
         .selectExpr(
             "*",
             f"2 * sum(pings) OVER ({slowest_first} CURRENT ROW)"
@@ -161,11 +166,12 @@ def tallies(indexed: DataFrame, study: Study, by: Sequence[str] = ()) -> DataFra
 
 
 def grids_of_tallies(
-    counted: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true"
+    counted: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true", rows: int | None = None
 ) -> list[DataFrame]:
     """One :func:`grid` table per split from :func:`tallies`, for the regions and windows that are ``wanted``.
 
     Tallies are copied for windows and splits only after their shuffle, and are summed again in the same task.
+    The number of tasks follows the most ``rows`` that ``counted`` can have, which are counted unless given.
     """
     if len(splits) > MAX_SPLITS:
         raise ValueError(f"one pass builds at most {MAX_SPLITS} grids")
@@ -176,6 +182,8 @@ def grids_of_tallies(
         variants.append(f"struct({', '.join((f'{place} AS _split', *values))})")
     codebook = _codebook([*CELL_KEY, "_split", *columns], study)
     keys = [*codebook.others, "_code", "_share"]
+    overlap = max((sum(own.start <= day <= own.end for own in study.windows) for day in _periods(study)), default=0)
+    copies = (counted.count() if rows is None else rows) * overlap * len(splits)
     # Coming from a generator, the date keeps the filter on windows from being pushed down to every ping.
     shares = counted.selectExpr(
         "* EXCEPT (date)",
@@ -183,7 +191,7 @@ def grids_of_tallies(
         f"if(_kind = {_SPEED}, -1, pmod(hash(_value), {_VESSEL_SHARES})) AS _share",
     )
     histograms = (
-        in_windows(shares.repartition("cell", "_share"), study.windows)
+        in_windows(partition_by_size(shares, ["cell", "_share"], copies, TALLIES_PER_TASK), study.windows)
         .where(wanted)
         .selectExpr(*CELL_KEY, "_share", "_kind", "_value", "pings", f"inline(array({', '.join(variants)}))")
         .selectExpr("*", f"{codebook.pack()} AS _code")
@@ -192,7 +200,7 @@ def grids_of_tallies(
         .groupBy(*sql(*keys, "if(_share < 0, _value, NULL) AS sog"))
         .agg(*sql("sum(if(_share < 0, pings, 0)) AS pings", "count_if(_share >= 0) AS vessels"))
     )
-    together = _from_histograms(histograms, codebook, ["vessels"])
+    together = _from_histograms(histograms, codebook, ["vessels"], copies)
     together = materialize(together) if len(splits) > 1 else together
     return [
         together.where(f"_split = {place}").selectExpr(*CELL_KEY, CELL_HEX, *split, *METRICS)
@@ -200,10 +208,16 @@ def grids_of_tallies(
     ]
 
 
-def grids(indexed: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true") -> list[DataFrame]:
-    """Several :func:`grid` tables from one pass over :func:`index_pings`, with no copy of a ping for any of them."""
+def grids(
+    indexed: DataFrame, study: Study, splits: Sequence[Sequence[str]], wanted: str = "true", pings: int | None = None
+) -> list[DataFrame]:
+    """Several :func:`grid` tables from one pass over :func:`index_pings`, with no copy of a ping for any of them.
+
+    The number of ``pings`` only sizes the tasks. It is counted unless given, which is cheaper before indexing.
+    """
     columns = sorted({column for split in splits for column in split})
-    return grids_of_tallies(tallies(indexed, study, columns), study, splits, wanted)
+    most_tallies = 2 * (indexed.count() if pings is None else pings)
+    return grids_of_tallies(tallies(indexed, study, columns), study, splits, wanted, most_tallies)
 
 
 def cell_counts(pings: DataFrame, study: Study, *by: str) -> DataFrame:

@@ -67,8 +67,8 @@ def build_grids(
     if not units:
         return []
 
-    pings = grid.index_pings(pings_source.read(days), study)
-    built = grid.grids(pings, study, [GRID_TABLES[name] for name in tables], unit_filter(REGION_WINDOW, units))
+    pings, splits = pings_source.read(days), [GRID_TABLES[name] for name in tables]
+    built = grid.grids(grid.index_pings(pings, study), study, splits, unit_filter(REGION_WINDOW, units), pings.count())
     replace_together(targets, built, units)
     log.info("gridded %d region-windows", len(units))
     return units

@@ -26,13 +26,13 @@ def grid_cells(spark: SparkSession, folder: str) -> DataFrame:
 def grid_cells_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and ship category."""
     data = Traffic(spark, folder)
-    return grid.grids(data.indexed_pings, data.study, [["category"]])[0]
+    return grid.grids(data.indexed_pings, data.study, [["category"]], pings=data.pings.count())[0]
 
 
 def grid_cells_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate density and speed per cell and hour of the day."""
     data = Traffic(spark, folder, typed=False)
-    return grid.grids(data.indexed_pings, data.study, [["hour"]])[0]
+    return grid.grids(data.indexed_pings, data.study, [["hour"]], pings=data.pings.count())[0]
 
 
 def vessel_bucket_density(spark: SparkSession, folder: str) -> DataFrame:
