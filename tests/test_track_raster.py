@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -61,6 +62,24 @@ def test_tracks_and_their_pixels_for_any_slice(spark, slice_seconds):
     assert tuples(drawn) == sorted((*pixel, len(own), len(dict(own))) for pixel, own in visitors.items())
 
 
+@pytest.mark.parametrize(("slice_seconds", "per_task"), [(1, 20), (400, 20), (15, 500)])
+def test_sliced_vessels_have_the_same_tracks_as_whole_ones(spark, slice_seconds, per_task):
+    rng = random.Random(13)
+    rows = [
+        at(rng.randrange(0, span, 20), mmsi=200000000 + n, latitude=rng.gauss(50, 0.005), longitude=rng.gauss(9, 0.005))
+        for n, (span, count) in enumerate([(9000, 400), (200_000, 150), (20_000, 30)])
+        for _ in range(count)
+    ]
+    twice = reports(spark, rows * 2)
+    whole = tuples(tracks.track_steps(twice))
+    assert whole and tuples(tracks.track_steps(twice, slice_seconds, per_task)) == whole
+
+
+def test_ordinary_vessels_are_shuffled_only_by_vessel_and_by_pixel(spark, capsys):
+    raster.track_transits(tracks.track_steps(reports(spark, [at(0), at(60)]))).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)[1:] == ["mmsi"]
+
+
 def test_coverage_of_the_sample_raster(spark, tiny_folder):
     pixels = [row for row in run_sql(tiny_folder, sql.statement("raster_clip")) if row["transits"]]
     for row in pixels:

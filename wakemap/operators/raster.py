@@ -157,6 +157,7 @@ def track_transits(steps: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFram
     """Per pixel, the tracks and the vessels whose straight steps pass through it, each counted once.
 
     A step is cut into pixel columns, and in each it covers the rows between where it enters and where it leaves.
+    A track, and a vessel as a whole, then goes through the shuffle as one 64-bit mask per tile of 8 by 8 pixels.
     """
     ends = (f"struct({grid.across(f'{n}longitude')} AS x, {grid.down(f'{n}latitude')} AS y)" for n in ("last_", ""))
 
@@ -172,10 +173,13 @@ def track_transits(steps: DataFrame, grid: PixelGrid = TRANSIT_GRID) -> DataFram
         .selectExpr("mmsi", "track", "least(start, end) AS west", "greatest(start, end) AS east")
         .selectExpr("*", "explode(sequence(floor(west.x), floor(east.x))) AS px")
         .selectExpr("mmsi", "track", "px", f"explode(sequence({entering}, {leaving})) AS py")
-        .groupBy("px", "py", "mmsi")
-        .agg(*sql("count(DISTINCT track) AS tracks"))
-        .groupBy("px", "py")
-        .agg(*sql("sum(tracks) AS tracks", "count(*) AS vessels"))
+        .selectExpr("mmsi", "px", "py", "explode(array(track, NULL)) AS track")
+        .groupBy(*sql("shiftright(px, 3) AS tile_x", "shiftright(py, 3) AS tile_y", "mmsi", "track"))
+        .agg(*sql("bit_or(shiftleft(1L, int((px & 7) * 8 + (py & 7)))) AS visited"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(visited, place) = 1")
+        .groupBy(*sql("tile_x * 8 + place DIV 8 AS px", "tile_y * 8 + place % 8 AS py"))
+        .agg(*sql("count(track) AS tracks", "count_if(track IS NULL) AS vessels"))
     )
 
 

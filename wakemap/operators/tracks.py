@@ -1,13 +1,13 @@
 """Each vessel's reports in time order: sampling gaps, impossible jumps and stays at rest.
 
-A default id that many transponders share can hold a large part of all reports, so no step orders a
-whole vessel in one task. Each works on a short slice of time, and only the ends of the slices are
+A default id that many transponders share can hold a large part of all reports, so no step orders such
+a vessel in one task. Each works on a short slice of time, and only the ends of the slices are
 brought together.
 """
 
 from pyspark.sql import DataFrame
 
-from wakemap.execution import materialize, sql, union
+from wakemap.execution import broadcast_if_small, materialize, partition_by_size, sql, union
 from wakemap.functions import clock
 from wakemap.functions.earth import KM_PER_DEGREE, great_circle_km
 from wakemap.functions.literals import double
@@ -23,11 +23,16 @@ POSITION_SLACK_KM = 1.0
 MAX_TRACK_LATITUDE = 85
 # Even a tenth of 100 TB under one id leaves a slice this short with some 60 MB.
 SLICE_SECONDS = 15
+# A task draws the tracks of about so many reports. A vessel with more is cut into slices.
+REPORTS_PER_TASK = 250_000
 
 _FIX = ("second", "latitude", "longitude")
 _SLICES_PER_SPAN = 4096
 _DAY_SECONDS = 86_400
 _SECOND = f"{clock.epoch_seconds('base_date_time')} AS second"
+_SAILED = f"""nvl(jump_km IS NULL AND second - last_second <= {GAP_SECONDS}
+    AND abs(longitude - last_longitude) <= 180
+    AND greatest(abs(latitude), abs(last_latitude)) <= {MAX_TRACK_LATITUDE}, false) AS sailed"""
 
 
 def reporting_gaps(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -95,17 +100,44 @@ def position_jumps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
     return steps(reports, slice_seconds).groupBy("mmsi").agg(*measures).where("jumps > 0")
 
 
-def track_steps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def track_steps(reports: DataFrame, slice_seconds: int = SLICE_SECONDS, per_task: int = REPORTS_PER_TASK) -> DataFrame:
     """The :func:`steps` that a ship really sailed, each with a number of its ``track`` within the vessel.
 
     A track breaks at a jump, at a gap in coverage, near the poles and at the antimeridian. Its number is the count
-    of the vessel's breaks so far, which is summed within slices, spans and the vessel in turn.
+    of the vessel's breaks so far.
+
+    Slices cost several shuffles, and an ordinary ship has just one fix in each. So only vessels with more than
+    ``per_task`` reports are sliced, and all others are shuffled once and ordered whole.
     """
-    sailed = f"""nvl(jump_km IS NULL AND second - last_second <= {GAP_SECONDS}
-        AND abs(longitude - last_longitude) <= 180
-        AND greatest(abs(latitude), abs(last_latitude)) <= {MAX_TRACK_LATITUDE}, false) AS sailed"""
+    timed = reports.where("mmsi IS NOT NULL AND base_date_time IS NOT NULL")
+    sizes = materialize(timed.groupBy("mmsi").count())
+    total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if largest <= per_task:
+        return _whole_tracks(timed, total, per_task)
+    crowded = broadcast_if_small(sizes.where(f"count > {per_task}").select("mmsi"))
+    ordinary = _whole_tracks(timed.join(crowded, "mmsi", "left_anti"), total, per_task)
+    return union(ordinary, _sliced_tracks(timed.join(crowded, "mmsi", "left_semi"), slice_seconds))
+
+
+def _whole_tracks(reports: DataFrame, size: int, per_task: int) -> DataFrame:
+    """:func:`track_steps` for at most ``size`` reports of vessels that each fit in a task."""
+    over = f"PARTITION BY mmsi ORDER BY {', '.join(_FIX)}"
+    return (
+        partition_by_size(reports.selectExpr("mmsi", _SECOND, "latitude", "longitude"), ["mmsi"], size, per_task)
+        .selectExpr("*", *(f"lag({column}) OVER ({over}) AS last_{column}" for column in _FIX))
+        .where(" OR ".join(f"{column} IS DISTINCT FROM last_{column}" for column in _FIX))
+        .selectExpr("*", f"{_jump_km('last_', '')} AS jump_km")
+        .selectExpr("* EXCEPT (jump_km)", _SAILED)
+        .selectExpr("*", f"{_run_number('sailed', over)} AS track")
+        .where("sailed")
+        .drop("sailed")
+    )
+
+
+def _sliced_tracks(reports: DataFrame, slice_seconds: int) -> DataFrame:
+    """:func:`track_steps` for vessels of any size, whose breaks are summed within slices, spans and all in turn."""
     levels = f"floor(second / {slice_seconds * _SLICES_PER_SPAN}) AS span", f"floor(second / {slice_seconds}) AS slice"
-    judged = materialize(steps(reports, slice_seconds).selectExpr("* EXCEPT (jump_km)", sailed, *levels))
+    judged = materialize(steps(reports, slice_seconds).selectExpr("* EXCEPT (jump_km)", _SAILED, *levels))
     slices = judged.groupBy("mmsi", "span", "slice").agg(*sql("count_if(NOT sailed) AS breaks"))
     spans = slices.groupBy("mmsi", "span").agg(*sql("sum(breaks) AS breaks"))
     spans = spans.selectExpr("mmsi", "span", "sum(breaks) OVER (PARTITION BY mmsi ORDER BY span) - breaks AS earlier")
