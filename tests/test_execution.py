@@ -94,6 +94,31 @@ def test_a_grid_gets_more_tasks_as_its_tallies_and_their_copies_grow(spark, expl
     assert tasks(15 * cores, 2) == [6 * cores] * 2
 
 
+def test_pings_are_tallied_in_more_tasks_as_they_grow_and_a_hot_cell_stays_spread(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(grid, "PINGS_PER_TASK", 50)
+    for pings in (100 * cores, 300 * cores):
+        rows = reports(spark, [report(mmsi=200000000 + n) for n in range(pings)]).repartition(pings // 25)
+        counted = grid.tallies(grid.index_pings(cleaning.clean_pings(rows, STUDY), STUDY), STUDY, pings=pings)
+        counted = execution.materialize(counted)
+        loads = counted.selectExpr("spark_partition_id() AS task", "pings").groupBy("task").sum("pings").collect()
+        assert counted.rdd.getNumPartitions() == pings // 50
+        assert sum(load for _, load in loads) == 2 * pings
+        assert max(load for _, load in loads) <= 2 * 5 * 50
+
+
+def test_grids_are_the_same_when_each_input_partition_is_tallied_apart(spark, explain, monkeypatch):
+    rows = reports(spark, [report(mmsi=200000000 + n % 7, sog=float(n % 4)) for n in range(40)]).repartition(5)
+    indexed, splits = grid.index_pings(cleaning.clean_pings(rows, STUDY), STUDY), [(), ("category",), ("hour",)]
+    together = [sorted(cells.collect()) for cells in grid.grids(indexed, STUDY, splits)]
+    monkeypatch.setattr(grid, "PINGS_PER_TASK", 10)
+    assert [sorted(cells.collect()) for cells in grid.grids(indexed, STUDY, splits)] == together
+    (cells,) = grid.grids(indexed, STUDY, [()])
+    assert re.search(r"_origin#\d+, \d+\), REPARTITION_BY_NUM", explain(cells, "simple"))
+    assert "ENSURE_REQUIREMENTS" not in explain(cells, "simple")
+    assert set(tuples(cells, *grid.METRICS)) == {(7, 40, 1.5, 1.5)}
+
+
 def test_the_raster_is_scanned_only_around_the_cells(spark, tiny_folder, explain):
     data = Traffic(spark, tiny_folder)
     pushed = " ".join(re.findall(r"PushedFilters: .*", explain(raster.sample(data.commercial, data.transit_pixels))))

@@ -1,9 +1,9 @@
 """Pings onto the hexagon grid: exact vessel counts and median speeds per cell.
 
 Neither a distinct count nor a median can be summed, but both follow from counts that can: pings per
-cell and vessel, and pings per cell and speed. These tallies are combined before the shuffle and are
-spread over the cluster by vessel and by speed, so a berth that holds a third of all pings loads no
-task more than any other cell does.
+cell and vessel, and pings per cell and speed. These tallies are taken within each input partition and
+then spread over the cluster by vessel and by speed, so a berth that holds a third of all pings is never
+gathered in one task.
 """
 
 from bisect import bisect_right
@@ -34,6 +34,8 @@ OVERVIEW_RESOLUTION = 6
 MAX_SPLITS = 8
 # A task sums at most about so many tallies, with each counted once per window and split.
 TALLIES_PER_TASK = 3_000_000
+# A task tallies at most about so many pings, each of which can open two tallies.
+PINGS_PER_TASK = 500_000
 
 _SPEED, _VESSEL = 0, 1
 _TALLIED = f"inline(array(struct({_SPEED}, sog), struct({_VESSEL}, double(mmsi) AS sog))) AS (_kind, _value)"
@@ -144,23 +146,30 @@ def grid(pings: DataFrame, study: Study, *by: str) -> DataFrame:
     return metrics(pings, study, by).selectExpr(*CELL_KEY, CELL_HEX, *by, *METRICS)
 
 
-def tallies(indexed: DataFrame, study: Study, by: Sequence[str] = ()) -> DataFrame:
+def tallies(indexed: DataFrame, study: Study, by: Sequence[str] = (), pings: int = 0) -> DataFrame:
     """The pings of :func:`index_pings` per speed and per vessel in each region and cell, split ``by`` further columns.
 
     Days that lie in the same windows are tallied together, under the first of them as ``date``. The ``pings`` of
     several such tables can be added up.
+
+    If the given number of ``pings`` is more than a task should hold, the number of tasks follows it instead of the
+    session's shuffle partitions. Each input partition then has its own rows, which keeps a hot cell spread out.
     """
     periods = _periods(study) or [date.min]
     days = range((periods[-1] - periods[0]).days)
     period_of = table([bisect_right(periods, periods[0] + timedelta(days=day)) - 1 for day in days], "bigint")
     codebook = _codebook(["region", "_period", "cell", *by], study)
+    keys = [*codebook.others, "_code"]
+    coded = indexed.selectExpr("*", f"get({period_of}, datediff(date, DATE'{periods[0]}')) AS _period")
+    coded = coded.selectExpr(*codebook.others, f"{codebook.pack()} AS _code", "sog", "mmsi")
+    if pings > PINGS_PER_TASK:
+        keys.append("_origin")
+        coded = partition_by_size(coded.selectExpr("*", "spark_partition_id() AS _origin"), keys, pings, PINGS_PER_TASK)
     return (
-        indexed.selectExpr("*", f"get({period_of}, datediff(date, DATE'{periods[0]}')) AS _period")
-        .selectExpr(*codebook.others, f"{codebook.pack()} AS _code", "sog", "mmsi")
-        .selectExpr(*codebook.others, "_code", _TALLIED)
-        .groupBy(*codebook.others, "_code", "_kind", "_value")
+        coded.selectExpr(*keys, _TALLIED)
+        .groupBy(*keys, "_kind", "_value")
         .agg(*sql("count(*) AS pings"))
-        .selectExpr(*codebook.unpack("_code"), "* EXCEPT (_code)")
+        .selectExpr(*codebook.unpack("_code"), *codebook.others, "_kind", "_value", "pings")
         .selectExpr(f"get({table([*map(str, periods)], 'date')}, int(_period)) AS date", "* EXCEPT (_period)")
     )
 
@@ -216,8 +225,8 @@ def grids(
     The number of ``pings`` only sizes the tasks. It is counted unless given, which is cheaper before indexing.
     """
     columns = sorted({column for split in splits for column in split})
-    most_tallies = 2 * (indexed.count() if pings is None else pings)
-    return grids_of_tallies(tallies(indexed, study, columns), study, splits, wanted, most_tallies)
+    pings = indexed.count() if pings is None else pings
+    return grids_of_tallies(tallies(indexed, study, columns, pings), study, splits, wanted, 2 * pings)
 
 
 def cell_counts(pings: DataFrame, study: Study, *by: str) -> DataFrame:
