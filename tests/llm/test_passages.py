@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from tests.llm.corpus import documents, edited, prose, shingle_list, with_odd_ro
 from wakemap.llm import other_sources
 from wakemap.llm.alignment import near_passages
 from wakemap.llm.blocks import Blocking
-from wakemap.llm.compact_windows import compact_windows
+from wakemap.llm.compact_windows import compact_windows, window_centres
 from wakemap.llm.passages import near_duplicate_spans
 
 
@@ -30,6 +31,22 @@ def test_windows_are_the_wide_nodes_of_each_texts_cartesian_tree(distinct):
     assert list(zip(*compact_windows(np.array(hashes, np.uint32), 7))) == expected
 
 
+def test_a_text_that_repeats_one_token_takes_no_step_per_token():
+    def seconds(middle: list[int]) -> float:
+        hashes, begun = np.array([0, *middle, 0], np.uint32), time.process_time()
+        compact_windows(hashes, 7)
+        return time.process_time() - begun
+
+    # The lesser token at the end has to look back over all the others.
+    assert min(seconds([5] * 200_000 + [1]) for _ in range(3)) < 5 * max(seconds([5] * 200_001) for _ in range(3))
+
+
+@pytest.mark.parametrize("size", [0, 3, 7, 500])
+def test_centres_alone_are_those_of_the_windows(size):
+    hashes = np.array([0, *np.random.default_rng(size).integers(0, 30, size), 0], np.uint32)
+    assert window_centres(hashes, 7).tolist() == compact_windows(hashes, 7).centre.tolist()
+
+
 @pytest.mark.parametrize("share_edited", [0, 0.1, 0.15, 0.2, 1])
 def test_verification_covers_every_short_passage_that_is_near(share_edited):
     dice, source = np.random.default_rng(0), np.arange(3000) // 500 << 32 | np.arange(3000)

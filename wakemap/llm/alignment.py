@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from wakemap.llm.arrays import changes, first_in_group, offsets_of, owners, portions, ranges, runs
+from wakemap.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, stable_order
 
 # Short passages that are verified at a time.
 _PORTION_PASSAGES = 4096
@@ -53,7 +53,7 @@ def near_passages(own: np.ndarray, source: np.ndarray, length: int, threshold: f
         uncovered[ranges(firsts[near], sizes[near])] = False
         firsts, sizes = _split(firsts[~near], sizes[~near], gap)
 
-    lasts = np.searchsorted(matched, matched + length - 1)
+    lasts = offsets_of(aligned.common).take(matched + length - 1, mode="clip")
     firsts = np.flatnonzero(lasts < len(matched))
     lasts, left_over = lasts[firsts], offsets_of(uncovered)
     hopeful = (left_over[lasts + 1] > left_over[firsts]) & (own[matched[firsts]] >> 32 == own[matched[lasts]] >> 32)
@@ -78,8 +78,10 @@ def _split(firsts: np.ndarray, sizes: np.ndarray, gap: np.ndarray) -> tuple[np.n
     members, bounds = ranges(firsts, sizes), offsets_of(sizes)
     widths = gap[members]
     widths[bounds[1:] - 1] = 0
-    off_centre = np.abs(members - (firsts + sizes // 2).repeat(sizes))
-    heads = members[first_in_group(owners(bounds), len(firsts), -widths, off_centre)] - firsts + 1
+    widest = np.flatnonzero(widths == np.maximum.reduceat(widths, bounds[:-1]).repeat(sizes))
+    members, bounds = members[widest], np.searchsorted(widest, bounds)
+    off_centre = np.abs(members - (firsts + sizes // 2).repeat(np.diff(bounds)))
+    heads = (np.minimum.reduceat(off_centre << 32 | members, bounds[:-1]) & 0xFFFFFFFF) - firsts + 1
     return np.append(firsts, firsts + heads), np.append(heads, sizes - heads)
 
 
@@ -87,16 +89,18 @@ class _Alignment:
     """The entries of ``own`` that are ``matched`` in their candidate's source, and the ``twin`` of each there."""
 
     def __init__(self, own: np.ndarray, source: np.ndarray) -> None:
-        order = np.argsort(source, kind="stable")
-        starts, counts = runs(source[order])
-        tokens = source[order[starts]]
-        token = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
-        common = tokens[token] == own
-        self._source_previous = _previous_equal(source, order)
-        self._own_previous = _previous_equal(own, np.argsort(own, kind="stable"))
-        self._common_previous = np.where(common, self._own_previous, len(own))
-
-        self.matched, token = np.flatnonzero(common), token[common]
+        order, own_order = stable_order(source), stable_order(own)
+        (starts, counts), (own_starts, own_counts) = runs(source[order]), runs(own[own_order])
+        tokens, token = source[order[starts]], np.empty(len(own), np.int64)
+        token[own_order] = np.searchsorted(tokens[:-1], own[own_order[own_starts]]).repeat(own_counts)
+        self.common = tokens[token] == own
+        self.matched = np.flatnonzero(self.common)
+        previous = _previous_equal(own_order, own_starts)
+        self._common_repeats = _Repeats(previous, self.common)
+        self._other_repeats = _Repeats(previous, ~self.common)
+        self._source_repeats = _Repeats(_previous_equal(order, starts), True)
+
+        token = token[self.matched]
         self.twin = order[starts[token]]
         sure, unsure = np.flatnonzero(counts[token] == 1), np.flatnonzero(counts[token] > 1)
         if len(sure):
@@ -114,22 +118,35 @@ class _Alignment:
         twins, bounds = self.twin[ranges(firsts, sizes)], offsets_of(sizes)[:-1]
         here = self.matched[firsts], self.matched[firsts + sizes - 1]
         there = np.minimum.reduceat(twins, bounds), np.maximum.reduceat(twins, bounds)
-        both = _distinct_between(self._common_previous, *here)
-        sizes = _distinct_between(self._own_previous, *here), _distinct_between(self._source_previous, *there)
-        return both / (sum(sizes) - both)
+        repeated = self._common_repeats.between(*here)
+        only_here = here[1] - here[0] + 1 - sizes - self._other_repeats.between(*here)
+        all_there = there[1] - there[0] + 1 - self._source_repeats.between(*there)
+        return (sizes - repeated) / (only_here + all_there)
+
+
+class _Repeats:
+    """Those of the ``chosen`` entries that have a ``previous`` one with their value."""
+
+    def __init__(self, previous: np.ndarray, chosen: np.ndarray | bool) -> None:
+        self._places = np.flatnonzero((previous >= 0) & chosen)
+        self._previous = previous[self._places]
+
+    def between(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """For each closed range, how many of them repeat an entry of that range."""
+        firsts = np.searchsorted(self._places, lows)
+        sizes = np.searchsorted(self._places, highs, "right") - firsts
+        inside, counts = self._previous[ranges(firsts, sizes)] >= lows.repeat(sizes), np.zeros(len(lows), np.int64)
+        counts[sizes > 0] = np.add.reduceat(inside, offsets_of(sizes[sizes > 0])[:-1])
+        return counts
 
 
 def _nearest(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.searchsorted((ascending[:-1] + ascending[1:]) // 2, values)
 
 
-def _previous_equal(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each entry the last earlier one with its value, or -1, given the stable sorting order."""
-    previous = np.empty(len(values), np.int64)
-    previous[order] = np.where(changes(values[order]), -1, np.roll(order, 1))
+def _previous_equal(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each entry the last earlier one with its value, or -1, given the stable order and its runs' ``starts``."""
+    previous = np.empty(len(order), np.int64)
+    previous[order[1:]] = order[:-1]
+    previous[order[starts]] = -1
     return previous
-
-
-def _distinct_between(previous: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    sizes = highs - lows + 1
-    return np.add.reduceat(previous[ranges(lows, sizes)] < lows.repeat(sizes), offsets_of(sizes)[:-1])

@@ -58,6 +58,36 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable sorting order of integers. Sorting them with their place in the low bits beats ``np.argsort``."""
+    if len(values) < 2:
+        return np.arange(len(values))
+    least, place_bits = values.min(), (len(values) - 1).bit_length()
+    lost_bits = max(0, (int(values.max()) - int(least)).bit_length() + place_bits - 64)
+    keys = values.astype(np.uint64)
+    keys -= least.astype(np.uint64)
+    keys >>= lost_bits
+    keys <<= place_bits
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    order = keys.view(np.int64)
+    if lost_bits:
+        # Only values that differ in nothing but the lost bits can still be out of order.
+        ordered = values[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different integers in ascending order, the first place of each, and how often it occurs."""
+    order = stable_order(values)
+    ordered = values[order]
+    starts, counts = runs(ordered)
+    return ordered[starts], order[starts], counts
+
+
 def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     """The distinct rows of columns of non-negative integers, numbered from 0 in lexical order."""
 
@@ -72,7 +102,7 @@ def dense_ranks(*columns: np.ndarray) -> np.ndarray:
         if bits(key) + bits(column) > 63:
             column = dense_ranks(column)
         key = key.astype(np.int64, copy=False) << bits(column) | column.astype(np.int64, copy=False)
-    order, ranks = np.argsort(key), np.empty(len(key), np.int64)
+    order, ranks = stable_order(key), np.empty(len(key), np.int64)
     ranks[order] = np.cumsum(changes(key[order])) - 1
     return ranks
 

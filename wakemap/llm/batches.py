@@ -1,5 +1,6 @@
 """Running vectorized code on Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,16 @@ def reuse_freed_memory() -> None:
     np.empty(31 << 20, np.uint8)
 
 
+def spare_loaded_modules() -> None:
+    """Keep the garbage collector from walking all loaded libraries after each of a worker's many short tasks.
+
+    This acts once per process, so whatever later tasks leave behind is still collected.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], column: str | int, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in ``column``, which bounds a task's working memory."""
     reuse_freed_memory()

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakemap.llm.arrays import first_in_group, offsets_of, owners, ranges, runs
-from wakemap.llm.batches import reuse_freed_memory
+from wakemap.llm.arrays import dense_ranks, first_in_group, offsets_of, owners, ranges, runs
+from wakemap.llm.batches import reuse_freed_memory, spare_loaded_modules
 from wakemap.llm.packing import Arrays, pack, unpack
 from wakemap.llm.scratch import Scratch
 from wakemap.llm.texts import Texts
@@ -84,6 +84,7 @@ def to_rows(step: Callable[..., Iterable], schema: str, *inputs: Blocks) -> Data
 
     def at_address(rows: pa.Table) -> pa.Table:
         reuse_freed_memory()
+        spare_loaded_modules()
         held = (rows.filter(pc.equal(rows["input"], number)) for number in range(len(were_sent)))
         arrays = [_received(own) if sent else unpack(own["data"][0].as_py()) for own, sent in zip(held, were_sent)]
         return pa.table(list(step(rows["address"][0].as_py(), *arrays)), schema=arrow_schema)
@@ -149,8 +150,8 @@ def reply(respond: Callable[..., Arrays], questions: Blocks, *beside: Blocks) ->
 
 def is_shared(_: int, asked: Arrays) -> Arrays:
     """Answers whether a ``key`` occurs more than once: in two blocks, or ``again`` within one."""
-    _, key, blocks = np.unique(asked["key"], return_inverse=True, return_counts=True)
-    return {"shared": (blocks[key] > 1) | asked["again"]}
+    key = dense_ranks(asked["key"])
+    return {"shared": (np.bincount(key) > 1)[key] | asked["again"]}
 
 
 def earliest_entry(group: np.ndarray, *order: np.ndarray) -> np.ndarray:

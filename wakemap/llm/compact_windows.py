@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wakemap.llm.arrays import merge_intervals, sliding
+from wakemap.llm.arrays import changes, merge_intervals, sliding
 
 
 class Windows(NamedTuple):
@@ -28,22 +28,49 @@ def compact_windows(hashes: np.ndarray, length: int) -> Windows:
 
     ``hashes`` are 32 bits wide and hold many texts, each between two zeros; no token has the hash zero.
     """
-    placed = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
-    is_node = hashes == 0
-    is_node[sliding(np.minimum, placed, length).astype(np.uint32)] = True
-    # The ancestors of a wide node are wider still, so these nodes form the top of the tree by themselves.
-    nodes = np.flatnonzero(is_node)
-    order, real = placed[nodes], np.flatnonzero(hashes[nodes])
-    left, right = (nodes[_nearest_lesser(order, real, step)] for step in (-1, 1))
-    return Windows(left + 1, nodes[real], right)
+    order, nodes, real = _wide_nodes(hashes, length)
+    left, right = _nearest_lesser(order, real)
+    return Windows(nodes[left] + 1, nodes[real], nodes[right])
 
 
-def _nearest_lesser(values: np.ndarray, chosen: np.ndarray, step: int) -> np.ndarray:
-    """For the chosen entries, the nearest with a lesser value on one side, by pointer jumping."""
-    pointer, moving = np.arange(len(values)) + step, chosen
-    while len(moving := moving[values[pointer[moving]] > values[moving]]):
-        pointer[moving] = pointer[pointer[moving]]
-    return pointer[chosen]
+def window_centres(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Just the centres of :func:`compact_windows`, which are much quicker to find than their spans."""
+    _, nodes, real = _wide_nodes(hashes, length)
+    return nodes[real]
+
+
+def _wide_nodes(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least of every ``length`` hashes, each once: their sort keys, their places, and which of them are tokens.
+
+    The ancestors of a wide node are wider still, so these nodes form the top of the tree by themselves.
+    """
+    placed = hashes.astype(np.uint64)
+    placed <<= 32
+    placed |= np.arange(len(hashes), dtype=np.uint64)
+    least = sliding(np.minimum, placed, length)
+    order = least[np.flatnonzero(changes(least))]
+    return order, (order & 0xFFFFFFFF).view(np.int64), np.flatnonzero(order > 0xFFFFFFFF)
+
+
+def _nearest_lesser(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the chosen entries, the nearest with a lesser value on either side. They lie between lesser, unchosen ones.
+
+    Steps of halving width pass over entries by their minimum, so a text that repeats itself takes few of them too.
+    """
+    others = np.ones(len(values), bool)
+    others[chosen] = False
+    minima = [values]
+    for level in range(int(np.diff(np.flatnonzero(others)).max(initial=0)).bit_length() - 1):
+        minima.append(np.minimum(minima[-1][: -(1 << level)], minima[-1][1 << level :]))
+    found = chosen - 1, chosen + 1
+    for nearest, side in zip(found, (-1, 1)):
+        further = np.flatnonzero(values[nearest] > values[chosen])
+        own, place = values[chosen[further]], nearest[further]
+        for level, least in reversed(list(enumerate(minima))):
+            first = place if side > 0 else place - ((1 << level) - 1)
+            place += (least.take(first, mode="clip") > own) * (side << level)
+        nearest[further] = place
+    return found
 
 
 def interval_join(
@@ -56,10 +83,15 @@ def interval_join(
     the region that holds its centre, or -1.
     """
     shift, found = group.astype(np.int64) << 32, [(np.array([-2]), np.array([-1]))]
-    while (wide := windows.end - windows.start >= length).any():
-        events = np.concatenate([(shift + bound)[wide] for bound in windows.beginnings(length)])
-        order = np.argsort(events)
-        events, standing = events[order], np.cumsum(np.concatenate([votes[wide], -votes[wide]])[order])
+    wide, most = Windows(*(shift + place for place in windows)), int(votes.max(initial=0))
+    vote_bits = (2 * most).bit_length()
+    while len(kept := np.flatnonzero(wide.end - wide.start >= length)):
+        wide, votes = Windows(*(place[kept] for place in wide)), votes[kept]
+        opens, closes = wide.beginnings(length)
+        # An event carries its change of the votes in its low bits, so that a plain sort orders both.
+        events = np.concatenate([opens << vote_bits | most + votes, closes << vote_bits | most - votes])
+        events.sort()
+        events, standing = events >> vote_bits, np.cumsum((events & (1 << vote_bits) - 1) - most)
         enough = np.flatnonzero((standing[:-1] >= needed) & (events[1:] > events[:-1]))
         found.append((events[enough], events[enough + 1] + length - 1))
         length *= 2

@@ -20,7 +20,19 @@ import numpy as np
 
 from wakemap.execution import union
 from wakemap.llm.alignment import near_passages_in_ranges, short_tokens
-from wakemap.llm.arrays import changes, dense_ranks, first_in_group, mix, offsets_of, owners, portions, ranges, runs
+from wakemap.llm.arrays import (
+    changes,
+    dense_ranks,
+    distinct,
+    first_in_group,
+    mix,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    stable_order,
+)
 from wakemap.llm.blocks import Blocks, earliest_entry, rebuild, replicate, reply, send, send_by_key, to_rows
 from wakemap.llm.packing import Arrays
 from wakemap.llm.scratch import Scratch
@@ -89,7 +101,7 @@ def _visit(near: Nearness, all_holders: bool, guests: Blocks, hosts: Blocks, scr
 
 
 def _holdings(_: int, block: Arrays) -> Arrays:
-    keys, first, counts = np.unique(block["token"], return_index=True, return_counts=True)
+    keys, first, counts = distinct(block["token"])
     return {"key": keys, "doc_id": block["doc_id"][first], "count": counts}
 
 
@@ -106,7 +118,7 @@ def _opened(near: Nearness, address: int, block: Arrays, answers: Arrays) -> Arr
     Each region also gets the ``min_hash`` of its tokens that recur, with the digits of its count.
     """
     tokens, region = block["token"], offsets_of(block["token"] == 0)[:-1]
-    order, key, fresh = np.argsort(tokens, kind="stable"), np.empty(len(tokens), np.int64), np.empty(len(tokens), bool)
+    order, key, fresh = stable_order(tokens), np.empty(len(tokens), np.int64), np.empty(len(tokens), bool)
     new, distance, since = changes(tokens[order]), np.diff(order, prepend=0), np.empty(len(tokens), np.uint8)
     key[order], fresh[order] = np.cumsum(new) - 1, new | changes(region[order])
     since[order] = distance * (~fresh[order] & (distance <= min(near.length, np.iinfo(since.dtype).max)))
@@ -235,7 +247,7 @@ def _probes(_: int, block: Arrays) -> Arrays:
 
 def _matches(_: int, probes: Arrays, held: Arrays) -> Arrays:
     """The hosts of a shard's probe tokens, and for each block's probe the ``first`` and the ``count`` of its own."""
-    order = np.argsort(held["key"], kind="stable")
+    order = stable_order(held["key"])
     starts, ends = (np.searchsorted(held["key"][order], probes["key"], side) for side in ("left", "right"))
     probed = _within(starts, ends - 1, len(order))
     return {
@@ -325,10 +337,11 @@ class _Host:
         bounds = _regions(tokens)
         self._tokens, self._starts, self._sizes = short_tokens(tokens), bounds[:-1], np.diff(bounds) - 1
         self._doc_id, self._first_byte = block["doc_id"][self._starts], block["first_byte"][self._starts]
-        order = np.argsort(tokens, kind="stable")
+        order = stable_order(tokens)
         new = changes(tokens[order])
         entries = np.cumsum(new) - 1 << 32 | owners(bounds)[order]
         self._keys, self._entries = tokens[order[new]], entries[changes(entries)]
+        self._bounds = np.append(np.flatnonzero(changes(self._entries >> 32)), len(self._entries))
         # A sparse table of flags, which can mistake a region for a holder of a token but misses none.
         self._flags = np.zeros(16 << len(tokens).bit_length(), bool)
         self._flags[self._flag(self._tokens, owners(bounds))] = True
@@ -351,10 +364,14 @@ class _Host:
     def holders(self, tokens: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the half-open range of its entries in documents before ``doc_id``."""
         # Searching in ascending order is several times faster.
-        order, (firsts, ends) = np.argsort(tokens), np.empty((2, len(tokens)), np.int64)
-        key = np.minimum(np.searchsorted(self._keys, tokens[order]), len(self._keys) - 1)
-        earlier = np.searchsorted(self._doc_id, doc_id)[order] * (self._keys[key] == tokens[order])
-        firsts[order], ends[order] = (np.searchsorted(self._entries, key << 32 | region) for region in (0, earlier))
+        order, key = stable_order(tokens), np.empty(len(tokens), np.int64)
+        (starts, counts), (documents, sizes) = runs(tokens[order]), runs(doc_id)
+        key[order] = np.searchsorted(self._keys[:-1], tokens[order[starts]]).repeat(counts)
+        earlier = np.searchsorted(self._doc_id, doc_id[documents]).repeat(sizes) * (self._keys[key] == tokens)
+        firsts, limit = self._bounds[key], key << 32 | earlier
+        ends = np.where(self._entries[firsts] < limit, self._bounds[key + 1], firsts)
+        partly = order[((ends > firsts) & (self._entries[ends - 1] >= limit))[order]]
+        ends[partly] = np.searchsorted(self._entries, limit[partly])
         return firsts, ends
 
     def covers(self, near: Nearness, visits: Arrays) -> Iterator[tuple[np.ndarray, ...]]:

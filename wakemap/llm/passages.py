@@ -13,6 +13,7 @@ Tokens are word shingles. Under each of several hash functions, every text is cu
    :mod:`~wakemap.llm.other_sources`.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wakemap.llm.alignment import near_passages_in_ranges, short_tokens
-from wakemap.llm.arrays import changes, dense_ranks, first_in_group, merge_intervals, mix, offsets_of, ranges, runs
+from wakemap.llm.arrays import (
+    changes,
+    dense_ranks,
+    distinct,
+    first_in_group,
+    merge_intervals,
+    mix,
+    offsets_of,
+    ranges,
+    runs,
+    stable_order,
+)
 from wakemap.llm.batches import lists, structs
 from wakemap.llm.blocks import (
     Blocking,
@@ -34,7 +46,7 @@ from wakemap.llm.blocks import (
     text_arrays,
     to_rows,
 )
-from wakemap.llm.compact_windows import Windows, compact_windows, interval_join
+from wakemap.llm.compact_windows import Windows, compact_windows, interval_join, window_centres
 from wakemap.llm.documents import one_row_per_id
 from wakemap.llm.other_sources import PASSAGES, Nearness, with_other_sources
 from wakemap.llm.packing import Arrays
@@ -121,26 +133,39 @@ def _tokens(match: PassageMatch, block: Arrays) -> Arrays:
     return dict(zip(_TOKENS, map(np.concatenate, zip(*parts))))
 
 
-def _windows(match: PassageMatch, tokens: np.ndarray) -> tuple[Windows, np.ndarray]:
-    """The compact windows under all hash functions, and for each a key of its function and its least token."""
-    salts, gaps, found = mix(np.arange(match.hashes, dtype=np.uint64)) | 1, np.flatnonzero(tokens == 0), []
+def _hashed(match: PassageMatch, tokens: np.ndarray) -> Iterator[tuple[int, np.uint64, np.ndarray]]:
+    """For each cache-sized portion of whole texts and each hash function: its first place, the salt, the hashes."""
+    salts, gaps = mix(np.arange(match.hashes, dtype=np.uint64)) | 1, np.flatnonzero(tokens == 0)
     bounds = gaps[changes(gaps // _PORTION_TOKENS)].tolist()
     for first, last in zip(bounds, [*bounds[1:], len(tokens) - 1]):
         own = tokens[first : last + 1]
+        is_token = (own != 0).astype(np.uint32)
         for salt in salts:
-            windows = compact_windows((own * salt >> 32).astype(np.uint32) | (own != 0), match.min_tokens)
-            found.append((*(first + place for place in windows), mix(own[windows.centre] + salt)))
+            yield first, salt, (own * salt >> 32).astype(np.uint32) | is_token
+
+
+def _windows(match: PassageMatch, tokens: np.ndarray) -> tuple[Windows, np.ndarray]:
+    """The compact windows under all hash functions, and for each a key of its function and its least token."""
+    found = []
+    for first, salt, hashes in _hashed(match, tokens):
+        windows = Windows(*(first + place for place in compact_windows(hashes, match.min_tokens)))
+        found.append((*windows, mix(tokens[windows.centre] + salt)))
     *places, keys = map(np.concatenate, zip(*found))
     return Windows(*places), keys
 
 
 def _min_hashes(match: PassageMatch, _: int, block: Arrays) -> Arrays:
-    tokens = _tokens(match, block)
-    windows, keys = _windows(match, tokens["token"])
-    distinct, key = np.unique(keys, return_inverse=True)
-    doc_id = tokens["doc_id"][windows.centre]
-    elsewhere = doc_id != doc_id[earliest_entry(key)]
-    return {"key": distinct, "again": np.bincount(key[elsewhere], minlength=len(distinct)) > 0}
+    """The different keys of a block's windows, and whether each occurs ``again`` in another of its documents."""
+    tokens, found = _tokens(match, block), []
+    for first, salt, hashes in _hashed(match, tokens["token"]):
+        centres = first + window_centres(hashes, match.min_tokens)
+        found.append((mix(tokens["token"][centres] + salt), tokens["doc_id"][centres]))
+    keys, doc_id = map(np.concatenate, zip(*found))
+    order = stable_order(keys)
+    keys, doc_id = keys[order], doc_id[order]
+    starts, counts = runs(keys)
+    holder = np.cumsum(changes(doc_id))
+    return {"key": keys[starts], "again": holder[starts + counts - 1] != holder[starts]}
 
 
 def _signature_windows(
@@ -161,7 +186,7 @@ def _shared_regions(match: PassageMatch, _: int, block: Arrays, answers: Arrays)
     """The block reduced to the tokens and windows of the regions that could be near another document."""
     tokens = _tokens(match, block)
     windows, keys = _windows(match, tokens["token"])
-    shared = answers["shared"].astype(bool)[dense_ranks(keys)]
+    shared = np.flatnonzero(answers["shared"].astype(bool)[dense_ranks(keys)])
     windows, keys = Windows(*(place[shared] for place in windows)), keys[shared]
     whole, signatures = _signature_windows(match, windows, keys, len(tokens["token"]))
     votes = np.repeat([1, match.collisions], [len(keys), len(signatures)])
@@ -169,21 +194,21 @@ def _shared_regions(match: PassageMatch, _: int, block: Arrays, answers: Arrays)
 
     (starts, ends), region = interval_join(np.zeros(len(keys)), windows, votes, match.collisions, match.min_tokens)
     inside = np.flatnonzero(region >= 0)
-    inside = inside[np.argsort(windows.centre[inside], kind="stable")]
+    inside = inside[stable_order(windows.centre[inside])]
     region, centre, kept = region[inside], windows.centre[inside], ranges(starts, ends - starts + 1)
     tokens["token"][ends] = 0
     return {
         **{name: values[kept] for name, values in tokens.items()},
         "key": keys[inside],
         "votes": votes[inside],
-        "centre": np.searchsorted(kept, centre),
+        "centre": centre + (offsets_of(ends - starts + 1)[:-1] - starts)[region],
         "before": centre - np.maximum(windows.start[inside], starts[region]),
         "after": np.minimum(windows.end[inside], ends[region]) - centre,
     }
 
 
 def _first_windows(_: int, block: Arrays) -> Arrays:
-    keys, first = np.unique(block["key"], return_index=True)
+    keys, first, _ = distinct(block["key"])
     places = {name: block[name][first] for name in ("centre", "before", "after")}
     return {"key": keys, "doc_id": block["doc_id"][places["centre"]], **places}
 
