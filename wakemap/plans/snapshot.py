@@ -12,7 +12,7 @@ from wakemap.execution import concurrently, local_rows, sql, union
 from wakemap.functions.literals import text
 from wakemap.plans.warehouse import Warehouse
 from wakemap.sources.folders import Folder
-from wakemap.sources.store import PartitionedTable, new_run
+from wakemap.sources.store import PartitionedTable, balance, new_run, unit_sizes
 
 TABLES = ("pings", "cells", "cells_by_type", "cells_by_hour", "cells_classified")
 _MARK = "_exported"
@@ -33,7 +33,7 @@ def export_snapshot(warehouse: Warehouse, target: str) -> None:
         keys = ["window" if key == "window_name" else key for key in table.keys]
         draft = f"{target}/_drafts/{run}-{table.name}"
         rows = table.read().withColumnRenamed("window_name", "window")
-        rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(draft)
+        balance(rows, keys, unit_sizes(rows, keys)).write.partitionBy(*keys).parquet(draft)
         Folder(warehouse.spark, draft).create_text(_MARK, run)
 
     tables = warehouse.pings, warehouse.cells, warehouse.cells_by_type, warehouse.cells_by_hour, warehouse.classified

@@ -14,13 +14,16 @@ that must agree with each other share a folder of records, and are published by
 import csv
 import io
 import json
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakemap.execution import concurrently, local_rows
 from wakemap.functions.literals import among, any_of, on_days, text
@@ -28,6 +31,8 @@ from wakemap.sources.folders import Folder
 
 # The values of a table's partition keys, dates in ISO form.
 Unit = tuple[str, ...]
+# A task sorts and writes at most about so many rows, where they were counted.
+ROWS_PER_WRITE = 500_000
 
 _RUN_TIME = "%Y%m%dT%H%M%S%f"
 
@@ -53,6 +58,36 @@ def unit_filter(keys: Sequence[str], units: Iterable[Unit]) -> str:
     return any_of(f"{among(keys[0], firsts)} AND {unit_filter(keys[1:], rests)}" for rests, firsts in sharing.items())
 
 
+def unit_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[Unit, int]:
+    """The number of rows in each unit that has any."""
+    return {tuple(map(str, unit)): size for *unit, size in rows.groupBy(*keys).count().collect()}
+
+
+def balance(rows: DataFrame, keys: Sequence[str], sizes: Mapping[Unit, int] | None = None) -> DataFrame:
+    """Partition rows for a write by ``keys``, so that a small unit gets a file or two and a hot one several even ones.
+
+    A writing task sorts all its rows. Rebalancing sizes it by compressed bytes, and cannot split what a single task
+    sends it. So where the units' ``sizes`` are known and large, the units are laid end to end and cut into tasks of
+    equally many rows. The sizes only place rows: a wrong or missing one loses none.
+    """
+    total = sum(sizes.values()) if sizes else 0
+    if total <= ROWS_PER_WRITE:
+        return rows.hint("rebalance", *keys)
+    tasks, units = math.ceil(total / ROWS_PER_WRITE), sorted(unit for unit, size in sizes.items() if size)
+    starts = accumulate((sizes[unit] for unit in units), initial=0)
+    spans = [(list(unit), start, sizes[unit]) for unit, start in zip(units, starts)]
+    spans = local_rows(rows.sparkSession, spans, "_unit array<string>, _start bigint, _size bigint")
+    # With the partition in the hash, equal rows from different input partitions are spread too.
+    drawn = rows.selectExpr(
+        "*",
+        f"array({', '.join(f'string(`{key}`)' for key in keys)}) AS _unit",
+        "xxhash64(spark_partition_id(), *) AS _draw",
+    )
+    task = F.expr(f"int((nvl(_start, 0) + pmod(_draw, nvl(_size, {total}))) * {tasks} DIV {total})")
+    placed = drawn.join(F.broadcast(spans), "_unit", "left").select(*rows.columns, task.alias("_task"))
+    return placed.repartitionById(tasks, "_task").drop("_task")
+
+
 def _column_names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
