@@ -48,6 +48,7 @@ def usual(spark, tmp_path_factory):
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(store, "ROWS_PER_WRITE", LIMIT)
+    monkeypatch.setattr(gridding, "ROWS_PER_WRITE", LIMIT)
 
 
 def test_an_export_is_written_in_tasks_of_bounded_size(spark, usual, small_tasks, tmp_path):
@@ -68,3 +69,19 @@ def test_equal_rows_from_many_partitions_are_spread(spark, small_tasks):
     rows = spark.range(0, 4 * LIMIT, 1, LIMIT).selectExpr("'a' AS name")
     tasks = Counter(tuples(store.balance(rows, ["name"], store.unit_sizes(rows, ["name"])), "spark_partition_id()"))
     assert len(tasks) == 4 and max(tasks.values()) <= MOST
+
+
+def test_pings_and_grids_are_stored_in_tasks_of_bounded_size(spark, usual, small_tasks, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    ingest.ingest_reports(warehouse, reports(spark, ROWS), STUDY)
+    gridding.build_grids(warehouse, STUDY)
+    for name in ("pings", *gridding.GRID_TABLES):
+        assert max(rows_per_task(tmp_path / name)) <= MOST
+        assert_same(getattr(warehouse, name).read(), getattr(usual, name).read())
+
+
+def test_a_single_grid_is_stored_in_tasks_of_bounded_size(spark, usual, small_tasks, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    gridding.build_grids(warehouse, STUDY, tables=["cells"], source=gridding.UnstoredPings(reports(spark, ROWS), STUDY))
+    assert max(rows_per_task(warehouse.cells.root)) <= MOST
+    assert_same(warehouse.cells.read(), usual.cells.read())

@@ -5,12 +5,13 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from wakemap.execution import materialize
 from wakemap.operators import cleaning, grid, sketches
 from wakemap.operators.scope import REGION_WINDOW
 from wakemap.plans.progress import pass_over
 from wakemap.plans.warehouse import Warehouse, region_days, region_windows
 from wakemap.settings import Study
-from wakemap.sources.store import Unit, replace_together, unit_filter
+from wakemap.sources.store import ROWS_PER_WRITE, Unit, replace_together, unit_filter
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +69,13 @@ def build_grids(
         return []
 
     pings, splits = pings_source.read(days), [GRID_TABLES[name] for name in tables]
-    built = grid.grids(grid.index_pings(pings, study), study, splits, unit_filter(REGION_WINDOW, units), pings.count())
-    replace_together(targets, built, units)
+    size = pings.count()
+    built = grid.grids(grid.index_pings(pings, study), study, splits, unit_filter(REGION_WINDOW, units), size)
+    large = size * len(study.windows) > ROWS_PER_WRITE
+    # Several grids come from one checkpoint; a single one needs its own to be counted without being computed twice.
+    if large and len(built) == 1:
+        built = [materialize(built[0])]
+    replace_together(targets, built, units, counted=large)
     log.info("gridded %d region-windows", len(units))
     return units
 

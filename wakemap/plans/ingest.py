@@ -153,9 +153,9 @@ def _store(
     if not done:
         return []
 
-    run = table.next_run()
+    run, sizes = table.next_run(), {unit: row.rows_clean for unit, row in zip(done, counts)}
     writes = [] if receipts is None else [partial(warehouse.file_receipts.append, run, receipts)]
-    concurrently(warehouse.spark, partial(table.write, pings, done, run), *writes)
+    concurrently(warehouse.spark, partial(table.write, pings, done, run, sizes), *writes)
     entries = [(*row, f"{table.run_folder(run)}/region={row.region}/date={row.date}") for row in counts]
     warehouse.run_ledger.append_rows(run, entries)
     table.publish(run, done)

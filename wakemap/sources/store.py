@@ -155,13 +155,15 @@ class PartitionedTable:
         reader = self.spark.read.schema(f"{self.schema}, run string").option("basePath", self.root)
         return reader.parquet(*map(self.run_folder, runs)).where(current).selectExpr(*self.columns)
 
-    def write(self, rows: DataFrame, units: Sequence[Unit], run: str | None = None) -> str:
+    def write(
+        self, rows: DataFrame, units: Sequence[Unit], run: str | None = None, sizes: Mapping[Unit, int] | None = None
+    ) -> str:
         """Store the rows of the units as a new run, which stays unseen until it is published.
 
-        Rebalancing gives a small partition one file and cuts a hot one into files of even size.
+        The units' ``sizes`` in rows, where they are known, bound the writing tasks; see :func:`balance`.
         """
         run = run or self.next_run()
-        balanced = rows.where(unit_filter(self.keys, units)).selectExpr(*self.columns).hint("rebalance", *self.keys)
+        balanced = balance(rows.where(unit_filter(self.keys, units)).selectExpr(*self.columns), self.keys, sizes)
         balanced.write.partitionBy(*self.keys).parquet(self.run_folder(run))
         return run
 
@@ -183,11 +185,20 @@ class PartitionedTable:
         return [self.run_folder(run) for run in self.runs() if run not in current]
 
 
-def replace_together(tables: Sequence[PartitionedTable], rows: Sequence[DataFrame], units: Sequence[Unit]) -> None:
-    """Write the same units of tables with one ``joint`` folder, and publish them all or none."""
+def replace_together(
+    tables: Sequence[PartitionedTable], rows: Sequence[DataFrame], units: Sequence[Unit], counted: bool = False
+) -> None:
+    """Write the same units of tables with one ``joint`` folder, and publish them all or none.
+
+    Rows that are cheap to read twice can be ``counted`` first, to size the writing tasks.
+    """
     (joint,), spark = {table.joint for table in tables}, tables[0].spark
     run = new_run(run for table in tables for run in table.runs())
-    concurrently(spark, *(partial(table.write, own, units, run) for table, own in zip(tables, rows, strict=True)))
+
+    def write(table: PartitionedTable, own: DataFrame) -> None:
+        table.write(own, units, run, unit_sizes(own, table.keys) if counted else None)
+
+    concurrently(spark, *(partial(write, table, own) for table, own in zip(tables, rows, strict=True)))
     Folder(spark, joint).create_text(f"{run}.json", json.dumps({table.name: sorted(units) for table in tables}))
 
 
