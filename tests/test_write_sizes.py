@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MONDAY, STUDY, assert_same, frame, report, reports, tuples
+from wakemap.operators import classify
 from wakemap.plans import gridding, ingest, labelling, snapshot
 from wakemap.plans.warehouse import Warehouse
 from wakemap.sources import store
@@ -85,3 +86,14 @@ def test_a_single_grid_is_stored_in_tasks_of_bounded_size(spark, usual, small_ta
     gridding.build_grids(warehouse, STUDY, tables=["cells"], source=gridding.UnstoredPings(reports(spark, ROWS), STUDY))
     assert max(rows_per_task(warehouse.cells.root)) <= MOST
     assert_same(warehouse.cells.read(), usual.cells.read())
+
+
+def test_cells_are_merged_and_labelled_in_tasks_of_bounded_size(spark, usual, small_tasks, tmp_path, monkeypatch):
+    warehouse, merged, strata = Warehouse(spark, tmp_path), [], classify.strata
+    warehouse.cells, warehouse.cells_by_type = usual.cells, usual.cells_by_type
+    monkeypatch.setattr(labelling, "ROWS_PER_MERGE", LIMIT)
+    monkeypatch.setattr(classify, "strata", lambda cells, by_type: merged.append(by_type) or strata(cells, by_type))
+    labelling.classify_grids(warehouse, STUDY)
+    assert max(Counter(tuples(classify.commercial_stratum(merged[0]), "spark_partition_id()")).values()) <= MOST
+    assert max(rows_per_task(warehouse.classified.root)) <= MOST
+    assert_same(warehouse.classified.read(), usual.classified.read())

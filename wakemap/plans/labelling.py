@@ -1,12 +1,14 @@
 """Stage 4: classify the stored grids, with the class sizes and gates in the class ledger."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Row
 
-from wakemap.execution import concurrently, local_rows
+from wakemap.execution import concurrently, local_rows, partition_by_size
 from wakemap.operators import classify
+from wakemap.operators.grid import CELL_KEY
 from wakemap.plans.progress import with_inputs
 from wakemap.plans.warehouse import Warehouse, region_windows
 from wakemap.settings import Study
@@ -14,6 +16,9 @@ from wakemap.sources.store import Unit
 
 log = logging.getLogger(__name__)
 
+# A task merges at most about so many category rows into commercial cells.
+ROWS_PER_MERGE = 500_000
+
 
 def classify_grids(warehouse: Warehouse, study: Study, *, region: str | None = None, force: bool = False) -> list[Unit]:
     """Classify the unfinished region-windows by the study's thresholds, or all if forced; return those done."""
@@ -22,14 +27,19 @@ def classify_grids(warehouse: Warehouse, study: Study, *, region: str | None = N
     if not units:
         return []
 
-    strata = classify.strata(warehouse.cells.read(units), warehouse.cells_by_type.read(units))
+    by_type = warehouse.cells_by_type.read(units)
+    by_type = partition_by_size(by_type, CELL_KEY, by_type.count(), ROWS_PER_MERGE)
+    strata = classify.strata(warehouse.cells.read(units), by_type)
     # Two rows of gates and at most eight of counts per region and window.
     gates = classify.activity_gates(strata, study.thresholds)
-    gates = local_rows(warehouse.spark, gates.collect(), gates.schema.toDDL())
+    gate_rows, sizes = gates.collect(), Counter()
+    for row in gate_rows:
+        sizes[row.region, row.window_name] += row.n_cells
+    gates = local_rows(warehouse.spark, gate_rows, gates.schema.toDDL())
     classified = classify.label(strata, gates, study.thresholds)
     run, counts = concurrently(
         warehouse.spark,
-        lambda: warehouse.classified.write(classified, units),
+        lambda: warehouse.classified.write(classified, units, sizes=sizes),
         lambda: classify.class_counts(classified).collect(),
     )
     record_classes(warehouse, run, counts)
