@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MONDAY, STUDY, assert_same, frame, report, reports, tuples
-from wakemap.operators import classify
-from wakemap.plans import gridding, ingest, labelling, snapshot
+from wakemap.operators import classify, layers
+from wakemap.plans import gridding, ingest, labelling, maps, snapshot
 from wakemap.plans.warehouse import Warehouse
 from wakemap.sources import store
 
@@ -97,3 +97,11 @@ def test_cells_are_merged_and_labelled_in_tasks_of_bounded_size(spark, usual, sm
     assert max(Counter(tuples(classify.commercial_stratum(merged[0]), "spark_partition_id()")).values()) <= MOST
     assert max(rows_per_task(warehouse.classified.root)) <= MOST
     assert_same(warehouse.classified.read(), usual.classified.read())
+
+
+def test_layers_are_stored_in_tasks_of_bounded_size(spark, usual, small_tasks, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.cells, warehouse.classified = usual.cells, usual.classified
+    maps.build_layers(warehouse, STUDY)
+    assert max(rows_per_task(warehouse.layers.root)) <= MOST
+    assert_same(warehouse.layers.read(), layers.map_layers(usual.cells.read(), usual.classified.read()))

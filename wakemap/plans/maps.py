@@ -10,7 +10,7 @@ from wakemap.plans.progress import with_inputs
 from wakemap.plans.warehouse import Warehouse, region_windows
 from wakemap.settings import Region, Study
 from wakemap.sources import geojson
-from wakemap.sources.store import Unit
+from wakemap.sources.store import Unit, unit_sizes
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def build_layers(warehouse: Warehouse, study: Study, *, region: str | None = Non
     units = [unit for unit in pending if unit[:2] in grids]
     if units:
         rows = layers.map_layers(warehouse.cells.read(grids), warehouse.classified.read(grids))
-        warehouse.layers.replace(rows, units)
+        warehouse.layers.replace(rows, units, unit_sizes(rows, warehouse.layers.keys))
     return units
 
 

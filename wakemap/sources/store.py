@@ -171,9 +171,9 @@ class PartitionedTable:
         """Mark the units as finished by a run, all at once. Those without rows in it become empty."""
         self._records[0].create_text(f"{run}.json", json.dumps(sorted(units)))
 
-    def replace(self, rows: DataFrame, units: Sequence[Unit]) -> None:
+    def replace(self, rows: DataFrame, units: Sequence[Unit], sizes: Mapping[Unit, int] | None = None) -> None:
         """Write and publish the units."""
-        self.publish(self.write(rows, units), units)
+        self.publish(self.write(rows, units, sizes=sizes), units)
 
     def run_folder(self, run: str) -> str:
         """Where a run's partitions lie."""
